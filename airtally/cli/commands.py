@@ -1,0 +1,216 @@
+"""The commands, each a few lines that hand its arguments to a job."""
+
+import logging
+from collections.abc import Callable, Collection
+
+from pyspark.sql import DataFrame
+
+from airtally import schemas
+from airtally.catalog import QUERIES
+from airtally.cli import options
+from airtally.cli.options import Command, Job, Options, option
+from airtally.operators.parse import parse_events
+from airtally.operators.totals import ALL_METRICS, ANTENNA_BYTES
+from airtally.plans.hourly import backfill, compaction
+from airtally.plans.hourly.job import run_hour
+from airtally.plans.hourly.validated import run_validated
+from airtally.plans.users import loading
+from airtally.sources.dataset import ParquetInput
+from airtally.streaming import antennas, console, intake, runner, usage, users
+from airtally.tables.parquet import publish
+
+log = logging.getLogger(__name__)
+
+COMMANDS: dict[str, Command] = {}
+
+_LIVE = (options.source, options.storage, options.pace)
+_USERS = (options.tables, options.user_table)
+_WINDOWS = (options.tables, options.metric_table)
+_HOURLY = (options.storage, *_USERS, options.report_tables)
+_HOUR_HELP = "an ISO time with offset, meaning the UTC hour that holds it"
+_HOUR = option("--hour", type=options.hour, required=True, help=_HOUR_HELP)
+_LOADS = option("--loads", required=True, help="Parquet file or folder of waiting user rows")
+_READINGS = option("--readings", required=True, help="folder that receives antenna readings as Parquet files")
+
+
+def _command(name: str, *takes: Options) -> Callable[[Callable[[Job], None]], Callable[[Job], None]]:
+    def register(run: Callable[[Job], None]) -> Callable[[Job], None]:
+        COMMANDS[name] = Command(run, takes)
+        return run
+
+    return register
+
+
+def _run_usage_stream(job: Job, metrics: Collection[str]) -> None:
+    table = job.warehouse().windows(job.arguments.metric_table, schemas.METRIC)
+    usage.run_usage_stream(job.source(), job.user_table(), table, job.arguments.storage, job.pace(), metrics)
+
+
+def _store_windows(job: Job, windows: DataFrame) -> None:
+    antennas.run_windows(windows, job.warehouse(), job.arguments.metric_table, job.arguments.storage, job.pace())
+
+
+def _readings(job: Job) -> DataFrame:
+    return ParquetInput(job.spark, job.arguments.readings, schemas.ANTENNA_READING).read_stream()
+
+
+def _loads(job: Job) -> DataFrame:
+    return ParquetInput(job.spark, job.arguments.loads, schemas.USER_LOAD).read()
+
+
+@_command("stream", *_LIVE, *_USERS, options.metric_table)
+def _stream(job: Job) -> None:
+    """Archive the messages and store five-minute byte totals per antenna, user and app."""
+    _run_usage_stream(job, ALL_METRICS)
+
+
+@_command("stream-antennas", *_LIVE, *_USERS, options.metric_table)
+def _stream_antennas(job: Job) -> None:
+    """Archive the messages and store five-minute byte totals per antenna only."""
+    _run_usage_stream(job, [ANTENNA_BYTES])
+
+
+@_command("archive", *_LIVE)
+def _archive(job: Job) -> None:
+    """Stream the messages into the lake, without any totals."""
+    usage.run_archive(job.source(), job.arguments.storage, job.pace())
+
+
+@_command("preview", *_LIVE, *_USERS)
+def _preview(job: Job) -> None:
+    """Print the newest five-minute totals to the console."""
+    console.run_preview(job.source(), job.user_table(), job.arguments.storage, job.pace())
+
+
+@_command("quarantine", *_LIVE)
+def _quarantine(job: Job) -> None:
+    """Pass usable events on, and set the other messages aside with a reason."""
+    intake.run_quarantine(job.source(), job.arguments.storage, job.pace())
+
+
+@_command("dedup", *_LIVE)
+def _dedup(job: Job) -> None:
+    """Keep a lake in which each event is stored once, however often it was sent."""
+    intake.run_dedup(job.source(), job.arguments.storage, job.pace())
+
+
+@_command("enrich", *_LIVE, *_USERS)
+def _enrich(job: Job) -> None:
+    """Store each message with its user's current name, email and quota."""
+    writer = users.enrichment_writer(job.source(), job.user_table(), job.arguments.storage)
+    runner.run(job.spark, job.pace(), writer)
+
+
+@_command(
+    "quota-alerts",
+    *_LIVE,
+    *_USERS,
+    option("--forget-after", type=options.hours, help="hours after which an hour's sums are dropped"),
+)
+def _quota_alerts(job: Job) -> None:
+    """Keep a live table of the users who are over their hourly quota."""
+    given = job.arguments
+    users.run_quota_alerts(job.source(), job.user_table(), given.storage, job.pace(), given.forget_after)
+
+
+@_command("user-state", *_LIVE)
+def _user_state(job: Job) -> None:
+    """Keep a live table of each user's latest antenna, latest app and usage so far."""
+    users.run_user_state(job.source(), job.arguments.storage, job.pace())
+
+
+@_command("antenna-load", *_LIVE, *_WINDOWS)
+def _antenna_load(job: Job) -> None:
+    """Store each antenna's throughput over fifteen minutes, every five."""
+    _store_windows(job, antennas.sliding_antenna_load(parse_events(job.source().read_stream())))
+
+
+@_command("bytes-per-device", *_LIVE, *_WINDOWS, _READINGS)
+def _bytes_per_device(job: Job) -> None:
+    """Store bytes per connected device for each antenna and quarter hour."""
+    _store_windows(job, antennas.bytes_per_device(parse_events(job.source().read_stream()), _readings(job)))
+
+
+@_command(
+    "devices-by-location",
+    _READINGS,
+    option("--antennas", required=True, help="Parquet file or folder of the antennas' locations"),
+    options.storage,
+    options.pace,
+    *_WINDOWS,
+)
+def _devices_by_location(job: Job) -> None:
+    """Store five-minute device count statistics per location."""
+    places = ParquetInput(job.spark, job.arguments.antennas, schemas.ANTENNA).read()
+    _store_windows(job, antennas.live_devices_by_location(_readings(job), places))
+
+
+@_command(
+    "hourly",
+    _HOUR,
+    *_HOURLY,
+    option("--history", action="store_true", help="also copy the raw hour to the historical folder"),
+)
+def _hourly(job: Job) -> None:
+    """Store one lake hour's totals per antenna, email and app, and its users over quota."""
+    given = job.arguments
+    run_hour(given.hour, given.storage, job.users(), job.report_tables(), given.history)
+
+
+@_command("hourly-validated", _HOUR, *_HOURLY)
+def _hourly_validated(job: Job) -> None:
+    """Store one lake hour's reports from checked input, counting each event and user once."""
+    given = job.arguments
+    run_validated(job.lake().read([given.hour]), job.users(), job.report_tables(), given.storage)
+
+
+@_command("backfill", *_HOURLY)
+def _backfill(job: Job) -> None:
+    """Store the reports of all lake hours that are missing."""
+    backfill.backfill(job.lake(), job.users(), job.report_tables())
+
+
+@_command(
+    "recompute",
+    *_HOURLY,
+    option("--hour", type=options.hour, action="append", default=[], help=f"{_HOUR_HELP}; may be repeated"),
+    option("--arrived-since", type=options.hour, help="also all hours that got new files since this hour began"),
+)
+def _recompute(job: Job) -> None:
+    """Replace the stored reports of some hours, for instance after late messages."""
+    given, lake = job.arguments, job.lake()
+    touched = lake.hours_written_since(given.arrived_since) if given.arrived_since else set()
+    backfill.recompute(touched.union(given.hour), lake, job.users(), job.report_tables())
+
+
+@_command("compact", options.storage)
+def _compact(job: Job) -> None:
+    """Merge the small files of each lake hour."""
+    compaction.compact(job.lake())
+
+
+@_command("provision", _LOADS, *_USERS)
+def _provision(job: Job) -> None:
+    """Add the waiting users who are not stored yet, creating the user table if needed."""
+    log.info("added %d users", loading.provision(_loads(job), job.user_table()))
+
+
+@_command("upsert-users", _LOADS, *_USERS, options.storage)
+def _upsert_users(job: Job) -> None:
+    """Merge new and changed users into the user table."""
+    loading.upsert(_loads(job), job.user_table(), job.arguments.storage)
+
+
+@_command(
+    "report",
+    option("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s"),
+    option("--data", required=True, help="folder with the input tables, each as <table>.parquet"),
+    option("--output", help="folder that gets the result as a new version; without it, some rows are printed"),
+)
+def _report(job: Job) -> None:
+    """Run a report, audit, model or job on a dataset folder."""
+    result = QUERIES[job.arguments.name](job.spark, job.arguments.data)
+    if job.arguments.output:
+        publish(result, job.arguments.output)
+    else:
+        result.show(truncate=40)

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy 96-bit form this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -24,7 +24,7 @@ def open_session(name: str) -> SparkSession:
         return running
     spark = SparkSession.builder.appName(name).getOrCreate()
     submitted = spark.sparkContext.getConf()
-    for key, value in _DEFAULTS.items():
+    for key, value in DEFAULT_SETTINGS.items():
         if not submitted.contains(key):
             spark.conf.set(key, value)
     return spark

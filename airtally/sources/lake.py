@@ -17,6 +17,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from airtally import schemas
 from airtally.functions.clock import HOUR, hour_columns, slot
@@ -87,20 +88,28 @@ class EventLake:
     def read(self, hours: Collection[Hour] | None = None) -> DataFrame:
         return self.read_with_files(hours).select(*schemas.LAKE_EVENT.names)
 
+    def hours_written_since(self, since: Hour) -> set[Hour]:
+        """The hours of the events in the files that were written from the start of ``since`` on."""
+        return set(events_per_hour(self.read_with_files().where(F.col("file_time") >= since.start)))
+
     def read_with_files(self, hours: Collection[Hour] | None = None) -> DataFrame:
-        """Like ``read``, with each row's ``file`` (hour folder and name) and ``file_size``."""
+        """Like ``read``, with each row's ``file`` (hour folder and name), ``file_size`` and ``file_time``."""
         versions = self.replaced.complete()
         replaced = self._replaced_files(versions, hours)
         folders = {self.data: self._data_folders(hours), self.merged.path: self._merged_folders(versions, hours)}
-        file = F.substring_index("_metadata.file_path", "/", -_NAME_LEVELS).alias("file")
+        about_file = [
+            F.substring_index("_metadata.file_path", "/", -_NAME_LEVELS).alias("file"),
+            F.col("_metadata.file_size"),
+            F.col("_metadata.file_modification_time").alias("file_time"),
+        ]
         parts = [
-            self._scan(root, paths).select(*schemas.LAKE_EVENT.names, file, "_metadata.file_size")
+            self._scan(root, paths).select(*schemas.LAKE_EVENT.names, *about_file)
             for root, within in folders.items()
             if (paths := self._without(replaced, root, within, hours))
         ]
         if not parts:
-            empty = no_rows(self.spark, schemas.LAKE_EVENT)
-            return empty.withColumns({"file": F.lit(""), "file_size": F.lit(0).cast("long")})
+            no_file = StructType.fromDDL("file string, file_size long, file_time timestamp")
+            return no_rows(self.spark, StructType([*schemas.LAKE_EVENT, *no_file]))
         return FiledEvents(reduce(DataFrame.unionByName, parts)).read(hours)
 
     def _scan(self, root: str, paths: Sequence[str]) -> DataFrame:

@@ -12,8 +12,8 @@ from airtally.operators.totals import LIVE_WINDOW
 from airtally.sources.dataset import Dataset
 from airtally.streaming.runner import Pace, run
 from airtally.streaming.windows import time_window, with_lateness_limit
-from airtally.tables.parquet import ParquetWindowTable
 from airtally.tables.scratch import work_folder
+from airtally.tables.warehouse import FolderWarehouse, Warehouse
 
 LOAD_WINDOW = timedelta(minutes=15)
 
@@ -62,14 +62,18 @@ def bytes_per_device(events: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def _closed_windows(windows: DataFrame, name: str, pace: Pace) -> DataFrame:
-    spark = windows.sparkSession
-    storage = work_folder(spark, name)
-    table = ParquetWindowTable(spark, f"{storage}/{name}", windows.schema)
-    run(spark, pace, table.writer(windows, f"{storage}/{name}_checkpoint"))
+def run_windows(windows: DataFrame, warehouse: Warehouse, name: str, storage: str, pace: Pace) -> DataFrame:
+    """Append each closed window once to the named table, also across restarts, and return the table."""
+    table = warehouse.windows(name, windows.schema)
+    run(windows.sparkSession, pace, table.writer(windows, f"{storage}/{name}_checkpoint"))
     return table.read()
 
 
+def _closed_windows(windows: DataFrame, name: str, pace: Pace) -> DataFrame:
+    storage = work_folder(windows.sparkSession, name)
+    return run_windows(windows, FolderWarehouse(windows.sparkSession, storage), name, storage, pace)
+
+
 def stream_devices_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the recorded readings, and return the closed five-minute device counts per location."""
     data = Dataset(spark, data_dir)

@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from airtally.functions.clock import HOUR, slot, slot_start
 from airtally.functions.hours import Hour, filing_hour
@@ -24,8 +24,8 @@ from airtally.tables.parquet import no_rows
 class Database:
     """How to reach a database that speaks standard SQL, such as PostgreSQL.
 
-    The address and the password are left out of ``repr``, since either may hold a secret. ``text_type``
-    overrides the column type for text where the default one cannot be compared.
+    The address and the password are left out of ``repr``, since either may hold a secret. Where text
+    columns cannot be compared, as in Derby, ``text_type`` names a type to cast them to.
     """
 
     spark: SparkSession
@@ -44,23 +44,19 @@ class Database:
         """
         ranges = None
         if split_by is not None and self.connections > 1:
-            column = f'"{split_by}"'
+            column = self._comparable_text(split_by)
             bounds = [f"'{0x10000 * part // self.connections:04x}'" for part in range(1, self.connections)]
             ranges = [
                 f"{column} < {bounds[0]} OR {column} IS NULL",
                 *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)),
                 f"{column} >= {bounds[-1]}",
             ]
-        properties = self._login() | {"fetchsize": "10000"}
+        properties = self._login() | {"fetchsize": "10000", "pushDownPredicate": str(self.text_type is None)}
         return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
 
     def write(self, rows: DataFrame, table: str, mode: str) -> None:
         """Spark's plain JDBC write, which creates the table if it is missing."""
-        properties = self._login() | {"batchsize": "10000"}
-        texts = [column.name for column in rows.schema if isinstance(column.dataType, StringType)]
-        if self.text_type and texts:
-            properties["createTableColumnTypes"] = ", ".join(f"`{name}` {self.text_type}" for name in texts)
-        rows.write.jdbc(self.url, table, mode, properties)
+        rows.write.jdbc(self.url, table, mode, self._login() | {"batchsize": "10000"})
 
     def transact(self, *statements: str) -> None:
         """Run the statements as one serializable transaction."""
@@ -89,13 +85,20 @@ class Database:
             .sortWithinPartitions(*rows.columns)
             .withColumn("row_no", F.monotonically_increasing_id())
         )
+        columns = ", ".join(
+            f'{self._comparable_text(name)} AS "{name}"' if kind == "string" else f'"{name}"'
+            for name, kind in numbered.dtypes
+        )
         self.write(no_rows(self.spark, numbered.schema), table, "errorifexists")
         try:
             self.write(numbered, table, "append")
-            yield f"(SELECT DISTINCT * FROM {table}) staged"
+            yield f"(SELECT DISTINCT {columns} FROM {table}) staged"
         finally:
             self.transact(f"DROP TABLE {table}")
 
+    def _comparable_text(self, column: str) -> str:
+        return f'CAST("{column}" AS {self.text_type})' if self.text_type else f'"{column}"'
+
     def _login(self) -> dict[str, str]:
         given = {"user": self.user, "password": self.password, "driver": self.jdbc_class}
         return {name: value for name, value in given.items() if value is not None}

@@ -42,7 +42,7 @@ def sql_over(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: Path | str) -> int:
     """Check columns, types and rows against the SQL statement of that name, and return the row count."""
-    actual, expected = result.toArrow(), sql_over(data_dir).execute(statement(name)).to_arrow_table()
+    actual, expected = result.toArrow(), sql_over(data_dir).sql(statement(name)).to_arrow_table()
     assert _plain(actual).schema == _plain(expected).schema
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_rows(actual), _rows(expected), strict=True):

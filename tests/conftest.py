@@ -3,11 +3,17 @@
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
 from airtally.session import session_settings
+from airtally.tables.jdbc import Database
+from airtally.tables.warehouse import FolderWarehouse, SqlWarehouse, Warehouse
+from tests.samples import Inbox, write_odd_dataset
+
+pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +46,36 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Make every dimension count as large."""
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A small dataset in which ties, window edges, nulls and repeats are common."""
+    return write_odd_dataset(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def storage(tmp_path: Path) -> str:
+    """A storage folder that does not exist yet."""
+    return str(tmp_path / "storage")
+
+
+@pytest.fixture
+def inbox(spark: SparkSession, tmp_path: Path) -> Inbox:
+    """An empty stand-in for the topic."""
+    return Inbox(spark, tmp_path / "inbox")
+
+
+@pytest.fixture
+def database(spark: SparkSession, tmp_path: Path) -> Database:
+    """A new in-memory Derby database inside the session's own JVM; it needs no server."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return Database(spark, f"jdbc:derby:memory:{uuid4().hex};create=true", text_type="VARCHAR(2000)")
+
+
+@pytest.fixture(params=["folder", "database"])
+def warehouse(request: pytest.FixtureRequest, spark: SparkSession, tmp_path: Path) -> Warehouse:
+    """An empty warehouse of each kind."""
+    if request.param == "folder":
+        return FolderWarehouse(spark, str(tmp_path / "tables"))
+    return SqlWarehouse(request.getfixturevalue("database"))
