@@ -16,8 +16,11 @@ from airtally.plans.antennas.load import (
 )
 from airtally.plans.antennas.mobility import antenna_handovers, antenna_importance, antenna_zones
 from airtally.plans.antennas.status import antenna_silences, devices_by_location_hourly
+from airtally.plans.audits.alarms import false_quota_alarms
+from airtally.plans.audits.clocks import device_clock_faults
 from airtally.plans.audits.lake import lake_hour_profile, repeated_user_inflation, unmatched_traffic
 from airtally.plans.audits.lateness import lateness_loss_sweep, speed_batch_reconciliation
+from airtally.plans.audits.registry import antenna_registry_faults
 from airtally.plans.audits.topic import parse_messages, payload_field_drift, topic_offset_gaps
 from airtally.plans.hourly.backfill import (
     hourly_backfill,
@@ -33,8 +36,10 @@ from airtally.plans.quota.billing import monthly_user_statement
 from airtally.plans.quota.breaches import quota_as_of_report, quota_breach_apps, quota_breach_streaks
 from airtally.plans.quota.moments import quota_crossing_moment, rolling_hour_quota
 from airtally.plans.quota.sizing import quota_right_sizing
+from airtally.plans.quota.utilisation import quota_plan_utilisation
 from airtally.plans.traffic.dashboards import app_daily_trend, usage_cube
 from airtally.plans.traffic.estimates import approx_active_users, approx_bytes_quantiles, approx_heavy_users
+from airtally.plans.traffic.retention import user_retention
 from airtally.plans.traffic.sessions import usage_sessions
 from airtally.plans.users.accounts import linked_accounts
 from airtally.plans.users.history import user_quota_history
@@ -47,6 +52,7 @@ from airtally.streaming.antennas import (
 from airtally.streaming.console import stream_console_preview
 from airtally.streaming.intake import quarantine_messages, stream_dedup_events
 from airtally.streaming.usage import (
+    live_totals_rebuild,
     stream_antenna_job,
     stream_archive_job,
     stream_late_rows,
@@ -63,6 +69,7 @@ _QUERIES: tuple[Query, ...] = (
     antenna_importance,
     antenna_load_forecast,
     antenna_p95_load,
+    antenna_registry_faults,
     antenna_silences,
     antenna_traffic_spikes,
     antenna_zones,
@@ -70,8 +77,10 @@ _QUERIES: tuple[Query, ...] = (
     approx_active_users,
     approx_bytes_quantiles,
     approx_heavy_users,
+    device_clock_faults,
     devices_by_location_hourly,
     enriched_history_export,
+    false_quota_alarms,
     hourly_backfill,
     hourly_batch_job,
     hourly_history_job,
@@ -79,6 +88,7 @@ _QUERIES: tuple[Query, ...] = (
     late_hours_recompute,
     lateness_loss_sweep,
     linked_accounts,
+    live_totals_rebuild,
     metric_rollups,
     monthly_user_statement,
     over_quota_report,
@@ -91,6 +101,7 @@ _QUERIES: tuple[Query, ...] = (
     quota_breach_prediction,
     quota_breach_streaks,
     quota_crossing_moment,
+    quota_plan_utilisation,
     quota_right_sizing,
     repeated_user_inflation,
     rolling_hour_quota,
@@ -116,6 +127,7 @@ _QUERIES: tuple[Query, ...] = (
     usage_cube,
     usage_sessions,
     user_quota_history,
+    user_retention,
     user_segments,
     user_upsert,
     validated_hourly_job,

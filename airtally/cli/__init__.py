@@ -3,18 +3,22 @@
 import logging
 from collections.abc import Sequence
 
-from airtally.cli.commands import COMMANDS
+from airtally.cli import analysis, batch, live
 from airtally.cli.options import Job, parse_arguments
 from airtally.session import open_session
+from airtally.tables.scratch import removing_intermediates
 
 log = logging.getLogger(__name__)
 
+COMMANDS = live.COMMANDS | batch.COMMANDS | analysis.COMMANDS
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Wrong or missing arguments end the program before Spark starts."""
     arguments = parse_arguments(COMMANDS, argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("airtally").setLevel(logging.INFO)
-    job = Job(open_session(f"airtally {arguments.command}"), arguments)
+    job = Job(open_session(f"airtally {arguments.command}", arguments.spark_ui), arguments)
     log.info("running %s", job.describe())
-    COMMANDS[arguments.command].run(job)
+    with removing_intermediates(job.spark):
+        COMMANDS[arguments.command].run(job)

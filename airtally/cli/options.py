@@ -4,7 +4,7 @@ import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +54,21 @@ class Job:
         """The lake in the storage folder."""
         return EventLake(self.spark, self.arguments.storage)
 
+    def events(self) -> DataFrame:
+        """The lake's events: all of them, or those of a span of hours."""
+        if self.arguments.hours is None:
+            return self.lake().read()
+        first, last = self.arguments.hours
+        return self.lake().read([Hour(number) for number in range(first.number, last.number + 1)])
+
+    def readings(self) -> ParquetInput:
+        """The antennas' status readings."""
+        return ParquetInput(self.spark, self.arguments.readings, schemas.ANTENNA_READING)
+
+    def loads(self) -> DataFrame:
+        """The user rows that wait to be loaded."""
+        return ParquetInput(self.spark, self.arguments.loads, schemas.USER_LOAD).read()
+
     def warehouse(self) -> Warehouse:
         """The database or folder of the tables."""
         given = self.arguments
@@ -88,14 +103,30 @@ class Job:
         return getattr(self.arguments, "tables", "").startswith("jdbc:")
 
 
+Action = Callable[[Job], None]
+
+
 @dataclass(frozen=True)
 class Command:
     """What a command does, and the options it takes. The docstring of ``run`` is its help."""
 
-    run: Callable[[Job], None]
+    run: Action
     options: Sequence[Options]
 
 
+class Commands(dict[str, Command]):
+    """Commands by name."""
+
+    def add(self, name: str, *takes: Options) -> Callable[[Action], Action]:
+        """A decorator that makes a function the command with this name and these options."""
+
+        def register(run: Action) -> Action:
+            self[name] = Command(run, takes)
+            return run
+
+        return register
+
+
 def parse_arguments(commands: Mapping[str, Command], argv: Sequence[str] | None) -> Namespace:
     """The arguments of one of the commands."""
     parser = ArgumentParser(prog="airtally", description="Live and hourly metering of mobile data usage.")
@@ -104,9 +135,12 @@ def parse_arguments(commands: Mapping[str, Command], argv: Sequence[str] | None)
         own = choices.add_parser(name, help=command.run.__doc__, description=command.run.__doc__)
         for add_options in command.options:
             add_options(own)
+        own.add_argument("--spark-ui", action="store_true", help="serve Spark's web page while the job runs")
     arguments = parser.parse_args(argv)
     if getattr(arguments, "topic", None) and not arguments.kafka_servers:
         parser.error("--topic needs --kafka-servers")
+    if getattr(arguments, "hours", None) and arguments.hours != sorted(arguments.hours):
+        parser.error("--hours needs the earlier hour first")
     return arguments
 
 
@@ -128,10 +162,32 @@ def hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
 
+def day(text: str) -> datetime:
+    """The type of an option that names a UTC date."""
+    return datetime.combine(date.fromisoformat(text), time(), UTC)
+
+
 def storage(parser: ArgumentParser) -> None:
     parser.add_argument("--storage", required=True, help="folder of the lake, the checkpoints and side outputs")
 
 
+def lake_span(parser: ArgumentParser) -> None:
+    storage(parser)
+    parser.add_argument("--hours", type=hour, nargs=2, metavar=("FIRST", "LAST"), help="read only these lake hours")
+
+
+def output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="folder for the results")
+
+
+def loads(parser: ArgumentParser) -> None:
+    parser.add_argument("--loads", required=True, help="Parquet file or folder of waiting user rows")
+
+
+def readings(parser: ArgumentParser) -> None:
+    parser.add_argument("--readings", required=True, help="folder that receives antenna readings as Parquet files")
+
+
 def source(parser: ArgumentParser) -> None:
     which = parser.add_mutually_exclusive_group(required=True)
     which.add_argument("--topic", help="Kafka topic of device messages")
@@ -156,6 +212,7 @@ def tables(parser: ArgumentParser) -> None:
 
 
 def user_table(parser: ArgumentParser) -> None:
+    tables(parser)
     parser.add_argument("--user-table", required=True, help="name of the user table, usually user_metadata")
 
 

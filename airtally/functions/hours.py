@@ -1,17 +1,15 @@
 """The UTC hour as the batch layer's unit of work, and filters that select hours."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
 from itertools import pairwise
-from operator import and_, or_
 from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import EPOCH, HOUR, slot, slot_start
+from airtally.functions.clock import EPOCH, HOUR, SECOND
 from airtally.schemas import HOUR_COLUMNS
 
 # The calendar repeats every 400 years. Counting whole cycles apart lets an hour lie beyond the year 9999,
@@ -19,6 +17,7 @@ from airtally.schemas import HOUR_COLUMNS
 _CYCLE_YEARS = 400
 _CYCLE_HOURS = 146_097 * 24
 
+_HOUR_SECONDS = HOUR // SECOND
 _MAX_SCAN_RANGES = 16
 
 
@@ -63,12 +62,25 @@ class Hour:
     @property
     def start(self) -> Column:
         """Its first instant, as a literal."""
-        return slot_start(F.lit(self.number), HOUR)
+        return F.expr(_start_of(self.number))
 
     def __str__(self) -> str:
         return "{:04}-{:02}-{:02}T{:02}:00Z".format(*self.fields)
 
 
+def _start_of(number: int) -> str:
+    return f"timestamp_seconds({number * _HOUR_SECONDS})"
+
+
+def _one_of(expression: str, values: Iterable[int | str]) -> str:
+    """A set lookup as SQL text, which reaches the JVM in one call where ``isin`` takes several per value."""
+    return f"{expression} IN ({', '.join(map(repr, sorted(set(values))))})"
+
+
+def _in_numbered_hours(time: str, numbers: Iterable[int]) -> str:
+    return _one_of(f"floor(unix_seconds({time}) / {_HOUR_SECONDS})", numbers)
+
+
 def in_hours(time: str, hours: Collection[Hour]) -> Column:
     """Whether a time column lies in one of the hours.
 
@@ -82,12 +94,10 @@ def in_hours(time: str, hours: Collection[Hour]) -> Column:
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_SCAN_RANGES - 1])
     starts = [numbers[0], *(end for _, end in widest)]
     ends = [*(start for start, _ in widest), numbers[-1] + 1]
-    ranges = [
-        (F.col(time) >= Hour(start).start) & (F.col(time) < Hour(end).start)
-        for start, end in zip(starts, ends, strict=True)
-    ]
-    covered = reduce(or_, ranges)
-    return covered if len(widest) == len(gaps) else covered & slot(time, HOUR).isin(numbers)
+    covered = " OR ".join(
+        f"{time} >= {_start_of(start)} AND {time} < {_start_of(end)}" for start, end in zip(starts, ends, strict=True)
+    )
+    return F.expr(covered if widest == gaps else f"({covered}) AND {_in_numbered_hours(time, numbers)}")
 
 
 def filed_under(hours: Collection[Hour]) -> Column:
@@ -95,12 +105,12 @@ def filed_under(hours: Collection[Hour]) -> Column:
     wanted = [hour.fields for hour in hours]
     if not wanted:
         return F.lit(False)
-    by_column = zip(HOUR_COLUMNS, zip(*wanted, strict=True), strict=True)
-    pushed_down = reduce(and_, (F.col(name).isin(sorted(set(values))) for name, values in by_column))
-    if len(wanted) == 1:
-        return pushed_down
-    names = ["/".join(map(str, fields)) for fields in wanted]
-    return pushed_down & F.concat_ws("/", *HOUR_COLUMNS).isin(names)
+    # Conditions on single columns reach the scan; for several hours they let too many combinations through.
+    conditions = list(map(_one_of, HOUR_COLUMNS, zip(*wanted, strict=True)))
+    if len(wanted) > 1:
+        combination = f"concat_ws('/', {', '.join(HOUR_COLUMNS)})"
+        conditions.append(_one_of(combination, ("/".join(map(str, fields)) for fields in wanted)))
+    return F.expr(" AND ".join(conditions))
 
 
 def filing_hour(hours: Collection[Hour]) -> Column:
@@ -109,4 +119,5 @@ def filing_hour(hours: Collection[Hour]) -> Column:
     That is the row's own ``timestamp``. Rows that stem from misfiled events have another one; they go under
     the first of the hours, so that an hour which nobody has run yet never looks finished.
     """
-    return F.when(in_hours("timestamp", hours), F.col("timestamp")).otherwise(min(hours).start)
+    numbers = [hour.number for hour in hours]
+    return F.expr(f"if({_in_numbered_hours('timestamp', numbers)}, timestamp, {_start_of(min(numbers))})")

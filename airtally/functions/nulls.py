@@ -1,15 +1,12 @@
 """The null rules that most reports share."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def present(*names: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
-    return reduce(and_, (F.col(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def or_zero(value: Column | str) -> Column:

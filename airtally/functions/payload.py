@@ -1,15 +1,25 @@
-"""Typed readings of JSON values, which arrive as variants so that ``5`` and ``"5"`` stay apart."""
+"""The pieces of payload parsing: layouts, spellings of time, and kinds of JSON values."""
+
+import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Epoch seconds of the first and the last second of the years 1 to 9999.
-_FIRST_SECOND = -62_135_596_800
-_LAST_SECOND = 253_402_300_799
+# The layout that nearly all devices send: the five fields in order and in ASCII, without escapes or nulls.
+_PLAIN_CHARACTERS = re.sub(r'["\\]', "", f" {string.ascii_letters}{string.digits}{string.punctuation}")
+_PLAIN_TEXT = f'"[{re.escape(_PLAIN_CHARACTERS)}]*"'
+_SHORT_INTEGER = r"(?:0|-?[1-9]\d{0,17})"
+_USUAL_LAYOUT = (
+    rf'^\{{"timestamp":(?:{_PLAIN_TEXT}|{_SHORT_INTEGER}),"id":{_PLAIN_TEXT},"antenna_id":{_PLAIN_TEXT},'
+    rf'"bytes":{_SHORT_INTEGER},"app":{_PLAIN_TEXT}\}}\z'
+)
+
+# Epoch seconds from the first to the last second of the years 1 to 9999.
+_IN_CALENDAR = "BETWEEN -62135596800 AND 253402300799"
 
 _ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
-_ZONED_TIME = rf"^\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}\z"
-_ZONELESS_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?\z"
+_DATE_AND_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 # ISO 8601 spellings that Spark's cast does not take: no separators, a decimal comma, no seconds.
 _TO_THE_MINUTE = r"^(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)"
 _RESPELLINGS = {
@@ -17,36 +27,56 @@ _RESPELLINGS = {
     rf"{_TO_THE_MINUTE}{_ZONE}\z": "$1-$2-$3T$4:$5:00$6",
 }
 
-# JSON kinds by the first letters of the type that Spark gives a variant; all others are numbers.
-_KINDS = {"STR": "string", "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array"}
 
+def has_usual_layout(payload: str) -> Column:
+    """Whether the payload is a JSON object so plain that cutting it at the quotes yields its fields."""
+    return F.rlike(F.expr(f"string({payload})"), F.lit(_USUAL_LAYOUT))
 
-def json_integer(value: Column) -> Column:
-    """The value if it is a JSON integer that fits 64 bits; null if quoted, fractional or anything else."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+
+def with_blank_values(payload: str) -> Column:
+    """For the usual layout, a payload with the same fields and kinds but blank values; any other as it is."""
+    others = b'"id":"","antenna_id":"","bytes":0,"app":""}'
+    quoted_time = F.startswith(payload, F.lit(b'{"timestamp":"'))
+    blank = F.when(quoted_time, b'{"timestamp":"",' + others).otherwise(b'{"timestamp":0,' + others)
+    return F.when(has_usual_layout(payload), blank).otherwise(F.col(payload))
 
 
-def json_time(value: Column) -> Column:
-    """The instant that a JSON value states, or null.
+def stated_time(text: str, seconds: str) -> Column:
+    """The instant that a device states, or null.
 
-    Devices send ISO 8601 text with a zone, date and time without one (meaning UTC), or epoch seconds.
+    It sends ISO 8601 ``text`` with a zone, date and time without one (meaning UTC), or epoch ``seconds``.
     """
-    text = value.try_cast("string")
-    zoned = F.when(text.rlike(_ZONED_TIME), text).when(text.rlike(_ZONELESS_TIME), F.concat(text, F.lit("Z")))
-    for spelling, standard in _RESPELLINGS.items():
-        zoned = zoned.when(text.rlike(spelling), F.regexp_replace(text, spelling, standard))
-    seconds = json_integer(value)
-    from_seconds = F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), F.timestamp_seconds(seconds))
-    return F.coalesce(zoned.try_cast("timestamp"), from_seconds)
+    respelt = " ".join(
+        f"WHEN {text} RLIKE r'{spelling}' THEN regexp_replace({text}, r'{spelling}', r'{standard}')"
+        for spelling, standard in _RESPELLINGS.items()
+    )
+    zoned = rf"""
+        CASE
+            WHEN {text} RLIKE r'{_DATE_AND_TIME}{_ZONE}\z' THEN {text}
+            WHEN {text} RLIKE r'{_DATE_AND_TIME}\z' THEN {text} || 'Z'
+            {respelt}
+        END"""
+    return F.expr(f"if({seconds} {_IN_CALENDAR}, timestamp_seconds({seconds}), try_cast({zoned} AS timestamp))")
 
 
-def within_calendar(time: Column) -> Column:
+def within_calendar(time: str) -> Column:
     """The time if it lies in the UTC years 1 to 9999, else null."""
-    return F.when(F.unix_seconds(time).between(_FIRST_SECOND, _LAST_SECOND), time)
+    return F.expr(f"if(unix_seconds({time}) {_IN_CALENDAR}, {time}, NULL)")
+
+
+def json_integer(variant: str) -> Column:
+    """The value if it is a JSON integer that fits 64 bits; null if quoted, fractional or anything else."""
+    return F.expr(f"if(schema_of_variant({variant}) = 'BIGINT', try_cast({variant} AS bigint), NULL)")
 
 
-def json_kind(value: Column) -> Column:
+def json_kind(variant: str) -> Column:
     """One of string, number, boolean, null, object and array."""
-    initials = F.substring(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), 1, 3)
-    kinds = F.create_map(*(F.lit(item) for pair in _KINDS.items() for item in pair))
-    return F.coalesce(F.try_element_at(kinds, initials), F.lit("number"))
+    return F.expr(f"""
+        CASE substring_index(coalesce(schema_of_variant({variant}), 'VOID'), '<', 1)
+            WHEN 'STRING' THEN 'string'
+            WHEN 'BOOLEAN' THEN 'boolean'
+            WHEN 'VOID' THEN 'null'
+            WHEN 'OBJECT' THEN 'object'
+            WHEN 'ARRAY' THEN 'array'
+            ELSE 'number'
+        END""")

@@ -76,16 +76,21 @@ def score_days(days: DataFrame, normal: DataFrame) -> DataFrame:
         row.trait: F.greatest((traits[row.trait] - F.lit(row.median)) / row.spread, F.lit(0.0))
         for row in normal.collect()
     }
-    worst = F.greatest(*(F.struct(amount.alias("excess"), F.lit(name).alias("trait")) for name, amount in excess.items()))
+    named = [F.struct(amount.alias("excess"), F.lit(name).alias("trait")) for name, amount in excess.items()]
     return (
         days.withColumn("score", F.sqrt(sum(amount**2 for amount in excess.values())))
-        .withColumn("reason", F.when(F.col("score") > 0, worst["trait"]))
+        .withColumn("reason", F.when(F.col("score") > 0, F.greatest(*named)["trait"]))
         .withColumn("unusual", F.col("score") >= UNUSUAL_SCORE)
     )
 
 
+def run_scoring(events: DataFrame, users: DataFrame, storage: str) -> DataFrame:
+    """Learn what is normal from all user days, store that in ``<storage>/model``, and score those days."""
+    days = materialize(user_days(events, users), "user-days")
+    return score_days(days, publish(learn_normal(days), f"{storage}/model"))
+
+
 def unusual_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn normal behaviour from volume, hours, apps and antennas, and score every user's day against it."""
     data = Dataset(spark, data_dir)
-    days = materialize(user_days(data.usage_events.read(), data.user_metadata.read()), "user-days")
-    return score_days(days, publish(learn_normal(days), work_folder(spark, "normal-behaviour")))
+    return run_scoring(data.usage_events.read(), data.user_metadata.read(), work_folder(spark, "user-scores"))

@@ -4,15 +4,15 @@ Intermediate results are stored in the shared work folder, which keeps plans sho
 executors. A node's neighbours are only ever aggregated or joined, never gathered, so hubs are harmless.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.lookup import lookup
+from airtally.functions.nulls import or_zero
+from airtally.operators.lookup import lookup, salted_join
+from airtally.operators.skew import hot_key_condition
 from airtally.tables.scratch import materialize
 
-_STEPS_PER_WRITE = 4
+_STEPS_PER_WRITE = 5
 
 
 def _downward(edges: DataFrame) -> DataFrame:
@@ -31,9 +31,13 @@ def _large_star(downward: DataFrame) -> DataFrame:
     return joined.select("source", F.coalesce("smallest", "target").alias("target")).distinct()
 
 
-def _small_star(downward: DataFrame, sized_like: DataFrame) -> DataFrame:
-    """Hang each node and its smaller neighbours on the smallest of them."""
-    joined = lookup(downward, _smallest_neighbours(downward, "source"), "source", sized_like=sized_like)
+def _small_star(downward: DataFrame, stored: DataFrame) -> DataFrame:
+    """Hang each node and its smaller neighbours on the smallest of them.
+
+    ``stored`` are the edges before the large-star step, which gave no source more edges than it had.
+    """
+    smallest = _smallest_neighbours(downward, "source")
+    joined = lookup(downward, smallest, "source", sized_like=stored, skewed_like=lambda: stored)
     moved = F.when(F.col("target") == F.col("smallest"), F.col("source")).otherwise(F.col("target"))
     return joined.select(moved.alias("source"), F.col("smallest").alias("target")).distinct()
 
@@ -54,46 +58,51 @@ def with_component(nodes: DataFrame, name: str, edges: DataFrame) -> DataFrame:
     """
     stars = materialize(_downward(edges), "components")
     while not _only_stars(stars):
-        stars = materialize(_small_star(_large_star(stars), sized_like=stars), "components")
+        stars = materialize(_small_star(_large_star(stars), stars), "components")
     centres = stars.select(F.col("source").alias(name), F.col("target").alias("component"))
     return nodes.join(centres, name, "left").withColumn("component", F.coalesce("component", name))
 
 
-def _walks(nodes: DataFrame, links: DataFrame, steps: int) -> DataFrame:
-    """The ``mass`` on each node after each ``step``, if all start with 1 and pass it along their links."""
-    latest = nodes.withColumn("mass", F.lit(1.0))
-    stored, pending = [latest.withColumn("step", F.lit(0))], []
-    for step in range(1, steps + 1):
-        latest = (
-            lookup(links, latest, "source", sized_like=nodes)
-            .groupBy(F.col("target").alias("source"))
-            .agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
-        )
-        pending.append(latest.withColumn("step", F.lit(step)))
-        if len(pending) == _STEPS_PER_WRITE or step == steps:
-            stored.append(materialize(reduce(DataFrame.union, pending), "walks"))
-            latest, pending = stored[-1].where(F.col("step") == step).drop("step"), []
-    return reduce(DataFrame.union, stored)
+def _transitions(nodes: DataFrame, edges: DataFrame, damping: float, even_share: float) -> DataFrame:
+    """The ``share`` of its mass that each ``source`` passes to each ``target``, the pool included.
+
+    The pool is the null node. Nodes are wrapped in structs, in which nulls join like other values.
+    """
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    along_edge = damping * F.col("weight") / F.col("outgoing")
+    to_pool = F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping) * even_share
+    return (
+        lookup(edges, outgoing, "source")
+        .withColumn("share", along_edge)
+        .unionByName(nodes.join(outgoing, "source", "left").withColumn("share", to_pool), allowMissingColumns=True)
+        # The pool's mass lies on every node, so it passes on the sum of all nodes' shares.
+        .groupingSets([["source", "target"], ["target"]], "source", "target")
+        .agg(F.sum("share").alias("share"))
+        .selectExpr("struct(source AS node) AS source", "struct(target AS node) AS target", "share")
+    )
 
 
 def page_rank(nodes: DataFrame, name: str, edges: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:
-    """The PageRank ``score`` of each node in column ``name`` after exactly ``steps`` iterations.
+    """The PageRank ``score`` of each node in column ``name`` after exactly ``steps`` iterations, at least one.
 
     Edges have a ``weight``. Whatever an iteration does not pass along edges, by damping or at dead ends, is
-    spread evenly over all nodes. The result is therefore a weighted sum of walks that start evenly, and the
-    weights follow from the walks' totals, so no iteration has to wait for a sum over the whole graph.
+    spread evenly over all nodes. One extra node, the pool, holds that even part of every score. An iteration is
+    then one join and one sum, and never waits for a total over the whole graph.
     """
     nodes = materialize(nodes.select(F.col(name).alias("source")), "nodes")
-    edges = materialize(edges, "edges")
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    links = materialize(lookup(edges, outgoing, "source").select("source", "target", share), "links")
-
-    walks = _walks(nodes, links, steps)
-    totals = dict(walks.groupBy("step").sum("mass").collect())
-    spread: list[float] = []
-    for _ in range(steps + 1):
-        passed_on = sum(amount * totals.get(age, 0.0) for age, amount in enumerate(spread, start=1))
-        spread.insert(0, (1 - passed_on) / totals.get(0, 1.0))
-    score = F.sum(F.col("mass") * F.get(F.lit(spread), F.col("step")))
-    return walks.groupBy(F.col("source").alias(name)).agg(score.alias("score"))
+    even_share = 1 / max(nodes.count(), 1)
+    transitions = materialize(_transitions(nodes, materialize(edges, "edges"), damping, even_share), "transitions")
+    is_hub, is_pool = hot_key_condition(transitions, "source"), F.isnull("source.node")
+
+    # All mass starts in the pool, so the pool's transitions are the first iteration.
+    received = F.col("target").alias("source")
+    masses = transitions.where(is_pool).select(received, (F.col("share") * even_share).alias("mass"))
+    for step in range(2, steps + 1):
+        passed = salted_join(transitions, masses.hint("shuffle_hash"), ["source"], is_hub)
+        masses = passed.groupBy(received).agg(F.expr("sum(mass * share) AS mass"))
+        if step % _STEPS_PER_WRITE == 0 or step == steps:
+            masses = materialize(masses, "masses")
+
+    score = or_zero("mass") + masses.where(is_pool).select("mass").scalar()
+    own = masses.selectExpr("source.node AS source", "mass")
+    return nodes.join(own, "source", "left").select(F.col("source").alias(name), score.alias("score"))

@@ -1,14 +1,17 @@
 """The join of many rows to a dimension, whatever the dimension's size and however hot one key is."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# In a batch, adaptive execution splits whatever is still too large after salting. Stateful streams
-# run without it, so they spread a hot key wider from the start.
-_BATCH_SALTS = 16
-_STREAM_SALTS = 64
+from airtally.operators.skew import hot_key_condition
+
+# A key that holds a third of all rows ends up in pieces of about 1/10,000 of them.
+_SALTS = 4096
+
+# Gives rows whose keys are about as frequent as those of some facts. It is called only if they are needed.
+KeyProfile = Callable[[], DataFrame]
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -21,25 +24,43 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], is_hot: Column | None, how: str = "inner"
+) -> DataFrame:
+    """A shuffle join that spreads the facts of hot keys over many salts, and repeats only their dimension rows.
+
+    The salt is computed from all columns of ``facts``, so select the needed ones first.
+    """
+    if is_hot is None:
+        return facts.join(dimension, list(keys), how)
+    salts = F.when(is_hot, _SALTS).otherwise(1)
+    # The input partition separates identical rows.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
+    repeated = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return facts.withColumn("salt", salt).join(repeated, [*keys, "salt"], how).drop("salt")
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
+    *,
     sized_like: DataFrame | None = None,
+    skewed_like: KeyProfile | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``dimension``; ``how`` is inner, left, left_semi or left_anti.
 
-    A dimension within the broadcast limit is broadcast and the facts stay where they are. A larger one is
-    repeated once per salt, and the facts of each key are spread over the salts. The salt is computed from
-    all columns of ``facts``, so select the needed ones first. Where Spark cannot tell the dimension's size,
-    ``sized_like`` names stored rows that bound it.
+    A dimension within the broadcast limit is broadcast and the facts stay where they are. Where Spark cannot
+    tell the dimension's size, ``sized_like`` names stored rows that bound it.
+
+    Beyond the limit this is a ``salted_join``. The hot keys are counted in the facts, or in ``skewed_like``,
+    which a stream must give.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension if sized_like is None else sized_like):
         return facts.join(F.broadcast(dimension), keys, how)
-    salts = _STREAM_SALTS if facts.isStreaming else _BATCH_SALTS
-    # The input partition separates identical rows, and is the same when a lost task runs again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
-    repeated = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return facts.withColumn("salt", salt).join(repeated, [*keys, "salt"], how).drop("salt")
+    if facts.isStreaming and skewed_like is None:
+        raise ValueError("a stream needs skewed_like to be joined to a dimension beyond the broadcast limit")
+    is_hot = hot_key_condition(facts if skewed_like is None else skewed_like(), *keys)
+    return salted_join(facts, dimension, keys, is_hot, how)

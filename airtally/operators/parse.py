@@ -1,40 +1,62 @@
-"""From raw message payloads to typed usage events, in a stream or a batch. No payload fails the job."""
+"""From raw message payloads to typed usage events, in a stream or a batch. No payload fails the job.
+
+Parsing is most of the live layer's work. Payloads in the usual layout are therefore cut apart directly, which
+is cheaper, and Spark's JSON reader takes all others. Both ways give the same fields.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally import schemas
-from airtally.functions.payload import json_integer, json_time, within_calendar
+from airtally.functions.payload import has_usual_layout, json_integer, stated_time, within_calendar
 
-_PAYLOAD = "struct<timestamp: variant, id: string, antenna_id: string, bytes: variant, app: string>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
 
+# Where the fields lie when the usual layout is cut at its quotes. Numbers come with their punctuation, and a
+# quoted time adds two pieces, so the later fields are counted from the end.
+_FIELDS_FROM_PIECES = """
+    struct(
+        if(pieces[2] = ':', pieces[3], NULL) AS time_text,
+        if(pieces[2] = ':', NULL, bigint(substring_index(substr(pieces[2], 2), ',', 1))) AS seconds,
+        element_at(pieces, -12) AS id,
+        element_at(pieces, -8) AS antenna_id,
+        bigint(substring_index(substr(element_at(pieces, -5), 2), ',', 1)) AS bytes,
+        element_at(pieces, -2) AS app
+    )"""
+
+
+def _fields_from_payload() -> Column:
+    return F.struct(
+        F.expr("try_cast(payload.timestamp AS string) AS time_text"),
+        json_integer("payload.timestamp").alias("seconds"),
+        "payload.id",
+        "payload.antenna_id",
+        json_integer("payload.bytes").alias("bytes"),
+        "payload.app",
+    )
 
-def _evaluated_once(**columns: Column) -> Column:
+
+def _evaluated_once(*columns: Column | str) -> Column:
     """The columns as a one-row generator.
 
     Filters cannot move below a generator. With a plain projection Spark would copy the expressions into
     every later filter and parse each payload several times.
     """
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+    return F.inline(F.array(F.struct(*columns)))
 
 
-def with_json_object(messages: DataFrame, object_type: str) -> DataFrame:
-    """Add ``payload``: ``value`` read as the given type, or null unless it is one whole UTF-8 JSON object."""
+def with_json_object(messages: DataFrame, binary: Column, object_type: str) -> DataFrame:
+    """Add ``payload``: the bytes read as the given type, or null unless they are one whole UTF-8 JSON object."""
     # Spark stops reading after the first value. Inside brackets, whatever trails it becomes an error.
-    text = F.try_validate_utf8(F.col("value").cast("string"))
-    bracketed = F.concat(F.lit('{"items":['), text, F.lit("]}"))
-    read = F.from_json(bracketed, f"items array<{object_type}>, damage string", _STRICT_JSON)
-    whole = F.col("read.damage").isNull() & (F.size("read.items") == 1)
-    return (
-        messages.select("*", _evaluated_once(read=read))
-        .withColumn("payload", F.when(whole, F.get("read.items", 0)))
-        .drop("read")
-    )
+    text = F.try_validate_utf8(binary.cast("string"))
+    bracketed = F.concat(F.lit('{"items":['), text, F.lit('],"finished":true}'))
+    read = F.from_json(bracketed, f"items array<{object_type}>, finished boolean, damage string", _STRICT_JSON)
+    whole = "read.finished AND read.damage IS NULL AND size(read.items) = 1"
+    return messages.withColumn("read", read).selectExpr("*", f"if({whole}, read.items[0], NULL) AS payload")
 
 
 def with_event_fields(messages: DataFrame) -> DataFrame:
@@ -43,17 +65,21 @@ def with_event_fields(messages: DataFrame) -> DataFrame:
     A field that is missing or unusable is null and leaves the others alone; all five are null if the payload
     is not a JSON object. Other fields are ignored.
     """
+    sent = F.when(F.col("usual"), F.expr(_FIELDS_FROM_PIECES)).when(F.isnotnull("payload"), _fields_from_payload())
     fields = _evaluated_once(
-        timestamp=within_calendar(F.col("stated_time")),
-        id=F.col("payload.id"),
-        antenna_id=F.col("payload.antenna_id"),
-        bytes=json_integer(F.col("payload.bytes")),
-        app=F.col("payload.app"),
-        is_object=F.col("payload").isNotNull(),
+        within_calendar("stated_time").alias("timestamp"),
+        "sent.id",
+        "sent.antenna_id",
+        "sent.bytes",
+        "sent.app",
+        F.isnotnull("sent").alias("is_object"),
     )
     return (
-        with_json_object(messages, _PAYLOAD)
-        .withColumn("stated_time", json_time(F.col("payload.timestamp")))
+        messages.withColumn("usual", has_usual_layout("value"))
+        .transform(with_json_object, F.expr("if(usual, NULL, value)"), schemas.PAYLOAD.simpleString())
+        .withColumn("pieces", F.expr("""if(usual, split(string(value), '"'), NULL)"""))
+        .withColumn("sent", sent)
+        .withColumn("stated_time", stated_time("sent.time_text", "sent.seconds"))
         .select(*messages.columns, fields)
     )
 

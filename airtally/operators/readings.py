@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.nulls import present
-from airtally.operators.lookup import lookup
+from airtally.operators.lookup import KeyProfile, lookup
 
 DEVICES_COUNT = "devices_count"
 
@@ -20,10 +20,10 @@ def sound_device_counts(readings: DataFrame) -> DataFrame:
     return device_counts(readings).where(F.col("value") >= 0)
 
 
-def located_device_counts(readings: DataFrame, antennas: DataFrame) -> DataFrame:
+def located_device_counts(readings: DataFrame, antennas: DataFrame, skewed_like: KeyProfile | None = None) -> DataFrame:
     """Each device count once per ``location`` of its antenna; ``copies`` is how often that pair is stored."""
     places = antennas.groupBy(F.col("id").alias("antenna_id"), "location").agg(F.count("*").alias("copies"))
-    return lookup(device_counts(readings), places, "antenna_id")
+    return lookup(device_counts(readings), places, "antenna_id", skewed_like=skewed_like)
 
 
 def device_statistics() -> list[Column]:

@@ -1,60 +1,77 @@
-"""Neighbours and positions in a key's ordered rows, without sorting a whole key in one task.
+"""Neighbours and positions in a key's ordered rows.
 
-The caller cuts each key's order into consecutive pieces, such as slices of time. Pieces are sorted
-independently, and only a row or two per piece is then sorted by key to connect them.
+For hot keys the caller gives a ``piece``, which cuts each key's order into consecutive parts such as minutes.
+Pieces are sorted independently, and only a row or two per piece is then sorted by key to connect them.
+Without it, each key is sorted in one task.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Splits even the busiest key 144 ways a day, and leaves at most 288 of its rows a day to connect.
-TIME_SLICE = timedelta(minutes=10)
+_BANDS_PER_DOUBLING = 64
 
 
-def with_previous(rows: DataFrame, key: str, order: Sequence[str], piece: Column) -> DataFrame:
+def magnitude_band(amount: str) -> Column:
+    """Pieces for an order by amount. Each spans about 1%, so all 64-bit numbers fall in some 8,000 of them."""
+    value = F.col(amount).cast("double")
+    return F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * _BANDS_PER_DOUBLING)
+
+
+def with_previous(rows: DataFrame, key: str, order: Sequence[str], piece: Column | None = None) -> DataFrame:
     """Add ``previous``, the key's row before this one as a struct, or null for its first.
 
-    ``order`` must have no ties within a key, and ``piece`` must not decrease along it.
+    With a ``piece``, which must not decrease along ``order``, that order must have no ties within a key.
     """
     row = F.struct(*(name for name in rows.columns if name != key))
+    previous_in_key = F.lag(row).over(Window.partitionBy(key).orderBy(*order))
+    if piece is None:
+        return rows.withColumn("previous", previous_in_key)
+
     in_piece = Window.partitionBy(key, "piece").orderBy(*order)
-    is_first = F.col("previous").isNull()
+    is_first = F.isnull("previous")
     sorted_pieces = rows.withColumn("piece", piece).withColumns(
         {"previous": F.lag(row).over(in_piece), "is_last": F.lead(F.lit(False), default=True).over(in_piece)}
     )
     connected = (
         sorted_pieces.where(is_first | F.col("is_last"))
         .select(*rows.columns, is_first.alias("is_first"))
-        .withColumn("previous", F.lag(row).over(Window.partitionBy(key).orderBy(*order)))
+        .withColumn("previous", previous_in_key)
         .where("is_first")
     )
     columns = [*rows.columns, "previous"]
     return sorted_pieces.where(~is_first).select(*columns).union(connected.select(*columns))
 
 
-def with_position_and_next(rows: DataFrame, key: str, order: str, piece: Column) -> DataFrame:
+def with_position_and_next(
+    rows: DataFrame, key: str, order: str, piece: Column | None = None, places: str | None = None
+) -> DataFrame:
     """Add ``position``, counted from 1 within the key, and ``next``, the following row's ``order`` value.
 
-    ``order`` must have no ties within a key, and ``piece`` must be non-null and not decrease along it.
+    A row takes up one position, or as many as its column ``places`` says. ``order`` must have no ties within a
+    key, and ``piece`` must be non-null and not decrease along it.
     """
+    taken = F.col(places) if places else F.lit(1)
+    nearby = Window.partitionBy([key] if piece is None else [key, "piece"]).orderBy(order)
+    position, following = F.sum(taken).over(nearby) - taken + 1, F.lead(order).over(nearby)
+    if piece is None:
+        return rows.withColumns({"position": position, "next": following})
+
     pieces = rows.withColumn("piece", piece)
     across = Window.partitionBy(key).orderBy("piece")
-    in_piece = Window.partitionBy(key, "piece").orderBy(order)
     surroundings = (
         pieces.groupBy(key, "piece")
-        .agg(F.count("*").alias("rows"), F.min(order).alias("start"))
+        .agg(F.sum(taken).alias("taken"), F.min(order).alias("start"))
         .select(
             key,
             "piece",
-            (F.sum("rows").over(across) - F.col("rows")).alias("rows_before"),
+            (F.sum("taken").over(across) - F.col("taken")).alias("taken_before"),
             F.lead("start").over(across).alias("next_start"),
         )
     )
     return pieces.join(surroundings, [key, "piece"]).select(
         *rows.columns,
-        (F.col("rows_before") + F.row_number().over(in_piece)).alias("position"),
-        F.coalesce(F.lead(order).over(in_piece), "next_start").alias("next"),
+        (F.col("taken_before") + position).alias("position"),
+        F.coalesce(following, "next_start").alias("next"),
     )

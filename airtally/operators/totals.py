@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import hour_start
 from airtally.functions.nulls import present
-from airtally.operators.users import match_users
+from airtally.operators.users import match_users, user_copies
 
 # The values of the ``type`` column in the metric tables.
 ANTENNA_BYTES = "antenna_bytes_total"
@@ -30,53 +30,56 @@ LATENESS = timedelta(minutes=1)
 
 def metric_keys(metrics: Collection[str] = ALL_METRICS) -> Column:
     """A generator that gives an event one ``type`` and ``id`` per metric."""
-    keys = [F.struct(F.lit(name).alias("type"), F.col(KEY_COLUMNS[name]).alias("id")) for name in metrics]
-    return F.inline(F.array(*keys))
+    keys = ", ".join(f"struct('{name}' AS type, {KEY_COLUMNS[name]} AS id)" for name in metrics)
+    return F.expr(f"inline(array({keys}))")
 
 
-def hourly_sums(matched: DataFrame, metrics: Collection[str] = ALL_METRICS) -> DataFrame:
+def hourly_sums(matched: DataFrame, *also: Column) -> DataFrame:
     """Metric rows per UTC hour, from events with their users' ``copies``. All hourly reports start here.
 
     Antenna and app rows are final. User rows hold each event once, because how often it counts depends on
-    the email and quota that a report asks about.
+    the email and quota that a report asks about. ``also`` are further aggregates over the events.
     """
-    weight = F.when(F.col("type") == USER_BYTES, 1).otherwise(F.col("copies"))
     return (
         matched.withColumn("timestamp", hour_start("timestamp"))
-        .select("timestamp", metric_keys(metrics), "bytes", "copies")
-        .groupBy("timestamp", "type", "id")
-        .agg(F.sum(F.col("bytes") * weight).alias("value"))
-        .select("timestamp", "id", "value", "type")
+        .select(*matched.drop(*KEY_COLUMNS.values()).columns, metric_keys())
+        .groupBy("timestamp", "id", "type")
+        .agg(F.expr(f"sum(bytes * if(type = '{USER_BYTES}', 1, copies)) AS value"), *also)
     )
 
 
-def hourly_sums_of(events: DataFrame, users: DataFrame, metrics: Collection[str] = ALL_METRICS) -> DataFrame:
+def hourly_sums_of(events: DataFrame, users: DataFrame) -> DataFrame:
     """The hourly sums of the events that have a time and a known user."""
-    return hourly_sums(match_users(events, users), metrics)
+    return hourly_sums(match_users(events, users))
 
 
-def _user_sums_by(sums: DataFrame, users: DataFrame, *columns: str) -> DataFrame:
-    """Each user hour once per combination of ``columns`` in the user's rows, times the rows that have it."""
-    variants = users.where(present("id")).groupBy("id", *columns).agg(F.count("*").alias("copies"))
+def hourly_user_sums(events: DataFrame) -> DataFrame:
+    """The user rows of the hourly sums, unknown users included: enough for ``over_quota``, without joining events."""
     return (
-        sums.where(F.col("type") == USER_BYTES)
-        .join(variants, "id")
-        .select("timestamp", *columns, (F.col("value") * F.col("copies")).alias("value"))
+        events.where(present("timestamp", "id"))
+        .groupBy(hour_start("timestamp").alias("timestamp"), "id")
+        .agg(F.expr("sum(bytes) AS value"))
+        .withColumn("type", F.lit(USER_BYTES))
     )
 
 
 def hourly_totals(sums: DataFrame, users: DataFrame) -> DataFrame:
     """The hourly metric table: bytes per antenna, app and email. Users who share an email stay apart."""
-    by_email = _user_sums_by(sums, users, "email").select(
-        "timestamp", F.col("email").alias("id"), "value", F.lit(EMAIL_BYTES).alias("type")
+    # A key has one sum an hour, however busy it is. Antenna and app rows find no partner and pass unchanged.
+    emails = user_copies(users, "email").withColumn("type", F.lit(USER_BYTES))
+    return sums.join(emails, ["id", "type"], "left").selectExpr(
+        "timestamp",
+        "if(copies IS NULL, id, email) AS id",
+        "value * coalesce(copies, 1) AS value",
+        f"if(copies IS NULL, type, '{EMAIL_BYTES}') AS type",
     )
-    return sums.where(F.col("type") != USER_BYTES).unionByName(by_email)
 
 
 def over_quota(sums: DataFrame, users: DataFrame) -> DataFrame:
     """The over-quota table: user hours whose bytes are strictly above the user's quota."""
     return (
-        _user_sums_by(sums, users, "email", "quota")
-        .where(F.col("value") > F.col("quota"))
-        .select("email", F.col("value").alias("usage"), "quota", "timestamp")
+        sums.where(F.col("type") == USER_BYTES)
+        .join(user_copies(users, "email", "quota"), "id")
+        .selectExpr("email", "value * copies AS usage", "quota", "timestamp")
+        .where("usage > quota")
     )

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from airtally import schemas
 from airtally.functions.nulls import present
-from airtally.operators.lookup import lookup
+from airtally.operators.lookup import KeyProfile, lookup
 
 
-def user_copies(users: DataFrame) -> DataFrame:
-    """Each stored id with ``copies``, its number of rows."""
-    return users.where(present("id")).groupBy("id").agg(F.count("*").alias("copies"))
+def user_copies(users: DataFrame, *columns: str) -> DataFrame:
+    """Each stored id, or each combination of ``columns`` in its rows, with its number of ``copies``."""
+    return users.where(present("id")).groupBy("id", *columns).agg(F.count("*").alias("copies"))
 
 
 def largest_quotas(users: DataFrame) -> DataFrame:
@@ -35,11 +35,13 @@ def enrich(events: DataFrame, users: DataFrame) -> DataFrame:
     return lookup(events.where(present("id")), users, "id").select(*events.columns, "name", "email", "quota")
 
 
-def match_users(events: DataFrame, users: DataFrame, *extra_columns: str) -> DataFrame:
+def match_users(
+    events: DataFrame, users: DataFrame, *extra_columns: str, skewed_like: KeyProfile | None = None
+) -> DataFrame:
     """The events that have a time and a known user, each with the user's ``copies``.
 
     An event counts once per row of its user. Totals multiply by ``copies`` instead of joining to the rows
-    themselves, which would square a busy, often repeated id.
+    themselves, which would square a busy, often repeated id. ``skewed_like`` is as for ``lookup``.
     """
     usable = events.where(present("timestamp", "id")).select(*schemas.EVENT.names, *extra_columns)
-    return lookup(usable, user_copies(users), "id")
+    return lookup(usable, user_copies(users), "id", skewed_like=skewed_like)

@@ -5,11 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import SECOND, micros, micros_between, slot
+from airtally.functions.clock import MINUTE, SECOND, micros, micros_between, slot
 from airtally.functions.nulls import present
 from airtally.operators.graph import page_rank, with_component
 from airtally.operators.lookup import lookup
-from airtally.operators.sequence import TIME_SLICE, with_previous
+from airtally.operators.sequence import with_previous
+from airtally.operators.skew import split_by_heat
 from airtally.sources.dataset import Dataset
 from airtally.tables.scratch import materialize
 
@@ -29,17 +30,20 @@ def handovers(events: DataFrame) -> DataFrame:
 
     Events with the same time follow each other in the order of their antenna ids. ``gap`` is in microseconds.
     """
-    sightings = _sightings(events).distinct()
-    return (
-        with_previous(sightings, "id", ["timestamp", "antenna_id"], slot("timestamp", TIME_SLICE))
-        .select(
-            "id",
-            F.col("previous.antenna_id").alias("source"),
-            F.col("antenna_id").alias("target"),
-            micros_between("previous.timestamp", "timestamp").alias("gap"),
-        )
-        .where((F.col("source") != F.col("target")) & (F.col("gap") <= micros(MAX_HANDOVER_GAP)))
+    order = ["timestamp", "antenna_id"]
+    successive = split_by_heat(
+        _sightings(events),
+        "id",
+        ordinary=lambda rows: with_previous(rows, "id", order),
+        hot=lambda rows: with_previous(rows.distinct(), "id", order, piece=slot("timestamp", MINUTE)),
+    )
+    moves = successive.select(
+        "id",
+        F.col("previous.antenna_id").alias("source"),
+        F.col("antenna_id").alias("target"),
+        micros_between("previous.timestamp", "timestamp").alias("gap"),
     )
+    return moves.where(f"source != target AND gap <= {micros(MAX_HANDOVER_GAP)}")
 
 
 def handover_counts(events: DataFrame) -> DataFrame:

@@ -43,9 +43,13 @@ def silent_periods(readings: DataFrame) -> DataFrame:
 def silences_with_traffic(readings: DataFrame, events: DataFrame) -> DataFrame:
     """The silent periods, each with the events and bytes that the antenna carried strictly within it."""
     silences, key = materialize(silent_periods(readings), "silences"), ["antenna_id", "silent_from"]
-    # Joining by day turns the range join into an equi-join in which an event meets 25 silences at most.
-    days = silences.withColumn("day", F.explode(F.sequence(slot("silent_from", DAY), slot("silent_to", DAY))))
     carried = metered(events, "antenna_id").withColumn("day", slot("timestamp", DAY))
+    # Joining by day turns the range join into an equi-join in which an event meets 25 silences at most. Only days
+    # with events count, because one reading from a reset clock starts a silence of decades.
+    spanned = F.sequence(slot("silent_from", DAY), slot("silent_to", DAY))
+    days = silences.withColumn("event_days", carried.select("day").distinct().agg(F.collect_list("day")).scalar())
+    days = days.select(*key, "silent_to", F.explode(F.array_intersect(spanned, "event_days")).alias("day"))
+    days = materialize(days, "silent-days")
     traffic = (
         lookup(carried.select("antenna_id", "day", "timestamp", "bytes"), days, ["antenna_id", "day"])
         .where((F.col("silent_from") < F.col("timestamp")) & (F.col("timestamp") < F.col("silent_to")))

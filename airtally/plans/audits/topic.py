@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally import schemas
-from airtally.functions.payload import json_kind
+from airtally.functions.nulls import present
+from airtally.functions.payload import json_kind, with_blank_values
 from airtally.operators.parse import with_event_fields, with_json_object
 from airtally.operators.sequence import with_previous
 from airtally.sources.dataset import Dataset
@@ -33,15 +34,22 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 def payload_fields(messages: DataFrame) -> DataFrame:
     """Each top-level field name and JSON kind in the readable payloads, with how often and when it came."""
+    # Payloads in the usual layout are counted first and read once, instead of one by one.
+    shapes = messages.groupBy(with_blank_values("value").alias("value")).agg(
+        F.count("*").alias("messages"),
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
+    )
     return (
-        with_json_object(messages, "map<string, variant>")
-        .select("received_at", F.explode("payload").alias("field", "content"))
-        .groupBy("field", json_kind(F.col("content")).alias("kind"))
+        with_json_object(shapes, F.col("value"), "map<string, variant>")
+        .select("*", F.explode_outer("payload").alias("field", "content"))
+        .where(present("field"))
+        .groupBy("field", json_kind("content").alias("kind"))
         .agg(
             F.col("field").isin(schemas.EVENT.names).alias("declared"),
-            F.count("*").alias("messages"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
 

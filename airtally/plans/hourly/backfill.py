@@ -6,7 +6,6 @@ from collections.abc import Collection, Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.functions.hours import Hour, in_hours
-from airtally.operators.totals import hourly_sums_of
 from airtally.plans.hourly.job import ReportTables
 from airtally.sources.dataset import Dataset
 from airtally.sources.lake import EventLake, EventSource, TimedEvents, events_per_hour
@@ -43,14 +42,14 @@ def backfill(
     finished = tables.finished_hours()
     missing = {hour: events for hour, events in events_per_hour(lake.read()).items() if hour not in finished}
     for hours in _steps(missing, events_per_step):
-        tables.store(hourly_sums_of(lake.read(hours), users, tables.metrics), users, hours)
+        tables.report(lake.read(hours), users, hours)
         log.info("stored %d hours from %s to %s", len(hours), hours[0], hours[-1])
 
 
 def recompute(hours: Collection[Hour], lake: EventSource, users: DataFrame, tables: ReportTables) -> None:
     """Replace the stored reports of these hours with what the lake holds now."""
     if hours:
-        tables.store(hourly_sums_of(lake.read(hours), users, tables.metrics), users, hours, replace=True)
+        tables.report(lake.read(hours), users, hours, replace=True)
 
 
 def hourly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import logging
 from collections.abc import Collection
+from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +12,13 @@ from pyspark.sql import functions as F
 
 from airtally import schemas
 from airtally.functions.hours import Hour
-from airtally.operators.totals import ALL_METRICS, USER_BYTES, hourly_sums_of, hourly_totals, over_quota
+from airtally.operators.totals import hourly_sums_of, hourly_totals, hourly_user_sums, over_quota
 from airtally.operators.users import user_copies
 from airtally.sources.dataset import Dataset
 from airtally.sources.lake import EventLake, EventSource, FiledEvents
-from airtally.tables.parquet import PartitionedTable, publish
+from airtally.tables.parquet import PartitionedTable, publish, write_together
 from airtally.tables.roles import HourlyTable
-from airtally.tables.scratch import materialize, work_folder
+from airtally.tables.scratch import cached, work_folder
 from airtally.tables.warehouse import HOURLY_TABLE, OVER_QUOTA_TABLE, FolderWarehouse, Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,32 +41,28 @@ class ReportTables:
             warehouse.hourly(over_quota, schemas.OVER_QUOTA) if over_quota else None,
         )
 
-    @property
-    def metrics(self) -> tuple[str, ...]:
-        """The hourly sums that the tables are made from."""
-        return ALL_METRICS if self.totals else (USER_BYTES,)
+    def finished_hours(self, among: Collection[Hour] | None = None) -> set[Hour]:
+        """The hours that all tables hold, or those among some."""
+        return set.intersection(*(table.hours(among) for table in (self.totals, self.over_quota) if table))
 
-    def finished_hours(self) -> set[Hour]:
-        """The hours that all tables hold."""
-        return set.intersection(*(table.hours() for table in (self.totals, self.over_quota) if table))
+    def report(self, events: DataFrame, users: DataFrame, hours: Collection[Hour], replace: bool = False) -> None:
+        """Store the reports of these hours' events. Stored hours stay as they are, unless ``replace``."""
+        self.store(hourly_sums_of(events, users) if self.totals else hourly_user_sums(events), users, hours, replace)
 
     def store(self, sums: DataFrame, users: DataFrame, hours: Collection[Hour], replace: bool = False) -> None:
-        """Derive the reports from the hours' sums. Stored hours stay as they are, unless ``replace``."""
-        if self.totals:
-            sums = materialize(sums, "hourly-sums")
-        for table, report in ((self.totals, hourly_totals), (self.over_quota, over_quota)):
-            if table:
-                write = table.replace_hours if replace else table.append_hours
-                write(report(sums, users), hours)
+        """Like ``report``, from the events' hourly sums, which are computed once for both tables."""
+        writes = [
+            partial(table.replace_hours if replace else table.append_hours, report(sums, users), hours)
+            for table, report in ((self.totals, hourly_totals), (self.over_quota, over_quota))
+            if table
+        ]
+        with cached(sums) if len(writes) > 1 else nullcontext():
+            write_together(sums.sparkSession, *writes)
 
     def read(self) -> DataFrame:
         """Both tables as metric rows with a ``quota``; over-quota rows have their table's name as type."""
-        breaches = self.over_quota.read().select(
-            "timestamp",
-            F.col("email").alias("id"),
-            F.col("usage").alias("value"),
-            F.lit(OVER_QUOTA_TABLE).alias("type"),
-            "quota",
+        breaches = self.over_quota.read().selectExpr(
+            "timestamp", "email AS id", "usage AS value", f"'{OVER_QUOTA_TABLE}' AS type", "quota"
         )
         return self.totals.read().unionByName(breaches, allowMissingColumns=True)
 
@@ -98,13 +96,12 @@ def run_hour(
     """
     spark = users.sparkSession
     events = (lake or EventLake(spark, storage)).read([hour])
-    if hour in tables.finished_hours():
+    writes = [partial(history(spark, storage).replace, events, [hour.folder])] if keep_history else []
+    if tables.finished_hours([hour]):
         log.info("the reports of %s are stored already", hour)
     else:
-        report_repeated_users(users, storage)
-        tables.store(hourly_sums_of(events, users, tables.metrics), users, [hour])
-    if keep_history:
-        history(spark, storage).replace(events, [hour.folder])
+        writes += [partial(tables.report, events, users, [hour]), partial(report_repeated_users, users, storage)]
+    write_together(spark, *writes)
 
 
 def hourly_batch_job(spark: SparkSession, data_dir: str, hour: str = "2024-02-29T19:00:00Z") -> DataFrame:

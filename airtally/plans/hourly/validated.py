@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 from airtally import schemas
 from airtally.functions.clock import HOUR, slot
 from airtally.functions.hours import Hour
+from airtally.functions.nulls import sum_or_zero
 from airtally.operators.lookup import lookup
-from airtally.operators.totals import hourly_sums
+from airtally.operators.totals import APP_BYTES, hourly_sums
 from airtally.operators.users import one_row_per_user
 from airtally.plans.hourly.job import ReportTables, report_repeated_users
 from airtally.sources.dataset import Dataset
-from airtally.tables.parquet import publish
-from airtally.tables.scratch import materialize, work_folder
+from airtally.tables.parquet import VersionedTable, write_together
+from airtally.tables.scratch import cached, work_folder
 from airtally.tables.warehouse import FolderWarehouse
 
 log = logging.getLogger(__name__)
@@ -31,39 +33,42 @@ class Verdicts:
 
 
 def check_events(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Each distinct event with its number of ``occurrences`` and, if it is unusable, the ``reason``."""
-    known = users.select("id").distinct().withColumn("known", F.lit(True))
-    distinct = events.groupBy(*schemas.EVENT.names).agg(F.count("*").alias("occurrences"))
+    """Each distinct event with the ``reason`` why it is unusable, if it is, and its number of ``occurrences``."""
+    known = users.selectExpr("id", "true AS known").distinct()
     reason = F.coalesce(
-        *(F.when(F.col(name).isNull(), f"no_{name}") for name in schemas.EVENT.names),
+        *(F.when(F.isnull(name), f"no_{name}") for name in schemas.EVENT.names),
         F.when(F.col("bytes") < 0, "negative_bytes"),
-        F.when(F.col("known").isNull(), "unknown_user"),
+        F.when(F.isnull("known"), "unknown_user"),
+    )
+    return (
+        lookup(events.select(*schemas.EVENT.names), known, "id", "left")
+        .withColumn("reason", reason)
+        .groupBy(*schemas.EVENT.names, "reason")
+        .agg(F.count("*").alias("occurrences"))
     )
-    return lookup(distinct, known, "id", "left").select(*distinct.columns, reason.alias("reason"))
 
 
 def run_validated(events: DataFrame, users: DataFrame, tables: ReportTables, storage: str) -> Verdicts:
     """Report all hours of the accepted events, and keep the others in ``<storage>/rejected_events``."""
-    report_repeated_users(users, storage)
-    checked = materialize(check_events(events, users), "checked-events")
-    usable = F.col("reason").isNull()
-    publish(checked.where(~usable), f"{storage}/rejected_events")
-
-    by_hour = (
-        checked.groupBy(F.when(usable, slot("timestamp", HOUR)).alias("hour"))
-        .agg(F.count("*").alias("events"), F.sum("occurrences").alias("rows"))
-        .collect()
-    )
-    accepted = {Hour(row.hour): row for row in by_hour if row.hour is not None}
+    spark, checked = events.sparkSession, check_events(events, users)
+    quarantine = VersionedTable(spark, f"{storage}/rejected_events", checked.schema)
+    accepted = checked.where("reason IS NULL").withColumn("copies", F.lit(1))
+    with cached(hourly_sums(accepted, F.count("*").alias("events"), F.sum("occurrences").alias("rows"))) as sums:
+        # Every accepted event is in exactly one app's sum, so the sums also give the hours and the counts.
+        per_hour = sums.where(F.col("type") == APP_BYTES).groupBy(slot("timestamp", HOUR).alias("number"))
+        hours = per_hour.agg(F.sum("events").alias("events"), F.sum("rows").alias("rows")).collect()
+        write_together(
+            spark,
+            partial(tables.store, sums, one_row_per_user(users), [Hour(hour.number) for hour in hours]),
+            partial(quarantine.replace, checked.where("reason IS NOT NULL")),
+            partial(report_repeated_users, users, storage),
+        )
     verdicts = Verdicts(
-        accepted=sum(row.events for row in accepted.values()),
-        repeated=sum(row.rows - row.events for row in accepted.values()),
-        rejected=sum(row.rows for row in by_hour if row.hour is None),
+        accepted=sum(hour.events for hour in hours),
+        repeated=sum(hour.rows - hour.events for hour in hours),
+        rejected=quarantine.read().agg(sum_or_zero("occurrences")).first()[0],
     )
     log.info("%s", verdicts)
-
-    sums = hourly_sums(checked.where(usable).withColumn("copies", F.lit(1)), tables.metrics)
-    tables.store(sums, one_row_per_user(users), accepted.keys())
     return verdicts
 
 

@@ -5,17 +5,20 @@ reports first sum per user and time slice. That bounds what the running sum can
 the few slices that can hold the answer are then read event by event, each on its own.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import HOUR, hour_start, micros, slot, slot_start, utc_date
 from airtally.functions.nulls import or_zero
 from airtally.operators.lookup import lookup
-from airtally.operators.sequence import TIME_SLICE
 from airtally.operators.usage import metered, with_quota
 from airtally.sources.dataset import Dataset
 from airtally.tables.scratch import materialize
 
+# Splits even the busiest user 144 ways a day.
+TIME_SLICE = timedelta(minutes=10)
 _SLICES_PER_HOUR = HOUR // TIME_SLICE
 
 

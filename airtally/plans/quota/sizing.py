@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.nulls import or_zero, present
+from airtally.operators.sequence import magnitude_band
 from airtally.operators.usage import hourly_usage
 from airtally.operators.users import largest_quotas
 from airtally.sources.dataset import Dataset
@@ -11,7 +12,6 @@ from airtally.tables.scratch import materialize
 
 COVERED_PERCENT = 95
 MAX_LISTED_PLANS = 256
-_BANDS_PER_DOUBLING = 64
 
 
 def _suggest_from_list(needs: DataFrame, plans: list[int]) -> DataFrame:
@@ -22,11 +22,10 @@ def _suggest_from_list(needs: DataFrame, plans: list[int]) -> DataFrame:
 def _suggest_from_table(needs: DataFrame, plans: DataFrame) -> DataFrame:
     """Sort plans and needs together in bands of magnitude, of which 64 bits have some thousands."""
     needs = materialize(needs, "needed-quotas")
-    amount = F.col("p95_usage").cast("double")
     scale = (
         plans.withColumn("p95_usage", F.col("plan"))
         .unionByName(needs.select("p95_usage").dropna().distinct(), allowMissingColumns=True)
-        .withColumn("band", F.floor(F.signum(amount) * F.log2(F.abs(amount) + 1) * _BANDS_PER_DOUBLING))
+        .withColumn("band", magnitude_band("p95_usage"))
     )
     higher_bands = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
     above = scale.groupBy("band").agg(F.min(F.min("plan")).over(higher_bands).alias("above_band"))

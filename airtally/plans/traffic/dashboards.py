@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import utc_date
 from airtally.functions.text import trimmed_upper
 from airtally.operators.lookup import lookup
+from airtally.operators.sequence import magnitude_band, with_position_and_next
+from airtally.operators.skew import split_by_heat
 from airtally.operators.usage import metered
 from airtally.sources.dataset import Dataset
+from airtally.tables.scratch import materialize
 
 UNKNOWN_APP = "UNKNOWN"
 
@@ -38,26 +41,37 @@ def traffic_cube(events: DataFrame, antennas: DataFrame) -> DataFrame:
     )
 
 
+def _placed_in_one_sort(totals: DataFrame) -> DataFrame:
+    date = Window.partitionBy("usage_date")
+    place = F.rank().over(date.orderBy(F.desc("total_bytes")))
+    return totals.withColumns({"place": place, "day_bytes": F.sum("total_bytes").over(date)})
+
+
+def _placed_by_bands(totals: DataFrame) -> DataFrame:
+    """For a date with a flood of app names: equal totals are counted, and the distinct ones sorted in bands."""
+    levels = totals.groupBy("usage_date", "total_bytes").count().withColumn("falling", F.bitwise_not("total_bytes"))
+    levels = with_position_and_next(levels, "usage_date", "falling", magnitude_band("falling"), places="count")
+    places = levels.selectExpr("usage_date", "total_bytes", "int(position) AS place")
+    days = totals.groupBy("usage_date").agg(F.sum("total_bytes").alias("day_bytes"))
+    return lookup(lookup(totals, days, "usage_date"), places, ["usage_date", "total_bytes"], sized_like=totals)
+
+
 def app_trend(events: DataFrame) -> DataFrame:
     """Per UTC date and app: bytes, users, share, place, and the change since the day before.
 
     Names that differ only in padding or the case of A-Z are one app, and missing ones are ``UNKNOWN``.
     """
     app = F.when(F.trim("app") != "", trimmed_upper("app")).otherwise(UNKNOWN_APP)
-    date = Window.partitionBy("usage_date")
     day_before = Window.partitionBy("app").orderBy(F.unix_date("usage_date")).rangeBetween(-1, -1)
-    total = F.col("total_bytes")
-    return (
+    totals = (
         metered(events)
         .groupBy(utc_date("timestamp").alias("usage_date"), app.alias("app"))
         .agg(F.sum("bytes").alias("total_bytes"), F.count_distinct("id").alias("users"))
-        .select(
-            "*",
-            F.try_divide(total, F.sum(total).over(date)).alias("share"),
-            F.rank().over(date.orderBy(total.desc())).alias("place"),
-            (total - F.sum(total).over(day_before)).alias("change_bytes"),
-        )
+        .withColumn("change_bytes", F.col("total_bytes") - F.sum("total_bytes").over(day_before))
     )
+    placed = split_by_heat(materialize(totals, "app-totals"), "usage_date", _placed_in_one_sort, _placed_by_bands)
+    share = F.try_divide("total_bytes", "day_bytes").alias("share")
+    return placed.select("usage_date", "app", "total_bytes", "users", share, "place", "change_bytes")
 
 
 def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,36 +1,54 @@
 """Data sessions: stretches of a user's events without a long pause."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import micros, micros_between, slot
+from airtally.operators.skew import split_by_heat
 from airtally.operators.usage import metered
 from airtally.sources.dataset import Dataset
 
 SESSION_GAP = timedelta(minutes=30)
 
 
-def sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """One row per session; a new one starts after a pause of more than ``gap``.
+def _with_session_start(spans: DataFrame, first: str, last: str, gap: timedelta) -> DataFrame:
+    """Add ``session_start`` to a user's spans of activity, each of which lasts from ``first`` to ``last``."""
+    timeline = Window.partitionBy("id").orderBy(first)
+    continues = micros_between(F.lag(last).over(timeline), first) <= micros(gap)
+    marked = spans.withColumn("session_start", F.when(continues, None).otherwise(F.col(first)))
+    return marked.withColumn("session_start", F.max("session_start").over(timeline))
+
+
+def _sessions_from_events(events: DataFrame, gap: timedelta) -> DataFrame:
+    """All in one shuffle by user."""
+    return (
+        _with_session_start(events, "timestamp", "timestamp", gap)
+        .groupBy("id", "session_start")
+        .agg(
+            F.max("timestamp").alias("session_end"),
+            F.count("*").alias("events"),
+            F.sum("bytes").alias("total_bytes"),
+            F.size(F.collect_set("antenna_id")).cast("long").alias("antennas"),
+            F.size(F.collect_set("app")).cast("long").alias("apps"),
+        )
+    )
+
+
+def _sessions_from_slots(events: DataFrame, gap: timedelta) -> DataFrame:
+    """For a device that never pauses, whose events must not be sorted or gathered in one task.
 
     Time is cut into slots as long as the gap, so a user's events in one slot share a session. Sessions are
-    then found among the slots, and a device that never pauses is never sorted or gathered in one task.
+    then found among the slots.
     """
-    slotted = metered(events, "id").withColumn("slot", slot("timestamp", gap))
-    timeline = Window.partitionBy("id").orderBy("slot")
-    continues = micros_between(F.lag("last").over(timeline), "first") <= micros(gap)
-    starts = (
-        slotted.groupBy("id", "slot")
-        .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
-        .withColumn("opens", F.when(continues, None).otherwise(F.col("first")))
-        .select("id", "slot", F.max("opens").over(timeline).alias("session_start"), "last")
-    )
+    slotted = events.withColumn("slot", slot("timestamp", gap))
+    spans = slotted.groupBy("id", "slot").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
     return (
         slotted.groupBy("id", "slot", "antenna_id", "app")
         .agg(F.count("*").alias("events"), F.sum("bytes").alias("bytes"))
-        .join(starts, ["id", "slot"])
+        .join(_with_session_start(spans, "first", "last", gap), ["id", "slot"])
         .groupBy("id", "session_start")
         .agg(
             F.max("last").alias("session_end"),
@@ -42,6 +60,16 @@ def sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     )
 
 
+def sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """One row per session; a new one starts after a pause of more than ``gap``."""
+    return split_by_heat(
+        metered(events, "id"),
+        "id",
+        ordinary=partial(_sessions_from_events, gap=gap),
+        hot=partial(_sessions_from_slots, gap=gap),
+    )
+
+
 def usage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's events grouped into data sessions, with their span, volume, antennas and apps."""
     return sessions(Dataset(spark, data_dir).usage_events.read())

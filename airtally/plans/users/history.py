@@ -1,16 +1,25 @@
 """Each user's quotas as periods of validity."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import slot
+from airtally.functions.clock import MINUTE, slot
 from airtally.functions.nulls import present
-from airtally.operators.sequence import TIME_SLICE, with_position_and_next, with_previous
+from airtally.operators.sequence import with_position_and_next, with_previous
+from airtally.operators.skew import split_by_heat
 from airtally.sources.dataset import Dataset
 from airtally.tables.parquet import publish
 from airtally.tables.scratch import work_folder
 
-_BEFORE_ALL_SLICES = -(2**62)
+_BEFORE_ALL_MINUTES = -(2**62)
+
+
+def _periods(settings: DataFrame, piece: Column | None = None) -> DataFrame:
+    successive = with_previous(settings, "id", ["valid_from"], piece)
+    changes = successive.where("previous IS NULL OR quota IS DISTINCT FROM previous.quota").drop("previous")
+    return with_position_and_next(changes, "id", "valid_from", piece).selectExpr(
+        "id", "int(position) AS version", "quota", "valid_from", "next AS valid_to"
+    )
 
 
 def quota_periods(users: DataFrame, loads: DataFrame) -> DataFrame:
@@ -25,12 +34,9 @@ def quota_periods(users: DataFrame, loads: DataFrame) -> DataFrame:
         .groupBy("id", F.col("effective_at").alias("valid_from"))
         .agg(F.max_by("quota", "load_id").alias("quota"))
     )
-    piece = F.coalesce(slot("valid_from", TIME_SLICE), F.lit(_BEFORE_ALL_SLICES))
-    settings = with_previous(loaded.unionByName(stored, allowMissingColumns=True), "id", ["valid_from"], piece)
-    changes = settings.where(F.col("previous").isNull() | ~F.col("quota").eqNullSafe(F.col("previous.quota")))
-    return with_position_and_next(changes.drop("previous"), "id", "valid_from", piece).select(
-        "id", F.col("position").cast("int").alias("version"), "quota", "valid_from", F.col("next").alias("valid_to")
-    )
+    settings = loaded.unionByName(stored, allowMissingColumns=True)
+    minute = F.coalesce(slot("valid_from", MINUTE), F.lit(_BEFORE_ALL_MINUTES))
+    return split_by_heat(settings, "id", ordinary=_periods, hot=lambda rows: _periods(rows, minute))
 
 
 def user_quota_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 _TIME = TimestampType()
@@ -28,6 +29,8 @@ def with_hour_columns(schema: StructType) -> StructType:
 
 
 MESSAGE = _schema(offset_no=_LONG, partition_no=_LONG, received_at=_TIME, value=BinaryType())
+# A message's JSON object. Time and bytes are read as variants, so that 5 and "5" stay apart.
+PAYLOAD = _schema(timestamp=VariantType(), id=_TEXT, antenna_id=_TEXT, bytes=VariantType(), app=_TEXT)
 EVENT = _schema(timestamp=_TIME, id=_TEXT, antenna_id=_TEXT, bytes=_LONG, app=_TEXT)
 LAKE_EVENT = with_hour_columns(EVENT)
 

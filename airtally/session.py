@@ -5,6 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Settings that Spark takes only when a session starts. Both shorten planning, and change no plan.
+STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy 96-bit form this one has statistics, so time filters skip row groups.
@@ -17,12 +23,13 @@ DEFAULT_SETTINGS = {
 }
 
 
-def open_session(name: str) -> SparkSession:
+def open_session(name: str, web_page: bool = False) -> SparkSession:
     """The running session or a new one, with defaults for what ``spark-submit`` left unset."""
     running = SparkSession.getActiveSession()
     if running is not None:
         return running
-    spark = SparkSession.builder.appName(name).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS)
+    spark = builder.config("spark.ui.enabled", web_page).getOrCreate()
     submitted = spark.sparkContext.getConf()
     for key, value in DEFAULT_SETTINGS.items():
         if not submitted.contains(key):

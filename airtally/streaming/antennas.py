@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from airtally.functions.nulls import or_zero, present, sum_or_zero
 from airtally.operators.parse import parse_events
-from airtally.operators.readings import device_statistics, located_device_counts, sound_device_counts
+from airtally.operators.readings import device_counts, device_statistics, located_device_counts, sound_device_counts
 from airtally.operators.totals import LIVE_WINDOW
 from airtally.sources.dataset import Dataset
+from airtally.sources.topic import StreamSource
 from airtally.streaming.runner import Pace, run
 from airtally.streaming.windows import time_window, with_lateness_limit
 from airtally.tables.scratch import work_folder
@@ -23,10 +24,11 @@ def _antenna_traffic(events: DataFrame) -> DataFrame:
     return with_lateness_limit(counted.select("timestamp", "antenna_id", or_zero("bytes").alias("bytes")))
 
 
-def live_devices_by_location(readings: DataFrame, antennas: DataFrame) -> DataFrame:
+def live_devices_by_location(readings: StreamSource, antennas: DataFrame) -> DataFrame:
     """Mean, largest and smallest device count per location and five-minute window."""
+    located = located_device_counts(readings.read_stream(), antennas, lambda: device_counts(readings.read_recent()))
     return (
-        with_lateness_limit(located_device_counts(readings, antennas))
+        with_lateness_limit(located)
         .groupBy("location", time_window(LIVE_WINDOW).alias("date"))
         .agg(*device_statistics())
         .withColumn("date", F.col("date.start"))
@@ -77,7 +79,7 @@ def _closed_windows(windows: DataFrame, name: str, pace: Pace) -> DataFrame:
 def stream_devices_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the recorded readings, and return the closed five-minute device counts per location."""
     data = Dataset(spark, data_dir)
-    windows = live_devices_by_location(data.antenna_readings.read_stream(), data.antenna_metadata.read())
+    windows = live_devices_by_location(data.antenna_readings, data.antenna_metadata.read())
     return _closed_windows(windows, "devices_by_location", Pace.backlog(data.antenna_readings))
 
 

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airtally import schemas
-from airtally.operators.parse import parse_events
 from airtally.sources.dataset import Dataset
 from airtally.sources.topic import StreamSource
 from airtally.streaming.runner import Pace, run_with_dimension
-from airtally.streaming.usage import live_totals
+from airtally.streaming.usage import streamed_totals
 from airtally.tables.parquet import VersionedTable
 from airtally.tables.roles import Dimension
 from airtally.tables.scratch import cached, work_folder
@@ -21,8 +20,7 @@ def run_preview(source: StreamSource, users: Dimension, storage: str, pace: Pace
     All totals of that window are kept in ``<storage>/newest_window`` and returned when the stream ends. The
     preview has its own checkpoint and leaves the streaming job's tables alone.
     """
-    events = parse_events(source.read_stream())
-    screen = VersionedTable(events.sparkSession, f"{storage}/newest_window", schemas.METRIC)
+    screen = VersionedTable(source.spark, f"{storage}/newest_window", schemas.METRIC)
 
     def show(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch) as closed:
@@ -32,10 +30,10 @@ def run_preview(source: StreamSource, users: Dimension, storage: str, pace: Pace
                 screen.read().orderBy(F.desc("value"), "type", "id").show(lines, truncate=40)
 
     def writers() -> list[DataStreamWriter]:
-        totals = live_totals(events, users.read()).writeStream.foreachBatch(show)
+        totals = streamed_totals(source, users).writeStream.foreachBatch(show)
         return [totals.option("checkpointLocation", f"{storage}/preview_checkpoint")]
 
-    run_with_dimension(events.sparkSession, pace, users, writers)
+    run_with_dimension(source.spark, pace, users, writers)
     screen.create()
     return screen.read()
 

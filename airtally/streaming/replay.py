@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import instant
@@ -13,20 +14,26 @@ from airtally.tables.scratch import work_folder
 
 
 class Replay:
-    """Hands a recording to a stream in deliveries, cut by ``received_at``.
+    """A ``StreamSource`` that hands a recording over in deliveries, cut by ``received_at``.
 
-    A message received exactly at a cut belongs to the later delivery. Jobs read ``source``.
+    A message received exactly at a cut belongs to the later delivery.
     """
 
     def __init__(self, recording: ParquetInput, cuts: Sequence[datetime]) -> None:
+        self.spark = recording.spark
         self._recording = recording
         self._cuts = cuts
         self._folder = work_folder(recording.spark, "replay")
-        self.source = replace(recording, path=f"{self._folder}/delivered-*")
+
+    def read_stream(self) -> DataFrame:
+        return replace(self._recording, path=f"{self._folder}/delivered-*").read_stream()
+
+    def read_recent(self) -> DataFrame:
+        return self._recording.read_recent()
 
     def deliveries(self) -> Iterator[int]:
-        """Let the next delivery appear in ``source`` and yield its number, from 1."""
-        spark, waiting = self._recording.spark, f"{self._folder}/waiting"
+        """Let the next delivery appear in the stream and yield its number, from 1."""
+        spark, waiting = self.spark, f"{self._folder}/waiting"
         number = sum(((F.col("received_at") >= instant(cut)).cast("int") for cut in self._cuts), F.lit(1))
         self._recording.read().withColumn("delivery", number).write.partitionBy("delivery").parquet(waiting)
         for delivery in range(1, len(self._cuts) + 2):

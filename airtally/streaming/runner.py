@@ -1,9 +1,9 @@
 """Running the streaming queries of one job together."""
 
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from math import ceil
 from typing import Self
@@ -39,6 +39,10 @@ class Pace:
         wanted = ceil(sum(source.size() for source in inputs) / _BACKLOG_BYTES_PER_PARTITION)
         return cls(state_partitions=max(1, min(wanted, _MAX_PARTITIONS_PER_CORE * cores)))
 
+    def without_end(self) -> Self:
+        """This pace for a job that takes new input as soon as it appears, until it is stopped."""
+        return replace(self, interval=timedelta(0))
+
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start one query at this pace."""
         if self.interval is None:
@@ -77,7 +81,7 @@ def run(spark: SparkSession, pace: Pace, *writers: DataStreamWriter) -> None:
 
 
 def run_with_dimension(
-    spark: SparkSession, pace: Pace, dimension: Dimension, writers: Callable[[], Sequence[DataStreamWriter]]
+    spark: SparkSession, pace: Pace, dimension: Dimension, writers: Callable[[], Iterable[DataStreamWriter]]
 ) -> None:
     """Like ``run``, for queries that join to a table which may change.
 

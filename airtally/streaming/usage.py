@@ -1,6 +1,6 @@
 """The streaming job: archive every device message, and store five-minute byte totals of known users."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airtally import schemas
+from airtally.operators.lookup import KeyProfile
 from airtally.operators.parse import parse_events
 from airtally.operators.totals import ALL_METRICS, ANTENNA_BYTES, APP_BYTES, LIVE_WINDOW, metric_keys
 from airtally.operators.users import match_users
@@ -15,31 +16,42 @@ from airtally.sources.dataset import Dataset
 from airtally.sources.lake import EventLake
 from airtally.sources.topic import StreamSource
 from airtally.streaming.replay import Replay
-from airtally.streaming.runner import Pace, run, run_with_dimension
+from airtally.streaming.runner import Pace, run, run_with_dimension, running
 from airtally.streaming.windows import time_window, with_lateness_limit
 from airtally.tables.roles import Dimension, WindowTable
 from airtally.tables.scratch import work_folder
 from airtally.tables.warehouse import LIVE_TABLE, FolderWarehouse
 
 
-def live_totals(events: DataFrame, users: DataFrame, metrics: Collection[str] = ALL_METRICS) -> DataFrame:
+def live_totals(
+    events: DataFrame, users: DataFrame, metrics: Collection[str] = ALL_METRICS, skewed_like: KeyProfile | None = None
+) -> DataFrame:
     """Metric rows per five-minute window; a stream emits each when its window closes.
 
     An event counts once per row of its user. Events of unknown users neither count nor close windows.
     """
     return (
-        with_lateness_limit(match_users(events, users))
-        .select("timestamp", metric_keys(metrics), (F.col("bytes") * F.col("copies")).alias("bytes"))
+        with_lateness_limit(match_users(events, users, skewed_like=skewed_like))
+        .select("timestamp", metric_keys(metrics), "bytes", "copies")
         .groupBy(time_window(LIVE_WINDOW), "type", "id")
-        .agg(F.sum("bytes").alias("value"))
-        .select(F.col("window.start").alias("timestamp"), "id", "value", "type")
+        .agg(F.expr("sum(bytes * copies) AS value"))
+        .selectExpr("window.start AS timestamp", "id", "value", "type")
     )
 
 
+def streamed_totals(source: StreamSource, users: Dimension, metrics: Collection[str] = ALL_METRICS) -> DataFrame:
+    """The live totals of a source of messages."""
+    events = parse_events(source.read_stream())
+    return live_totals(events, users.read(), metrics, skewed_like=lambda: parse_events(source.read_recent()))
+
+
+def _archive_writer(source: StreamSource, storage: str) -> DataStreamWriter:
+    return EventLake(source.spark, storage).writer(parse_events(source.read_stream()))
+
+
 def run_archive(source: StreamSource, storage: str, pace: Pace) -> None:
     """Stream every message, readable or not, into the lake of the storage folder."""
-    events = parse_events(source.read_stream())
-    run(events.sparkSession, pace, EventLake(events.sparkSession, storage).writer(events))
+    run(source.spark, pace, _archive_writer(source, storage))
 
 
 def run_usage_stream(
@@ -56,14 +68,13 @@ def run_usage_stream(
     Progress and open totals are kept in the storage folder, so a stopped job resumes without losing or
     repeating rows. If either part fails, the job fails.
     """
-    events = parse_events(source.read_stream())
-    spark = events.sparkSession
 
-    def writers() -> list[DataStreamWriter]:
-        totals = table.writer(live_totals(events, users.read(), metrics), f"{storage}/totals_checkpoint")
-        return [totals, EventLake(spark, storage).writer(events)] if archive else [totals]
+    def writers() -> Iterator[DataStreamWriter]:
+        if archive:
+            yield _archive_writer(source, storage)
+        yield table.writer(streamed_totals(source, users, metrics), f"{storage}/totals_checkpoint")
 
-    run_with_dimension(spark, pace, users, writers)
+    run_with_dimension(source.spark, pace, users, writers)
 
 
 def _new_storage(spark: SparkSession) -> tuple[str, WindowTable]:
@@ -99,7 +110,7 @@ def stream_restart_job(
     replay, pace = Replay(data.device_messages, [stop_at]), Pace.backlog(data.device_messages)
     stored = []
     for _ in replay.deliveries():
-        run_usage_stream(replay.source, data.user_metadata, table, storage, pace)
+        run_usage_stream(replay, data.user_metadata, table, storage, pace)
         stored.append(table.read())
     # Windows close in time order, so the first run's last window divides the table.
     first_run_end = stored[0].agg(F.max("timestamp")).scalar()
@@ -113,7 +124,15 @@ def stream_late_rows(
 ) -> DataFrame:
     """Replay the messages in deliveries, and return the app totals, which lack events for closed windows."""
     data, (storage, table) = Dataset(spark, data_dir), _new_storage(spark)
-    replay, pace = Replay(data.device_messages, cuts), Pace.backlog(data.device_messages)
-    for _ in replay.deliveries():
-        run_usage_stream(replay.source, data.user_metadata, table, storage, pace, [APP_BYTES], archive=False)
+    replay, pace = Replay(data.device_messages, cuts), Pace.backlog(data.device_messages).without_end()
+    writer = table.writer(streamed_totals(replay, data.user_metadata, [APP_BYTES]), f"{storage}/totals_checkpoint")
+    with running(spark, pace, writer) as (query,):
+        for _ in replay.deliveries():
+            query.processAllAvailable()
     return table.read()
+
+
+def live_totals_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-minute totals computed from the lake, late events included, to repair the table after an outage."""
+    data = Dataset(spark, data_dir)
+    return live_totals(data.usage_events.read(), data.user_metadata.read())

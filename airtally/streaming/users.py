@@ -1,6 +1,5 @@
 """Live tables about users: enriched events, quota alerts and each user's latest state."""
 
-from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,9 +115,8 @@ def stream_user_refresh(
     data, storage = Dataset(spark, data_dir), work_folder(spark, "user-refresh")
     users = FolderWarehouse(spark, storage).users()
     users.replace(data.user_metadata.read())
-    replay = Replay(data.device_messages, [loaded_at])
-    pace = replace(Pace.backlog(data.device_messages), interval=timedelta(0))
-    with running(spark, pace, enrichment_writer(replay.source, users, storage)) as (query,):
+    replay, pace = Replay(data.device_messages, [loaded_at]), Pace.backlog(data.device_messages).without_end()
+    with running(spark, pace, enrichment_writer(replay, users, storage)) as (query,):
         for delivery in replay.deliveries():
             query.processAllAvailable()
             if delivery == 1:

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -47,3 +47,9 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = _locate(spark, source)
     if not file_system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all that is in it. Only for work folders that this run has made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

@@ -137,10 +137,11 @@ class JdbcTable:
         with self.database.staged(rows.select(*self.schema.names)) as staged:
             self.database.transact(f"DELETE FROM {self.name}", self._insert(staged))
 
-    def hours(self) -> set[Hour]:
+    def hours(self, among: Collection[Hour] | None = None) -> set[Hour]:
         self._create_with_periods()
         numbers = self.database.read(self._periods).select(slot("period", HOUR))
-        return {Hour(number) for (number,) in numbers.collect()}
+        finished = {Hour(number) for (number,) in numbers.collect()}
+        return finished if among is None else finished.intersection(among)
 
     def append_hours(self, rows: DataFrame, hours: Collection[Hour]) -> None:
         self._store_hours(rows, hours, replace=False)

@@ -1,8 +1,10 @@
 """Tables in Parquet folders, one class for each way in which the jobs write."""
 
-from collections.abc import Collection, Hashable, Sequence
+from collections.abc import Callable, Collection, Hashable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,7 +23,7 @@ _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -41,6 +43,17 @@ def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], mo
         writer.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
+def write_together(spark: SparkSession, *writes: Callable[[], object]) -> None:
+    """Run independent writes at the same time, so that one's small last stages leave no cores idle.
+
+    Returns when all have ended, and raises if any of them failed.
+    """
+    # The settings are held throughout, or one write would put them back while another still needs them.
+    with session_settings(spark, _SPREAD_SMALL_WRITES), ThreadPoolExecutor() as pool:
+        for outcome in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
+            outcome.result()
+
+
 def folder_writer(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """A stream writer that appends every row to a folder exactly once. A folder takes only one stream."""
     spark = rows.sparkSession
@@ -79,23 +92,34 @@ class PartitionedTable:
         """All rows."""
         return read_folder(self.spark, self.path, self.schema)
 
-    def folders(self) -> list[str]:
-        """The partition folders, relative to the table."""
-        return files.glob(self.spark, self.path, "/".join(f"{name}=*" for name in self.partition_by))
+    def folders(self, among: Collection[str] | None = None) -> set[str]:
+        """The partition folders, relative to the table: all of them, or those among some that exist."""
+        return self._listed(among, "")
 
     def replace(self, rows: DataFrame, folders: Collection[str] | None = None) -> None:
         """Make the rows the content of these partition folders, or of the whole table."""
-        earlier = [folder for folder in self.folders() if folders is None or folder in folders]
-        earlier_files = {folder: self._files(folder) for folder in earlier}
+        earlier_files = self._listed(folders, "/*.parquet")
         write_partitions(rows.select(*self.schema.names), self.path, self.partition_by, "overwrite")
+        if not earlier_files:
+            return
         # Spark passes over a partition that gets no rows, which would leave its old ones standing.
         nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
-        for folder, names in earlier_files.items():
-            if names and names == self._files(folder):
-                nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        for folder in set(map(self._folder_of, earlier_files & self._listed(folders, "/*.parquet"))):
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
+    def _folder_of(self, path: str) -> str:
+        return "/".join(path.split("/")[: len(self.partition_by)])
 
-    def _files(self, folder: str) -> list[str]:
-        return files.glob(self.spark, f"{self.path}/{folder}", "*.parquet")
+    def _listed(self, among: Collection[str] | None, suffix: str) -> set[str]:
+        """The matching paths in some partitions or all. Asking for some does not walk through years of others."""
+        if among is None:
+            return set(files.glob(self.spark, self.path, "/".join(f"{name}=*" for name in self.partition_by) + suffix))
+        if not among:
+            return set()
+        wanted = set(among)
+        levels = zip(*(folder.split("/") for folder in wanted), strict=True)
+        pattern = "/".join("{" + ",".join(set(names)) + "}" for names in levels) + suffix
+        return {path for path in files.glob(self.spark, self.path, pattern) if self._folder_of(path) in wanted}
 
 
 class ParquetHourlyTable:
@@ -107,21 +131,25 @@ class ParquetHourlyTable:
     def read(self) -> DataFrame:
         return self._table.read().drop(*HOUR_COLUMNS)
 
-    def hours(self) -> set[Hour]:
-        return {Hour.of_folder(folder) for folder in self._table.folders()}
+    def hours(self, among: Collection[Hour] | None = None) -> set[Hour]:
+        folders = None if among is None else [hour.folder for hour in among]
+        return set(map(Hour.of_folder, self._table.folders(folders)))
 
     def append_hours(self, rows: DataFrame, hours: Collection[Hour]) -> None:
-        self._store(rows, hours, only=set(hours) - self.hours())
+        self._store(rows, hours, kept=self.hours(hours))
 
     def replace_hours(self, rows: DataFrame, hours: Collection[Hour]) -> None:
-        self._store(rows, hours, only=set(hours))
+        self._store(rows, hours, kept=set())
 
-    def _store(self, rows: DataFrame, hours: Collection[Hour], only: set[Hour]) -> None:
-        if not only:
+    def _store(self, rows: DataFrame, hours: Collection[Hour], kept: set[Hour]) -> None:
+        written = set(hours) - kept
+        if not written:
             return
-        filed = rows.withColumn("period", filing_hour(hours)).where(in_hours("period", only))
-        self._table.replace(filed.withColumns(hour_columns("period")), {hour.folder for hour in only})
-        for empty in only - self.hours():
+        filed = rows.withColumn("period", filing_hour(hours))
+        if kept:
+            filed = filed.where(~in_hours("period", kept))
+        self._table.replace(filed.withColumns(hour_columns("period")), {hour.folder for hour in written})
+        for empty in written - self.hours(written):
             files.make_folder(self._table.spark, f"{self._table.path}/{empty.folder}")
 
 

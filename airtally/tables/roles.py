@@ -38,8 +38,8 @@ class HourlyTable(Protocol):
     def read(self) -> DataFrame:
         """The rows of all finished hours."""
 
-    def hours(self) -> set[Hour]:
-        """The finished hours, also those that turned out to have no rows."""
+    def hours(self, among: Collection[Hour] | None = None) -> set[Hour]:
+        """The finished hours, or those among some. An hour that turned out to have no rows is finished too."""
 
     def append_hours(self, rows: DataFrame, hours: Collection[Hour]) -> None:
         """Store the report of these hours, except for those that are finished already."""

@@ -7,6 +7,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.tables import files
+
+# For each open ``removing_intermediates`` block, the folders that ``materialize`` has made in it.
+_made_in_block: list[list[str]] = []
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -31,9 +36,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     path = work_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
+    if _made_in_block:
+        _made_in_block[-1].append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def removing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """After the block, remove the folders that ``materialize`` made in it. Store results before leaving it."""
+    _made_in_block.append([])
+    try:
+        yield
+    finally:
+        for path in _made_in_block.pop():
+            files.remove_folder(spark, path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors during the block, as for the batch of a stream.

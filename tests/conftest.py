@@ -8,7 +8,8 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import SparkSession
 
-from airtally.session import session_settings
+from airtally.operators.skew import HOT_KEY_ROWS
+from airtally.session import STARTUP_SETTINGS, session_settings
 from airtally.tables.jdbc import Database
 from airtally.tables.warehouse import FolderWarehouse, SqlWarehouse, Warehouse
 from tests.samples import Inbox, write_odd_dataset
@@ -21,6 +22,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=STARTUP_SETTINGS)
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
@@ -42,9 +48,9 @@ def data_root() -> Path:
 
 
 @pytest.fixture
-def no_broadcast(spark: SparkSession) -> Iterator[None]:
-    """Make every dimension count as large."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def large_input_plans(spark: SparkSession) -> Iterator[None]:
+    """Make every dimension count as large, and the busiest keys of a small input as hot."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "80"}):
         yield
 
 

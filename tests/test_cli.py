@@ -6,8 +6,10 @@ from airtally import schemas
 from airtally.cli import main
 from airtally.cli.options import PASSWORD_VARIABLE
 from airtally.plans.hourly.job import ReportTables, history
+from airtally.sources.dataset import Dataset
+from airtally.sources.lake import EventLake
 from airtally.tables.jdbc import Database
-from airtally.tables.warehouse import SqlWarehouse
+from airtally.tables.warehouse import FolderWarehouse, SqlWarehouse
 from tests.compare import assert_matches_sql, rows_of
 from tests.samples import at, payload, user, write_dataset
 
@@ -80,6 +82,37 @@ def test_live_commands(spark, odd_data, storage, command, output, query):
     assert assert_matches_sql(stored, query, odd_data) if query else stored.count()
 
 
+@pytest.fixture(scope="module")
+def odd_lake(spark, odd_data, tmp_path_factory):
+    """A storage folder with the odd dataset's events as its lake, and its users as the table ``users``."""
+    data, folder = Dataset(spark, odd_data), str(tmp_path_factory.mktemp("lake"))
+    EventLake(spark, folder).append(data.usage_events.read())
+    FolderWarehouse(spark, folder).users("users").replace(data.user_metadata.read())
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("command", "output", "query"),
+    [
+        ("export {lake} {users}", "", None),
+        ("rollups {lake} {users}", "bytes_monthly", None),
+        ("statements {lake} {users} --zone Asia/Tokyo", "billing_month=2024-03-01", None),
+        ("quota-history --loads {data}/user_loads.parquet {users}", "version=1", "user_quota_history"),
+        ("lake-report antenna_p95_load {lake} {users}", "version=1", "antenna_p95_load"),
+        ("lake-report repeated_user_inflation {lake} {users}", "version=1", "repeated_user_inflation"),
+        ("segments {lake}", "members", None),
+        ("forecast --readings {data}/antenna_readings.parquet --day 2024-03-05", "forecast", None),
+        ("predict-breaches {lake} {users} --day 2024-03-01", "predictions", None),
+        ("score-users {lake} {users} --hours 2024-02-29T23:00Z 2024-03-01T01:00Z", "scores", None),
+    ],
+)
+def test_batch_commands(spark, odd_data, odd_lake, storage, command, output, query):
+    given = {"data": odd_data, "lake": f"--storage {odd_lake}", "users": f"--tables {odd_lake} --user-table users"}
+    main([*command.format(**given).split(), "--output", storage])
+    stored = spark.read.parquet(f"{storage}/{output}")
+    assert assert_matches_sql(stored, query, odd_data) if query else stored.count()
+
+
 def test_a_report_is_printed_or_stored(spark, odd_data, storage, capsys):
     main(["report", "unmatched_traffic", "--data", odd_data])
     assert "misspelt" in capsys.readouterr().out
@@ -95,6 +128,7 @@ def test_a_report_is_printed_or_stored(spark, odd_data, storage, capsys):
         ("archive --topic devices --storage s", "needs --kafka-servers"),
         ("hourly --hour 2024-02-30T10:00:00Z", "argument --hour"),
         ("hourly --hour 2024-02-29T10:00:00", "no UTC offset"),
+        ("segments --storage s --output o --hours 2024-03-02T00:00Z 2024-03-01T00:00Z", "earlier hour first"),
         ("report nothing --data d", "invalid choice"),
     ],
 )
@@ -105,4 +139,5 @@ def test_wrong_arguments_are_an_error(arguments, complaint, capsys):
 
 
 def test_a_database_does_not_show_its_secrets(spark):
-    assert PASSWORD not in repr(Database(spark, f"jdbc:postgresql://db.example.com/?password={PASSWORD}", "me", PASSWORD))
+    url = f"jdbc:postgresql://db.example.com/?password={PASSWORD}"
+    assert PASSWORD not in repr(Database(spark, url, "me", PASSWORD))

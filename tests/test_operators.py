@@ -8,49 +8,21 @@ from pyspark.sql import functions as F
 
 from airtally import schemas
 from airtally.operators.graph import page_rank, with_component
-from airtally.operators.lookup import fits_broadcast, lookup
 from airtally.operators.sequence import with_position_and_next, with_previous
-from airtally.operators.totals import hourly_sums_of, hourly_totals, over_quota
+from airtally.operators.skew import HOT_KEY_ROWS
+from airtally.operators.totals import hourly_sums_of, hourly_totals, hourly_user_sums, over_quota
 from airtally.plans.antennas.mobility import antenna_importance
 from airtally.session import session_settings
 from airtally.statements import statement
-from airtally.tables.scratch import materialize
 from tests.compare import ordered, rows_of, sql_over
 from tests.samples import at, event, frame, user
 
 
-@pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_lookup_equals_a_plain_join(spark, how):
-    facts = spark.createDataFrame([(key, n % 7) for n in range(40) for key in ("a", "b", "c", None)], "id string, n int")
-    dimension = spark.createDataFrame([("a", 1), ("a", 1), ("b", None), ("d", 4), (None, 5)], "id string, x int")
-    assert rows_of(lookup(facts, dimension, "id", how)) == rows_of(facts.join(dimension, "id", how))
-
-
-@pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("other_column", ["id", "0"], ids=["different rows", "identical rows"])
-def test_lookup_spreads_a_hot_key(spark, other_column):
-    facts = spark.range(0, 6400, numPartitions=64).selectExpr("'hot' AS key", f"{other_column} AS other")
-    facts, dimension = materialize(facts, "facts"), spark.createDataFrame([("hot",)], "key string")
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.files.minPartitionNum": "64"}):
-        sizes = Counter(rows_of(lookup(facts, dimension, "key").select(F.spark_partition_id())))
-    assert sum(sizes.values()) == 6400
-    assert max(sizes.values()) < 3200
-
-
-def test_only_dimensions_of_a_known_small_size_are_broadcast(spark):
-    stored = materialize(spark.range(10_000), "dimension")
-    assert fits_broadcast(stored)
-    assert not fits_broadcast(spark.createDataFrame([(1,)], "id long"))
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
-        assert not fits_broadcast(stored)
-
-
-@pytest.mark.parametrize("piece_length", [1, 7, 1000])
+@pytest.mark.parametrize("piece_length", [None, 1, 7, 1000])
 def test_neighbours_do_not_depend_on_the_pieces(spark, piece_length):
     values = {"many": sorted(random.Random(1).sample(range(-100, 100), 60)), "one": [5], "far": [0, 900]}
     rows = spark.createDataFrame([(key, n) for key, ns in values.items() for n in ns], "key string, n long")
-    piece = F.floor(F.col("n") / piece_length)
+    piece = F.floor(F.col("n") / piece_length) if piece_length else None
     assert rows_of(with_previous(rows, "key", ["n"], piece).selectExpr("key", "n", "previous.n AS m")) == ordered(
         [(key, n, before) for key, ns in values.items() for before, n in zip([None, *ns], ns, strict=False)]
     )
@@ -85,8 +57,10 @@ def plain_page_rank(nodes, edges, steps):
 
 @pytest.mark.parametrize("edges", [[], [(0, 1), (0, 1), (0, 2), (1, 0), (2, 3), (4, 3), (5, 6), (6, 5)]])
 def test_page_rank_with_dead_ends_and_loners(spark, edges):
-    weighted = spark.createDataFrame([(*e, n) for e, n in Counter(edges).items()], "source long, target long, weight long")
-    scores = dict(rows_of(page_rank(spark.range(8), "id", weighted, steps=6)))
+    counted = [(*edge, count) for edge, count in Counter(edges).items()]
+    weighted = spark.createDataFrame(counted, "source long, target long, weight long")
+    with session_settings(spark, {HOT_KEY_ROWS: "2"}):
+        scores = dict(rows_of(page_rank(spark.range(8), "id", weighted, steps=6)))
     assert scores == pytest.approx(plain_page_rank(range(8), edges, 6), rel=1e-12)
 
 
@@ -129,3 +103,4 @@ def test_hourly_reports_on_shared_emails_repeated_users_and_nulls(spark):
         (shared, 100, 99, at("10:00")),
         ("twice@example.com", 120, 100, at("10:00")),
     ]
+    assert rows_of(over_quota(hourly_user_sums(events), users)) == rows_of(over_quota(sums, users))

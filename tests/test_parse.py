@@ -2,12 +2,14 @@
 
 import json
 from datetime import datetime
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from airtally import schemas
+from airtally.functions.payload import has_usual_layout
 from airtally.operators.parse import parse_events, with_event_fields
 from tests.compare import rows_of
 from tests.samples import at, frame
@@ -78,13 +80,25 @@ def test_only_exact_top_level_names_count(spark):
 def test_anything_but_one_whole_object_gives_nulls(spark):
     whole = '{"id":"u1","bytes":5}'
     cut_off = [whole[:length] for length in range(len(whole))]
-    trailed = [whole + tail for tail in ("x", "}", "]", ",", whole, f",{whole}")]
+    trailed = [whole + tail for tail in ("x", "}", "]", "]}", ",", whole, f",{whole}")]
     others = [None, "null", "5", '"text"', "[]", f"[{whole}]", b"\x8f\xc0", b'{"id":"\xff"}', r'{"id":"\q"}']
     payloads = cut_off + trailed + others
     assert parsed(spark, payloads, *schemas.EVENT.names, "is_object") == [(*NOTHING, False)] * len(payloads)
     assert parsed(spark, ["{}"], *schemas.EVENT.names, "is_object") == [(*NOTHING, True)]
 
 
+def test_the_usual_layout_is_read_like_any_other(spark):
+    times = ['"2024-03-05T10:00:00.5+01:00"', '"2024-03-05 10:00:00"', '"1709632800"', '""', '":"', "1709632800", "-5"]
+    times += ["1709632800000", "01", "null"]
+    texts = ['"u1"', '""', '" :,{}[]"', '"é"', r'"a\"b"', '"tab\t"', "7"]
+    amounts = ["0", "-0", "-7", "007", "9" * 18, str(2**63 - 1), str(2**63), "1.0", '"5"']
+    layout = '{{"timestamp":{0},"id":{1},"antenna_id":"A","bytes":{2},"app":{1}}}{3}'
+    payloads = [layout.format(*values) for values in product(times, texts, amounts, ["", "\n", "}"])]
+    columns = [*schemas.EVENT.names, "is_object"]
+    assert parsed(spark, payloads, *columns) == parsed(spark, [f" {text}" for text in payloads], *columns)
+    assert parsed(spark, payloads, has_usual_layout("value")).count((True,)) == 8 * 3 * 3
+
+
 json_values = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=3), inner, max_size=3),

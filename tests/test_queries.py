@@ -21,9 +21,9 @@ def test_sample_dataset(spark, data_root, name):
     assert assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir) > 0
 
 
-@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.usefixtures("large_input_plans")
 @pytest.mark.parametrize("name", STATED)
-def test_odd_rows_with_the_plans_for_large_dimensions(spark, odd_data, name):
+def test_odd_rows_with_the_plans_for_large_input(spark, odd_data, name):
     assert assert_matches_sql(QUERIES[name](spark, odd_data), name, odd_data) > 0
 
 

@@ -1,5 +1,6 @@
 """The live jobs over many batches, stops and crashes."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -8,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from airtally import schemas
 from airtally.operators.parse import parse_events
@@ -15,7 +17,7 @@ from airtally.operators.totals import ANTENNA_BYTES, USER_BYTES
 from airtally.session import DEFAULT_SETTINGS, session_settings
 from airtally.sources.dataset import Dataset, ParquetInput
 from airtally.sources.lake import EventLake
-from airtally.sources.topic import KafkaTopic
+from airtally.sources.topic import KafkaTopic, as_messages
 from airtally.streaming.antennas import bytes_per_device, run_windows, sliding_antenna_load
 from airtally.streaming.console import run_preview
 from airtally.streaming.intake import run_dedup, run_quarantine
@@ -211,3 +213,18 @@ def test_lost_records_do_not_stop_a_topic_reader(spark):
         ("failOnDataLoss", "false"),
         ("maxOffsetsPerTrigger", "5"),
     }
+
+
+def test_topic_records_take_the_columns_of_messages(spark):
+    kafka_columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    messages = as_messages(frame(spark, StructType.fromDDL(kafka_columns), (None, b"{}", "devices", 3, 7, at("10:00"))))
+    assert messages.schema == schemas.MESSAGE
+    assert rows_of(messages) == [(7, 3, at("10:00"), b"{}")]
+
+
+def test_recent_traffic_is_that_of_the_newest_files(inbox):
+    assert rows_of(inbox.source.read_recent()) == []
+    for _ in range(3):
+        inbox.send(payload("10:00"))
+    os.utime(f"{inbox.source.path}/0.parquet", (0, 0))
+    assert rows_of(inbox.source.read_recent(), "offset_no") == [(1,), (2,)]

@@ -11,8 +11,8 @@ from airtally import schemas
 from airtally.functions.hours import Hour
 from airtally.session import session_settings
 from airtally.tables.jdbc import Database, JdbcTable
-from airtally.tables.parquet import BatchTable, KeyedTable, PartitionedTable
-from airtally.tables.scratch import materialize
+from airtally.tables.parquet import BatchTable, KeyedTable, PartitionedTable, write_together
+from airtally.tables.scratch import materialize, removing_intermediates
 from tests.compare import ordered, rows_of
 from tests.samples import at, event, frame, user
 
@@ -35,6 +35,7 @@ def test_an_hour_is_appended_once_with_its_equal_and_null_rows(spark, warehouse)
     table.append_hours(frame(spark, schemas.METRIC, *rows, *later), [TEN, ELEVEN, NOON])
     assert rows_of(table.read()) == [*rows, later[1]]
     assert table.hours() == {TEN, ELEVEN, NOON}
+    assert table.hours(among=[NOON, Hour.of(2024, 3, 6, 10)]) == {NOON}
 
 
 def test_replacing_hours_keeps_the_others_and_can_empty_one(spark, warehouse):
@@ -148,6 +149,22 @@ def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     assert rows_of(stored) == [(0,), (1,), (2,)]
 
 
+def test_a_run_removes_its_own_intermediates_and_no_others(spark):
+    earlier = materialize(spark.range(3), "earlier")
+    with removing_intermediates(spark):
+        assert materialize(earlier, "own").count() == 3
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("airtally/own-*"))
+    assert earlier.count() == 3
+
+
+def test_one_failed_write_fails_the_group_after_the_others_have_ended(spark, storage):
+    rows, before = frame(spark, schemas.USER, user("u1")), spark.conf.getAll
+    with pytest.raises(Exception, match="interrupted"):
+        write_together(spark, failing(rows).collect, lambda: rows.write.parquet(storage))
+    assert rows_of(spark.read.parquet(storage)) == [user("u1")]
+    assert spark.conf.getAll == before
+
+
 def test_settings_are_put_back_after_a_failure(spark):
     before = spark.conf.getAll
     changed = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.minPartitionNum": "3"}
