@@ -45,10 +45,16 @@ def _archive(job: Job) -> None:
     usage.run_archive(job.source(), job.arguments.storage, job.pace())
 
 
-@COMMANDS.add("preview", *_LIVE, options.user_table)
+@COMMANDS.add(
+    "preview",
+    *_LIVE,
+    options.user_table,
+    option("--raw", action="store_true", help="print each batch as it is, instead of the newest window's top"),
+)
 def _preview(job: Job) -> None:
     """Print the newest five-minute totals to the console."""
-    console.run_preview(job.source(), job.user_table(), job.arguments.storage, job.pace())
+    run = console.run_console if job.arguments.raw else console.run_preview
+    run(job.source(), job.user_table(), job.arguments.storage, job.pace())
 
 
 @COMMANDS.add("quarantine", *_LIVE)

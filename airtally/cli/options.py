@@ -48,7 +48,7 @@ class Job:
     def pace(self) -> Pace:
         """How a live job takes in its source."""
         interval = None if self.arguments.once else timedelta(seconds=self.arguments.interval)
-        return Pace(interval, self.arguments.state_partitions)
+        return Pace(interval, self.arguments.state_partitions, self.arguments.files_per_hour)
 
     def lake(self) -> EventLake:
         """The lake in the storage folder."""
@@ -201,6 +201,7 @@ def pace(parser: ArgumentParser) -> None:
     parser.add_argument("--interval", type=float, default=60, help="seconds between batches (default 60)")
     parser.add_argument("--once", action="store_true", help="take what is waiting, then end")
     parser.add_argument("--state-partitions", type=int, help="partitions of the state; fixed at the first start")
+    parser.add_argument("--files-per-hour", type=int, help="most files that one batch adds to an hour of the lake")
 
 
 def tables(parser: ArgumentParser) -> None:

@@ -91,6 +91,6 @@ def run_scoring(events: DataFrame, users: DataFrame, storage: str) -> DataFrame:
 
 
 def unusual_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn normal behaviour from volume, hours, apps and antennas, and score every user's day against it."""
+    """One row per user and UTC date with a ``score`` of how far it lies from normal, and the main ``reason``."""
     data = Dataset(spark, data_dir)
     return run_scoring(data.usage_events.read(), data.user_metadata.read(), work_folder(spark, "user-scores"))

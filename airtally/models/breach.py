@@ -112,6 +112,9 @@ def run_breach_prediction(events: DataFrame, users: DataFrame, split: datetime,
 def quota_breach_prediction(
     spark: SparkSession, data_dir: str, split: datetime = datetime(2024, 3, 3, tzinfo=UTC)
 ) -> DataFrame:
-    """Twenty minutes into each hour from ``split`` on, predict which active users will end it over quota."""
+    """The chance of a breach for each user hour from ``split`` on that is within quota at minute 20.
+
+    A warning at that point still leaves the user time to slow down.
+    """
     data, storage = Dataset(spark, data_dir), work_folder(spark, "breach-prediction")
     return run_breach_prediction(data.usage_events.read(), data.user_metadata.read(), split, storage)

@@ -80,5 +80,8 @@ def run_forecast(readings: DataFrame, day: datetime, storage: str) -> DataFrame:
 def antenna_load_forecast(
     spark: SparkSession, data_dir: str, day: datetime = datetime(2024, 3, 4, tzinfo=UTC)
 ) -> DataFrame:
-    """Forecast each antenna's hourly device count for a day, and set it against what happened."""
+    """For each antenna and hour of ``day``: the devices expected from earlier readings, and those that came.
+
+    Expected quiet hours are the ones for maintenance and power saving.
+    """
     return run_forecast(Dataset(spark, data_dir).antenna_readings.read(), day, work_folder(spark, "forecast"))

@@ -110,5 +110,5 @@ def learn_segments(events: DataFrame, storage: str, segments: int = SEGMENTS) ->
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn six segments of users from the mix of apps they use, and return each user's segment."""
+    """One row per active user with one of six segments of like app use, for offers that suit each group."""
     return learn_segments(Dataset(spark, data_dir).usage_events.read(), work_folder(spark, "segments"))

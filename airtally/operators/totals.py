@@ -7,12 +7,13 @@ and in a stream one state store. Partial aggregation shrinks a hot key to one ro
 from collections.abc import Collection
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import hour_start
 from airtally.functions.nulls import present
-from airtally.operators.users import match_users, user_copies
+from airtally.operators.lookup import KeyProfile, lookup
+from airtally.operators.users import user_copies
 
 # The values of the ``type`` column in the metric tables.
 ANTENNA_BYTES = "antenna_bytes_total"
@@ -28,31 +29,34 @@ LIVE_WINDOW = timedelta(minutes=5)
 LATENESS = timedelta(minutes=1)
 
 
-def metric_keys(metrics: Collection[str] = ALL_METRICS) -> Column:
-    """A generator that gives an event one ``type`` and ``id`` per metric."""
+def by_metric(events: DataFrame, metrics: Collection[str] = ALL_METRICS) -> DataFrame:
+    """Each event once per metric, with the metric's ``type`` and ``id`` in place of antenna, user and app."""
     keys = ", ".join(f"struct('{name}' AS type, {KEY_COLUMNS[name]} AS id)" for name in metrics)
-    return F.expr(f"inline(array({keys}))")
+    return events.selectExpr(f"* EXCEPT ({', '.join(KEY_COLUMNS.values())})", f"inline(array({keys}))")
 
 
-def hourly_sums(matched: DataFrame, *also: Column) -> DataFrame:
-    """Metric rows per UTC hour, from events with their users' ``copies``. All hourly reports start here.
+def hourly_sums(
+    events: DataFrame, users: DataFrame, *counters: str, skewed_like: KeyProfile | None = None
+) -> DataFrame:
+    """Metric rows per UTC hour, of the events with a time and a known user. All hourly reports start here.
 
-    Antenna and app rows are final. User rows hold each event once, because how often it counts depends on
-    the email and quota that a report asks about. ``also`` are further aggregates over the events.
+    Antenna and app rows are final. User rows hold each event once, because how often it counts depends on the
+    email and quota that a report asks about. ``counters`` are further columns of the events to add up.
     """
+    counts = [F.sum(name).alias(name) for name in counters]
+    # A user keeps to a few antennas and apps in an hour, so far fewer rows than events meet the user table.
+    flows = (
+        events.where(present("timestamp", "id"))
+        .groupBy(hour_start("timestamp").alias("timestamp"), *KEY_COLUMNS.values())
+        .agg(F.sum("bytes").alias("bytes"), *counts)
+    )
     return (
-        matched.withColumn("timestamp", hour_start("timestamp"))
-        .select(*matched.drop(*KEY_COLUMNS.values()).columns, metric_keys())
+        by_metric(lookup(flows, user_copies(users), "id", skewed_like=skewed_like or (lambda: events)))
         .groupBy("timestamp", "id", "type")
-        .agg(F.expr(f"sum(bytes * if(type = '{USER_BYTES}', 1, copies)) AS value"), *also)
+        .agg(F.expr(f"sum(bytes * if(type = '{USER_BYTES}', 1, copies)) AS value"), *counts)
     )
 
 
-def hourly_sums_of(events: DataFrame, users: DataFrame) -> DataFrame:
-    """The hourly sums of the events that have a time and a known user."""
-    return hourly_sums(match_users(events, users))
-
-
 def hourly_user_sums(events: DataFrame) -> DataFrame:
     """The user rows of the hourly sums, unknown users included: enough for ``over_quota``, without joining events."""
     return (

@@ -88,20 +88,32 @@ def traffic_spikes(events: DataFrame, factor: int = 10, min_history_hours: int =
 
 
 def top_users_per_antenna(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five users who load each antenna most on each day, with their share of its traffic."""
+    """Who is behind an antenna's load: its five largest users per UTC date.
+
+    A large ``share`` means that talking to one customer may help more than adding capacity.
+    """
     return top_users(Dataset(spark, data_dir).usage_events.read())
 
 
 def antenna_busy_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each antenna's busiest hour of each day, the basis of capacity planning."""
+    """One row per antenna and UTC date, describing the hour in which it moved the most bytes.
+
+    Radio capacity has to fit that hour, not the day's average.
+    """
     return busy_hours(Dataset(spark, data_dir).usage_events.read())
 
 
 def antenna_p95_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily 95th percentile of each antenna's five-minute totals, by which its uplink is sized."""
+    """One row per antenna and UTC date, with the five-minute load that only 5% of the day exceeded.
+
+    Backhaul links are rented by this figure, which forgives short bursts.
+    """
     return p95_loads(Dataset(spark, data_dir).usage_events.read())
 
 
 def antenna_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours in which an antenna carries over ten times its usual traffic of the previous day."""
+    """Antenna hours with over ten times the median of the 24 hours before.
+
+    They point to a crowd, a neighbour's outage or a runaway device.
+    """
     return traffic_spikes(Dataset(spark, data_dir).usage_events.read())

@@ -80,15 +80,24 @@ def importance(events: DataFrame, steps: int = 20) -> DataFrame:
 
 
 def antenna_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often users move from one antenna to another, for neighbour planning."""
+    """One row per ordered pair of antennas between which users moved.
+
+    Frequent pairs belong on each other's neighbour lists.
+    """
     return handover_counts(Dataset(spark, data_dir).usage_events.read())
 
 
 def antenna_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The network split into zones of antennas that are connected by users' handovers."""
+    """Every antenna with the id and size of its zone, a part of the network that users move within.
+
+    Few users cross between zones, so each can be replanned or upgraded on its own.
+    """
     return zones(Dataset(spark, data_dir).usage_events.read())
 
 
 def antenna_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Antennas scored by how much user movement flows through them, to set maintenance priorities."""
+    """Every antenna's PageRank over users' moves.
+
+    An outage of a high-scoring antenna interrupts the most journeys, so it is serviced first.
+    """
     return importance(Dataset(spark, data_dir).usage_events.read())

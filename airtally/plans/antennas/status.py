@@ -60,12 +60,18 @@ def silences_with_traffic(readings: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def devices_by_location_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly average, highest and lowest device count reported by the antennas of each location."""
+    """How crowded each location was: statistics of its antennas' device counts per UTC hour.
+
+    A reading counts once per row of its antenna in the antenna table.
+    """
     data = Dataset(spark, data_dir)
     return hourly_devices_by_location(data.antenna_readings.read(), data.antenna_metadata.read())
 
 
 def antenna_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Periods in which an antenna sent no status, and whether it still carried traffic then."""
+    """One row per gap of over an hour in an antenna's readings, with the traffic during it.
+
+    Traffic within a gap means that only the monitoring failed; none suggests a real outage.
+    """
     data = Dataset(spark, data_dir)
     return silences_with_traffic(data.antenna_readings.read(), data.usage_events.read())

@@ -93,17 +93,26 @@ def inflation(users: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def lake_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lake hour checked for missing data, repeats and broken fields."""
+    """A health sheet of the lake, with one row per hour.
+
+    Read it before trusting an hour's reports: it shows empty hours, resent events and missing fields.
+    """
     return hour_profile(Dataset(spark, data_dir).usage_events.read())
 
 
 def unmatched_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The traffic that the reports silently lose because its user is not in the user table."""
+    """One row per id that has events but no user row, with its bytes and the likely cause.
+
+    The metric tables leave these events out, so this is the usage that nobody is billed for.
+    """
     data = Dataset(spark, data_dir)
     return unmatched_users(data.usage_events.read(), data.user_metadata.read(), data.user_loads.read())
 
 
 def repeated_user_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User ids stored more than once, and how many bytes they wrongly add to the totals."""
+    """One row per id with several user rows, and the bytes by which these overstate the totals.
+
+    The metric tables count an event once per user row, so this is the list of rows to clean up.
+    """
     data = Dataset(spark, data_dir)
     return inflation(data.user_metadata.read(), data.usage_events.read())

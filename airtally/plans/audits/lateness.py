@@ -88,12 +88,15 @@ def reconcile_layers(messages: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def lateness_loss_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much traffic the five-minute totals would lose under different lateness limits."""
+    """One row per candidate lateness limit, with the events and bytes that would have come too late.
+
+    A longer limit loses less but delays every total; this shows the trade on recorded traffic.
+    """
     data = Dataset(spark, data_dir)
     return loss_by_limit(data.device_messages.read(), data.user_metadata.read())
 
 
 def speed_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live layer's antenna totals against the hourly layer's, with the difference explained."""
+    """Why the two layers disagree: each antenna hour's bytes, split into live, late and still open."""
     data = Dataset(spark, data_dir)
     return reconcile_layers(data.device_messages.read(), data.user_metadata.read())

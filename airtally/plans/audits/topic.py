@@ -55,16 +55,22 @@ def payload_fields(messages: DataFrame) -> DataFrame:
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every recorded message as a typed usage event, with its position in the topic."""
+    """Every recorded message as a typed usage event, with its position in the topic to trace it back."""
     messages = Dataset(spark, data_dir).device_messages.read()
     return with_event_fields(messages).select("partition_no", "offset_no", *schemas.EVENT.names)
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records lost from the topic, which the streaming job skips without complaint."""
+    """One row per run of missing offsets in a topic partition.
+
+    The live jobs carry on past records that the broker has lost, so this is where such a loss shows.
+    """
     return offset_gaps(Dataset(spark, data_dir).device_messages.read())
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that devices send, to catch what the fixed schema ignores or nulls."""
+    """One row per payload field and JSON kind, with its count and when it was first and last seen.
+
+    New firmware that renames a field or quotes a number shows up here, while the parser just yields nulls.
+    """
     return payload_fields(Dataset(spark, data_dir).device_messages.read())

@@ -39,8 +39,7 @@ def backfill(
     Hours are computed together, in steps of about ``events_per_step`` events. That keeps a cluster busy, and
     an interruption costs one step at most.
     """
-    finished = tables.finished_hours()
-    missing = {hour: events for hour, events in events_per_hour(lake.read()).items() if hour not in finished}
+    missing = events_per_hour(lake.read().where(~in_hours("timestamp", tables.finished_hours())))
     for hours in _steps(missing, events_per_step):
         tables.report(lake.read(hours), users, hours)
         log.info("stored %d hours from %s to %s", len(hours), hours[0], hours[-1])
@@ -53,7 +52,10 @@ def recompute(hours: Collection[Hour], lake: EventSource, users: DataFrame, tabl
 
 
 def hourly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the hourly metric table for the whole lake, and return it."""
+    """Store the totals per antenna, email and app of every hour in the lake, and return the table.
+
+    This is how a new or lost metric table catches up without one run per hour.
+    """
     data = Dataset(spark, data_dir)
     tables = ReportTables.named(FolderWarehouse(spark, work_folder(spark, "backfill")), over_quota=None)
     backfill(TimedEvents(data.usage_events.read()), data.user_metadata.read(), tables)
@@ -61,7 +63,7 @@ def hourly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def over_quota_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return, for every hour of the lake, the emails of the users who went over their quota."""
+    """Store and return the over-quota table for the whole lake: whom to notify, and about which hour."""
     data = Dataset(spark, data_dir)
     tables = ReportTables.named(FolderWarehouse(spark, work_folder(spark, "over-quota")), totals=None)
     backfill(TimedEvents(data.usage_events.read()), data.user_metadata.read(), tables)

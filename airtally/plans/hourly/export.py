@@ -18,6 +18,6 @@ def export_enriched(events: DataFrame, users: DataFrame, path: str) -> DataFrame
 
 
 def enriched_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach name, email and quota to every lake event of a known user, and export the result by hour."""
+    """Export the events of known users, with their user rows attached, into hour folders; return the export."""
     data = Dataset(spark, data_dir)
     return export_enriched(data.usage_events.read(), data.user_metadata.read(), work_folder(spark, "export"))

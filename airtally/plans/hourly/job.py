@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airtally import schemas
 from airtally.functions.hours import Hour
-from airtally.operators.totals import hourly_sums_of, hourly_totals, hourly_user_sums, over_quota
+from airtally.operators.totals import hourly_sums, hourly_totals, hourly_user_sums, over_quota
 from airtally.operators.users import user_copies
 from airtally.sources.dataset import Dataset
 from airtally.sources.lake import EventLake, EventSource, FiledEvents
@@ -47,7 +47,7 @@ class ReportTables:
 
     def report(self, events: DataFrame, users: DataFrame, hours: Collection[Hour], replace: bool = False) -> None:
         """Store the reports of these hours' events. Stored hours stay as they are, unless ``replace``."""
-        self.store(hourly_sums_of(events, users) if self.totals else hourly_user_sums(events), users, hours, replace)
+        self.store(hourly_sums(events, users) if self.totals else hourly_user_sums(events), users, hours, replace)
 
     def store(self, sums: DataFrame, users: DataFrame, hours: Collection[Hour], replace: bool = False) -> None:
         """Like ``report``, from the events' hourly sums, which are computed once for both tables."""

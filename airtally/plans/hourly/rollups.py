@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import midnight, utc_date
 from airtally.operators.totals import hourly_sums
-from airtally.operators.users import match_users
 from airtally.sources.dataset import Dataset
 from airtally.tables.parquet import PartitionedTable
 from airtally.tables.scratch import work_folder
@@ -40,7 +39,7 @@ def store_rollups(events: DataFrame, users: DataFrame, folder: str) -> DataFrame
     Events of known users count once, however often the user is stored. Beside its sum, a period tells in how
     many hours the key was active and how much its busiest hour carried.
     """
-    hourly = hourly_sums(match_users(events, users).withColumn("copies", F.lit(1)))
+    hourly = hourly_sums(events, users.select("id").distinct())
     hours = hourly.withColumns({"active_hours": F.lit(1), "peak_hour_value": F.col("value")})
     days = _stored_by_month(_roll_up(hours, utc_date("timestamp")), f"{folder}/bytes_daily")
     months = _stored_by_month(_roll_up(days, _month()), f"{folder}/bytes_monthly")
@@ -50,6 +49,6 @@ def store_rollups(events: DataFrame, users: DataFrame, folder: str) -> DataFrame
 
 
 def metric_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the lake's hourly totals up into daily and monthly tables, and return both."""
+    """Store byte totals per day and per month, so that long-range charts need not scan hours; return both."""
     data = Dataset(spark, data_dir)
     return store_rollups(data.usage_events.read(), data.user_metadata.read(), work_folder(spark, "rollups"))

@@ -4,13 +4,13 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally import schemas
 from airtally.functions.clock import HOUR, slot
 from airtally.functions.hours import Hour
-from airtally.functions.nulls import sum_or_zero
+from airtally.functions.nulls import present, sum_or_zero
 from airtally.operators.lookup import lookup
 from airtally.operators.totals import APP_BYTES, hourly_sums
 from airtally.operators.users import one_row_per_user
@@ -32,35 +32,37 @@ class Verdicts:
     rejected: int
 
 
-def check_events(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Each distinct event with the ``reason`` why it is unusable, if it is, and its number of ``occurrences``."""
+def _fault() -> Column:
+    """What is wrong with an event's own fields, or null."""
+    missing = (F.when(F.isnull(name), f"no_{name}") for name in schemas.EVENT.names)
+    return F.coalesce(*missing, F.when(F.col("bytes") < 0, "negative_bytes"))
+
+
+def _counted_once(events: DataFrame, *more_columns: str) -> DataFrame:
+    return events.groupBy(*schemas.EVENT.names, *more_columns).agg(F.count("*").alias("occurrences"))
+
+
+def rejected_events(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Each distinct unusable event with the ``reason`` and its number of ``occurrences``."""
     known = users.selectExpr("id", "true AS known").distinct()
-    reason = F.coalesce(
-        *(F.when(F.isnull(name), f"no_{name}") for name in schemas.EVENT.names),
-        F.when(F.col("bytes") < 0, "negative_bytes"),
-        F.when(F.isnull("known"), "unknown_user"),
-    )
-    return (
-        lookup(events.select(*schemas.EVENT.names), known, "id", "left")
-        .withColumn("reason", reason)
-        .groupBy(*schemas.EVENT.names, "reason")
-        .agg(F.count("*").alias("occurrences"))
-    )
+    reason = F.coalesce(_fault(), F.when(F.isnull("known"), "unknown_user"))
+    judged = lookup(events.select(*schemas.EVENT.names), known, "id", "left").withColumn("reason", reason)
+    return _counted_once(judged.where(present("reason")), "reason")
 
 
 def run_validated(events: DataFrame, users: DataFrame, tables: ReportTables, storage: str) -> Verdicts:
     """Report all hours of the accepted events, and keep the others in ``<storage>/rejected_events``."""
-    spark, checked = events.sparkSession, check_events(events, users)
-    quarantine = VersionedTable(spark, f"{storage}/rejected_events", checked.schema)
-    accepted = checked.where("reason IS NULL").withColumn("copies", F.lit(1))
-    with cached(hourly_sums(accepted, F.count("*").alias("events"), F.sum("occurrences").alias("rows"))) as sums:
+    spark, rejected, unique_users = events.sparkSession, rejected_events(events, users), one_row_per_user(users)
+    quarantine = VersionedTable(spark, f"{storage}/rejected_events", rejected.schema)
+    sound = _counted_once(events.where(_fault().isNull())).withColumn("events", F.lit(1))
+    with cached(hourly_sums(sound, unique_users, "events", "occurrences", skewed_like=lambda: events)) as sums:
         # Every accepted event is in exactly one app's sum, so the sums also give the hours and the counts.
         per_hour = sums.where(F.col("type") == APP_BYTES).groupBy(slot("timestamp", HOUR).alias("number"))
-        hours = per_hour.agg(F.sum("events").alias("events"), F.sum("rows").alias("rows")).collect()
+        hours = per_hour.agg(F.sum("events").alias("events"), F.sum("occurrences").alias("rows")).collect()
         write_together(
             spark,
-            partial(tables.store, sums, one_row_per_user(users), [Hour(hour.number) for hour in hours]),
-            partial(quarantine.replace, checked.where("reason IS NOT NULL")),
+            partial(tables.store, sums, unique_users, [Hour(hour.number) for hour in hours]),
+            partial(quarantine.replace, rejected),
             partial(report_repeated_users, users, storage),
         )
     verdicts = Verdicts(
@@ -73,7 +75,10 @@ def run_validated(events: DataFrame, users: DataFrame, tables: ReportTables, sto
 
 
 def validated_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the hourly reports for the whole lake on checked input, and return both stored tables."""
+    """Store both hourly tables from sound, distinct events and one row per user, and return them.
+
+    Unlike the plain hourly job's, these figures do not change when a message or a user is stored twice.
+    """
     data, storage = Dataset(spark, data_dir), work_folder(spark, "validated")
     tables = ReportTables.named(FolderWarehouse(spark, storage))
     run_validated(data.usage_events.read(), data.user_metadata.read(), tables, storage)

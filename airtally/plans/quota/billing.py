@@ -40,6 +40,6 @@ def store_statements(events: DataFrame, users: DataFrame, path: str, zone: str =
 
 
 def monthly_user_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return each user's monthly usage and overage, by the billing time zone's calendar."""
+    """Store and return what billing needs per user and month: bytes, hours over quota, and the excess."""
     data = Dataset(spark, data_dir)
     return store_statements(data.usage_events.read(), data.user_metadata.read(), work_folder(spark, "statements"))

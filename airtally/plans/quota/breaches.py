@@ -88,18 +88,21 @@ def breaches_as_of(events: DataFrame, users: DataFrame, loads: DataFrame) -> Dat
 
 
 def quota_breach_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users who stay over quota for several hours in a row."""
+    """One row per run of two or more over-quota hours, which tells lasting overuse from a single download."""
     data = Dataset(spark, data_dir)
     return breach_streaks(data.usage_events.read(), data.user_metadata.read())
 
 
 def quota_breach_apps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every over-quota hour, explained by the app that used most of it."""
+    """One row per over-quota hour with its largest app, so that support can tell a user what happened."""
     data = Dataset(spark, data_dir)
     return breach_apps(data.usage_events.read(), data.user_metadata.read())
 
 
 def quota_as_of_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Over-quota hours judged by the quota that applied then, instead of the stored one."""
+    """The user hours above the quota of their own time.
+
+    The user table only knows today's quota, by which a later change of plan would rewrite the past.
+    """
     data = Dataset(spark, data_dir)
     return breaches_as_of(data.usage_events.read(), data.user_metadata.read(), data.user_loads.read())

@@ -123,12 +123,15 @@ def rolling_peaks(events: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def quota_crossing_moment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moment in each hour at which a user went over quota, and the usage up to then."""
+    """One row per user hour whose running usage passed the quota, with the time at which to throttle."""
     data = Dataset(spark, data_dir)
     return crossing_moments(data.usage_events.read(), data.user_metadata.read())
 
 
 def rolling_hour_quota(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quota checked over any sixty minutes, which catches bursts that straddle two clock hours."""
+    """One row per user and UTC date with sixty consecutive minutes over quota.
+
+    A burst around the full hour escapes the hourly report, which sees only its two halves.
+    """
     data = Dataset(spark, data_dir)
     return rolling_peaks(data.usage_events.read(), data.user_metadata.read())

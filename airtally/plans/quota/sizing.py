@@ -62,6 +62,6 @@ def right_sizes(events: DataFrame, users: DataFrame, max_listed_plans: int = MAX
 
 
 def quota_right_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each user, the smallest existing quota that would cover 95% of their active hours."""
+    """One row per user with a quota, and the plan to offer them: the least that fits 95% of their active hours."""
     data = Dataset(spark, data_dir)
     return right_sizes(data.usage_events.read(), data.user_metadata.read())

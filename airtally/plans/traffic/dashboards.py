@@ -75,11 +75,14 @@ def app_trend(events: DataFrame) -> DataFrame:
 
 
 def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic and distinct users by date, location and app, with every subtotal."""
+    """Events, bytes and users for each cell and subtotal of date, location and app.
+
+    Distinct users cannot be added up afterwards, so a dashboard needs every level computed.
+    """
     data = Dataset(spark, data_dir)
     return traffic_cube(data.usage_events.read(), data.antenna_metadata.read())
 
 
 def app_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily league table of apps, with spelling variants merged."""
+    """One row per UTC date and app, with its rank and its change since the day before, to spot rising apps."""
     return app_trend(Dataset(spark, data_dir).usage_events.read())

@@ -66,7 +66,10 @@ def heavy_users(events: DataFrame, one_part_in: int = 1000) -> DataFrame:
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small sketch per antenna and day, and estimate active users at every level from those alone."""
+    """Distinct users per antenna and date, and over all of either, estimated from stored sketches.
+
+    Sketches merge, so any wider question is answered without another pass over the events.
+    """
     sketches = user_sketches(Dataset(spark, data_dir).usage_events.read())
     table = PartitionedTable(spark, work_folder(spark, "user-sketches"), sketches.schema, ["usage_date"])
     table.replace(sketches)
@@ -74,10 +77,10 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_bytes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of bytes per event, for every app and day."""
+    """How large an app's typical and extreme events are on each UTC date, without sorting the events."""
     return bytes_quantiles(Dataset(spark, data_dir).usage_events.read())
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few users who take at least 0.1% of the whole network's bytes on a day."""
+    """The users who caused a thousandth or more of a UTC date's bytes, and so matter to the whole network."""
     return heavy_users(Dataset(spark, data_dir).usage_events.read())

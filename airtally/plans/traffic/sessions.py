@@ -71,5 +71,8 @@ def sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 
 def usage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's events grouped into data sessions, with their span, volume, antennas and apps."""
+    """One row per stretch of a user's activity without a pause of over 30 minutes.
+
+    Sessions show how long people stay online and how far they move, which hourly sums hide.
+    """
     return sessions(Dataset(spark, data_dir).usage_events.read())

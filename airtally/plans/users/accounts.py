@@ -44,6 +44,9 @@ def accounts(users: DataFrame, loads: DataFrame, events: DataFrame) -> DataFrame
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group user ids that share an email, now or through loads, and total each account's traffic."""
+    """One row per user id with the account that shared emails tie it to, and that account's size and bytes.
+
+    One customer with many ids may stay under each id's quota and still use a great deal.
+    """
     data = Dataset(spark, data_dir)
     return accounts(data.user_metadata.read(), data.user_loads.read(), data.usage_events.read())

@@ -40,7 +40,7 @@ def quota_periods(users: DataFrame, loads: DataFrame) -> DataFrame:
 
 
 def user_quota_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the quota history from the stored users and the dated loads, store it and return it."""
+    """Store and return which quota each user had when, for settling disputes about past hours."""
     data = Dataset(spark, data_dir)
     periods = quota_periods(data.user_metadata.read(), data.user_loads.read())
     return publish(periods, work_folder(spark, "quota-history"))

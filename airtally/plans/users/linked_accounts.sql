@@ -3,14 +3,15 @@ WITH RECURSIVE contacts AS (
     SELECT DISTINCT id, translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS email
     FROM (SELECT id, email FROM user_metadata UNION ALL SELECT id, email FROM user_loads)
     WHERE id IS NOT NULL
+), stars AS (
+    SELECT id, min(id) OVER (PARTITION BY email) AS centre FROM contacts WHERE email <> ''
 ), links AS (
-    SELECT one.id AS source, other.id AS target
-    FROM contacts one JOIN contacts other USING (email)
-    WHERE email <> ''
+    SELECT id AS source, centre AS target FROM stars UNION SELECT centre, id FROM stars
 ), reach AS (
     SELECT id, id AS reached FROM contacts
+    WHERE NOT EXISTS (SELECT 1 FROM links WHERE source = id AND target < id)
     UNION
-    SELECT id, target FROM reach JOIN links ON reached = source
+    SELECT target, reached FROM reach JOIN links ON id = source WHERE reached < target
 ), members AS (
     SELECT id, min(reached) AS account_id FROM reach GROUP BY id
 ), traffic AS (

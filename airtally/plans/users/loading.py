@@ -59,7 +59,10 @@ def upsert(loads: DataFrame, users: UserTable, storage: str) -> DataFrame:
 
 
 def provision_users(spark: SparkSession, data_dir: str, times: int = 2) -> DataFrame:
-    """Load the waiting users into a copy of the user table repeatedly, and return the table."""
+    """Load the waiting users into a copy of the user table ``times`` over, and return the table.
+
+    Only the first load adds anybody, which is what makes a retry safe.
+    """
     data = Dataset(spark, data_dir)
     users = FolderWarehouse(spark, work_folder(spark, "provision")).users()
     users.replace(data.user_metadata.read())
@@ -69,7 +72,7 @@ def provision_users(spark: SparkSession, data_dir: str, times: int = 2) -> DataF
 
 
 def user_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge new and changed users into a copy of the user table, and return the merged table."""
+    """Apply each id's newest load to a copy of the user table, and return the table with what happened to each row."""
     data, storage = Dataset(spark, data_dir), work_folder(spark, "upsert")
     users = FolderWarehouse(spark, storage).users()
     users.replace(data.user_metadata.read())

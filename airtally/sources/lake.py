@@ -74,9 +74,15 @@ class EventLake:
         self.merged = Versions(spark, f"{storage}/compacted")
         self.replaced = Versions(spark, f"{storage}/compacted/_replaced")
 
-    def writer(self, events: DataFrame) -> DataStreamWriter:
-        """A stream writer that files every event once, under the UTC hour of its timestamp."""
+    def writer(self, events: DataFrame, files_per_hour: int | None = None) -> DataStreamWriter:
+        """A stream writer that files every event once, under the UTC hour of its timestamp.
+
+        In each batch, every task writes a file for each hour that it meets. On a large cluster that is too many,
+        and ``files_per_hour`` limits them at the price of a shuffle.
+        """
         filed = events.select(*schemas.EVENT.names).withColumns(hour_columns("timestamp"))
+        if files_per_hour is not None:
+            filed = filed.repartition(files_per_hour)
         return folder_writer(filed, self.data, self.checkpoint).partitionBy(*HOUR_COLUMNS)
 
     def append(self, filed_events: DataFrame) -> None:

@@ -12,7 +12,7 @@ from airtally.operators.totals import LIVE_WINDOW
 from airtally.sources.dataset import Dataset
 from airtally.sources.topic import StreamSource
 from airtally.streaming.runner import Pace, run
-from airtally.streaming.windows import time_window, with_lateness_limit
+from airtally.streaming.windows import per_window, with_lateness_limit
 from airtally.tables.scratch import work_folder
 from airtally.tables.warehouse import FolderWarehouse, Warehouse
 
@@ -27,23 +27,15 @@ def _antenna_traffic(events: DataFrame) -> DataFrame:
 def live_devices_by_location(readings: StreamSource, antennas: DataFrame) -> DataFrame:
     """Mean, largest and smallest device count per location and five-minute window."""
     located = located_device_counts(readings.read_stream(), antennas, lambda: device_counts(readings.read_recent()))
-    return (
-        with_lateness_limit(located)
-        .groupBy("location", time_window(LIVE_WINDOW).alias("date"))
-        .agg(*device_statistics())
-        .withColumn("date", F.col("date.start"))
-    )
+    statistics = per_window(with_lateness_limit(located), LIVE_WINDOW, ["location"], *device_statistics())
+    return statistics.withColumnRenamed("window_start", "date")
 
 
 def sliding_antenna_load(events: DataFrame) -> DataFrame:
     """Each antenna's throughput over fifteen minutes, anew every five."""
-    return (
-        _antenna_traffic(events)
-        .groupBy("antenna_id", time_window(LOAD_WINDOW, every=LIVE_WINDOW).alias("window_start"))
-        .agg(F.count("*").alias("events"), sum_or_zero("bytes").alias("total_bytes"))
-        .withColumn("window_start", F.col("window_start.start"))
-        .withColumn("bytes_per_second", F.col("total_bytes") / LOAD_WINDOW.total_seconds())
-    )
+    measures = F.count("*").alias("events"), sum_or_zero("bytes").alias("total_bytes")
+    load = per_window(_antenna_traffic(events), LOAD_WINDOW, ["antenna_id"], *measures, every=LIVE_WINDOW)
+    return load.withColumn("bytes_per_second", F.col("total_bytes") / LOAD_WINDOW.total_seconds())
 
 
 def bytes_per_device(events: DataFrame, readings: DataFrame) -> DataFrame:
@@ -53,13 +45,11 @@ def bytes_per_device(events: DataFrame, readings: DataFrame) -> DataFrame:
     window and antenna. A window closes when the slower stream has passed it.
     """
     counts = with_lateness_limit(sound_device_counts(readings))
+    stacked = _antenna_traffic(events).unionByName(counts, allowMissingColumns=True)
+    measures = F.sum("bytes").alias("total_bytes"), F.avg("value").alias("avg_devices")
     return (
-        _antenna_traffic(events)
-        .unionByName(counts, allowMissingColumns=True)
-        .groupBy("antenna_id", time_window(LOAD_WINDOW).alias("window_start"))
-        .agg(F.sum("bytes").alias("total_bytes"), F.avg("value").alias("avg_devices"))
+        per_window(stacked, LOAD_WINDOW, ["antenna_id"], *measures)
         .where(present("total_bytes", "avg_devices"))
-        .withColumn("window_start", F.col("window_start.start"))
         .withColumn("bytes_per_device", F.try_divide("total_bytes", "avg_devices"))
     )
 

@@ -38,6 +38,16 @@ def run_preview(source: StreamSource, users: Dimension, storage: str, pace: Pace
     return screen.read()
 
 
+def run_console(source: StreamSource, users: Dimension, storage: str, pace: Pace, lines: int = 20) -> None:
+    """Print the first lines of every batch of closed totals through Spark's console sink, for debugging."""
+
+    def writers() -> list[DataStreamWriter]:
+        totals = streamed_totals(source, users).writeStream.format("console")
+        return [totals.options(numRows=lines, truncate=False, checkpointLocation=f"{storage}/console_checkpoint")]
+
+    run_with_dimension(source.spark, pace, users, writers)
+
+
 def stream_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print the newest five-minute totals of the recorded stream, and return that window's totals."""
     data, storage = Dataset(spark, data_dir), work_folder(spark, "preview")

@@ -36,7 +36,7 @@ def run_quarantine(source: StreamSource, storage: str, pace: Pace) -> DataFrame:
     run(
         spark,
         pace,
-        EventLake(spark, f"{storage}/accepted").writer(messages.where(F.col("reason").isNull())),
+        EventLake(spark, f"{storage}/accepted").writer(messages.where("reason IS NULL"), pace.files_per_hour),
         folder_writer(rejected, path, f"{storage}/quarantine_checkpoint"),
     )
     return read_folder(spark, path, rejected.schema)

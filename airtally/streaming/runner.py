@@ -26,11 +26,12 @@ class Pace:
 
     With an ``interval`` it starts a batch that often, until it is stopped. Without one it takes what is
     waiting and ends. ``state_partitions`` replaces the session's shuffle partitions; Spark fixes the number
-    in the checkpoint at the first start.
+    in the checkpoint at the first start. ``files_per_hour`` limits the files that a batch adds to a lake hour.
     """
 
     interval: timedelta | None = None
     state_partitions: int | None = None
+    files_per_hour: int | None = None
 
     @classmethod
     def backlog(cls, *inputs: ParquetInput) -> Self:

@@ -10,14 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from airtally import schemas
 from airtally.operators.lookup import KeyProfile
 from airtally.operators.parse import parse_events
-from airtally.operators.totals import ALL_METRICS, ANTENNA_BYTES, APP_BYTES, LIVE_WINDOW, metric_keys
+from airtally.operators.totals import ALL_METRICS, ANTENNA_BYTES, APP_BYTES, LIVE_WINDOW, by_metric
 from airtally.operators.users import match_users
 from airtally.sources.dataset import Dataset
 from airtally.sources.lake import EventLake
 from airtally.sources.topic import StreamSource
 from airtally.streaming.replay import Replay
 from airtally.streaming.runner import Pace, run, run_with_dimension, running
-from airtally.streaming.windows import time_window, with_lateness_limit
+from airtally.streaming.windows import per_window, with_lateness_limit
 from airtally.tables.roles import Dimension, WindowTable
 from airtally.tables.scratch import work_folder
 from airtally.tables.warehouse import LIVE_TABLE, FolderWarehouse
@@ -30,13 +30,9 @@ def live_totals(
 
     An event counts once per row of its user. Events of unknown users neither count nor close windows.
     """
-    return (
-        with_lateness_limit(match_users(events, users, skewed_like=skewed_like))
-        .select("timestamp", metric_keys(metrics), "bytes", "copies")
-        .groupBy(time_window(LIVE_WINDOW), "type", "id")
-        .agg(F.expr("sum(bytes * copies) AS value"))
-        .selectExpr("window.start AS timestamp", "id", "value", "type")
-    )
+    counted = by_metric(with_lateness_limit(match_users(events, users, skewed_like=skewed_like)), metrics)
+    totals = per_window(counted, LIVE_WINDOW, ["type", "id"], F.expr("sum(bytes * copies) AS value"))
+    return totals.selectExpr("window_start AS timestamp", "id", "value", "type")
 
 
 def streamed_totals(source: StreamSource, users: Dimension, metrics: Collection[str] = ALL_METRICS) -> DataFrame:
@@ -45,13 +41,13 @@ def streamed_totals(source: StreamSource, users: Dimension, metrics: Collection[
     return live_totals(events, users.read(), metrics, skewed_like=lambda: parse_events(source.read_recent()))
 
 
-def _archive_writer(source: StreamSource, storage: str) -> DataStreamWriter:
-    return EventLake(source.spark, storage).writer(parse_events(source.read_stream()))
+def _archive_writer(source: StreamSource, storage: str, pace: Pace) -> DataStreamWriter:
+    return EventLake(source.spark, storage).writer(parse_events(source.read_stream()), pace.files_per_hour)
 
 
 def run_archive(source: StreamSource, storage: str, pace: Pace) -> None:
     """Stream every message, readable or not, into the lake of the storage folder."""
-    run(source.spark, pace, _archive_writer(source, storage))
+    run(source.spark, pace, _archive_writer(source, storage, pace))
 
 
 def run_usage_stream(
@@ -71,7 +67,7 @@ def run_usage_stream(
 
     def writers() -> Iterator[DataStreamWriter]:
         if archive:
-            yield _archive_writer(source, storage)
+            yield _archive_writer(source, storage, pace)
         yield table.writer(streamed_totals(source, users, metrics), f"{storage}/totals_checkpoint")
 
     run_with_dimension(source.spark, pace, users, writers)

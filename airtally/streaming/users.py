@@ -17,7 +17,7 @@ from airtally.sources.dataset import Dataset
 from airtally.sources.topic import StreamSource
 from airtally.streaming.replay import Replay
 from airtally.streaming.runner import Pace, run, running
-from airtally.streaming.windows import time_window, with_lateness_limit
+from airtally.streaming.windows import per_window, with_lateness_limit
 from airtally.tables.parquet import BatchTable, KeyedTable
 from airtally.tables.roles import Dimension
 from airtally.tables.scratch import work_folder
@@ -48,8 +48,7 @@ def _hourly_usage(events: DataFrame, forget_after: timedelta | None) -> DataFram
     usage = sum_or_zero("bytes").alias("usage")
     if forget_after is None:
         return counted.groupBy("id", hour_start("timestamp").alias("hour_start")).agg(usage)
-    hours = with_lateness_limit(counted, forget_after).groupBy("id", time_window(HOUR)).agg(usage)
-    return hours.select("id", F.col("window.start").alias("hour_start"), "usage")
+    return per_window(with_lateness_limit(counted, forget_after), HOUR, ["id"], usage)
 
 
 def run_quota_alerts(

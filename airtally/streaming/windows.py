@@ -4,12 +4,13 @@ A window closes once it ends at or before the latest counted event time minus th
 emitted, its state is dropped, and events that still arrive for it are ignored.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import SECOND
+from airtally.functions.clock import SECOND, hour_start
 from airtally.operators.totals import LATENESS
 
 
@@ -18,10 +19,24 @@ def _interval(span: timedelta) -> str:
 
 
 def with_lateness_limit(counted: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
-    """Let these rows move the stream's clock. Filter and match first, so that rows which drop do not."""
-    return counted.withWatermark("timestamp", _interval(lateness))
-
-
-def time_window(width: timedelta, every: timedelta | None = None) -> Column:
-    """The clock-aligned, half-open ``window`` of a row; windows overlap if one starts ``every`` so often."""
-    return F.window("timestamp", _interval(width), _interval(every or width))
+    """Let these rows move the stream's clock. Filter and match first, so that rows which drop do not.
+
+    Spark's clock starts in 1970, which would make an older row late even in the first batch. Such a row is
+    moved into the first hour of 1970 by a ``shift`` in microseconds, which ``per_window`` takes back.
+    """
+    shift = F.greatest(-F.unix_micros(hour_start("timestamp")), F.lit(0))
+    moved = F.timestamp_micros(F.unix_micros("timestamp") + shift)
+    return counted.withColumns({"shift": shift, "timestamp": moved}).withWatermark("timestamp", _interval(lateness))
+
+
+def per_window(
+    limited: DataFrame, width: timedelta, keys: Sequence[str], *aggregates: Column, every: timedelta | None = None
+) -> DataFrame:
+    """Aggregate rows that have a lateness limit by their keys and ``window_start``.
+
+    Windows are half-open and start at clock marks that divide the hour: ``every`` so often, or else end to end.
+    """
+    window = F.window("timestamp", _interval(width), _interval(every or width))
+    totals = limited.groupBy(*keys, window, "shift").agg(*aggregates)
+    start = F.expr("timestamp_micros(unix_micros(window.start) - shift) AS window_start")
+    return totals.select(*keys, start, *totals.columns[-len(aggregates) :])

@@ -1,5 +1,6 @@
 """The event lake and its compaction."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 from os import utime
 from pathlib import Path
@@ -48,6 +49,13 @@ def test_archive_files_every_message_once_under_unpadded_utc_folders(spark, inbo
     assert rows_of(EventLake(spark, storage).read()) == [(None,) * 9, event("02:10"), event("02:10")]
 
 
+def test_the_files_of_a_batch_can_be_limited(spark, inbox, storage):
+    for minute in range(4):
+        inbox.send(payload(f"10:0{minute}"), payload(f"11:0{minute}"))
+    run_archive(replace(inbox.source, files_per_batch=None), storage, Pace(files_per_hour=1))
+    assert (len(data_files(storage)), EventLake(spark, storage).read().count()) == (2, 8)
+
+
 def test_files_of_failed_archive_tasks_are_not_read(spark, inbox, storage):
     inbox.send(payload("10:00"))
     run_archive(inbox.source, storage, Pace())

@@ -10,7 +10,7 @@ from airtally import schemas
 from airtally.operators.graph import page_rank, with_component
 from airtally.operators.sequence import with_position_and_next, with_previous
 from airtally.operators.skew import HOT_KEY_ROWS
-from airtally.operators.totals import hourly_sums_of, hourly_totals, hourly_user_sums, over_quota
+from airtally.operators.totals import hourly_sums, hourly_totals, hourly_user_sums, over_quota
 from airtally.plans.antennas.mobility import antenna_importance
 from airtally.session import session_settings
 from airtally.statements import statement
@@ -87,7 +87,7 @@ def test_hourly_reports_on_shared_emails_repeated_users_and_nulls(spark):
         *(event("10:30", "twice", 60), event("10:30", "void", None, None, None)),
         *(event("10:30", "unknown", 5), event("10:30", None, 5), event(None, "at", 5)),
     )
-    sums = hourly_sums_of(events, users)
+    sums = hourly_sums(events, users)
     assert rows_of(hourly_totals(sums, users), "type", "id", "value") == [
         ("antenna_bytes_total", None, None),
         ("antenna_bytes_total", "A", 1220),

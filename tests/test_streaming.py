@@ -19,7 +19,7 @@ from airtally.sources.dataset import Dataset, ParquetInput
 from airtally.sources.lake import EventLake
 from airtally.sources.topic import KafkaTopic, as_messages
 from airtally.streaming.antennas import bytes_per_device, run_windows, sliding_antenna_load
-from airtally.streaming.console import run_preview
+from airtally.streaming.console import run_console, run_preview
 from airtally.streaming.intake import run_dedup, run_quarantine
 from airtally.streaming.runner import Pace, run, running
 from airtally.streaming.usage import live_totals, run_usage_stream
@@ -86,6 +86,19 @@ def test_a_straggler_counts_until_its_window_is_stored(spark, inbox, storage, us
     assert rows_of(table.read()) == [(at("19:00"), "A", 11, ANTENNA_BYTES)]
 
 
+def test_a_backlog_from_before_1970_is_not_late(spark, inbox, storage, users):
+    warehouse = FolderWarehouse(spark, storage)
+    table = warehouse.windows("bytes", schemas.METRIC)
+    starts = ["1900-01-01 00:55", "1969-12-31 23:55", "1970-01-01 00:55"]
+    inbox.send(*(payload(f"{start}:30.5") for start in starts), payload("10:00"))
+    run_usage_stream(inbox.source, users, table, storage, ONCE, [USER_BYTES], archive=False)
+    assert rows_of(table.read(), "timestamp", "value") == [(at(start), 1) for start in starts]
+    load = sliding_antenna_load(parse_events(inbox.source.read_stream()))
+    assert rows_of(run_windows(load, warehouse, "load", storage, ONCE), "window_start", "events") == [
+        (at(start) - timedelta(minutes=earlier), 1) for start in starts for earlier in (10, 5, 0)
+    ]
+
+
 def test_a_running_job_sees_new_users(spark, inbox, storage, warehouse):
     users, table = warehouse.users(), warehouse.windows("bytes", schemas.METRIC)
     users.replace(frame(spark, schemas.USER, user("u1")))
@@ -205,6 +218,12 @@ def test_preview_prints_the_newest_closed_window(inbox, storage, users, capsys):
     assert (printed.count("111"), printed.count("222"), printed.count("333")) == (0, 3, 0)
 
 
+def test_the_console_sink_takes_every_batch(inbox, storage, users):
+    inbox.send(payload("10:00"), payload("10:11"))
+    run_console(inbox.source, users, storage, ONCE)
+    assert sorted(path.name for path in Path(storage, "console_checkpoint/commits").glob("[0-9]*")) == ["0", "1"]
+
+
 def test_lost_records_do_not_stop_a_topic_reader(spark):
     options = KafkaTopic(spark, "broker.example.com:9092", "devices", records_per_batch=5).options()
     assert options.items() >= {
