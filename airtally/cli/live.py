@@ -63,10 +63,14 @@ def _quarantine(job: Job) -> None:
     intake.run_quarantine(job.source(), job.arguments.storage, job.pace())
 
 
-@COMMANDS.add("dedup", *_LIVE)
+@COMMANDS.add(
+    "dedup",
+    *_LIVE,
+    option("--resent-within", type=options.hours, help="hours within which copies arrive; later ones then pass"),
+)
 def _dedup(job: Job) -> None:
     """Keep a lake in which each event is stored once, however often it was sent."""
-    intake.run_dedup(job.source(), job.arguments.storage, job.pace())
+    intake.run_dedup(job.source(), job.arguments.storage, job.pace(), job.arguments.resent_within)
 
 
 @COMMANDS.add("enrich", *_LIVE, options.user_table)

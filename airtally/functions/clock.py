@@ -21,6 +21,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def interval(span: timedelta) -> str:
+    """A span as Spark's windows and watermarks take it."""
+    return f"{span // SECOND} seconds"
+
+
 def instant(time: datetime) -> Column:
     """A timestamp literal for a time that has a zone."""
     return F.timestamp_micros(F.lit(micros(time - EPOCH)))

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import MINUTE, hour_start, micros, micros_between, slot, slot_start
+from airtally.functions.clock import DAY, MINUTE, hour_start, micros, micros_between, slot, slot_start
 from airtally.functions.nulls import sum_or_zero
 from airtally.operators.lookup import lookup
 from airtally.operators.parse import with_event_fields
@@ -22,11 +22,33 @@ from airtally.tables.scratch import materialize
 LIMITS_IN_MINUTES = (0, 1, 5, 15, 60, 240)
 
 
+def _fronts(cells: DataFrame) -> DataFrame:
+    """Each minute's ``front``, and the ``last_front`` after all minutes.
+
+    Minutes are sorted day by day. A list with one entry per calendar day carries the front from day to day.
+    """
+    minutes = cells.withColumn("day", F.floor(F.col("minute") / (DAY // MINUTE)))
+    days = minutes.groupBy("day").agg(F.max("latest").alias("latest")).agg(F.collect_list(F.struct("day", "latest")))
+    earlier_today = Window.partitionBy("day").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = F.filter("days", lambda other: other["day"] < F.col("day"))
+    return (
+        minutes.groupBy("day", "minute")
+        .agg(F.max(F.max("latest")).over(earlier_today).alias("front_today"))
+        .withColumn("days", days.scalar())
+        .select(
+            "minute",
+            F.greatest("front_today", F.array_max(earlier_days["latest"])).alias("front"),
+            F.array_max("days.latest").alias("last_front"),
+        )
+    )
+
+
 def _arrivals(messages: DataFrame, users: DataFrame, weight: Column, *keys: str) -> DataFrame:
-    """Weighted events and bytes per minute of arrival and ``window``, with their ``front`` and the last one."""
+    """Weighted events and bytes per minute of arrival and ``window``, with that minute's fronts."""
+    minute, window = slot("received_at", MINUTE), slot("timestamp", LIVE_WINDOW)
     cells = (
         match_users(with_event_fields(messages), users, "received_at")
-        .groupBy(slot("received_at", MINUTE).alias("minute"), slot("timestamp", LIVE_WINDOW).alias("window"), *keys)
+        .groupBy(minute.alias("minute"), window.alias("window"), *keys)
         .agg(
             F.sum(weight).alias("events"),
             F.sum(F.col("bytes") * weight).alias("bytes"),
@@ -34,13 +56,7 @@ def _arrivals(messages: DataFrame, users: DataFrame, weight: Column, *keys: str)
         )
     )
     cells = materialize(cells, "arrivals")
-    # This timeline has one row per clock minute, however many messages there are.
-    timeline, latest = Window.orderBy("minute"), F.max(F.max("latest"))
-    fronts = cells.groupBy("minute").agg(
-        latest.over(timeline.rowsBetween(Window.unboundedPreceding, -1)).alias("front"),
-        latest.over(timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("last_front"),
-    )
-    return lookup(cells, fronts, "minute")
+    return lookup(cells, materialize(_fronts(cells), "fronts"), "minute")
 
 
 def _closed(front: str, limit: timedelta) -> Column:

@@ -1,12 +1,14 @@
 """Cleaning of the message stream: unusable messages are set aside, and resent ones are stored once."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally import schemas
-from airtally.functions.clock import hour_columns
+from airtally.functions.clock import hour_columns, interval
 from airtally.functions.nulls import present
-from airtally.operators.parse import parse_events, with_event_fields
+from airtally.operators.parse import with_event_fields
 from airtally.sources.dataset import Dataset
 from airtally.sources.lake import EventLake, events_per_hour
 from airtally.sources.topic import StreamSource
@@ -47,23 +49,29 @@ def store_new_events(events: DataFrame, lake: EventLake) -> None:
 
     A copy has its original's time, so only the hours that the events lie in are compared.
     """
-    with cached(events.where(present("timestamp", "id")).distinct()) as distinct:
+    with cached(events.select(*schemas.EVENT.names).distinct()) as distinct:
         if hours := events_per_hour(distinct):
             new, stored = distinct.alias("new"), lake.read(hours).alias("stored")
             same = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in schemas.EVENT.names]
             lake.append(new.join(stored, same, "left_anti").withColumns(hour_columns("timestamp")))
 
 
-def run_dedup(source: StreamSource, storage: str, pace: Pace) -> DataFrame:
-    """Keep each distinct event once in the lake ``<storage>/distinct``, which is returned.
+def run_dedup(source: StreamSource, storage: str, pace: Pace, resent_within: timedelta | None = None) -> DataFrame:
+    """Keep each distinct event that has a time and an id once in the lake ``<storage>/distinct``, and return it.
 
-    That lake is the job's memory. State in the stream would have to grow forever, or forget and then either
-    drop late events or let late copies through.
+    That lake is the job's memory, so a copy is recognised however late it comes, but each batch reads the stored
+    hours that it touches. If devices only resend within some time, give ``resent_within``: events are then
+    remembered for that long in the stream's state, by the broker's clock, and nothing is read back.
     """
-    events = parse_events(source.read_stream())
-    lake = EventLake(events.sparkSession, f"{storage}/distinct")
-    writer = events.writeStream.foreachBatch(lambda batch, _batch_id: store_new_events(batch, lake))
-    run(events.sparkSession, pace, writer.option("checkpointLocation", lake.checkpoint))
+    parsed = with_event_fields(source.read_stream()).select("received_at", *schemas.EVENT.names)
+    events = parsed.where(present("timestamp", "id"))
+    lake = EventLake(source.spark, f"{storage}/distinct")
+    if resent_within is None:
+        writer = events.writeStream.foreachBatch(lambda batch, _batch_id: store_new_events(batch, lake))
+    else:
+        remembered = events.withWatermark("received_at", interval(resent_within))
+        writer = lake.writer(remembered.dropDuplicatesWithinWatermark(schemas.EVENT.names), pace.files_per_hour)
+    run(source.spark, pace, writer.option("checkpointLocation", lake.checkpoint))
     return lake.read().select(*schemas.EVENT.names)
 
 

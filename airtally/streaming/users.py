@@ -9,21 +9,24 @@ from pyspark.sql.types import StructType
 
 from airtally import schemas
 from airtally.functions.clock import HOUR, hour_start
+from airtally.functions.hours import in_hours
 from airtally.functions.nulls import present, sum_or_zero
 from airtally.operators.parse import parse_events, with_event_fields
 from airtally.operators.users import enrich, largest_quotas
 from airtally.plans.users.loading import provision
 from airtally.sources.dataset import Dataset
+from airtally.sources.lake import events_per_hour
 from airtally.sources.topic import StreamSource
 from airtally.streaming.replay import Replay
 from airtally.streaming.runner import Pace, run, running
 from airtally.streaming.windows import per_window, with_lateness_limit
 from airtally.tables.parquet import BatchTable, KeyedTable
 from airtally.tables.roles import Dimension
-from airtally.tables.scratch import work_folder
+from airtally.tables.scratch import cached, work_folder
 from airtally.tables.warehouse import FolderWarehouse
 
 _POSITION = ("partition_no", "offset_no")
+_ALERT_KEY = ("id", "hour_start")
 
 
 def enriched_table(spark: SparkSession, storage: str) -> BatchTable:
@@ -48,7 +51,20 @@ def _hourly_usage(events: DataFrame, forget_after: timedelta | None) -> DataFram
     usage = sum_or_zero("bytes").alias("usage")
     if forget_after is None:
         return counted.groupBy("id", hour_start("timestamp").alias("hour_start")).agg(usage)
-    return per_window(with_lateness_limit(counted, forget_after), HOUR, ["id"], usage)
+    hours = per_window(with_lateness_limit(counted, forget_after), HOUR, ["id"], usage)
+    return hours.withColumnRenamed("window_start", "hour_start")
+
+
+def _alert_changes(changed: DataFrame, users: DataFrame, standing: DataFrame) -> DataFrame:
+    """The changed user hours that are over quota, and as ``withdrawn`` the standing alerts that no longer are."""
+    hours = events_per_hour(changed.withColumnRenamed("hour_start", "timestamp"))
+    raised = standing.where(in_hours("hour_start", hours)).select(*_ALERT_KEY, F.lit(True).alias("raised"))
+    return (
+        changed.join(largest_quotas(users), "id", "left")
+        .join(raised, list(_ALERT_KEY), "left")
+        .withColumn("withdrawn", F.expr("quota IS NULL OR usage <= quota"))
+        .where("raised OR NOT withdrawn")
+    )
 
 
 def run_quota_alerts(
@@ -60,20 +76,15 @@ def run_quota_alerts(
     bring the sum back. No event is too late, unless ``forget_after`` bounds how long an hour's sums are kept.
     """
     usage = _hourly_usage(parse_events(source.read_stream()), forget_after)
-    spark, key = usage.sparkSession, ["id", "hour_start"]
-    alerts = KeyedTable(spark, f"{storage}/quota_alerts", StructType([*usage.schema, schemas.USER["quota"]]), key)
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        raised = alerts.before(batch_id).select(*key, F.lit(True).alias("raised"))
-        judged = (
-            changed.join(largest_quotas(users.read()), "id", "left")
-            .join(raised, key, "left")
-            .withColumn("withdrawn", F.col("quota").isNull() | (F.col("usage") <= F.col("quota")))
-        )
-        alerts.upsert(judged.where(~F.col("withdrawn") | F.col("raised")), batch_id)
+    schema = StructType([*usage.schema, schemas.USER["quota"]])
+    alerts = KeyedTable(source.spark, f"{storage}/quota_alerts", schema, _ALERT_KEY)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as changed:
+            alerts.upsert(_alert_changes(changed, users.read(), alerts.before(batch_id)), batch_id)
 
     writer = usage.writeStream.outputMode("update").foreachBatch(store)
-    run(spark, pace, writer.option("checkpointLocation", f"{storage}/quota_alerts_checkpoint"))
+    run(source.spark, pace, writer.option("checkpointLocation", f"{storage}/quota_alerts_checkpoint"))
     return alerts.read()
 
 

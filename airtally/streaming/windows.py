@@ -10,14 +10,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import SECOND, hour_start
+from airtally.functions.clock import hour_start, interval
 from airtally.operators.totals import LATENESS
 
 
-def _interval(span: timedelta) -> str:
-    return f"{span // SECOND} seconds"
-
-
 def with_lateness_limit(counted: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
     """Let these rows move the stream's clock. Filter and match first, so that rows which drop do not.
 
@@ -26,7 +22,7 @@ def with_lateness_limit(counted: DataFrame, lateness: timedelta = LATENESS) -> D
     """
     shift = F.greatest(-F.unix_micros(hour_start("timestamp")), F.lit(0))
     moved = F.timestamp_micros(F.unix_micros("timestamp") + shift)
-    return counted.withColumns({"shift": shift, "timestamp": moved}).withWatermark("timestamp", _interval(lateness))
+    return counted.withColumns({"shift": shift, "timestamp": moved}).withWatermark("timestamp", interval(lateness))
 
 
 def per_window(
@@ -36,7 +32,7 @@ def per_window(
 
     Windows are half-open and start at clock marks that divide the hour: ``every`` so often, or else end to end.
     """
-    window = F.window("timestamp", _interval(width), _interval(every or width))
+    window = F.window("timestamp", interval(width), interval(every or width))
     totals = limited.groupBy(*keys, window, "shift").agg(*aggregates)
     start = F.expr("timestamp_micros(unix_micros(window.start) - shift) AS window_start")
     return totals.select(*keys, start, *totals.columns[-len(aggregates) :])

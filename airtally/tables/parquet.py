@@ -292,6 +292,7 @@ class KeyedTable:
         return self._newest(stored.unionByName(changes.withColumn("version", F.lit(1))))
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        row = F.struct(*self._schema.names, "withdrawn")
-        newest = changes.groupBy(*self._key).agg(F.max_by(row, "version").alias("row")).select("row.*")
-        return newest.where(~F.col("withdrawn")).drop("withdrawn")
+        # The key stays outside the struct, so that a reader's filter on it reaches the files.
+        rest = F.struct(*(name for name in self._schema.names if name not in self._key), "withdrawn")
+        newest = changes.groupBy(*self._key).agg(F.max_by(rest, "version").alias("rest")).select("*", "rest.*")
+        return newest.where(~F.col("withdrawn")).select(*self._schema.names)

@@ -5,7 +5,7 @@ import pytest
 from airtally.catalog import QUERIES
 from airtally.statements import has_statement
 from tests.compare import assert_matches_sql
-from tests.samples import write_dataset
+from tests.samples import at, event, payload, user, write_dataset
 
 STATED = [name for name in QUERIES if has_statement(name)]
 
@@ -34,3 +34,18 @@ def test_empty_tables(spark, empty_data, name):
         assert_matches_sql(result, name, empty_data)
     else:
         assert result.collect() == []
+
+
+@pytest.mark.parametrize("name", ["lateness_loss_sweep", "speed_batch_reconciliation"])
+def test_lateness_carries_over_from_earlier_days(spark, tmp_path, name):
+    sent = {"2024-03-01 23:59": "2024-03-01 23:58", "2024-03-02 00:00": "2024-03-01 23:50", "10:00": "2024-03-01 23:40"}
+    messages = [(offset, 0, at(received), payload(time)) for offset, (received, time) in enumerate(sent.items())]
+    data_dir = write_dataset(tmp_path, device_messages=messages, user_metadata=[user("u1")])
+    assert assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir) > 0
+
+
+def test_a_silence_of_decades_finds_its_traffic(spark, tmp_path):
+    readings = [(at(time), "A", "devices_count", 1) for time in ("2000-01-01", "10:00")]
+    events = [event(time) for time in ("2000-01-01", "2012-06-01", "09:59", "10:00")]
+    data_dir = write_dataset(tmp_path, antenna_readings=readings, usage_events=events)
+    assert assert_matches_sql(QUERIES["antenna_silences"](spark, data_dir), "antenna_silences", data_dir) == 1

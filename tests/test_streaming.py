@@ -190,6 +190,14 @@ def test_copies_are_recognised_across_batches_and_restarts_however_late(inbox, s
     assert rows_of(stored, "timestamp", "bytes") == [(at("10:00"), None), (at("10:00"), 2), (at("2024-06-01"), 1)]
 
 
+def test_a_bounded_memory_drops_copies_and_no_event_whatever_its_own_time(inbox, storage):
+    times = ["9000-01-01", "2024-03-05", "2000-01-01"]
+    for sent in (times[:2], times):
+        inbox.send(*(payload(moment, used=None) for moment in sent * 2))
+        stored = run_dedup(inbox.source, storage, ONCE, resent_within=timedelta(hours=1))
+    assert rows_of(stored, "timestamp") == [(at(moment),) for moment in reversed(times)]
+
+
 @pytest.mark.parametrize("forget_after", [None, timedelta(hours=3)])
 def test_alerts_are_raised_updated_and_withdrawn(inbox, storage, users, forget_after):
     for used, expected in [(100, []), (1, [(101,)]), (9, [(110,)]), (-10, []), (5, [(105,)])]:
