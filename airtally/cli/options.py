@@ -33,9 +33,9 @@ class Job:
     spark: SparkSession
     arguments: Namespace
 
-    def describe(self) -> dict[str, object]:
+    def describe(self) -> dict[str, str]:
         """The arguments for a log, without the database address, which may hold a password."""
-        given = {name: value for name, value in vars(self.arguments).items() if value is not None}
+        given = {name: str(value) for name, value in vars(self.arguments).items() if value is not None}
         return given | {"tables": "a database"} if self._uses_database else given
 
     def source(self) -> StreamSource:

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.nulls import present
-from airtally.operators.lookup import KeyProfile, lookup
 
 DEVICES_COUNT = "devices_count"
 
@@ -20,18 +19,20 @@ def sound_device_counts(readings: DataFrame) -> DataFrame:
     return device_counts(readings).where(F.col("value") >= 0)
 
 
-def located_device_counts(readings: DataFrame, antennas: DataFrame, skewed_like: KeyProfile | None = None) -> DataFrame:
-    """Each device count once per ``location`` of its antenna; ``copies`` is how often that pair is stored."""
-    places = antennas.groupBy(F.col("id").alias("antenna_id"), "location").agg(F.count("*").alias("copies"))
-    return lookup(device_counts(readings), places, "antenna_id", skewed_like=skewed_like)
+def location_copies(antennas: DataFrame) -> DataFrame:
+    """Each stored pair of ``antenna_id`` and ``location``. A reading counts once for each of its ``copies``."""
+    return antennas.groupBy(F.col("id").alias("antenna_id"), "location").agg(F.count("*").alias("copies"))
 
 
-def device_statistics() -> list[Column]:
-    """The aggregates that give the mean, largest and smallest of located device counts."""
-    value, copies = F.col("value"), F.col("copies")
-    mean = F.sum(value.cast("double") * copies) / F.sum(F.when(value.isNotNull(), copies))
+def device_statistics(total: str, number: Column, largest: str, smallest: str) -> list[Column]:
+    """The aggregates for the mean, largest and smallest device count, over rows that have ``copies``.
+
+    A row stands for a ``number`` of known counts, of which it gives the total, the largest and the smallest.
+    """
+    copies = F.col("copies")
+    mean = F.try_divide(F.sum(F.col(total).cast("double") * copies), F.sum(number * copies))
     return [
         mean.alias("avg_devices_count"),
-        F.max(value).alias("max_devices_count"),
-        F.min(value).alias("min_devices_count"),
+        F.max(largest).alias("max_devices_count"),
+        F.min(smallest).alias("min_devices_count"),
     ]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import hour_start
 from airtally.functions.nulls import present
-from airtally.operators.lookup import KeyProfile, lookup
+from airtally.operators.lookup import KeyProfile, fits_broadcast, lookup
 from airtally.operators.users import user_copies
 
 # The values of the ``type`` column in the metric tables.
@@ -43,15 +43,13 @@ def hourly_sums(
     Antenna and app rows are final. User rows hold each event once, because how often it counts depends on the
     email and quota that a report asks about. ``counters`` are further columns of the events to add up.
     """
-    counts = [F.sum(name).alias(name) for name in counters]
-    # A user keeps to a few antennas and apps in an hour, so far fewer rows than events meet the user table.
-    flows = (
-        events.where(present("timestamp", "id"))
-        .groupBy(hour_start("timestamp").alias("timestamp"), *KEY_COLUMNS.values())
-        .agg(F.sum("bytes").alias("bytes"), *counts)
-    )
+    copies, counts = user_copies(users), [F.sum(name).alias(name) for name in counters]
+    usage = events.where(present("timestamp", "id")).withColumn("timestamp", hour_start("timestamp"))
+    if not fits_broadcast(copies):
+        # A user keeps to a few antennas and apps in an hour, so the join shuffles far fewer rows than events.
+        usage = usage.groupBy("timestamp", *KEY_COLUMNS.values()).agg(F.sum("bytes").alias("bytes"), *counts)
     return (
-        by_metric(lookup(flows, user_copies(users), "id", skewed_like=skewed_like or (lambda: events)))
+        by_metric(lookup(usage, copies, "id", skewed_like=skewed_like or (lambda: events)))
         .groupBy("timestamp", "id", "type")
         .agg(F.expr(f"sum(bytes * if(type = '{USER_BYTES}', 1, copies)) AS value"), *counts)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import DAY, HOUR, hour_start, micros, micros_between, slot
 from airtally.functions.nulls import present
 from airtally.operators.lookup import lookup
-from airtally.operators.readings import device_statistics, located_device_counts
+from airtally.operators.readings import device_counts, device_statistics, location_copies
 from airtally.operators.usage import metered
 from airtally.sources.dataset import Dataset
 from airtally.tables.scratch import materialize
@@ -14,8 +14,20 @@ from airtally.tables.scratch import materialize
 
 def hourly_devices_by_location(readings: DataFrame, antennas: DataFrame) -> DataFrame:
     """Mean, largest and smallest device count per location and UTC hour."""
-    located = located_device_counts(readings, antennas)
-    return located.groupBy("location", hour_start("timestamp").alias("date")).agg(*device_statistics())
+    return (
+        device_counts(readings)
+        # One row per antenna and hour meets the antenna table, however often an antenna reports or is stored.
+        .groupBy("antenna_id", hour_start("timestamp").alias("date"))
+        .agg(
+            F.sum(F.col("value").cast("double")).alias("total"),
+            F.count("value").alias("number"),
+            F.max("value").alias("largest"),
+            F.min("value").alias("smallest"),
+        )
+        .join(location_copies(antennas), "antenna_id")
+        .groupBy("location", "date")
+        .agg(*device_statistics("total", F.col("number"), "largest", "smallest"))
+    )
 
 
 def silent_periods(readings: DataFrame) -> DataFrame:

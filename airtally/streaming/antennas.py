@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.nulls import or_zero, present, sum_or_zero
+from airtally.operators.lookup import lookup
 from airtally.operators.parse import parse_events
-from airtally.operators.readings import device_counts, device_statistics, located_device_counts, sound_device_counts
+from airtally.operators.readings import device_counts, device_statistics, location_copies, sound_device_counts
 from airtally.operators.totals import LIVE_WINDOW
 from airtally.sources.dataset import Dataset
 from airtally.sources.topic import StreamSource
@@ -26,9 +27,11 @@ def _antenna_traffic(events: DataFrame) -> DataFrame:
 
 def live_devices_by_location(readings: StreamSource, antennas: DataFrame) -> DataFrame:
     """Mean, largest and smallest device count per location and five-minute window."""
-    located = located_device_counts(readings.read_stream(), antennas, lambda: device_counts(readings.read_recent()))
-    statistics = per_window(with_lateness_limit(located), LIVE_WINDOW, ["location"], *device_statistics())
-    return statistics.withColumnRenamed("window_start", "date")
+    counts, places = device_counts(readings.read_stream()), location_copies(antennas)
+    located = lookup(counts, places, "antenna_id", skewed_like=lambda: device_counts(readings.read_recent()))
+    statistics = device_statistics("value", F.isnotnull("value").cast("int"), "value", "value")
+    windows = per_window(with_lateness_limit(located), LIVE_WINDOW, ["location"], *statistics)
+    return windows.withColumnRenamed("window_start", "date")
 
 
 def sliding_antenna_load(events: DataFrame) -> DataFrame:

@@ -82,18 +82,25 @@ def run(spark: SparkSession, pace: Pace, *writers: DataStreamWriter) -> None:
 
 
 def run_with_dimension(
-    spark: SparkSession, pace: Pace, dimension: Dimension, writers: Callable[[], Iterable[DataStreamWriter]]
+    spark: SparkSession,
+    pace: Pace,
+    dimension: Dimension,
+    writers: Callable[[], Iterable[DataStreamWriter]],
+    replan_after: timedelta = timedelta(hours=6),
 ) -> None:
     """Like ``run``, for queries that join to a table which may change.
 
     Spark reads a database table anew in every batch, but keeps to the files that a Parquet table had at the
-    start. When those change, the queries are planned again and resume from their checkpoints.
+    start. When those change, the queries are planned again and resume from their checkpoints. They are also
+    planned again after ``replan_after``, because other keys may have become hot.
     """
     while True:
-        revision = dimension.revision()
+        revision, outdated_at = dimension.revision(), time.monotonic() + replan_after.total_seconds()
         with running(spark, pace, *writers()) as queries:
             while not _ended(queries, within=pace.interval):
-                if dimension.revision() != revision:
+                outdated = dimension.revision() != revision or time.monotonic() >= outdated_at
+                # Every plan may finish a batch first, or a long one could be interrupted for ever.
+                if outdated and all(query.lastProgress is not None for query in queries):
                     break
             else:
                 return

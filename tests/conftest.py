@@ -16,6 +16,14 @@ from tests.samples import Inbox, write_odd_dataset
 
 pytest.register_assert_rewrite("tests.compare")
 
+# These only shorten the run: one JVM has to plan and compile thousands of small jobs.
+MANY_SMALL_JOBS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -23,10 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=STARTUP_SETTINGS)
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.sql.ui.explainMode", "simple")
+        .config(map=MANY_SMALL_JOBS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")

@@ -7,13 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtally import schemas
+from airtally.functions.clock import hour_start
 from airtally.operators.graph import page_rank, with_component
 from airtally.operators.sequence import with_position_and_next, with_previous
 from airtally.operators.skew import HOT_KEY_ROWS
 from airtally.operators.totals import hourly_sums, hourly_totals, hourly_user_sums, over_quota
 from airtally.plans.antennas.mobility import antenna_importance
 from airtally.session import session_settings
+from airtally.sources.dataset import Dataset
 from airtally.statements import statement
+from airtally.streaming.usage import live_totals
 from tests.compare import ordered, rows_of, sql_over
 from tests.samples import at, event, frame, user
 
@@ -104,3 +107,11 @@ def test_hourly_reports_on_shared_emails_repeated_users_and_nulls(spark):
         ("twice@example.com", 120, 100, at("10:00")),
     ]
     assert rows_of(over_quota(hourly_user_sums(events), users)) == rows_of(over_quota(sums, users))
+
+
+def test_every_metric_of_both_layers_adds_up_to_the_same_hourly_total(spark, odd_data):
+    data = Dataset(spark, odd_data)
+    events, users = data.usage_events.read(), data.user_metadata.read()
+    layers = [live_totals(events, users), hourly_totals(hourly_sums(events, users), users)]
+    per_type = [layer.groupBy(hour_start("timestamp"), "type").sum("value").drop("type") for layer in layers]
+    assert set(Counter(row for totals in per_type for row in rows_of(totals)).values()) == {6}

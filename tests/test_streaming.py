@@ -21,7 +21,7 @@ from airtally.sources.topic import KafkaTopic, as_messages
 from airtally.streaming.antennas import bytes_per_device, run_windows, sliding_antenna_load
 from airtally.streaming.console import run_console, run_preview
 from airtally.streaming.intake import run_dedup, run_quarantine
-from airtally.streaming.runner import Pace, run, running
+from airtally.streaming.runner import Pace, run, run_with_dimension, running
 from airtally.streaming.usage import live_totals, run_usage_stream
 from airtally.streaming.users import run_quota_alerts, run_user_state
 from airtally.tables.warehouse import FolderWarehouse
@@ -125,6 +125,13 @@ def test_a_running_job_sees_new_users(spark, inbox, storage, warehouse):
     assert set(rows_of(table.read().groupBy("timestamp", "id").sum("value"), "sum(value)")) == {(1,)}
 
 
+def test_a_long_running_job_is_planned_again(spark, inbox, storage, users):
+    plans = [[inbox.source.read_stream().writeStream.format("noop").option("checkpointLocation", storage)]]
+    with pytest.raises(IndexError):
+        run_with_dimension(spark, Pace(timedelta(seconds=1)), users, plans.pop, replan_after=timedelta(seconds=1))
+    assert spark.streams.active == []
+
+
 def test_one_failing_query_stops_the_others(spark, inbox, storage):
     inbox.send(payload("10:00"))
     events = parse_events(inbox.source.read_stream())
