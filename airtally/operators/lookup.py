@@ -34,7 +34,8 @@ def salted_join(
     if is_hot is None:
         return facts.join(dimension, list(keys), how)
     salts = F.when(is_hot, _SALTS).otherwise(1)
-    # The input partition separates identical rows.
+    # The input partition keeps identical rows as spread out as they came. A row's position would spread them
+    # further, but may differ when a lost task runs again, which would repeat or lose rows.
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
     repeated = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return facts.withColumn("salt", salt).join(repeated, [*keys, "salt"], how).drop("salt")
