@@ -7,8 +7,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.session import session_settings
 from airtally.tables import files
 
+# Without this, a small cached result keeps all of the session's shuffle partitions for every reader.
+_COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 # For each open ``removing_intermediates`` block, the folders that ``materialize`` has made in it.
 _made_in_block: list[list[str]] = []
 
@@ -58,7 +62,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     Nothing is left behind, and what a lost executor held is computed again.
     """
+    with session_settings(rows.sparkSession, _COALESCE_CACHED):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
