@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+NULL_RANK = 2**63 - 1
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -19,3 +20,13 @@ def in_fold(fold: int, folds: int) -> Column:
 def with_valid_text(documents: DataFrame) -> DataFrame:
     """Put U+FFFD in place of bytes that are not UTF-8, for operators that work on characters."""
     return documents.withColumn("text", F.make_valid_utf8("text"))
+
+
+def id_rank() -> Column:
+    """``doc_id`` as a number that is never null: null ids come last."""
+    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NULL_RANK))
+
+
+def identified(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` with ``rank`` and ``tag``, which order and identify documents even without unique ids."""
+    return documents.select("doc_id", "text", id_rank().alias("rank"), F.xxhash64("doc_id", "text").alias("tag"))

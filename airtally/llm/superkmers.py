@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from airtally.llm.arrays import expand, find, mix, offsets_of, owners, rolling_hashes, run_starts, sliding_minima
 from airtally.llm.batches import Batches, Columns, map_batches, partitions_for, text_bytes, text_slices
+from airtally.llm.corpus import identified
 from airtally.llm.texts import Texts, binary_array, flat_bytes
 from airtally.tables.scratch import materialize
 
@@ -264,16 +265,6 @@ def crowded_minimisers(rows: DataFrame, rule: WindowRule, most_bytes: int) -> np
     return crowded
 
 
-def identified(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` with ``rank`` and ``tag``, which order and identify documents even without unique ids."""
-    return documents.select(
-        "doc_id",
-        "text",
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("rank"),
-        F.xxhash64("doc_id", "text").alias("tag"),
-    )
-
-
 def with_repeated_spans(documents: DataFrame, rule: WindowRule, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """``doc_id``, ``text`` and ``spans``: the token ranges of repeated windows, unordered and unmerged, or null.
 

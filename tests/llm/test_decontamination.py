@@ -64,8 +64,9 @@ def test_the_index_finds_every_occurrence(text, phrases, stride):
 @pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 2000, "block_bytes": 400}])
 def test_hits_in_odd_rows_whatever_the_shards_and_blocks(spark, sizes):
     items = [
-        (9, prose(2, 60)), (10, prose(2, 12)), (10, prose(2, 12)), (10, prose(1, 10)), (2, "ONE!"), (3, "tac, toe; tic"),
-        (4, None), (5, " ... "), (None, prose(8, 15)), (6, prose(77, 30)), (7, "one two"), (8, "🙂 日本語"),
+        (9, prose(2, 60)), (10, prose(2, 12)), (10, prose(2, 12)), (10, prose(1, 10)), (2, "ONE!"),
+        (3, "tac, toe; tic"), (4, None), (5, " ... "), (None, prose(8, 15)), (6, prose(77, 30)), (7, "one two"),
+        (8, "🙂 日本語"),
     ]
     documents = with_clashing_columns(frame(spark, odd_corpus()))
     found = find_contamination(documents, frame(spark, items, "item_id"), carry=("doc_id", "item_ids"), **sizes)

@@ -11,6 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from airtally.llm import superkmers
+from airtally.llm.corpus import identified
 from airtally.llm.substrings import remove_repeated_passages, substring_dedup, word_windows
 from airtally.llm.suffixes import byte_windows, remove_repeated_bytes, suffix_dedup, tied_suffixes
 from tests.compare import assert_matches_sql
@@ -94,7 +95,7 @@ def test_small_buckets_and_crowded_minimisers_change_no_result(spark):
 
 @pytest.mark.parametrize("rule", [word_windows(20), byte_windows(200)])
 def test_boilerplate_is_spread_over_many_minimisers(spark, rule):
-    rows = superkmers.identified(frame(spark, boilerplate_corpus()))
+    rows = identified(frame(spark, boilerplate_corpus()))
     (batch,) = rows.toArrow().combine_chunks().to_batches()
 
     def most_distinct_runs(crowded: np.ndarray) -> int:
