@@ -98,20 +98,6 @@ class Forest:
                 return depth
         raise ValueError(f"{self.trees} trees cannot reach a recall of {self.target_recall}")
 
-    def shared_nodes(self, texts: DataFrame) -> DataFrame:
-        """For each signed text (``key``) that shares a node, its ``nodes``: the tree, and the node's smallest key."""
-        signed = texts.where(F.isnotnull("probe_depth"))
-        depth = self.depth_for_recall(dict(signed.groupBy("probe_depth").count().collect()))
-        size = (1 + self.levels) * _DIGIT.itemsize
-        paths = F.array(*(F.substring("paths", 1 + tree * size, size) for tree in range(self.trees)))
-        # Ranges cut a crowded node along its deeper levels, so the tries are sorted in even parts.
-        tries = signed.select(F.explode(paths).alias("path"), "key").orderBy("path", "key")
-        walked = map_batches(tries, partial(_beside_a_match, depth=depth), "tree int, prefix binary, key bigint")
-        entries = materialize(walked, "trie-entries")
-        nodes = entries.groupBy("prefix").agg(F.min("key").alias("leader"), F.count("*").alias("size"))
-        placed = lookup(entries, nodes.where("size > 1").drop("size"), "prefix", sized_like=entries)
-        return placed.groupBy("key").agg(F.collect_list(F.struct("tree", "leader")).alias("nodes"))
-
 
 def _beside_a_match(batches: Batches, depth: int) -> Iterator[Columns]:
     """Walk sorted paths, and drop those certainly alone in their node. A batch's ends cannot tell, and so stay."""
@@ -122,3 +108,18 @@ def _beside_a_match(batches: Batches, depth: int) -> Iterator[Columns]:
         prefixes = prefixes.filter(stays)
         trees = np.frombuffer(prefixes.buffers()[2], _DIGIT, len(prefixes) * (1 + depth))[:: 1 + depth]
         yield [trees.astype(np.int32), prefixes, batch["key"].filter(stays)]
+
+
+def shared_nodes(texts: DataFrame, forest: Forest) -> DataFrame:
+    """For each signed text (``key``) that shares a node, its ``nodes``: the tree, and the node's smallest key."""
+    signed = texts.where(F.isnotnull("probe_depth"))
+    depth = forest.depth_for_recall(dict(signed.groupBy("probe_depth").count().collect()))
+    size = (1 + forest.levels) * _DIGIT.itemsize
+    paths = F.array(*(F.substring("paths", 1 + tree * size, size) for tree in range(forest.trees)))
+    # Ranges cut a crowded node along its deeper levels, so the tries are sorted in even parts.
+    tries = signed.select(F.explode(paths).alias("path"), "key").orderBy("path", "key")
+    walked = map_batches(tries, partial(_beside_a_match, depth=depth), "tree int, prefix binary, key bigint")
+    entries = materialize(walked, "trie-entries")
+    nodes = entries.groupBy("prefix").agg(F.min("key").alias("leader"), F.count("*").alias("size"))
+    placed = lookup(entries, nodes.where("size > 1").drop("size"), "prefix", sized_like=entries)
+    return placed.groupBy("key").agg(F.collect_list(F.struct("tree", "leader")).alias("nodes"))

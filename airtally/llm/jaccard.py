@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from airtally.llm.arrays import owners, run_starts
 from airtally.llm.batches import annotate
 from airtally.llm.corpus import NULL_RANK, id_rank, read_table, with_valid_text
-from airtally.llm.forest import SIGNATURE_COLUMNS, Forest, lowered_words, shingles
+from airtally.llm.forest import SIGNATURE_COLUMNS, Forest, lowered_words, shared_nodes, shingles
 from airtally.llm.texts import binary_array, list_lengths
 from airtally.operators.graph import with_component
 from airtally.operators.lookup import lookup
@@ -104,7 +104,7 @@ def _verify(rows: pa.Table, forest: Forest) -> pa.Table:
 
 def _tiles(documents: DataFrame, texts: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
     """Each text that shares a node, once for every tile that it takes part in."""
-    sharing = forest.shared_nodes(texts).join(texts.drop("paths", "probe_depth"), "key")
+    sharing = shared_nodes(texts, forest).join(texts.drop("paths", "probe_depth"), "key")
     members = materialize(sharing.withColumn("leader", F.explode(F.array_distinct("nodes.leader"))), "candidates")
     blocks = F.ceil(F.greatest(F.count("*") / block_texts, F.sum(F.least("size", F.lit(_BLOCK_BYTES))) / _BLOCK_BYTES))
     blocked = lookup(members, members.groupBy("leader").agg(blocks.alias("blocks")), "leader", sized_like=members)
