@@ -16,7 +16,16 @@ _USUAL_LAYOUT = (
 )
 
 # Epoch seconds from the first to the last second of the years 1 to 9999.
-_IN_CALENDAR = "BETWEEN -62135596800 AND 253402300799"
+_LAST_SECOND = 253402300799
+_IN_CALENDAR = f"BETWEEN -62135596800 AND {_LAST_SECOND}"
+
+# Spark's JSON reader gives up on a whole payload at a number of this many characters. The first group takes all
+# strings, shorter numbers and punctuation up to such a number, and the second the number.
+_TOO_LONG = 1000
+_LONG_NUMBER = (
+    rf'\G((?:"(?:[^"\\]++|\\.)*+"|[-\d][-+.\deE]{{0,{_TOO_LONG - 2}}}+(?![-+.\deE])|[^-"\d])*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?=\s*[,}\]])"
+)
 
 _ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
 _DATE_AND_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
@@ -59,6 +68,24 @@ def stated_time(text: str, seconds: str) -> Column:
     return F.expr(f"if({seconds} {_IN_CALENDAR}, timestamp_seconds({seconds}), try_cast({zoned} AS timestamp))")
 
 
+def repaired_time(text: str, seconds: str) -> Column:
+    """Like ``stated_time``, but quoted digits are a number, and one beyond the calendar is in milliseconds."""
+    number = rf"coalesce({seconds}, if({text} RLIKE r'^\d+\z', try_cast({text} AS bigint), NULL))"
+    in_millis = f"{number} BETWEEN {_LAST_SECOND + 1} AND {_LAST_SECOND}999"
+    return F.when(F.expr(in_millis), F.expr(f"timestamp_millis({number})")).otherwise(stated_time(text, number))
+
+
+def without_long_numbers(text: Column, replacement: str) -> Column:
+    """JSON text with ``replacement``, in which ``$2`` is the number, for each number too long to be read."""
+    shortened = F.regexp_replace(text, _LONG_NUMBER, f"$1 {replacement}")
+    return F.when(F.octet_length(text) > _TOO_LONG, shortened).otherwise(text)
+
+
+def without_brackets(payload: Column) -> Column:
+    """What a payload holds between its outer square brackets; any other payload as it is."""
+    return F.regexp_replace(F.try_validate_utf8(payload.cast("string")), r"(?s)^[ \t\r\n]*\[(.*)\][ \t\r\n]*\z", "$1")
+
+
 def within_calendar(time: str) -> Column:
     """The time if it lies in the UTC years 1 to 9999, else null."""
     return F.expr(f"if(unix_seconds({time}) {_IN_CALENDAR}, {time}, NULL)")

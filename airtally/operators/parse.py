@@ -4,12 +4,23 @@ Parsing is most of the live layer's work. Payloads in the usual layout are there
 is cheaper, and Spark's JSON reader takes all others. Both ways give the same fields.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally import schemas
-from airtally.functions.payload import has_usual_layout, json_integer, stated_time, within_calendar
-
+from airtally.functions.payload import (
+    has_usual_layout,
+    json_integer,
+    repaired_time,
+    stated_time,
+    within_calendar,
+    without_brackets,
+    without_long_numbers,
+)
+
+_SEAL = f"seal{uuid4().hex}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -49,22 +60,32 @@ def _evaluated_once(*columns: Column | str) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
-def with_json_object(messages: DataFrame, binary: Column, object_type: str) -> DataFrame:
-    """Add ``payload``: the bytes read as the given type, or null unless they are one whole UTF-8 JSON object."""
-    # Spark stops reading after the first value. Inside brackets, whatever trails it becomes an error.
-    text = F.try_validate_utf8(binary.cast("string"))
-    bracketed = F.concat(F.lit('{"items":['), text, F.lit('],"finished":true}'))
-    read = F.from_json(bracketed, f"items array<{object_type}>, finished boolean, damage string", _STRICT_JSON)
-    whole = "read.finished AND read.damage IS NULL AND size(read.items) = 1"
-    return messages.withColumn("read", read).selectExpr("*", f"if({whole}, read.items[0], NULL) AS payload")
+def with_json_object(messages: DataFrame, binary: Column, object_type: str, long_number: str = '"$2"') -> DataFrame:
+    """Add ``payload``: the bytes read as the given type, or null unless they are one whole UTF-8 JSON object.
 
+    The type must be able to hold a field ``id``. ``long_number`` is as for ``without_long_numbers``.
+    """
+    # Spark stops reading after the first value. Inside brackets, whatever trails it becomes an error, and a payload
+    # that closes the brackets itself cuts off the seal or loses the list's name. It can know neither.
+    text = without_long_numbers(F.try_validate_utf8(binary.cast("string")), long_number)
+    bracketed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"id":"{_SEAL}"}}]}}'))
+    read = F.from_json(bracketed, f"{_SEAL} array<{object_type}>, damage string", _STRICT_JSON)
+    items = f"read.{_SEAL}"
+    whole = f"read.damage IS NULL AND size({items}) = 2 AND try_cast(get({items}, 1).id AS string) = '{_SEAL}'"
+    return messages.withColumn("read", read).selectExpr("*", f"if({whole}, {items}[0], NULL) AS payload")
 
-def with_event_fields(messages: DataFrame) -> DataFrame:
+
+def with_event_fields(messages: DataFrame, repair: bool = False) -> DataFrame:
     """Add the five event fields and ``is_object`` to every message.
 
     A field that is missing or unusable is null and leaves the others alone; all five are null if the payload
     is not a JSON object. Other fields are ignored.
+
+    With ``repair``, three known faults of devices are forgiven: an array around a single object, epoch time in
+    quotes, and epoch time in milliseconds.
     """
+    unusual = F.expr("if(usual, NULL, value)")
+    read_time = repaired_time if repair else stated_time
     sent = F.when(F.col("usual"), F.expr(_FIELDS_FROM_PIECES)).when(F.isnotnull("payload"), _fields_from_payload())
     fields = _evaluated_once(
         within_calendar("stated_time").alias("timestamp"),
@@ -76,10 +97,10 @@ def with_event_fields(messages: DataFrame) -> DataFrame:
     )
     return (
         messages.withColumn("usual", has_usual_layout("value"))
-        .transform(with_json_object, F.expr("if(usual, NULL, value)"), schemas.PAYLOAD.simpleString())
+        .transform(with_json_object, without_brackets(unusual) if repair else unusual, schemas.PAYLOAD.simpleString())
         .withColumn("pieces", F.expr("""if(usual, split(string(value), '"'), NULL)"""))
         .withColumn("sent", sent)
-        .withColumn("stated_time", stated_time("sent.time_text", "sent.seconds"))
+        .withColumn("stated_time", read_time("sent.time_text", "sent.seconds"))
         .select(*messages.columns, fields)
     )
 

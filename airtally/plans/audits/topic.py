@@ -41,7 +41,7 @@ def payload_fields(messages: DataFrame) -> DataFrame:
         F.max("received_at").alias("last_seen"),
     )
     return (
-        with_json_object(shapes, F.col("value"), "map<string, variant>")
+        with_json_object(shapes, F.col("value"), "map<string, variant>", long_number="0")
         .select("*", F.explode_outer("payload").alias("field", "content"))
         .where(present("field"))
         .groupBy("field", json_kind("content").alias("kind"))

@@ -11,10 +11,15 @@ from hypothesis import strategies as st
 from airtally import schemas
 from airtally.functions.payload import has_usual_layout
 from airtally.operators.parse import parse_events, with_event_fields
+from airtally.plans.audits.topic import payload_fields
 from tests.compare import rows_of
 from tests.samples import at, frame
 
 NOTHING = (None,) * 5
+CLOSING_THE_BRACKETS = [
+    form.replace("@", '{"id":"u1","bytes":5}')
+    for form in ('@],"x":[1', '@],"finished":true}', '],"items":[@', '@,@],"x":[1', "@,@]}", '@,null],"x":[@')
+]
 
 
 def parsed(spark, payloads, *columns):
@@ -82,11 +87,26 @@ def test_anything_but_one_whole_object_gives_nulls(spark):
     cut_off = [whole[:length] for length in range(len(whole))]
     trailed = [whole + tail for tail in ("x", "}", "]", "]}", ",", whole, f",{whole}")]
     others = [None, "null", "5", '"text"', "[]", f"[{whole}]", b"\x8f\xc0", b'{"id":"\xff"}', r'{"id":"\q"}']
-    payloads = cut_off + trailed + others
+    payloads = cut_off + trailed + others + CLOSING_THE_BRACKETS
     assert parsed(spark, payloads, *schemas.EVENT.names, "is_object") == [(*NOTHING, False)] * len(payloads)
     assert parsed(spark, ["{}"], *schemas.EVENT.names, "is_object") == [(*NOTHING, True)]
 
 
+def test_junk_that_closes_brackets_shows_no_fields(spark):
+    payloads = [*CLOSING_THE_BRACKETS, f'{{"big":{"7" * 1200}}}']
+    messages = frame(spark, schemas.MESSAGE, *((0, 0, at("00:00"), text.encode()) for text in payloads))
+    assert rows_of(payload_fields(messages), "field", "kind", "messages") == [("big", "number", 1)]
+
+
+@pytest.mark.parametrize("digits", [400, 999, 1000, 1001, 50_000])
+def test_an_oversized_number_spoils_only_its_own_field(spark, digits):
+    number = "7" * digits
+    check_field(spark, "bytes", dict.fromkeys([number, f"-{number}", f"0.{number}e5", f"[1, {number} ,{number}]"]))
+    check_field(spark, "timestamp", {number: None})
+    check_field(spark, "id", {number: number, rf'"\":{number},"': f'":{number},'})
+    assert parsed(spark, [f'{{"bytes":0{number}}}', f"{{{number}:1}}"], "is_object") == [(False,), (False,)]
+
+
 def test_the_usual_layout_is_read_like_any_other(spark):
     times = ['"2024-03-05T10:00:00.5+01:00"', '"2024-03-05 10:00:00"', '"1709632800"', '""', '":"', "1709632800", "-5"]
     times += ["1709632800000", "01", "null"]
