@@ -87,7 +87,7 @@ def predict_breaches(model: LogisticRegressionModel, cases: DataFrame) -> DataFr
 def prediction_quality(predictions: DataFrame) -> DataFrame:
     """One row with the cases, the breaches, the Brier score and the area under the ROC curve."""
     labelled = predictions.withColumn("label", F.col("breached").cast("double"))
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(labelled)
     both_outcomes = F.bool_or("breached") & ~F.bool_and("breached")
     return labelled.agg(
         F.count("*").alias("cases"),

@@ -1,13 +1,19 @@
 """Segments of users who use a similar mix of apps.
 
 A profile is a user's share of events per app, kept as one row per user and app so that any number of apps
-fits. MLlib's k-means finds a first split on vectors of bounded width; exact passes over the rows settle it.
+fits. MLlib's k-means finds a first split on sparse vectors over all apps; exact passes over the rows settle it.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airtally.functions.nulls import or_zero, present, sum_or_zero
 from airtally.operators.lookup import lookup
@@ -17,7 +23,7 @@ from airtally.tables.scratch import cached, materialize, work_folder
 
 SEGMENTS = 6
 MIN_EVENTS = 10
-VECTOR_WIDTH = 128
+STARTS = 8
 # Learning ends once no more than this share of users is nearer to another segment than to their own.
 MISPLACED_SHARE = 0.01
 _SAME_DISTANCE = 1e-7
@@ -56,24 +62,47 @@ def assign_segments(profiles: DataFrame, means: DataFrame, segments: int = SEGME
     )
 
 
+def _sparse_vectors(profiles: DataFrame) -> DataFrame:
+    """Each user's profile as ``features``, a stored sparse vector with a position for every app."""
+    # This window has one row per app, as has each of the means that k-means keeps in memory.
+    apps = profiles.select("app").distinct().withColumn("position", F.row_number().over(Window.orderBy("app")) - 1)
+    apps = materialize(apps, "app-positions")
+    entries = F.sort_array(F.collect_list(F.struct("position", "share")))
+    # Only Scala code can build a sparse vector, but this is how Parquet stores one.
+    parts = {
+        "type": F.lit(0).cast("byte"),
+        "size": F.lit(apps.count()),
+        "indices": entries["position"],
+        "values": entries["share"],
+    }
+    vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("features")
+    schema = StructType().add("id", "string").add("features", VectorUDT())
+    return materialize(lookup(profiles, apps, "app").groupBy("id").agg(vector), "profile-vectors", schema)
+
+
+def _explained(split: DataFrame) -> float:
+    """The part of the squared lengths that the segments' means account for. The rest is the cost of the split."""
+    means = split.groupBy("segment").agg(F.count("*").alias("users"), Summarizer.mean(F.col("features")).alias("mean"))
+    return round(sum(row.users * row.mean.dot(row.mean) for row in means.collect()), 6)
+
+
 def _first_split(profiles: DataFrame, segments: int) -> DataFrame:
-    """Each user's ``segment`` by k-means. The main apps get a vector position each; the rest share them."""
-    main = profiles.groupBy("app").sum("share").orderBy(F.desc("sum(share)"), "app").take(VECTOR_WIDTH)
-    if not main:
+    """Each user's ``segment`` by the best of several runs of k-means.
+
+    The runs go by angle. With many apps and few events a single profile is far longer than any mean, and by
+    Euclidean distance a segment that starts from one would never attract a second user.
+    """
+    if profiles.isEmpty():
         return profiles.select("id", F.lit(0).alias("segment"))
-    listed = F.nullif(F.array_position(F.lit([row.app for row in main]), F.col("app")), F.lit(0))
-    position = F.coalesce(listed - 1, F.pmod(F.hash("app"), F.lit(len(main)))).cast("int")
-    vector = F.transform(F.sequence(F.lit(0), F.lit(len(main) - 1)), lambda i: or_zero(F.try_element_at("shares", i)))
-    vectors = (
-        profiles.groupBy("id", position.alias("position"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy("id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("position", "share"))).alias("shares"))
-        .select("id", array_to_vector(vector).alias("features"))
-    )
-    with cached(materialize(vectors, "profile-vectors")) as stored:
-        model = KMeans(k=segments, seed=1, predictionCol="segment").fit(stored)
-    return model.transform(stored).select("id", "segment")
+    with cached(_sparse_vectors(profiles)) as vectors, ThreadPoolExecutor() as pool:
+
+        def attempt(seed: int) -> tuple[float, DataFrame]:
+            k_means = KMeans(k=segments, seed=seed, distanceMeasure="cosine", predictionCol="segment")
+            split = k_means.fit(vectors).transform(vectors)
+            return _explained(split), split
+
+        attempts = pool.map(inheritable_thread_target(profiles.sparkSession)(attempt), range(STARTS))
+        return max(attempts, key=itemgetter(0))[1].select("id", "segment")
 
 
 def _segment_means(members: DataFrame) -> DataFrame:

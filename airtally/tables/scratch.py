@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from airtally.session import session_settings
 from airtally.tables import files
@@ -33,8 +34,8 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/airtally/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write the rows to a work folder and read them from there.
+def materialize(rows: DataFrame, purpose: str, schema: StructType | None = None) -> DataFrame:
+    """Write the rows to a work folder and read them from there, with their own schema or a compatible one.
 
     This computes them once for any number of readers, cuts their lineage, and gives joins their true size.
     """
@@ -42,7 +43,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     rows.write.parquet(path)
     if _made_in_block:
         _made_in_block[-1].append(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(schema or rows.schema).parquet(path)
 
 
 @contextmanager

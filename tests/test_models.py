@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from airtally import schemas
 from airtally.functions.clock import instant
-from airtally.models import segments
 from airtally.models.anomalies import unusual_user_scores
 from airtally.models.breach import predict_breaches, run_breach_prediction, warning_cases
 from airtally.models.forecast import learn_daily_curves, run_forecast
@@ -53,10 +52,19 @@ def test_segments_explain_the_app_mix_and_place_users_again(spark, sample, stora
     assert len(same) >= 0.99 * result.count()
 
 
-def test_segments_are_exact_when_apps_outnumber_the_vector(spark, odd_data, storage, monkeypatch):
-    monkeypatch.setattr(segments, "VECTOR_WIDTH", 1)
+def test_segments_of_odd_rows_are_exact(spark, odd_data, storage):
     events = Dataset(spark, odd_data).usage_events.read()
-    check_segments(events, learn_segments(events, storage))
+    assert check_segments(events, learn_segments(events, storage)) <= 0.8
+
+
+@pytest.mark.parametrize("events_each", [30, 60])
+def test_six_groups_are_found_among_many_apps(spark, storage, events_each):
+    apps = np.random.default_rng(events_each).integers(100, size=(600, events_each))
+    rows = [event(None, f"{n % 6}-{n}", app=f"{n % 6}-{app}") for n, own in enumerate(apps) for app in own]
+    events = frame(spark, schemas.LAKE_EVENT, *rows)
+    result = learn_segments(events, storage)
+    assert check_segments(events, result) <= 0.8
+    assert len({(name[0], segment) for name, segment in rows_of(result, "id", "segment")}) == 6
 
 
 def test_fewer_profiles_than_segments(spark, storage):
