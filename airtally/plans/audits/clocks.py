@@ -16,10 +16,14 @@ from airtally.operators.totals import LATENESS
 from airtally.sources.dataset import Dataset
 
 
-def clock_faults(messages: DataFrame, stale_after: timedelta = DAY) -> DataFrame:
-    """Each user with messages dated after their arrival (ahead), or more than ``stale_after`` before it (stale)."""
+def clock_faults(messages: DataFrame, tolerance: timedelta = 5 * SECOND, stale_after: timedelta = DAY) -> DataFrame:
+    """Each user with messages that are ahead or stale, and the bytes that those book under a wrong time.
+
+    A message is ahead if it is dated more than ``tolerance`` after its arrival, and stale if more than
+    ``stale_after`` before it.
+    """
     lead = F.col("lead")
-    ahead, stale = lead > 0, lead < -micros(stale_after)
+    ahead, stale = lead > micros(tolerance), lead < -micros(stale_after)
     return (
         with_event_fields(messages)
         .where(present("timestamp", "id"))
@@ -28,6 +32,7 @@ def clock_faults(messages: DataFrame, stale_after: timedelta = DAY) -> DataFrame
         .agg(
             F.count("*").alias("messages"),
             F.count_if(ahead).alias("ahead_messages"),
+            sum_or_zero(F.when(ahead, F.col("bytes"))).alias("ahead_bytes"),
             (F.max(F.when(ahead, lead)) / micros(SECOND)).alias("max_ahead_seconds"),
             F.bool_or(lead > micros(LATENESS)).alias("beyond_lateness_limit"),
             F.count_if(stale).alias("stale_messages"),
@@ -38,5 +43,6 @@ def clock_faults(messages: DataFrame, stale_after: timedelta = DAY) -> DataFrame
 
 
 def device_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users whose device clock runs ahead or was reset, and the traffic that this misfiles."""
-    return clock_faults(Dataset(spark, data_dir).device_messages.read())
+    """Users whose device clock runs ahead or was reset, and the traffic that this misfiles, in all partitions."""
+    data = Dataset(spark, data_dir)
+    return clock_faults(data.device_messages.read().union(data.drift_messages.read()))

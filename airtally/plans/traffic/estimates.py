@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import utc_date
 from airtally.functions.nulls import present
+from airtally.operators.lookup import lookup
 from airtally.sources.dataset import Dataset
 from airtally.tables.parquet import PartitionedTable
-from airtally.tables.scratch import work_folder
+from airtally.tables.scratch import materialize, work_folder
 
 # 2**13 registers: at most 8 kB per sketch, and a standard error of about 1.1%.
 SKETCH_BITS = 13
@@ -59,10 +60,10 @@ def heavy_users(events: DataFrame, one_part_in: int = 1000) -> DataFrame:
         .groupBy(utc_date("timestamp").alias("usage_date"), "id")
         .agg(F.sum("bytes").alias("estimated_bytes"))
     )
-    # One row per calendar date, whatever the traffic.
-    by_date = F.broadcast(by_user.groupBy("usage_date").agg(F.sum("estimated_bytes").alias("day_bytes")))
+    by_user = materialize(by_user, "user-days")
+    by_date = materialize(by_user.groupBy("usage_date").agg(F.sum("estimated_bytes").alias("day_bytes")), "days")
     heavy = F.col("estimated_bytes").cast("decimal(20, 0)") * one_part_in >= F.col("day_bytes")
-    return by_user.join(by_date, "usage_date").where(heavy)
+    return lookup(by_user, by_date, "usage_date").where(heavy)
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,29 @@
 """Whether users keep using the network after they first appear."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import utc_date
+from airtally.functions.clock import instant, utc_date
 from airtally.operators.usage import metered
 from airtally.sources.dataset import Dataset
 
+# A clock that was reset starts again in 1970, 1980 or 2000, long before any real event.
+EARLIEST_REAL_TIME = datetime(2010, 1, 1, tzinfo=UTC)
+
+
+def retention(events: DataFrame, users: DataFrame, earliest: datetime = EARLIEST_REAL_TIME) -> DataFrame:
+    """For the users first seen on each UTC date: how many were active so many days later, and with what bytes.
 
-def retention(events: DataFrame) -> DataFrame:
-    """For the users first seen on each UTC date: how many were active so many days later, and with what bytes."""
+    Events dated before ``earliest`` come from reset clocks and are left out, as are ids that the user table lacks.
+    """
     return (
         metered(events, "id")
+        .where(F.col("timestamp") >= instant(earliest))
         .groupBy("id", utc_date("timestamp").alias("usage_date"))
         .agg(F.sum("bytes").alias("bytes"))
+        .join(users, "id", "left_semi")
         # Both windows hold one row per calendar date at most.
         .withColumn("cohort_date", F.min("usage_date").over(Window.partitionBy("id")))
         .groupBy("cohort_date", F.datediff("usage_date", "cohort_date").alias("days_later"))
@@ -24,4 +34,5 @@ def retention(events: DataFrame) -> DataFrame:
 
 def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each day's new users who still use data on later days, as an early sign of churn."""
-    return retention(Dataset(spark, data_dir).usage_events.read())
+    data = Dataset(spark, data_dir)
+    return retention(data.usage_events.read(), data.user_metadata.read())

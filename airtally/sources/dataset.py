@@ -4,12 +4,9 @@ from collections.abc import Hashable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtally import schemas
-from airtally.functions.clock import SECOND
-from airtally.sources.topic import RECENT
 from airtally.tables import files
 
 
@@ -37,12 +34,6 @@ class ParquetInput:
         folder, separator, name = self.path.rpartition("/")
         return reader.parquet(f"{folder}{separator}{{{name}}}")
 
-    def read_recent(self) -> DataFrame:
-        """The rows of the newest file and of those written shortly before it."""
-        rows, written = self.read(), F.unix_seconds("_metadata.file_modification_time")
-        (newest,) = rows.select(written.alias("written")).agg(F.max("written")).first()
-        return rows.where(written >= (newest or 0) - RECENT // SECOND)
-
     def size(self) -> int:
         """The bytes of its files."""
         return files.size(self.spark, self.path)
@@ -52,7 +43,7 @@ class ParquetInput:
 
 
 class Dataset:
-    """A folder with the network's six tables, each as ``<name>.parquet``. Only those in use must exist."""
+    """A folder with the network's tables, each as ``<name>.parquet``. Only those in use must exist."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         def table(name: str, schema: StructType) -> ParquetInput:
@@ -60,6 +51,7 @@ class Dataset:
 
         self.usage_events = table("usage_events", schemas.LAKE_EVENT)
         self.device_messages = table("device_messages", schemas.MESSAGE)
+        self.drift_messages = table("drift_messages", schemas.MESSAGE)
         self.user_metadata = table("user_metadata", schemas.USER)
         self.user_loads = table("user_loads", schemas.USER_LOAD)
         self.antenna_readings = table("antenna_readings", schemas.ANTENNA_READING)

@@ -23,6 +23,7 @@ TABLES = {
     "user_loads": schemas.USER_LOAD,
     "antenna_readings": schemas.ANTENNA_READING,
     "antenna_metadata": schemas.ANTENNA,
+    "drift_messages": schemas.MESSAGE,
 }
 
 
@@ -152,6 +153,11 @@ class _OddRows:
         self._random.shuffle(rows)
         return rows
 
+    def drift_messages(self) -> list[tuple]:
+        leads = (5, 5.001, 60, 60.001, 3e6, -86_400, -86_401)
+        times = [at("10:00") + timedelta(seconds=self._pick(leads)) for _ in range(20)]
+        return [(n, 1000, at("10:00"), payload(str(time), self._pick(self.USERS))) for n, time in enumerate(times)]
+
     def _user(self, who: str | None) -> tuple:
         return who, self._pick(("Ann", "Zoë", None)), self._pick(self.EMAILS), self._pick(self.QUOTAS)
 
