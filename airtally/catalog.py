@@ -28,9 +28,11 @@ from airtally.plans.hourly.backfill import (
     over_quota_report,
     topic_to_hourly_job,
 )
+from airtally.plans.hourly.compaction import lake_upkeep_job
 from airtally.plans.hourly.export import enriched_history_export
-from airtally.plans.hourly.job import hourly_batch_job, hourly_history_job
+from airtally.plans.hourly.job import growing_lake_hour_job, hourly_batch_job, hourly_history_job
 from airtally.plans.hourly.rollups import metric_rollups
+from airtally.plans.hourly.serving import usage_serving_job
 from airtally.plans.hourly.validated import validated_hourly_job
 from airtally.plans.quota.billing import monthly_user_statement
 from airtally.plans.quota.breaches import quota_as_of_report, quota_breach_apps, quota_breach_streaks
@@ -42,6 +44,7 @@ from airtally.plans.traffic.estimates import approx_active_users, approx_bytes_q
 from airtally.plans.traffic.retention import user_retention
 from airtally.plans.traffic.sessions import usage_sessions
 from airtally.plans.users.accounts import linked_accounts
+from airtally.plans.users.erasure import user_erasure_job
 from airtally.plans.users.history import user_quota_history
 from airtally.plans.users.loading import provision_users, user_upsert
 from airtally.streaming.antennas import (
@@ -50,7 +53,7 @@ from airtally.streaming.antennas import (
     stream_sliding_antenna_load,
 )
 from airtally.streaming.console import stream_console_preview
-from airtally.streaming.intake import quarantine_messages, stream_dedup_events
+from airtally.streaming.intake import quarantine_messages, quarantine_replay_job, stream_dedup_events
 from airtally.streaming.usage import (
     live_totals_rebuild,
     stream_antenna_job,
@@ -81,10 +84,12 @@ _QUERIES: tuple[Query, ...] = (
     devices_by_location_hourly,
     enriched_history_export,
     false_quota_alarms,
+    growing_lake_hour_job,
     hourly_backfill,
     hourly_batch_job,
     hourly_history_job,
     lake_hour_profile,
+    lake_upkeep_job,
     late_hours_recompute,
     lateness_loss_sweep,
     linked_accounts,
@@ -96,6 +101,7 @@ _QUERIES: tuple[Query, ...] = (
     payload_field_drift,
     provision_users,
     quarantine_messages,
+    quarantine_replay_job,
     quota_as_of_report,
     quota_breach_apps,
     quota_breach_prediction,
@@ -125,7 +131,9 @@ _QUERIES: tuple[Query, ...] = (
     unmatched_traffic,
     unusual_user_scores,
     usage_cube,
+    usage_serving_job,
     usage_sessions,
+    user_erasure_job,
     user_quota_history,
     user_retention,
     user_segments,

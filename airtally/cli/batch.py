@@ -2,15 +2,18 @@
 
 import logging
 
+from airtally import schemas
 from airtally.cli import options
 from airtally.cli.options import Commands, Job, option
 from airtally.plans.hourly import backfill, compaction
 from airtally.plans.hourly.export import export_enriched
 from airtally.plans.hourly.job import run_hour
 from airtally.plans.hourly.rollups import store_rollups
+from airtally.plans.hourly.serving import refresh_served
 from airtally.plans.hourly.validated import run_validated
 from airtally.plans.quota import billing
 from airtally.plans.users import loading
+from airtally.plans.users.erasure import erase_users
 from airtally.plans.users.history import quota_periods
 from airtally.tables.parquet import publish
 
@@ -40,12 +43,12 @@ def _hourly(job: Job) -> None:
 def _hourly_validated(job: Job) -> None:
     """Store one lake hour's reports from checked input, counting each event and user once."""
     given = job.arguments
-    run_validated(job.lake().read([given.hour]), job.users(), job.report_tables(), given.storage)
+    run_validated(job.lake().read([given.hour]), job.users(), job.report_tables(), given.storage, given.hour)
 
 
 @COMMANDS.add("backfill", *_HOURLY)
 def _backfill(job: Job) -> None:
-    """Store the reports of all lake hours that are missing."""
+    """Store the reports of all lake hours that are missing or have got more events."""
     backfill.backfill(job.lake(), job.users(), job.report_tables())
 
 
@@ -62,10 +65,45 @@ def _recompute(job: Job) -> None:
     backfill.recompute(touched.union(given.hour), lake, job.users(), job.report_tables())
 
 
-@COMMANDS.add("compact", options.storage)
+@COMMANDS.add("compact", options.lake_span)
 def _compact(job: Job) -> None:
     """Merge the small files of each lake hour."""
-    compaction.compact(job.lake())
+    compaction.compact(job.lake(), job.hours())
+
+
+@COMMANDS.add(
+    "upkeep",
+    options.lake_span,
+    option("--retire-before", type=options.hour, required=True, help="earlier hours move to the cold folder"),
+)
+def _upkeep(job: Job) -> None:
+    """Retire old lake hours, and merge the small files of others."""
+    compaction.run_upkeep(job.spark, job.arguments.storage, job.arguments.retire_before, job.hours())
+
+
+@COMMANDS.add(
+    "serve",
+    options.user_table,
+    options.metric_table,
+    options.output,
+    option("--hourly-table", required=True, help="name of the hourly metric table"),
+    option("--boundary", type=options.hour, required=True, help="the first hour that comes from the live layer"),
+    option("--since", type=options.hour, help="refresh only the days from this hour's on"),
+)
+def _serve(job: Job) -> None:
+    """Refresh one usage table from the hourly totals and, after the boundary, the live ones."""
+    given, warehouse = job.arguments, job.warehouse()
+    hourly = warehouse.hourly(given.hourly_table, schemas.METRIC).read()
+    live = warehouse.windows(given.metric_table, schemas.METRIC).read()
+    refresh_served(hourly, live, job.users(), given.boundary, given.output, given.since)
+
+
+@COMMANDS.add(
+    "erase-users", *_HOURLY, option("--requests", required=True, help="Parquet file or folder with a column id")
+)
+def _erase_users(job: Job) -> None:
+    """Erase users from the lake, the user table and the hourly reports."""
+    erase_users(job.spark.read.parquet(job.arguments.requests), job.lake(), job.user_table(), job.report_tables())
 
 
 @COMMANDS.add("provision", options.loads, options.user_table)

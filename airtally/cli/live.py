@@ -15,6 +15,7 @@ from airtally.streaming import antennas, console, intake, runner, usage, users
 COMMANDS = Commands()
 
 _LIVE = (options.source, options.storage, options.pace)
+_SPAN = options.hour_span(required=True)
 _WINDOWS = (options.tables, options.metric_table)
 
 
@@ -39,6 +40,13 @@ def _stream_antennas(job: Job) -> None:
     _run_usage_stream(job, [ANTENNA_BYTES])
 
 
+@COMMANDS.add("repair-live", options.storage, _SPAN, options.user_table, options.metric_table)
+def _repair_live(job: Job) -> None:
+    """Replace some hours' five-minute totals with what the lake holds, for instance after an outage."""
+    table = job.warehouse().windows(job.arguments.metric_table, schemas.METRIC)
+    usage.repair_live_totals(job.hours(), job.lake(), job.users(), table)
+
+
 @COMMANDS.add("archive", *_LIVE)
 def _archive(job: Job) -> None:
     """Stream the messages into the lake, without any totals."""
@@ -63,14 +71,16 @@ def _quarantine(job: Job) -> None:
     intake.run_quarantine(job.source(), job.arguments.storage, job.pace())
 
 
-@COMMANDS.add(
-    "dedup",
-    *_LIVE,
-    option("--resent-within", type=options.hours, help="hours within which copies arrive; later ones then pass"),
-)
+@COMMANDS.add("replay-quarantine", options.storage)
+def _replay_quarantine(job: Job) -> None:
+    """Release the quarantined messages whose known formatting faults can be repaired."""
+    intake.replay_quarantine(job.spark, job.arguments.storage)
+
+
+@COMMANDS.add("dedup", *_LIVE)
 def _dedup(job: Job) -> None:
     """Keep a lake in which each event is stored once, however often it was sent."""
-    intake.run_dedup(job.source(), job.arguments.storage, job.pace(), job.arguments.resent_within)
+    intake.run_dedup(job.source(), job.arguments.storage, job.pace())
 
 
 @COMMANDS.add("enrich", *_LIVE, options.user_table)
@@ -80,16 +90,10 @@ def _enrich(job: Job) -> None:
     runner.run(job.spark, job.pace(), writer)
 
 
-@COMMANDS.add(
-    "quota-alerts",
-    *_LIVE,
-    options.user_table,
-    option("--forget-after", type=options.hours, help="hours after which an hour's sums are dropped"),
-)
+@COMMANDS.add("quota-alerts", *_LIVE, options.user_table)
 def _quota_alerts(job: Job) -> None:
     """Keep a live table of the users who are over their hourly quota."""
-    given = job.arguments
-    users.run_quota_alerts(job.source(), job.user_table(), given.storage, job.pace(), given.forget_after)
+    users.run_quota_alerts(job.source(), job.user_table(), job.arguments.storage, job.pace())
 
 
 @COMMANDS.add("user-state", *_LIVE)
@@ -121,5 +125,6 @@ def _bytes_per_device(job: Job) -> None:
 )
 def _devices_by_location(job: Job) -> None:
     """Store five-minute device count statistics per location."""
-    places = ParquetInput(job.spark, job.arguments.antennas, schemas.ANTENNA).read()
-    _store_windows(job, antennas.live_devices_by_location(job.readings(), places))
+    given, warehouse = job.arguments, job.warehouse()
+    places = ParquetInput(job.spark, given.antennas, schemas.ANTENNA)
+    antennas.run_devices_by_location(job.readings(), places, warehouse, given.metric_table, given.storage, job.pace())

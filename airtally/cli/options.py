@@ -9,8 +9,8 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally import schemas
-from airtally.functions.hours import Hour
-from airtally.plans.hourly.job import ReportTables
+from airtally.functions.hours import Hour, hours_from
+from airtally.plans.hourly.reports import ReportTables
 from airtally.sources.dataset import ParquetInput
 from airtally.sources.lake import EventLake
 from airtally.sources.topic import KafkaTopic, StreamSource
@@ -56,10 +56,11 @@ class Job:
 
     def events(self) -> DataFrame:
         """The lake's events: all of them, or those of a span of hours."""
-        if self.arguments.hours is None:
-            return self.lake().read()
-        first, last = self.arguments.hours
-        return self.lake().read([Hour(number) for number in range(first.number, last.number + 1)])
+        return self.lake().read(self.hours())
+
+    def hours(self) -> list[Hour] | None:
+        """The span of hours, if one is given."""
+        return self.arguments.hours and hours_from(*self.arguments.hours)
 
     def readings(self) -> ParquetInput:
         """The antennas' status readings."""
@@ -157,11 +158,6 @@ def hour(text: str) -> Hour:
         raise ArgumentTypeError(str(error)) from error
 
 
-def hours(text: str) -> timedelta:
-    """The type of an option that gives a number of hours."""
-    return timedelta(hours=float(text))
-
-
 def day(text: str) -> datetime:
     """The type of an option that names a UTC date."""
     return datetime.combine(date.fromisoformat(text), time(), UTC)
@@ -171,9 +167,13 @@ def storage(parser: ArgumentParser) -> None:
     parser.add_argument("--storage", required=True, help="folder of the lake, the checkpoints and side outputs")
 
 
+def hour_span(required: bool = False) -> Options:
+    return option("--hours", type=hour, nargs=2, metavar=("FIRST", "LAST"), required=required, help="only these hours")
+
+
 def lake_span(parser: ArgumentParser) -> None:
     storage(parser)
-    parser.add_argument("--hours", type=hour, nargs=2, metavar=("FIRST", "LAST"), help="read only these lake hours")
+    hour_span()(parser)
 
 
 def output(parser: ArgumentParser) -> None:

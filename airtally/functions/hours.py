@@ -43,9 +43,17 @@ class Hour:
         return cls(cycles * _CYCLE_HOURS + (start - EPOCH) // HOUR)
 
     @classmethod
-    def of_folder(cls, folder: str) -> Self:
-        """The hour that a ``year=…/month=…/day=…/hour=…`` path names."""
-        return cls.of(*(int(level.partition("=")[2]) for level in folder.split("/")))
+    def named_by(cls, fields: Iterable[int | str | None]) -> Self | None:
+        """The hour that four stored calendar fields name; None if one is missing or there is no such hour."""
+        try:
+            return cls.of(*map(int, fields))
+        except (TypeError, ValueError):
+            return None
+
+    @classmethod
+    def of_folder(cls, folder: str) -> Self | None:
+        """The hour that a ``year=…/month=…/day=…/hour=…`` path names, if any."""
+        return cls.named_by(level.partition("=")[2] for level in folder.split("/"))
 
     @property
     def fields(self) -> tuple[int, int, int, int]:
@@ -68,6 +76,11 @@ class Hour:
         return "{:04}-{:02}-{:02}T{:02}:00Z".format(*self.fields)
 
 
+def hours_from(first: Hour, last: Hour) -> list[Hour]:
+    """The hours from one to another, both included."""
+    return [Hour(number) for number in range(first.number, last.number + 1)]
+
+
 def _start_of(number: int) -> str:
     return f"timestamp_seconds({number * _HOUR_SECONDS})"
 
@@ -117,7 +130,7 @@ def filing_hour(hours: Collection[Hour]) -> Column:
     """The hour that a report row is stored under when ``hours`` are reported.
 
     That is the row's own ``timestamp``. Rows that stem from misfiled events have another one; they go under
-    the first of the hours, so that an hour which nobody has run yet never looks finished.
+    the first of the hours, so that they are replaced with it and leave their own hour's rows alone.
     """
     numbers = [hour.number for hour in hours]
     return F.expr(f"if({_in_numbered_hours('timestamp', numbers)}, timestamp, {_start_of(min(numbers))})")

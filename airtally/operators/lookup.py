@@ -5,27 +5,43 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.skew import hot_key_condition
+from airtally.operators.skew import HotKeys, among_hot_keys, hot_key_condition, watch_keys
+from airtally.tables.scratch import materialize
 
 # A key that holds a third of all rows ends up in pieces of about 1/10,000 of them.
 _SALTS = 4096
+# Until a stream has shown its hot keys, every key is spread this widely.
+_BLIND_SALTS = 16
+# Spark takes rows of unknown size for 8 EB, which a projection scales down, but never this far.
+_NO_ESTIMATE = 2**53
+_ROW_OVERHEAD = 16
 
 # Gives rows whose keys are about as frequent as those of some facts. It is called only if they are needed.
 KeyProfile = Callable[[], DataFrame]
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows' size, derived from their files, is within the session's broadcast limit.
+    """Whether the rows' size is within the session's broadcast limit.
 
-    Rows of unknown size, such as those of a database table, never fit.
+    The size derives from their files. Rows without files, such as those of a database table, are measured, and
+    no further than the limit.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
+    if size < _NO_ESTIMATE or limit < 0:
+        return size <= limit
+    row_size = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD
+    (measured,) = rows.select(row_size.alias("size")).limit(limit // _ROW_OVERHEAD + 1).agg(F.sum("size")).first()
+    return (measured or 0) <= limit
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], is_hot: Column | None, how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    is_hot: Column | None,
+    how: str = "inner",
+    hot_salts: int = _SALTS,
 ) -> DataFrame:
     """A shuffle join that spreads the facts of hot keys over many salts, and repeats only their dimension rows.
 
@@ -33,7 +49,7 @@ def salted_join(
     """
     if is_hot is None:
         return facts.join(dimension, list(keys), how)
-    salts = F.when(is_hot, _SALTS).otherwise(1)
+    salts = F.when(is_hot, hot_salts).otherwise(1)
     # The input partition keeps identical rows as spread out as they came. A row's position would spread them
     # further, but may differ when a lost task runs again, which would repeat or lose rows.
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
@@ -49,19 +65,28 @@ def lookup(
     *,
     sized_like: DataFrame | None = None,
     skewed_like: KeyProfile | None = None,
+    costly: bool = False,
+    hot_keys: HotKeys = None,
 ) -> DataFrame:
     """Join ``facts`` to ``dimension``; ``how`` is inner, left, left_semi or left_anti.
 
     A dimension within the broadcast limit is broadcast and the facts stay where they are. Where Spark cannot
     tell the dimension's size, ``sized_like`` names stored rows that bound it.
 
-    Beyond the limit this is a ``salted_join``. The hot keys are counted in the facts, or in ``skewed_like``,
-    which a stream must give.
+    Beyond the limit this is a ``salted_join``. The hot keys are counted in ``skewed_like``, or else in the facts,
+    which are stored first if they are too ``costly`` to compute twice.
+
+    A stream cannot be counted beforehand. It spreads the ``hot_keys`` that its earlier batches have shown, or all keys
+    if there were no batches yet, and reports the busiest keys of each batch for its next plan.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension if sized_like is None else sized_like):
         return facts.join(F.broadcast(dimension), keys, how)
-    if facts.isStreaming and skewed_like is None:
-        raise ValueError("a stream needs skewed_like to be joined to a dimension beyond the broadcast limit")
+    if facts.isStreaming and hot_keys is None:
+        return salted_join(watch_keys(facts, *keys), dimension, keys, F.lit(True), how, _BLIND_SALTS)
+    if facts.isStreaming:
+        return salted_join(watch_keys(facts, *keys), dimension, keys, among_hot_keys(hot_keys, *keys), how)
+    if costly:
+        facts = materialize(facts, "facts")
     is_hot = hot_key_condition(facts if skewed_like is None else skewed_like(), *keys)
     return salted_join(facts, dimension, keys, is_hot, how)

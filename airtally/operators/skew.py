@@ -4,18 +4,38 @@ Spreading a key over tasks costs copies or extra shuffles, so jobs first count t
 for the hot ones only. Which keys count as hot changes a job's plan, never its result.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 # The session setting for the number of rows up to which a key is never hot.
 HOT_KEY_ROWS = "spark.airtally.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 # A hot key also holds more than one part in this many of all rows, so there are fewer than this many.
 _MAX_HOT_KEYS = 10_000
+# A stream reports so many of each batch's busiest keys, under this name.
+_WATCHED_KEYS, _WATCH = 100, "busiest_keys"
 
 Transform = Callable[[DataFrame], DataFrame]
+# The hashes of a stream's hot keys; None while they are unknown.
+HotKeys = frozenset[int] | None
+
+
+def _few_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
+def _fingerprint(keys: Sequence[str]) -> str:
+    """Hashed as text, so that a condition also suits a table that stores the key in a wider type."""
+    return "xxhash64({})".format(", ".join(f"string(`{key}`)" for key in keys))
+
+
+def among_hot_keys(fingerprints: Collection[int], *keys: str) -> Column | None:
+    """A condition that holds for the keys with these hashes, or None if there are none."""
+    return F.expr(f"{_fingerprint(keys)} IN ({', '.join(map(str, sorted(fingerprints)))})") if fingerprints else None
 
 
 def hot_key_condition(rows: DataFrame, *keys: str) -> Column | None:
@@ -23,15 +43,23 @@ def hot_key_condition(rows: DataFrame, *keys: str) -> Column | None:
 
     This runs a job, which reads only the key columns and shuffles only partial counts of their hashes.
     """
-    few_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    # Hashed as text, so that the condition also suits a table that stores the key in a wider type.
-    fingerprint = "xxhash64({})".format(", ".join(f"string(`{key}`)" for key in keys))
-    counts = rows.groupBy(F.expr(f"{fingerprint} AS fingerprint")).count()
+    counts = rows.groupBy(F.expr(f"{_fingerprint(keys)} AS fingerprint")).count()
     fair_share = counts.selectExpr(f"sum(count) div {_MAX_HOT_KEYS}").scalar()
-    hot = counts.where(F.col("count") > F.greatest(fair_share, F.lit(few_rows))).collect()
-    if not hot:
-        return None
-    return F.expr(f"{fingerprint} IN ({', '.join(str(row.fingerprint) for row in hot)})")
+    hot = counts.where(F.col("count") > F.greatest(fair_share, F.lit(_few_rows(rows.sparkSession)))).collect()
+    return among_hot_keys([row.fingerprint for row in hot], *keys)
+
+
+def watch_keys(stream: DataFrame, *keys: str) -> DataFrame:
+    """The same stream, which now sketches the busiest keys of each batch on the side, for ``hot_keys_of``."""
+    return stream.observe(_WATCH, F.expr(f"to_json(approx_top_k({_fingerprint(keys)}, {_WATCHED_KEYS})) AS counts"))
+
+
+def hot_keys_of(spark: SparkSession, queries: Sequence[StreamingQuery]) -> HotKeys:
+    """The keys that were hot in the queries' recent batches; None if none of those watched its keys."""
+    reports = [batch.observedMetrics.get(_WATCH) for query in queries for batch in query.recentProgress]
+    counts = [key for report in reports if report for key in json.loads(report.counts or "[]")]
+    few_rows = _few_rows(spark)
+    return frozenset(key["item"] for key in counts if key["count"] > few_rows) if counts else None
 
 
 def split_by_heat(rows: DataFrame, key: str, ordinary: Transform, hot: Transform) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import hour_start
 from airtally.functions.nulls import present
-from airtally.operators.lookup import KeyProfile, fits_broadcast, lookup
+from airtally.operators.lookup import fits_broadcast, lookup
 from airtally.operators.users import user_copies
 
 # The values of the ``type`` column in the metric tables.
@@ -35,26 +35,29 @@ def by_metric(events: DataFrame, metrics: Collection[str] = ALL_METRICS) -> Data
     return events.selectExpr(f"* EXCEPT ({', '.join(KEY_COLUMNS.values())})", f"inline(array({keys}))")
 
 
-def hourly_sums(
-    events: DataFrame, users: DataFrame, *counters: str, skewed_like: KeyProfile | None = None
-) -> DataFrame:
-    """Metric rows per UTC hour, of the events with a time and a known user. All hourly reports start here.
+def matched_hourly_sums(matched: DataFrame) -> DataFrame:
+    """Metric rows per UTC hour, of events that have a time and their user's ``copies``.
 
     Antenna and app rows are final. User rows hold each event once, because how often it counts depends on the
-    email and quota that a report asks about. ``counters`` are further columns of the events to add up.
+    email and quota that a report asks about.
     """
-    copies, counts = user_copies(users), [F.sum(name).alias(name) for name in counters]
-    usage = events.where(present("timestamp", "id")).withColumn("timestamp", hour_start("timestamp"))
-    if not fits_broadcast(copies):
-        # A user keeps to a few antennas and apps in an hour, so the join shuffles far fewer rows than events.
-        usage = usage.groupBy("timestamp", *KEY_COLUMNS.values()).agg(F.sum("bytes").alias("bytes"), *counts)
     return (
-        by_metric(lookup(usage, copies, "id", skewed_like=skewed_like or (lambda: events)))
+        by_metric(matched.withColumn("timestamp", hour_start("timestamp")))
         .groupBy("timestamp", "id", "type")
-        .agg(F.expr(f"sum(bytes * if(type = '{USER_BYTES}', 1, copies)) AS value"), *counts)
+        .agg(F.expr(f"sum(bytes * if(type = '{USER_BYTES}', 1, copies)) AS value"))
     )
 
 
+def hourly_sums(events: DataFrame, users: DataFrame) -> DataFrame:
+    """``matched_hourly_sums`` of the events with a time and a known user, in one scan. All reports start here."""
+    copies, usage = user_copies(users), events.where(present("timestamp", "id"))
+    if not fits_broadcast(copies):
+        # A user keeps to a few antennas and apps in an hour, so the join shuffles far fewer rows than events.
+        by_hour = usage.groupBy(hour_start("timestamp").alias("timestamp"), *KEY_COLUMNS.values())
+        usage = by_hour.agg(F.sum("bytes").alias("bytes"))
+    return matched_hourly_sums(lookup(usage, copies, "id", costly=True))
+
+
 def hourly_user_sums(events: DataFrame) -> DataFrame:
     """The user rows of the hourly sums, unknown users included: enough for ``over_quota``, without joining events."""
     return (

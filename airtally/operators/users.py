@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from airtally import schemas
 from airtally.functions.nulls import present
-from airtally.operators.lookup import KeyProfile, lookup
+from airtally.operators.lookup import lookup
+from airtally.operators.skew import HotKeys
 
 
 def user_copies(users: DataFrame, *columns: str) -> DataFrame:
@@ -36,12 +37,12 @@ def enrich(events: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def match_users(
-    events: DataFrame, users: DataFrame, *extra_columns: str, skewed_like: KeyProfile | None = None
+    events: DataFrame, users: DataFrame, *extra_columns: str, costly: bool = False, hot_keys: HotKeys = None
 ) -> DataFrame:
     """The events that have a time and a known user, each with the user's ``copies``.
 
     An event counts once per row of its user. Totals multiply by ``copies`` instead of joining to the rows
-    themselves, which would square a busy, often repeated id. ``skewed_like`` is as for ``lookup``.
+    themselves, which would square a busy, often repeated id. The options are as for ``lookup``.
     """
     usable = events.where(present("timestamp", "id")).select(*schemas.EVENT.names, *extra_columns)
-    return lookup(usable, user_copies(users), "id", skewed_like=skewed_like)
+    return lookup(usable, user_copies(users), "id", costly=costly, hot_keys=hot_keys)

@@ -47,7 +47,7 @@ def _arrivals(messages: DataFrame, users: DataFrame, weight: Column, *keys: str)
     """Weighted events and bytes per minute of arrival and ``window``, with that minute's fronts."""
     minute, window = slot("received_at", MINUTE), slot("timestamp", LIVE_WINDOW)
     cells = (
-        match_users(with_event_fields(messages), users, "received_at")
+        match_users(with_event_fields(messages), users, "received_at", costly=True)
         .groupBy(minute.alias("minute"), window.alias("window"), *keys)
         .agg(
             F.sum(weight).alias("events"),

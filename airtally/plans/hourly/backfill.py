@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Collection, Iterator, Mapping
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.functions.hours import Hour, in_hours
-from airtally.plans.hourly.job import ReportTables
+from airtally.plans.hourly.census import Census
+from airtally.plans.hourly.reports import ReportTables
 from airtally.sources.dataset import Dataset
 from airtally.sources.lake import EventLake, EventSource, TimedEvents, events_per_hour
 from airtally.streaming.runner import Pace
@@ -18,37 +20,64 @@ log = logging.getLogger(__name__)
 
 EVENTS_PER_STEP = 20_000_000_000
 
+Part = TypeVar("Part", Hour, str)
 
-def _steps(events_by_hour: Mapping[Hour, int], events_per_step: int) -> Iterator[list[Hour]]:
-    step, events = [], 0
-    for hour in sorted(events_by_hour):
-        step.append(hour)
-        events += events_by_hour[hour]
-        if events >= events_per_step:
+
+def in_steps(sizes: Mapping[Part, int], size_per_step: int) -> Iterator[list[Part]]:
+    """The parts in order, in groups that end once they have reached the size."""
+    step, size = [], 0
+    for part in sorted(sizes):
+        step.append(part)
+        size += sizes[part]
+        if size >= size_per_step:
             yield step
-            step, events = [], 0
+            step, size = [], 0
     if step:
         yield step
 
 
+def _outdated(census: Census, hours: Collection[Hour], tables: ReportTables) -> set[Hour]:
+    return {hour for hour, _ in census.bases(hours).items() - tables.bases(hours).items()}
+
+
+def _report(
+    census: Census, due: Collection[Hour], lake: EventSource, users: DataFrame, tables: ReportTables, per_step: int
+) -> None:
+    for hours in in_steps({hour: census.timed[hour] for hour in due}, per_step):
+        tables.report(census.events(lake, hours), users, census.bases(hours))
+        log.info("stored %d hours from %s to %s", len(hours), hours[0], hours[-1])
+
+
 def backfill(
-    lake: EventSource, users: DataFrame, tables: ReportTables, events_per_step: int = EVENTS_PER_STEP
+    lake: EventSource,
+    users: DataFrame,
+    tables: ReportTables,
+    events_per_step: int = EVENTS_PER_STEP,
+    before: Hour | None = None,
 ) -> None:
-    """Store the reports of every hour that has events and is not finished yet.
+    """Store the reports of every hour, or of those ``before`` one, that is missing or has got other events since.
 
-    Hours are computed together, in steps of about ``events_per_step`` events. That keeps a cluster busy, and
-    an interruption costs one step at most.
+    An event counts in the hour of its time, wherever it is filed. Hours are computed together, in steps of about
+    ``events_per_step`` events. That keeps a cluster busy, and an interruption costs one step at most.
     """
-    missing = events_per_hour(lake.read().where(~in_hours("timestamp", tables.finished_hours())))
-    for hours in _steps(missing, events_per_step):
-        tables.report(lake.read(hours), users, hours)
-        log.info("stored %d hours from %s to %s", len(hours), hours[0], hours[-1])
+    census = Census(lake.read())
+    hours = {hour for hour in census.hours() if before is None or hour < before}
+    _report(census, _outdated(census, hours, tables), lake, users, tables, events_per_step)
 
 
 def recompute(hours: Collection[Hour], lake: EventSource, users: DataFrame, tables: ReportTables) -> None:
-    """Replace the stored reports of these hours with what the lake holds now."""
-    if hours:
-        tables.report(lake.read(hours), users, hours, replace=True)
+    """Replace the stored reports of these hours with what the lake and the user table hold now.
+
+    Only these hours' folders are read, unless misfiled events are known to concern them. Then the whole lake is
+    counted, and the other hours concerned are brought up to date too, so that no event counts twice.
+    """
+    if not hours:
+        return
+    census = Census(lake.read(hours))
+    if census.hours_with_misfiled_events() or any(basis.misfiled for basis in tables.bases(hours).values()):
+        census = Census(lake.read())
+    due = {*hours, *_outdated(census, census.hours_with_misfiled_events(), tables)}
+    _report(census, due, lake, users, tables, EVENTS_PER_STEP)
 
 
 def hourly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

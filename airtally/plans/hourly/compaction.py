@@ -1,85 +1,96 @@
-"""Merging of the small files that every batch of the archive stream leaves in the lake's hours.
+"""Upkeep of the lake: merging the small files that every batch of the archive leaves, and retiring old hours.
 
-Merged files are written beside the lake's data and counted. Only then is the list of the files that they
-replace stored, and that one write is what switches readers over. So a compaction can fail anywhere, and can
-run while the stream appends. It deletes nothing: the listed files are free for a retention job to remove.
+Both work in place and can be repeated after any failure. Run them between runs of the archive, or on hours for
+which it gets no more events.
 """
 
-from math import ceil
+from collections.abc import Collection
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally import schemas
-from airtally.operators.lookup import lookup
+from airtally.functions.hours import Hour, hours_from
+from airtally.plans.hourly.backfill import in_steps
 from airtally.schemas import HOUR_COLUMNS
+from airtally.sources.dataset import Dataset
 from airtally.sources.lake import EventLake
-from airtally.tables.scratch import materialize
+from airtally.streaming.replay import Replay
+from airtally.streaming.runner import Pace
+from airtally.streaming.usage import run_archive
+from airtally.tables import files
+from airtally.tables.growing import TARGET_FILE_BYTES
+from airtally.tables.scratch import materialize, work_folder
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
+# A rewrite stages its rows, so a large lake is compacted in steps of about this size.
+_BYTES_PER_STEP = 2**40
 
 
-def _check_counts(merged: DataFrame, inventory: DataFrame) -> None:
-    written = merged.select(*HOUR_COLUMNS, F.lit(-1).alias("events"))
-    balance = inventory.select(*written.columns).union(written).groupBy(*HOUR_COLUMNS).sum("events")
-    wrong = balance.where(F.col("sum(events)") != 0).select(*HOUR_COLUMNS).first()
-    if wrong is not None:
-        raise RuntimeError(f"compaction would change the row count of {wrong}; the lake stays as it was")
-
-
-def compact(lake: EventLake, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Merge the files under a quarter of the target size, in every hour that has several."""
-    folder = F.substring_index("file", "/", len(HOUR_COLUMNS))
-    small = lake.read_with_files().where(F.col("file_size") < target_file_bytes // 4)
-    inventory = small.groupBy(*HOUR_COLUMNS, "file", "file_size").agg(F.count("*").alias("events"))
-    inventory = materialize(inventory.withColumn("folder", folder), "lake-files")
+def compact(lake: EventLake, hours: Collection[Hour] | None = None, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite each of these hours, or of all folders, that has several files under a quarter of the target size."""
+    lake.data.finish_rewrite()
+    is_small = F.col("length") < target_file_bytes // 4
     cluttered = (
-        inventory.groupBy("folder")
-        .agg(F.count("*").alias("files"), F.ceil(F.sum("file_size") / target_file_bytes).alias("parts"))
-        .where(F.col("files") > 1)
-        .select("folder", "parts")
+        lake.data.inventory(None if hours is None else {hour.folder for hour in hours})
+        .groupBy("folder")
+        .agg(F.count_if(is_small).alias("small_files"), F.sum("length").alias("size"))
+        .where("small_files > 1")
     )
-    replaced = inventory.join(cluttered, "folder", "left_semi")
-    (total_bytes,) = replaced.agg(F.sum("file_size")).first()
-    if total_bytes is None:
-        return
-
-    version = lake.merged.unused()
-    tasks = max(lake.spark.sparkContext.defaultParallelism, ceil(2 * total_bytes / target_file_bytes))
-    (
-        lookup(small.withColumn("folder", folder), cluttered, "folder")
-        .repartition(tasks, "folder", F.pmod(F.hash("file"), F.col("parts")))
-        .select(*schemas.LAKE_EVENT.names)
-        .write.partitionBy(*HOUR_COLUMNS)
-        .parquet(lake.merged.folder(version))
-    )
-    _check_counts(lake.spark.read.schema(schemas.LAKE_EVENT).parquet(lake.merged.folder(version)), replaced)
-    lake.replaced.write(replaced.select(*HOUR_COLUMNS, "file"), version)
+    for step in in_steps({row.folder: row.size for row in cluttered.collect()}, _BYTES_PER_STEP):
+        lake.data.rewrite(step, lambda rows: rows, target_file_bytes=target_file_bytes)
+
+
+def retire(lake: EventLake, boundary: Hour) -> None:
+    """Move the hours before the boundary to the cold folder. Files are renamed, so each is always in one place."""
+    for tier in lake.tiers():
+        tier.finish_rewrite()
+    for folder in lake.data.folders():
+        hour = Hour.of_folder(folder)
+        if hour is not None and hour < boundary:
+            files.move_folder(lake.spark, f"{lake.data.path}/{folder}", f"{lake.cold.path}/{folder}")
+
+
+def run_upkeep(spark: SparkSession, storage: str, boundary: Hour, hours: Collection[Hour] | None) -> None:
+    """Retire the hours before the boundary, then compact the given ones."""
+    lake = EventLake(spark, storage)
+    retire(lake, boundary)
+    compact(lake, hours)
 
 
 def compact_and_report(lake: EventLake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact the lake, and describe each hour folder: its rows afterwards, and its files before and after."""
-    before = lake.read_with_files().select(*HOUR_COLUMNS, "file").distinct()
-    compact(lake, target_file_bytes)
-    after = (
-        lake.read_with_files()
-        .groupBy(*HOUR_COLUMNS, "file")
-        .agg(
-            F.count("*").alias("events"),
-            F.sum("bytes").alias("total_bytes"),
-            F.min("timestamp").alias("first_time"),
-            F.max("timestamp").alias("last_time"),
-        )
-    )
-    return (
-        after.unionByName(before, allowMissingColumns=True)
-        .groupBy(*HOUR_COLUMNS)
-        .agg(
-            F.sum("events").alias("events"),
-            F.sum("total_bytes").alias("total_bytes"),
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            F.count_if(F.col("events").isNull()).alias("files_before"),
-            F.count("events").alias("files_after"),
-        )
+
+    def by_folder(*measures: Column) -> DataFrame:
+        rows = lake.data.read().withColumn("file", F.input_file_name())
+        return rows.groupBy(F.struct(*HOUR_COLUMNS).alias("folder")).agg(*measures)
+
+    before = materialize(by_folder(F.count_distinct("file").alias("files_before")), "lake-files")
+    compact(lake, target_file_bytes=target_file_bytes)
+    after = by_folder(
+        F.count("*").alias("events"),
+        F.sum("bytes").alias("total_bytes"),
+        F.min("timestamp").alias("first_time"),
+        F.max("timestamp").alias("last_time"),
+        F.count_distinct("file").alias("files_after"),
     )
+    return after.join(before, "folder").select("folder.*", *after.columns[1:-1], "files_before", "files_after")
+
+
+def lake_upkeep_job(
+    spark: SparkSession, data_dir: str, upkeep_at: datetime = datetime(2024, 3, 5, 8, 30, tzinfo=UTC)
+) -> DataFrame:
+    """Archive the messages with a pause for upkeep, and return the lake's two folders.
+
+    At ``upkeep_at`` the earlier days are retired, and that day's finished hours compacted. Late events of either
+    kind of hour still reach ``data`` afterwards.
+    """
+    messages, storage = Dataset(spark, data_dir).device_messages, work_folder(spark, "upkeep")
+    replay, pace, lake = Replay(messages, [upkeep_at]), Pace.backlog(messages), EventLake(spark, storage)
+    running_hour = Hour.parse(upkeep_at.isoformat())
+    midnight = Hour.of(*running_hour.fields[:3], 0)
+    for delivery in replay.deliveries():
+        run_archive(replay, storage, pace)
+        if delivery == 1:
+            run_upkeep(spark, storage, midnight, hours_from(midnight, running_hour)[:-1])
+    recent, retired = lake.data.read(), lake.cold.read()
+    return recent.selectExpr("'data' AS folder", "*").union(retired.selectExpr("'cold' AS folder", "*"))

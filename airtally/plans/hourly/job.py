@@ -2,71 +2,30 @@
 
 import logging
 from collections.abc import Collection
-from contextlib import nullcontext
-from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally import schemas
 from airtally.functions.hours import Hour
-from airtally.operators.totals import hourly_sums, hourly_totals, hourly_user_sums, over_quota
 from airtally.operators.users import user_copies
+from airtally.plans.hourly.backfill import recompute
+from airtally.plans.hourly.reports import ReportTables
 from airtally.sources.dataset import Dataset
 from airtally.sources.lake import EventLake, EventSource, FiledEvents
+from airtally.streaming.replay import Replay
+from airtally.streaming.runner import Pace
+from airtally.streaming.usage import run_archive
 from airtally.tables.parquet import PartitionedTable, publish, write_together
-from airtally.tables.roles import HourlyTable
-from airtally.tables.scratch import cached, work_folder
-from airtally.tables.warehouse import HOURLY_TABLE, OVER_QUOTA_TABLE, FolderWarehouse, Warehouse
+from airtally.tables.roles import Basis
+from airtally.tables.scratch import materialize, work_folder
+from airtally.tables.warehouse import FolderWarehouse
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class ReportTables:
-    """Where the hourly reports go. A table that is left out is not computed."""
-
-    totals: HourlyTable | None = None
-    over_quota: HourlyTable | None = None
-
-    @classmethod
-    def named(
-        cls, warehouse: Warehouse, totals: str | None = HOURLY_TABLE, over_quota: str | None = OVER_QUOTA_TABLE
-    ) -> Self:
-        """The tables of a warehouse that have these names."""
-        return cls(
-            warehouse.hourly(totals, schemas.METRIC) if totals else None,
-            warehouse.hourly(over_quota, schemas.OVER_QUOTA) if over_quota else None,
-        )
-
-    def finished_hours(self, among: Collection[Hour] | None = None) -> set[Hour]:
-        """The hours that all tables hold, or those among some."""
-        return set.intersection(*(table.hours(among) for table in (self.totals, self.over_quota) if table))
-
-    def report(self, events: DataFrame, users: DataFrame, hours: Collection[Hour], replace: bool = False) -> None:
-        """Store the reports of these hours' events. Stored hours stay as they are, unless ``replace``."""
-        self.store(hourly_sums(events, users) if self.totals else hourly_user_sums(events), users, hours, replace)
-
-    def store(self, sums: DataFrame, users: DataFrame, hours: Collection[Hour], replace: bool = False) -> None:
-        """Like ``report``, from the events' hourly sums, which are computed once for both tables."""
-        writes = [
-            partial(table.replace_hours if replace else table.append_hours, report(sums, users), hours)
-            for table, report in ((self.totals, hourly_totals), (self.over_quota, over_quota))
-            if table
-        ]
-        with cached(sums) if len(writes) > 1 else nullcontext():
-            write_together(sums.sparkSession, *writes)
-
-    def read(self) -> DataFrame:
-        """Both tables as metric rows with a ``quota``; over-quota rows have their table's name as type."""
-        breaches = self.over_quota.read().selectExpr(
-            "timestamp", "email AS id", "usage AS value", f"'{OVER_QUOTA_TABLE}' AS type", "quota"
-        )
-        return self.totals.read().unionByName(breaches, allowMissingColumns=True)
-
-
 def report_repeated_users(users: DataFrame, storage: str) -> DataFrame:
     """List the ids that are stored more than once in ``<storage>/repeated_users``, and warn of them."""
     path = f"{storage}/repeated_users"
@@ -89,18 +48,25 @@ def run_hour(
     keep_history: bool = False,
     lake: EventSource | None = None,
 ) -> None:
-    """Store the reports of one hour, unless they are stored already.
+    """Store the reports of one hour, unless they were computed from the events that it holds now.
 
-    The hour is read from the lake in ``storage``, or from ``lake``, once for all four reports. With
-    ``keep_history`` its raw events also replace that hour, and only that hour, in the historical folder.
+    So an hour may be run while it is empty or still filling: the next run replaces its rows. The hour is read from
+    the lake in ``storage``, or from ``lake``, once for all four reports. With ``keep_history`` its raw events also
+    replace that hour, and only that hour, in the historical folder.
     """
     spark = users.sparkSession
-    events = (lake or EventLake(spark, storage)).read([hour])
+    lake = lake or EventLake(spark, storage)
+    events = lake.read([hour])
+    basis, stored = Basis(events.count()), tables.bases([hour]).get(hour)
     writes = [partial(history(spark, storage).replace, events, [hour.folder])] if keep_history else []
-    if tables.finished_hours([hour]):
-        log.info("the reports of %s are stored already", hour)
+    if stored and stored.events == basis.events:
+        log.info("the reports of %s are up to date", hour)
+    elif stored and stored.misfiled:
+        # A backfill has counted this hour's events by their times, and the folder alone would undo that.
+        writes.append(partial(recompute, [hour], lake, users, tables))
     else:
-        writes += [partial(tables.report, events, users, [hour]), partial(report_repeated_users, users, storage)]
+        writes.append(partial(tables.lacking({hour: basis}).report, events, users, {hour: basis}))
+        writes.append(partial(report_repeated_users, users, storage))
     write_together(spark, *writes)
 
 
@@ -125,3 +91,24 @@ def hourly_history_job(
     for hour in hours:
         run_hour(Hour.parse(hour), storage, users, tables, keep_history=True, lake=lake)
     return history(spark, storage).read()
+
+
+def growing_lake_hour_job(
+    spark: SparkSession,
+    data_dir: str,
+    hours: Collection[str] = ("2024-03-05T07:00:00Z", "2024-03-05T08:00:00Z", "2024-03-05T09:00:00Z"),
+    first_run_at: datetime = datetime(2024, 3, 5, 8, 30, tzinfo=UTC),
+) -> DataFrame:
+    """Run the hourly job on a stream-written lake: too early, and again once all messages are archived.
+
+    Returns both stored tables as each ``delivery`` of messages left them.
+    """
+    data, storage = Dataset(spark, data_dir), work_folder(spark, "growing-lake")
+    tables, users = ReportTables.named(FolderWarehouse(spark, storage)), data.user_metadata.read()
+    replay, pace, states = Replay(data.device_messages, [first_run_at]), Pace.backlog(data.device_messages), []
+    for delivery in replay.deliveries():
+        run_archive(replay, storage, pace)
+        for hour in hours:
+            run_hour(Hour.parse(hour), storage, users, tables)
+        states.append(materialize(tables.read().select(F.lit(delivery).alias("delivery"), "*"), "stored-reports"))
+    return states[0].union(states[1])

@@ -1,6 +1,7 @@
 """The hourly reports on checked input: bad events are set aside, and each event and user counts once."""
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,14 +11,15 @@ from pyspark.sql import functions as F
 from airtally import schemas
 from airtally.functions.clock import HOUR, slot
 from airtally.functions.hours import Hour
-from airtally.functions.nulls import present, sum_or_zero
 from airtally.operators.lookup import lookup
-from airtally.operators.totals import APP_BYTES, hourly_sums
+from airtally.operators.totals import matched_hourly_sums
 from airtally.operators.users import one_row_per_user
-from airtally.plans.hourly.job import ReportTables, report_repeated_users
+from airtally.plans.hourly.job import report_repeated_users
+from airtally.plans.hourly.reports import ReportTables
 from airtally.sources.dataset import Dataset
-from airtally.tables.parquet import VersionedTable, write_together
-from airtally.tables.scratch import cached, work_folder
+from airtally.tables.parquet import publish, write_together
+from airtally.tables.roles import Basis
+from airtally.tables.scratch import materialize, work_folder
 from airtally.tables.warehouse import FolderWarehouse
 
 log = logging.getLogger(__name__)
@@ -38,37 +40,42 @@ def _fault() -> Column:
     return F.coalesce(*missing, F.when(F.col("bytes") < 0, "negative_bytes"))
 
 
-def _counted_once(events: DataFrame, *more_columns: str) -> DataFrame:
-    return events.groupBy(*schemas.EVENT.names, *more_columns).agg(F.count("*").alias("occurrences"))
-
-
-def rejected_events(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Each distinct unusable event with the ``reason`` and its number of ``occurrences``."""
+def judged_events(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Each distinct event with its number of ``occurrences``, and the ``reason`` if it is unusable."""
+    distinct = events.groupBy(*schemas.EVENT.names).agg(F.count("*").alias("occurrences"))
     known = users.selectExpr("id", "true AS known").distinct()
     reason = F.coalesce(_fault(), F.when(F.isnull("known"), "unknown_user"))
-    judged = lookup(events.select(*schemas.EVENT.names), known, "id", "left").withColumn("reason", reason)
-    return _counted_once(judged.where(present("reason")), "reason")
-
-
-def run_validated(events: DataFrame, users: DataFrame, tables: ReportTables, storage: str) -> Verdicts:
-    """Report all hours of the accepted events, and keep the others in ``<storage>/rejected_events``."""
-    spark, rejected, unique_users = events.sparkSession, rejected_events(events, users), one_row_per_user(users)
-    quarantine = VersionedTable(spark, f"{storage}/rejected_events", rejected.schema)
-    sound = _counted_once(events.where(_fault().isNull())).withColumn("events", F.lit(1))
-    with cached(hourly_sums(sound, unique_users, "events", "occurrences", skewed_like=lambda: events)) as sums:
-        # Every accepted event is in exactly one app's sum, so the sums also give the hours and the counts.
-        per_hour = sums.where(F.col("type") == APP_BYTES).groupBy(slot("timestamp", HOUR).alias("number"))
-        hours = per_hour.agg(F.sum("events").alias("events"), F.sum("occurrences").alias("rows")).collect()
-        write_together(
-            spark,
-            partial(tables.store, sums, unique_users, [Hour(hour.number) for hour in hours]),
-            partial(quarantine.replace, rejected),
-            partial(report_repeated_users, users, storage),
-        )
+    return lookup(distinct, known, "id", "left", costly=True).select(*distinct.columns, reason.alias("reason"))
+
+
+def run_validated(
+    events: DataFrame, users: DataFrame, tables: ReportTables, storage: str, hour: Hour | None = None
+) -> Verdicts:
+    """Report the accepted events, and keep the others in ``<storage>/rejected_events``. Each is judged once.
+
+    If the events are the folder of one ``hour``, only that hour is replaced, whatever their times say. Otherwise
+    all hours are in which their times lie.
+    """
+    spark, judged = events.sparkSession, materialize(judged_events(events, users), "judged-events")
+    accepted = F.isnull("reason")
+    tally = judged.groupBy(slot("timestamp", HOUR).alias("number"), accepted.alias("accepted"))
+    tally = tally.agg(F.count("*").alias("events"), F.sum("occurrences").alias("rows")).collect()
+    rows_by_hour = Counter({hour: 0} if hour else {})
+    for part in tally:
+        if hour or part.number is not None:
+            rows_by_hour[hour or Hour(part.number)] += part.rows
+
+    sums = matched_hourly_sums(judged.where(accepted).withColumn("copies", F.lit(1)))
+    write_together(
+        spark,
+        partial(tables.store, sums, one_row_per_user(users), {own: Basis(rows) for own, rows in rows_by_hour.items()}),
+        partial(publish, judged.where(~accepted), f"{storage}/rejected_events"),
+        partial(report_repeated_users, users, storage),
+    )
     verdicts = Verdicts(
-        accepted=sum(hour.events for hour in hours),
-        repeated=sum(hour.rows - hour.events for hour in hours),
-        rejected=quarantine.read().agg(sum_or_zero("occurrences")).first()[0],
+        accepted=sum(part.events for part in tally if part.accepted),
+        repeated=sum(part.rows - part.events for part in tally if part.accepted),
+        rejected=sum(part.rows for part in tally if not part.accepted),
     )
     log.info("%s", verdicts)
     return verdicts

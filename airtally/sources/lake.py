@@ -1,23 +1,20 @@
-"""The event lake: raw usage events in year, month, day and hour folders.
+"""The event lake: raw usage events in year, month, day and hour folders, which any Parquet reader can use.
 
 A storage folder holds::
 
-    data/                           the files that the archive stream appends
-    checkpoint/                     that stream's progress
-    compacted/version=N/            merged files, in the same hour folders
-    compacted/_replaced/version=N/  the names of the files that they stand in for
+    data/          the events that the archive stream appends
+    cold/          the hours that upkeep has retired, in the same layout
+    checkpoint/    the archive stream's progress
+    data_staging/  writes that are not complete yet
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
-from functools import reduce
 from typing import Protocol
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from airtally import schemas
 from airtally.functions.clock import HOUR, hour_columns, slot
@@ -25,17 +22,14 @@ from airtally.functions.hours import Hour, filed_under, in_hours
 from airtally.functions.nulls import present
 from airtally.schemas import HOUR_COLUMNS
 from airtally.tables import files
-from airtally.tables.parquet import Versions, folder_writer, no_rows, write_partitions
-
-# A file is known by its hour folder and its name, which stay the same when the storage folder is moved.
-_NAME_LEVELS = len(HOUR_COLUMNS) + 1
+from airtally.tables.growing import GrowingTable
 
 
 class EventSource(Protocol):
     """Events that can be read hour by hour."""
 
     def read(self, hours: Collection[Hour] | None = None) -> DataFrame:
-        """The events of these hours, or all events."""
+        """The events that are filed under these hours, or all events, with the hour columns that say where."""
 
 
 def events_per_hour(events: DataFrame) -> dict[Hour, int]:
@@ -61,18 +55,18 @@ class TimedEvents:
     events: DataFrame
 
     def read(self, hours: Collection[Hour] | None = None) -> DataFrame:
-        return self.events if hours is None else self.events.where(in_hours("timestamp", hours))
+        wanted = self.events if hours is None else self.events.where(in_hours("timestamp", hours))
+        return wanted.withColumns(hour_columns("timestamp"))
 
 
 class EventLake:
-    """The lake in a storage folder."""
+    """The lake in a storage folder. Reports read both of its tiers, so retiring an hour changes no total."""
 
     def __init__(self, spark: SparkSession, storage: str) -> None:
         self.spark = spark
-        self.data = f"{storage}/data"
         self.checkpoint = f"{storage}/checkpoint"
-        self.merged = Versions(spark, f"{storage}/compacted")
-        self.replaced = Versions(spark, f"{storage}/compacted/_replaced")
+        self.data = GrowingTable(spark, f"{storage}/data", schemas.LAKE_EVENT, HOUR_COLUMNS)
+        self.cold = GrowingTable(spark, f"{storage}/cold", schemas.LAKE_EVENT, HOUR_COLUMNS)
 
     def writer(self, events: DataFrame, files_per_hour: int | None = None) -> DataStreamWriter:
         """A stream writer that files every event once, under the UTC hour of its timestamp.
@@ -83,77 +77,23 @@ class EventLake:
         filed = events.select(*schemas.EVENT.names).withColumns(hour_columns("timestamp"))
         if files_per_hour is not None:
             filed = filed.repartition(files_per_hour)
-        return folder_writer(filed, self.data, self.checkpoint).partitionBy(*HOUR_COLUMNS)
+        return self.data.writer(filed, self.checkpoint)
 
     def append(self, filed_events: DataFrame) -> None:
-        """Add events that carry their hour columns, to a lake that ``writer`` does not fill."""
-        if self._has_file_log(self.data):
-            raise ValueError(f"{self.data} is written by a stream, whose file log would hide other files")
-        write_partitions(filed_events.select(*schemas.LAKE_EVENT.names), self.data, HOUR_COLUMNS, "append")
+        """Add events that carry their hour columns."""
+        self.data.append(filed_events)
+
+    def tiers(self) -> list[GrowingTable]:
+        """The folders in use."""
+        return [self.data, self.cold] if files.exists(self.spark, self.cold.path) else [self.data]
 
     def read(self, hours: Collection[Hour] | None = None) -> DataFrame:
-        return self.read_with_files(hours).select(*schemas.LAKE_EVENT.names)
+        folders = None if hours is None else {hour.folder for hour in hours}
+        recent, *retired = (tier.read(folders) for tier in self.tiers())
+        return recent.unionByName(*retired) if retired else recent
 
     def hours_written_since(self, since: Hour) -> set[Hour]:
         """The hours of the events in the files that were written from the start of ``since`` on."""
-        return set(events_per_hour(self.read_with_files().where(F.col("file_time") >= since.start)))
-
-    def read_with_files(self, hours: Collection[Hour] | None = None) -> DataFrame:
-        """Like ``read``, with each row's ``file`` (hour folder and name), ``file_size`` and ``file_time``."""
-        versions = self.replaced.complete()
-        replaced = self._replaced_files(versions, hours)
-        folders = {self.data: self._data_folders(hours), self.merged.path: self._merged_folders(versions, hours)}
-        about_file = [
-            F.substring_index("_metadata.file_path", "/", -_NAME_LEVELS).alias("file"),
-            F.col("_metadata.file_size"),
-            F.col("_metadata.file_modification_time").alias("file_time"),
-        ]
-        parts = [
-            self._scan(root, paths).select(*schemas.LAKE_EVENT.names, *about_file)
-            for root, within in folders.items()
-            if (paths := self._without(replaced, root, within, hours))
-        ]
-        if not parts:
-            no_file = StructType.fromDDL("file string, file_size long, file_time timestamp")
-            return no_rows(self.spark, StructType([*schemas.LAKE_EVENT, *no_file]))
-        return FiledEvents(reduce(DataFrame.unionByName, parts)).read(hours)
-
-    def _scan(self, root: str, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schemas.LAKE_EVENT).option("basePath", root).parquet(*paths)
-
-    def _has_file_log(self, root: str) -> bool:
-        return files.exists(self.spark, f"{root}/_spark_metadata")
-
-    def _data_folders(self, hours: Collection[Hour] | None) -> list[str]:
-        # A stream's file log tells committed files from those of failed tasks, and spares the listing.
-        if hours is None or self._has_file_log(self.data):
-            wanted = [self.data]
-        else:
-            wanted = [f"{self.data}/{hour.folder}" for hour in hours]
-        return [folder for folder in wanted if files.exists(self.spark, folder)]
-
-    def _merged_folders(self, versions: Sequence[int], hours: Collection[Hour] | None) -> list[str]:
-        if hours is None or not versions:
-            return [self.merged.folder(version) for version in versions]
-        complete = "version={" + ",".join(map(str, versions)) + "}"
-        found = (files.glob(self.spark, self.merged.path, f"{complete}/{hour.folder}") for hour in hours)
-        return [f"{self.merged.path}/{folder}" for folders in found for folder in folders]
-
-    def _replaced_files(self, versions: Sequence[int], hours: Collection[Hour] | None) -> set[str]:
-        if not versions:
+        if not files.exists(self.spark, self.data.path):
             return set()
-        lists = self.spark.read.parquet(*map(self.replaced.folder, versions))
-        return {name for (name,) in FiledEvents(lists).read(hours).select("file").collect()}
-
-    def _without(
-        self, replaced: set[str], root: str, folders: list[str], hours: Collection[Hour] | None
-    ) -> list[str]:
-        """The folders themselves, or their remaining files if some were replaced."""
-        if not replaced or not folders:
-            return folders
-        listed = map(unquote, self._scan(root, folders).inputFiles())
-        paths = {"/".join(path.split("/")[-_NAME_LEVELS:]): path for path in listed}
-        if replaced.isdisjoint(paths):
-            return folders
-        wanted = ("",) if hours is None else tuple(f"{hour.folder}/" for hour in hours)
-        return [path for name, path in paths.items() if name.startswith(wanted) and name not in replaced]
+        return set(events_per_hour(self.data.read().where(F.col("_metadata.file_modification_time") >= since.start)))

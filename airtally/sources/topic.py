@@ -1,15 +1,11 @@
 """The message topic."""
 
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# How far back a source looks to show what its traffic is like.
-RECENT = timedelta(minutes=10)
-
 
 class StreamSource(Protocol):
     """Anything that a live job can read: a Kafka topic, or a folder that receives files."""
@@ -19,9 +15,6 @@ class StreamSource(Protocol):
     def read_stream(self) -> DataFrame:
         """The records as a streaming DataFrame."""
 
-    def read_recent(self) -> DataFrame:
-        """The newest records as a batch, from which a job learns at its start which keys are hot."""
-
 
 def as_messages(records: DataFrame) -> DataFrame:
     """The records of Spark's Kafka source, with the columns of ``schemas.MESSAGE``."""
@@ -60,11 +53,3 @@ class KafkaTopic:
 
     def read_stream(self) -> DataFrame:
         return as_messages(self.spark.readStream.format("kafka").options(**self.options()).load())
-
-    def read_recent(self) -> DataFrame:
-        since = {
-            "startingTimestamp": str(int((datetime.now(UTC) - RECENT).timestamp() * 1000)),
-            "startingOffsetsByTimestampStrategy": "latest",
-        }
-        options = {name: value for name, value in self.options().items() if name != "startingOffsets"}
-        return as_messages(self.spark.read.format("kafka").options(**options, **since).load())

@@ -4,16 +4,19 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from airtally.functions.nulls import or_zero, present, sum_or_zero
 from airtally.operators.lookup import lookup
 from airtally.operators.parse import parse_events
 from airtally.operators.readings import device_counts, device_statistics, location_copies, sound_device_counts
+from airtally.operators.skew import HotKeys
 from airtally.operators.totals import LIVE_WINDOW
 from airtally.sources.dataset import Dataset
 from airtally.sources.topic import StreamSource
-from airtally.streaming.runner import Pace, run
+from airtally.streaming.runner import Pace, run, run_with_dimension
 from airtally.streaming.windows import per_window, with_lateness_limit
+from airtally.tables.roles import Dimension
 from airtally.tables.scratch import work_folder
 from airtally.tables.warehouse import FolderWarehouse, Warehouse
 
@@ -25,10 +28,10 @@ def _antenna_traffic(events: DataFrame) -> DataFrame:
     return with_lateness_limit(counted.select("timestamp", "antenna_id", or_zero("bytes").alias("bytes")))
 
 
-def live_devices_by_location(readings: StreamSource, antennas: DataFrame) -> DataFrame:
+def live_devices_by_location(readings: StreamSource, antennas: DataFrame, hot_keys: HotKeys = None) -> DataFrame:
     """Mean, largest and smallest device count per location and five-minute window."""
     counts, places = device_counts(readings.read_stream()), location_copies(antennas)
-    located = lookup(counts, places, "antenna_id", skewed_like=lambda: device_counts(readings.read_recent()))
+    located = lookup(counts, places, "antenna_id", hot_keys=hot_keys)
     statistics = device_statistics("value", F.isnotnull("value").cast("int"), "value", "value")
     windows = per_window(with_lateness_limit(located), LIVE_WINDOW, ["location"], *statistics)
     return windows.withColumnRenamed("window_start", "date")
@@ -64,6 +67,20 @@ def run_windows(windows: DataFrame, warehouse: Warehouse, name: str, storage: st
     return table.read()
 
 
+def run_devices_by_location(
+    readings: StreamSource, antennas: Dimension, warehouse: Warehouse, name: str, storage: str, pace: Pace
+) -> DataFrame:
+    """Like ``run_windows`` for ``live_devices_by_location``, with new antennas taken up while the job runs."""
+    table = warehouse.windows(name, live_devices_by_location(readings, antennas.read()).schema)
+
+    def writers(hot_keys: HotKeys) -> list[DataStreamWriter]:
+        windows = live_devices_by_location(readings, antennas.read(), hot_keys)
+        return [table.writer(windows, f"{storage}/{name}_checkpoint")]
+
+    run_with_dimension(readings.spark, pace, antennas, writers)
+    return table.read()
+
+
 def _closed_windows(windows: DataFrame, name: str, pace: Pace) -> DataFrame:
     storage = work_folder(windows.sparkSession, name)
     return run_windows(windows, FolderWarehouse(windows.sparkSession, storage), name, storage, pace)
@@ -71,9 +88,9 @@ def _closed_windows(windows: DataFrame, name: str, pace: Pace) -> DataFrame:
 
 def stream_devices_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the recorded readings, and return the closed five-minute device counts per location."""
-    data = Dataset(spark, data_dir)
-    windows = live_devices_by_location(data.antenna_readings, data.antenna_metadata.read())
-    return _closed_windows(windows, "devices_by_location", Pace.backlog(data.antenna_readings))
+    data, storage = Dataset(spark, data_dir), work_folder(spark, "devices-by-location")
+    warehouse, pace = FolderWarehouse(spark, storage), Pace.backlog(data.antenna_readings)
+    return run_devices_by_location(data.antenna_readings, data.antenna_metadata, warehouse, "devices", storage, pace)
 
 
 def stream_sliding_antenna_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airtally import schemas
+from airtally.operators.skew import HotKeys
 from airtally.sources.dataset import Dataset
 from airtally.sources.topic import StreamSource
 from airtally.streaming.runner import Pace, run_with_dimension
@@ -29,8 +30,8 @@ def run_preview(source: StreamSource, users: Dimension, storage: str, pace: Pace
                 screen.replace(closed.where(F.unix_seconds("timestamp") == newest))
                 screen.read().orderBy(F.desc("value"), "type", "id").show(lines, truncate=40)
 
-    def writers() -> list[DataStreamWriter]:
-        totals = streamed_totals(source, users).writeStream.foreachBatch(show)
+    def writers(hot_keys: HotKeys) -> list[DataStreamWriter]:
+        totals = streamed_totals(source, users, hot_keys=hot_keys).writeStream.foreachBatch(show)
         return [totals.option("checkpointLocation", f"{storage}/preview_checkpoint")]
 
     run_with_dimension(source.spark, pace, users, writers)
@@ -41,8 +42,8 @@ def run_preview(source: StreamSource, users: Dimension, storage: str, pace: Pace
 def run_console(source: StreamSource, users: Dimension, storage: str, pace: Pace, lines: int = 20) -> None:
     """Print the first lines of every batch of closed totals through Spark's console sink, for debugging."""
 
-    def writers() -> list[DataStreamWriter]:
-        totals = streamed_totals(source, users).writeStream.format("console")
+    def writers(hot_keys: HotKeys) -> list[DataStreamWriter]:
+        totals = streamed_totals(source, users, hot_keys=hot_keys).writeStream.format("console")
         return [totals.options(numRows=lines, truncate=False, checkpointLocation=f"{storage}/console_checkpoint")]
 
     run_with_dimension(source.spark, pace, users, writers)

@@ -1,21 +1,35 @@
 """Cleaning of the message stream: unusable messages are set aside, and resent ones are stored once."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from airtally import schemas
-from airtally.functions.clock import hour_columns, interval
+from airtally.functions.clock import HOUR, hour_columns, interval, micros, slot
+from airtally.functions.hours import Hour
 from airtally.functions.nulls import present
 from airtally.operators.parse import with_event_fields
 from airtally.sources.dataset import Dataset
-from airtally.sources.lake import EventLake, events_per_hour
+from airtally.sources.lake import EventLake
 from airtally.sources.topic import StreamSource
 from airtally.streaming.runner import Pace, run
-from airtally.tables.parquet import folder_writer, read_folder
+from airtally.tables.growing import GrowingTable
+from airtally.tables.parquet import Versions, read_folder
 from airtally.tables.scratch import cached, work_folder
 
+# How long the stream's state remembers an event. A resumed stream may shorten this, but not lengthen it.
+REMEMBERED_FOR = timedelta(hours=4)
+
+_POSITION = ["partition_no", "offset_no"]
+_REASON = StructField("reason", StringType())
+_VERDICT = StructType(
+    [*(schemas.MESSAGE[name] for name in _POSITION), _REASON, StructField("released", BooleanType()), *schemas.EVENT]
+)
+_DISTINCT_EVENT = StructType([*schemas.LAKE_EVENT, StructField("first_seen_micros", LongType())])
+
 
 def rejection_reason() -> Column:
     """Why a parsed message cannot be metered, or null if it can: it needs a time and a user id."""
@@ -27,52 +41,86 @@ def rejection_reason() -> Column:
     )
 
 
-def run_quarantine(source: StreamSource, storage: str, pace: Pace) -> DataFrame:
-    """Sort each message into the lake ``<storage>/accepted`` or into ``<storage>/quarantine``.
+def quarantine_table(spark: SparkSession, storage: str) -> GrowingTable:
+    """The records that were set aside, whole, in a folder per ``reason``."""
+    return GrowingTable(spark, f"{storage}/quarantine", StructType([*schemas.MESSAGE, _REASON]), ["reason"])
 
-    The quarantine, which is returned, keeps the whole record with its ``reason``.
-    """
+
+def run_quarantine(source: StreamSource, storage: str, pace: Pace) -> DataFrame:
+    """Sort each message into the lake ``<storage>/accepted`` or into ``<storage>/quarantine``, which is returned."""
     messages = with_event_fields(source.read_stream()).withColumn("reason", rejection_reason())
-    spark, path = messages.sparkSession, f"{storage}/quarantine"
-    rejected = messages.where(present("reason")).select(*schemas.MESSAGE.names, "reason")
+    spark, quarantine = messages.sparkSession, quarantine_table(messages.sparkSession, storage)
     run(
         spark,
         pace,
         EventLake(spark, f"{storage}/accepted").writer(messages.where("reason IS NULL"), pace.files_per_hour),
-        folder_writer(rejected, path, f"{storage}/quarantine_checkpoint"),
+        quarantine.writer(messages.where(present("reason")), f"{storage}/quarantine_checkpoint"),
     )
-    return read_folder(spark, path, rejected.schema)
+    return quarantine.read()
 
 
-def store_new_events(events: DataFrame, lake: EventLake) -> None:
-    """Append the events that the lake does not hold yet, each once. Repeating the call adds nothing.
-
-    A copy has its original's time, so only the hours that the events lie in are compared.
-    """
-    with cached(events.select(*schemas.EVENT.names).distinct()) as distinct:
-        if hours := events_per_hour(distinct):
-            new, stored = distinct.alias("new"), lake.read(hours).alias("stored")
-            same = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in schemas.EVENT.names]
-            lake.append(new.join(stored, same, "left_anti").withColumns(hour_columns("timestamp")))
+def _carry_out(replays: Versions, number: int, storage: str) -> DataFrame:
+    """Move a replay's released events from the quarantine to the accepted ones. Both steps are safe to repeat."""
+    spark, quarantine = replays.spark, quarantine_table(replays.spark, storage)
+    verdicts = read_folder(spark, replays.folder(number), _VERDICT)
+    released, accepted = verdicts.where("released"), EventLake(spark, f"{storage}/accepted").data
+    accepted.append_once(released.withColumns(hour_columns("timestamp")), "quarantine-replay", number)
+    quarantine.finish_rewrite()
+    leaving = quarantine.read().join(released, _POSITION, "left_semi").groupBy(quarantine.folder_column()).count()
+    leaving = dict(leaving.collect())
+    quarantine.rewrite(leaving, lambda held: held.join(released, _POSITION, "left_anti"), -sum(leaving.values()))
+    return verdicts
 
 
-def run_dedup(source: StreamSource, storage: str, pace: Pace, resent_within: timedelta | None = None) -> DataFrame:
-    """Keep each distinct event that has a time and an id once in the lake ``<storage>/distinct``, and return it.
+def replay_quarantine(spark: SparkSession, storage: str) -> DataFrame:
+    """Read the quarantined payloads again with repairs, and release those that now have a time and a user id.
 
-    That lake is the job's memory, so a copy is recognised however late it comes, but each batch reads the stored
-    hours that it touches. If devices only resend within some time, give ``resent_within``: events are then
-    remembered for that long in the stream's state, by the broker's clock, and nothing is read back.
+    The verdicts are stored in ``<storage>/replays`` before anything moves, and are returned. A replay first
+    completes the one before it, so no event is added twice or lost. Run it between runs of the quarantine stream.
+    """
+    replays = Versions(spark, f"{storage}/replays")
+    for latest in replays.complete()[-1:]:
+        _carry_out(replays, latest, storage)
+    repaired, number = with_event_fields(quarantine_table(spark, storage).read(), repair=True), replays.unused()
+    replays.write(repaired.withColumn("released", present("timestamp", "id")).select(*_VERDICT.names), number)
+    return _carry_out(replays, number, storage)
+
+
+def _store_new_events(batch: DataFrame, number: int, table: GrowingTable, remembered_for: timedelta) -> None:
+    """Append the events that the state let through, unless they were stored so long ago that it forgot them."""
+    with cached(batch) as events:
+        # A copy has its original's time, so only the hours that the events lie in are compared.
+        seen_at = dict(events.groupBy(slot("timestamp", HOUR)).max("first_seen_micros").collect())
+        forgotten_until = max(seen_at.values(), default=0) - micros(remembered_for)
+        stored = table.read({Hour(hour).folder for hour in seen_at})
+        forgotten = stored.where(F.col("first_seen_micros") <= forgotten_until).alias("stored")
+        same = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in schemas.EVENT.names]
+        new = events.alias("new").join(forgotten, same, "left_anti").withColumns(hour_columns("timestamp"))
+        table.append_batch(new.hint("rebalance", *schemas.HOUR_COLUMNS), number)
+
+
+def run_dedup(source: StreamSource, storage: str, pace: Pace, remembered_for: timedelta = REMEMBERED_FOR) -> DataFrame:
+    """Keep each distinct event that has a time and an id once in ``<storage>/distinct/data``, and return them.
+
+    A copy is recognised however late it comes. The stream's state holds the events of the last ``remembered_for``
+    by the job's own clock, which no device can upset. A batch is compared only with the stored events that are older
+    than that, in the hours that it touches. Under live traffic there are hardly any, and Parquet's statistics skip
+    the other files.
     """
-    parsed = with_event_fields(source.read_stream()).select("received_at", *schemas.EVENT.names)
-    events = parsed.where(present("timestamp", "id"))
-    lake = EventLake(source.spark, f"{storage}/distinct")
-    if resent_within is None:
-        writer = events.writeStream.foreachBatch(lambda batch, _batch_id: store_new_events(batch, lake))
-    else:
-        remembered = events.withWatermark("received_at", interval(resent_within))
-        writer = lake.writer(remembered.dropDuplicatesWithinWatermark(schemas.EVENT.names), pace.files_per_hour)
-    run(source.spark, pace, writer.option("checkpointLocation", lake.checkpoint))
-    return lake.read().select(*schemas.EVENT.names)
+    table = GrowingTable(source.spark, f"{storage}/distinct/data", _DISTINCT_EVENT, schemas.HOUR_COLUMNS)
+    unknown_to_state = (
+        with_event_fields(source.read_stream())
+        .where(present("timestamp", "id"))
+        .select(*schemas.EVENT.names, F.current_timestamp().alias("seen"))
+        # Spark keeps a key until the watermark, which trails by the delay, has passed its time plus the delay.
+        .withWatermark("seen", interval(remembered_for / 2 + timedelta(seconds=1)))
+        .dropDuplicatesWithinWatermark(schemas.EVENT.names)
+        .select(*schemas.EVENT.names, F.unix_micros("seen").alias("first_seen_micros"))
+    )
+    store = partial(_store_new_events, table=table, remembered_for=remembered_for)
+    writer = unknown_to_state.writeStream.foreachBatch(store)
+    run(source.spark, pace, writer.option("checkpointLocation", f"{storage}/distinct/checkpoint"))
+    return table.read().select(*schemas.EVENT.names)
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +131,13 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.select("partition_no", "offset_no", "received_at", "reason", payload_size)
 
 
+def quarantine_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the recorded messages, work off the quarantine, and return each of its records after repair."""
+    messages, storage = Dataset(spark, data_dir).device_messages, work_folder(spark, "quarantine-replay")
+    run_quarantine(messages, storage, Pace.backlog(messages))
+    return replay_quarantine(spark, storage)
+
+
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove resent messages from the recorded stream, and return the stored events."""
     messages = Dataset(spark, data_dir).device_messages

@@ -28,9 +28,6 @@ class Replay:
     def read_stream(self) -> DataFrame:
         return replace(self._recording, path=f"{self._folder}/delivered-*").read_stream()
 
-    def read_recent(self) -> DataFrame:
-        return self._recording.read_recent()
-
     def deliveries(self) -> Iterator[int]:
         """Let the next delivery appear in the stream and yield its number, from 1."""
         spark, waiting = self.spark, f"{self._folder}/waiting"

@@ -11,6 +11,7 @@ from typing import Self
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from airtally.operators.skew import HotKeys, hot_keys_of
 from airtally.session import session_settings
 from airtally.sources.dataset import ParquetInput
 from airtally.tables.roles import Dimension
@@ -85,22 +86,24 @@ def run_with_dimension(
     spark: SparkSession,
     pace: Pace,
     dimension: Dimension,
-    writers: Callable[[], Iterable[DataStreamWriter]],
-    replan_after: timedelta = timedelta(hours=6),
+    writers: Callable[[HotKeys], Iterable[DataStreamWriter]],
 ) -> None:
-    """Like ``run``, for queries that join to a table which may change.
+    """Like ``run``, for queries that join to a table. ``writers`` plans them, given the stream's hot keys.
 
-    Spark reads a database table anew in every batch, but keeps to the files that a Parquet table had at the
-    start. When those change, the queries are planned again and resume from their checkpoints. They are also
-    planned again after ``replan_after``, because other keys may have become hot.
+    The queries are planned again, and resume from their checkpoints, when the table has a new revision or when
+    their batches show a hot key that the plan does not spread.
     """
+    hot_keys = None
     while True:
-        revision, outdated_at = dimension.revision(), time.monotonic() + replan_after.total_seconds()
-        with running(spark, pace, *writers()) as queries:
+        revision = dimension.revision()
+        with running(spark, pace, *writers(hot_keys)) as queries:
             while not _ended(queries, within=pace.interval):
-                outdated = dimension.revision() != revision or time.monotonic() >= outdated_at
+                seen = hot_keys_of(spark, queries)
+                wanted = hot_keys if seen is None else seen.union(hot_keys or ())
+                outdated = wanted != hot_keys or dimension.revision() != revision
                 # Every plan may finish a batch first, or a long one could be interrupted for ever.
                 if outdated and all(query.lastProgress is not None for query in queries):
+                    hot_keys = wanted
                     break
             else:
                 return

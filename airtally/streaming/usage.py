@@ -8,37 +8,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airtally import schemas
-from airtally.operators.lookup import KeyProfile
+from airtally.functions.hours import Hour, in_hours
 from airtally.operators.parse import parse_events
+from airtally.operators.skew import HotKeys
 from airtally.operators.totals import ALL_METRICS, ANTENNA_BYTES, APP_BYTES, LIVE_WINDOW, by_metric
 from airtally.operators.users import match_users
 from airtally.sources.dataset import Dataset
-from airtally.sources.lake import EventLake
+from airtally.sources.lake import EventLake, EventSource
 from airtally.sources.topic import StreamSource
 from airtally.streaming.replay import Replay
 from airtally.streaming.runner import Pace, run, run_with_dimension, running
 from airtally.streaming.windows import per_window, with_lateness_limit
 from airtally.tables.roles import Dimension, WindowTable
-from airtally.tables.scratch import work_folder
+from airtally.tables.scratch import materialize, work_folder
 from airtally.tables.warehouse import LIVE_TABLE, FolderWarehouse
 
 
 def live_totals(
-    events: DataFrame, users: DataFrame, metrics: Collection[str] = ALL_METRICS, skewed_like: KeyProfile | None = None
+    events: DataFrame, users: DataFrame, metrics: Collection[str] = ALL_METRICS, hot_keys: HotKeys = None
 ) -> DataFrame:
     """Metric rows per five-minute window; a stream emits each when its window closes.
 
     An event counts once per row of its user. Events of unknown users neither count nor close windows.
     """
-    counted = by_metric(with_lateness_limit(match_users(events, users, skewed_like=skewed_like)), metrics)
+    counted = by_metric(with_lateness_limit(match_users(events, users, hot_keys=hot_keys)), metrics)
     totals = per_window(counted, LIVE_WINDOW, ["type", "id"], F.expr("sum(bytes * copies) AS value"))
     return totals.selectExpr("window_start AS timestamp", "id", "value", "type")
 
 
-def streamed_totals(source: StreamSource, users: Dimension, metrics: Collection[str] = ALL_METRICS) -> DataFrame:
+def streamed_totals(
+    source: StreamSource, users: Dimension, metrics: Collection[str] = ALL_METRICS, hot_keys: HotKeys = None
+) -> DataFrame:
     """The live totals of a source of messages."""
-    events = parse_events(source.read_stream())
-    return live_totals(events, users.read(), metrics, skewed_like=lambda: parse_events(source.read_recent()))
+    return live_totals(parse_events(source.read_stream()), users.read(), metrics, hot_keys)
 
 
 def _archive_writer(source: StreamSource, storage: str, pace: Pace) -> DataStreamWriter:
@@ -65,14 +67,24 @@ def run_usage_stream(
     repeating rows. If either part fails, the job fails.
     """
 
-    def writers() -> Iterator[DataStreamWriter]:
+    def writers(hot_keys: HotKeys) -> Iterator[DataStreamWriter]:
         if archive:
             yield _archive_writer(source, storage, pace)
-        yield table.writer(streamed_totals(source, users, metrics), f"{storage}/totals_checkpoint")
+        yield table.writer(streamed_totals(source, users, metrics, hot_keys), f"{storage}/totals_checkpoint")
 
     run_with_dimension(source.spark, pace, users, writers)
 
 
+def repair_live_totals(hours: Collection[Hour], lake: EventSource, users: DataFrame, table: WindowTable) -> None:
+    """Replace the stored windows of these hours with totals from the lake, late events included.
+
+    Windows after the newest stored one are left to the stream, which would otherwise add them a second time.
+    """
+    (newest,) = table.read().agg(F.max(F.unix_seconds("timestamp"))).first()
+    totals = live_totals(lake.read(hours).where(in_hours("timestamp", hours)), users)
+    table.replace_windows(materialize(totals.where(F.unix_seconds("timestamp") <= newest), "live-totals"), hours)
+
+
 def _new_storage(spark: SparkSession) -> tuple[str, WindowTable]:
     storage = work_folder(spark, "usage-stream")
     return storage, FolderWarehouse(spark, storage).windows(LIVE_TABLE, schemas.METRIC)
@@ -129,6 +141,6 @@ def stream_late_rows(
 
 
 def live_totals_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-minute totals computed from the lake, late events included, to repair the table after an outage."""
+    """The five-minute totals computed from the lake, late events included: what a repair would store."""
     data = Dataset(spark, data_dir)
     return live_totals(data.usage_events.read(), data.user_metadata.read())

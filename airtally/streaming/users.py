@@ -1,6 +1,6 @@
 """Live tables about users: enriched events, quota alerts and each user's latest state."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,25 +8,29 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from airtally import schemas
-from airtally.functions.clock import HOUR, hour_start
-from airtally.functions.hours import in_hours
-from airtally.functions.nulls import present, sum_or_zero
+from airtally.functions.clock import hour_columns
+from airtally.functions.nulls import or_zero, present, sum_or_zero
 from airtally.operators.parse import parse_events, with_event_fields
-from airtally.operators.users import enrich, largest_quotas
+from airtally.operators.usage import hourly_usage, with_quota
+from airtally.operators.users import enrich
 from airtally.plans.users.loading import provision
+from airtally.schemas import HOUR_COLUMNS
 from airtally.sources.dataset import Dataset
 from airtally.sources.lake import events_per_hour
 from airtally.sources.topic import StreamSource
 from airtally.streaming.replay import Replay
 from airtally.streaming.runner import Pace, run, running
-from airtally.streaming.windows import per_window, with_lateness_limit
-from airtally.tables.parquet import BatchTable, KeyedTable
+from airtally.tables.growing import GrowingTable
+from airtally.tables.parquet import BatchTable, KeyedTable, PartitionedTable
 from airtally.tables.roles import Dimension
 from airtally.tables.scratch import cached, work_folder
 from airtally.tables.warehouse import FolderWarehouse
 
 _POSITION = ("partition_no", "offset_no")
 _ALERT_KEY = ("id", "hour_start")
+_USAGE = StructType().add("id", "string").add("hour_start", "timestamp").add("usage", "long")
+_USAGE_SUM = StructType([*_USAGE]).add("batch", "long")
+_ALERT = StructType([*_USAGE, schemas.USER["quota"]])
 
 
 def enriched_table(spark: SparkSession, storage: str) -> BatchTable:
@@ -41,51 +45,38 @@ def enrichment_writer(source: StreamSource, users: Dimension, storage: str) -> D
     table = enriched_table(events.sparkSession, storage)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.append(enrich(batch, users.read()), batch_id)
+        with cached(batch) as parsed:
+            table.append(enrich(parsed, users.read()), batch_id)
 
     return events.writeStream.foreachBatch(store).option("checkpointLocation", f"{storage}/enriched_checkpoint")
 
 
-def _hourly_usage(events: DataFrame, forget_after: timedelta | None) -> DataFrame:
-    counted = events.where(present("timestamp", "id"))
-    usage = sum_or_zero("bytes").alias("usage")
-    if forget_after is None:
-        return counted.groupBy("id", hour_start("timestamp").alias("hour_start")).agg(usage)
-    hours = per_window(with_lateness_limit(counted, forget_after), HOUR, ["id"], usage)
-    return hours.withColumnRenamed("window_start", "hour_start")
+def _add_batch(stored: DataFrame, added: DataFrame, batch_id: int) -> DataFrame:
+    """The stored sums plus those of a batch. A sum that already names the batch has taken it in before."""
+    usage = or_zero("usage") + F.when(F.col("batch") == batch_id, 0).otherwise(or_zero("added"))
+    merged = stored.join(added, list(_ALERT_KEY), "full")
+    return merged.withColumns({"usage": usage, "batch": F.lit(batch_id).cast("long"), **hour_columns("hour_start")})
 
 
-def _alert_changes(changed: DataFrame, users: DataFrame, standing: DataFrame) -> DataFrame:
-    """The changed user hours that are over quota, and as ``withdrawn`` the standing alerts that no longer are."""
-    hours = events_per_hour(changed.withColumnRenamed("hour_start", "timestamp"))
-    raised = standing.where(in_hours("hour_start", hours)).select(*_ALERT_KEY, F.lit(True).alias("raised"))
-    return (
-        changed.join(largest_quotas(users), "id", "left")
-        .join(raised, list(_ALERT_KEY), "left")
-        .withColumn("withdrawn", F.expr("quota IS NULL OR usage <= quota"))
-        .where("raised OR NOT withdrawn")
-    )
-
-
-def run_quota_alerts(
-    source: StreamSource, users: Dimension, storage: str, pace: Pace, forget_after: timedelta | None = None
-) -> DataFrame:
+def run_quota_alerts(source: StreamSource, users: Dimension, storage: str, pace: Pace) -> DataFrame:
     """Keep the user hours that are over quota so far in ``<storage>/quota_alerts``, which is returned.
 
     An alert is stored by the batch that passes the quota. Later batches update it, or withdraw it if refunds
-    bring the sum back. No event is too late, unless ``forget_after`` bounds how long an hour's sums are kept.
+    bring the sum back. Sums and alerts lie in hour folders and the stream has no state, so no event is too late, and
+    a batch reads and writes only the hours that it touches.
     """
-    usage = _hourly_usage(parse_events(source.read_stream()), forget_after)
-    schema = StructType([*usage.schema, schemas.USER["quota"]])
-    alerts = KeyedTable(source.spark, f"{storage}/quota_alerts", schema, _ALERT_KEY)
+    sums = GrowingTable(source.spark, f"{storage}/quota_usage", schemas.with_hour_columns(_USAGE_SUM), HOUR_COLUMNS)
+    alerts = PartitionedTable(source.spark, f"{storage}/quota_alerts", schemas.with_hour_columns(_ALERT), HOUR_COLUMNS)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as changed:
-            alerts.upsert(_alert_changes(changed, users.read(), alerts.before(batch_id)), batch_id)
+        with cached(hourly_usage(batch).withColumnRenamed("usage", "added")) as added:
+            folders = {hour.folder for hour in events_per_hour(added.withColumnRenamed("hour_start", "timestamp"))}
+            sums.rewrite(folders, lambda stored: _add_batch(stored, added, batch_id), row_change=None)
+        alerts.replace(with_quota(sums.read(folders), users.read()).where("usage > quota"), folders)
 
-    writer = usage.writeStream.outputMode("update").foreachBatch(store)
+    writer = parse_events(source.read_stream()).select("timestamp", "id", "bytes").writeStream.foreachBatch(store)
     run(source.spark, pace, writer.option("checkpointLocation", f"{storage}/quota_alerts_checkpoint"))
-    return alerts.read()
+    return alerts.read().select(*_ALERT.names)
 
 
 def user_states(messages: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The few file system calls that the DataFrame API lacks, for any file system that Hadoop can reach."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -55,6 +57,36 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, or if the target exists, move its visible contents there."""
+    if exists(spark, target):
+        move_contents(spark, source, target)
+    else:
+        make_folder(spark, target.rpartition("/")[0])
+        rename(spark, source, target)
+
+
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files and partition folders of one folder to another. Names starting with _ or . stay."""
+    for name in glob(spark, source, "[^_.]*"):
+        move = move_folder if "=" in name else rename
+        move(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make the text the content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder with all that is in it. Only for work folders that this run has made."""
     file_system, location = _locate(spark, path)

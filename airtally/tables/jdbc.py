@@ -4,8 +4,8 @@ Spark's JDBC writer commits task by task, so a failed job leaves half a result a
 rows twice. Here the executors fill a staging table in parallel, and one transaction publishes it.
 """
 
-from collections.abc import Collection, Hashable, Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Collection, Hashable, Iterator, Mapping
+from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 from uuid import uuid4
@@ -16,8 +16,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from airtally.functions.clock import HOUR, slot, slot_start
-from airtally.functions.hours import Hour, filing_hour
+from airtally.functions.hours import Hour, filing_hour, in_hours
 from airtally.tables.parquet import no_rows
+from airtally.tables.roles import Basis
+
+# For a report row that stems from a misfiled event, the hour whose run stored it.
+_FILED_UNDER = "filed_under"
 
 
 @dataclass(frozen=True)
@@ -110,6 +114,7 @@ class JdbcTable:
 
     In the last two roles, a companion table ``<name>_periods`` lists the stored hours or windows. It changes
     in the same transaction as the rows, and starts out with the periods that the table already holds.
+    If an hour's run ever yields rows of another hour, the table gets a column ``filed_under`` that tells them apart.
     """
 
     database: Database
@@ -123,7 +128,9 @@ class JdbcTable:
         return stored.select(*(F.col(f.name).cast(f.dataType).alias(f.name, metadata={}) for f in self.schema))
 
     def revision(self) -> Hashable:
-        return None
+        """Every read shows the current rows, so only a table that has doubled or halved needs new plans."""
+        (count,) = self.database.read(f'(SELECT COUNT(*) AS "size" FROM {self.name}) counted').first()
+        return int(count).bit_length()
 
     def create(self) -> None:
         self.database.write(no_rows(self.database.spark, self.schema), self.name, "ignore")
@@ -137,40 +144,64 @@ class JdbcTable:
         with self.database.staged(rows.select(*self.schema.names)) as staged:
             self.database.transact(f"DELETE FROM {self.name}", self._insert(staged))
 
-    def hours(self, among: Collection[Hour] | None = None) -> set[Hour]:
-        self._create_with_periods()
-        numbers = self.database.read(self._periods).select(slot("period", HOUR))
-        finished = {Hour(number) for (number,) in numbers.collect()}
-        return finished if among is None else finished.intersection(among)
+    def erase(self, without: Callable[[DataFrame], DataFrame]) -> None:
+        self.replace(without(self.read()))
 
-    def append_hours(self, rows: DataFrame, hours: Collection[Hour]) -> None:
-        self._store_hours(rows, hours, replace=False)
+    def bases(self, among: Collection[Hour]) -> dict[Hour, Basis]:
+        self._create_with_periods()
+        noted = self.database.read(self._periods).select(slot("period", HOUR), *Basis._fields).dropna()
+        stored = {Hour(number): Basis(*basis) for number, *basis in noted.collect()}
+        return {hour: stored[hour] for hour in among if hour in stored}
 
-    def replace_hours(self, rows: DataFrame, hours: Collection[Hour]) -> None:
-        self._store_hours(rows, hours, replace=True)
+    def replace_hours(self, rows: DataFrame, bases: Mapping[Hour, Basis]) -> None:
+        if not bases:
+            return
+        self._create_with_periods()
+        filed = rows.select(*self.schema.names, F.nullif(filing_hour(bases), F.col("timestamp")).alias(_FILED_UNDER))
+        with self.database.staged(filed) as staged, self.database.staged(self._basis_rows(bases)) as periods:
+            filing = [_FILED_UNDER] if self._has_filing_column(staged) else []
+            period = f'COALESCE("{_FILED_UNDER}", "timestamp")' if filing else '"timestamp"'
+            self.database.transact(
+                f'DELETE FROM {self.name} WHERE {period} IN (SELECT "period" FROM {periods})',
+                f'DELETE FROM {self._periods} WHERE "period" IN (SELECT "period" FROM {periods})',
+                self._insert(staged, *filing),
+                f'INSERT INTO {self._periods} SELECT "period", "events", "misfiled" FROM {periods}',
+            )
 
     def writer(self, windows: DataFrame, checkpoint: str) -> DataStreamWriter:
         self._create_with_periods()
         return windows.writeStream.foreachBatch(self._append_windows).option("checkpointLocation", checkpoint)
 
-    def _append_windows(self, windows: DataFrame, _batch_id: int) -> None:
-        rows = windows.select(*self.schema.names, F.col(self.time_column).alias("period"))
-        with self.database.staged(rows) as staged:
-            self.database.transact(*self._insert_new_periods(staged, staged))
-
-    def _store_hours(self, rows: DataFrame, hours: Collection[Hour], replace: bool) -> None:
-        if not hours:
-            return
+    def replace_windows(self, rows: DataFrame, hours: Collection[Hour]) -> None:
         self._create_with_periods()
-        numbers = self.database.spark.range(1).select(F.explode(F.lit([h.number for h in hours])).alias("no"))
-        starts = numbers.select(slot_start(F.col("no"), HOUR).alias("period"))
-        filed = rows.select(*self.schema.names, filing_hour(hours).alias("period"))
-        with self.database.staged(filed) as staged, self.database.staged(starts) as periods:
-            clear = [
+        outdated = self.database.read(self._periods).select("period").where(in_hours("period", hours))
+        with self._staged_windows(rows) as staged, self.database.staged(outdated) as periods:
+            self.database.transact(
                 f'DELETE FROM {self.name} WHERE "{self.time_column}" IN (SELECT "period" FROM {periods})',
                 f'DELETE FROM {self._periods} WHERE "period" IN (SELECT "period" FROM {periods})',
-            ]
-            self.database.transact(*(clear if replace else []), *self._insert_new_periods(staged, periods))
+                *self._insert_new_windows(staged),
+            )
+
+    def _append_windows(self, windows: DataFrame, _batch_id: int) -> None:
+        with self._staged_windows(windows) as staged:
+            self.database.transact(*self._insert_new_windows(staged))
+
+    def _staged_windows(self, windows: DataFrame) -> AbstractContextManager[str]:
+        return self.database.staged(windows.select(*self.schema.names, F.col(self.time_column).alias("period")))
+
+    def _basis_rows(self, bases: Mapping[Hour, Basis]) -> DataFrame:
+        values = ", ".join(f"({hour.number}, {basis.events}L, {basis.misfiled}L)" for hour, basis in bases.items())
+        rows = self.database.spark.sql(f"VALUES {values}").toDF("number", *Basis._fields)
+        return rows.select(slot_start(F.col("number"), HOUR).alias("period"), *Basis._fields)
+
+    def _has_filing_column(self, staged: str) -> bool:
+        """Whether the table has that column, which is added if one of the staged rows needs it."""
+        if _FILED_UNDER in self.database.read(self.name).columns:
+            return True
+        if self.database.read(f'(SELECT "row_no" FROM {staged} WHERE "{_FILED_UNDER}" IS NOT NULL) strays').isEmpty():
+            return False
+        self.database.transact(f'ALTER TABLE {self.name} ADD COLUMN "{_FILED_UNDER}" TIMESTAMP')
+        return True
 
     @property
     def _periods(self) -> str:
@@ -179,15 +210,16 @@ class JdbcTable:
     def _create_with_periods(self) -> None:
         self.create()
         stored = self.read().select(F.col(self.time_column).alias("period")).dropna().distinct()
-        self.database.write(stored, self._periods, "ignore")
+        unknown_basis = dict.fromkeys(Basis._fields, F.lit(None).cast("long"))
+        self.database.write(stored.withColumns(unknown_basis), self._periods, "ignore")
 
-    def _insert(self, staged: str) -> str:
-        columns = ", ".join(f'"{name}"' for name in self.schema.names)
+    def _insert(self, staged: str, *more_columns: str) -> str:
+        columns = ", ".join(f'"{name}"' for name in [*self.schema.names, *more_columns])
         return f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staged}"
 
-    def _insert_new_periods(self, staged: str, periods: str) -> list[str]:
+    def _insert_new_windows(self, staged: str) -> list[str]:
         is_new = f'NOT EXISTS (SELECT 1 FROM {self._periods} known WHERE known."period" = staged."period")'
         return [
             f"{self._insert(staged)} WHERE {is_new}",
-            f'INSERT INTO {self._periods} SELECT DISTINCT "period" FROM {periods} WHERE {is_new}',
+            f'INSERT INTO {self._periods} ("period") SELECT DISTINCT "period" FROM {staged} WHERE {is_new}',
         ]

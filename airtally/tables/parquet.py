@@ -5,19 +5,18 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from airtally.functions.clock import hour_columns
-from airtally.functions.hours import Hour, filing_hour, in_hours
-from airtally.schemas import HOUR_COLUMNS, with_hour_columns
 from airtally.session import session_settings
 from airtally.tables import files
 
 # Opening a folder costs more than filling a small one, so many small folders still get all cores.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+# Spark lists more than 32 folders by a job with a task for each, which takes longer than listing a thousand.
+_LIST_HERE = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -49,36 +48,11 @@ def write_together(spark: SparkSession, *writes: Callable[[], object]) -> None:
     Returns when all have ended, and raises if any of them failed.
     """
     # The settings are held throughout, or one write would put them back while another still needs them.
-    with session_settings(spark, _SPREAD_SMALL_WRITES), ThreadPoolExecutor() as pool:
+    with session_settings(spark, _SPREAD_SMALL_WRITES | _LIST_HERE), ThreadPoolExecutor() as pool:
         for outcome in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
             outcome.result()
 
 
-def folder_writer(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
-    """A stream writer that appends every row to a folder exactly once. A folder takes only one stream."""
-    spark = rows.sparkSession
-    written = files.glob(spark, path, "[^_.]*") or files.glob(spark, path, "_spark_metadata/[0-9]*")
-    if written and not files.exists(spark, f"{checkpoint}/offsets"):
-        # Spark would silently skip the new stream's first batches, or hide the files that are there.
-        raise ValueError(f"{path} holds rows that the stream with the checkpoint {checkpoint} did not write")
-    return rows.writeStream.format("parquet").options(path=path, checkpointLocation=checkpoint)
-
-
-@dataclass(frozen=True)
-class ParquetWindowTable:
-    """A ``WindowTable`` that Spark's file sink keeps."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-
-    def read(self) -> DataFrame:
-        return read_folder(self.spark, self.path, self.schema)
-
-    def writer(self, windows: DataFrame, checkpoint: str) -> DataStreamWriter:
-        return folder_writer(windows.select(*self.schema.names), self.path, checkpoint)
-
-
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table whose partition folders are replaced as a whole. The schema includes the partition columns."""
@@ -88,9 +62,29 @@ class PartitionedTable:
     schema: StructType
     partition_by: Sequence[str]
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return read_folder(self.spark, self.path, self.schema)
+    def read(self, folders: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some partition folders. No other folder is listed, and a missing one has no rows."""
+        if folders is None:
+            return read_folder(self.spark, self.path, self.schema)
+        if not (paths := self._paths(folders)):
+            return no_rows(self.spark, self.schema)
+        with session_settings(self.spark, _LIST_HERE):
+            rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        return rows.select(*self.schema.names)
+
+    def folder_column(self) -> Column:
+        """The partition folder of a row, relative to the table."""
+        values = (F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in self.partition_by)
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in zip(self.partition_by, values)))
+
+    def inventory(self, folders: Collection[str] | None = None) -> DataFrame:
+        """The ``folder`` and ``length`` of each data file, in all or some partitions. No file is opened."""
+        if not (paths := self._paths(folders)):
+            return no_rows(self.spark, StructType.fromDDL("folder string, length long"))
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+        depth = len(self.partition_by)
+        folder = F.substring_index(F.substring_index("path", "/", -depth - 1), "/", depth)
+        return listed.select(folder.alias("folder"), "length")
 
     def folders(self, among: Collection[str] | None = None) -> set[str]:
         """The partition folders, relative to the table: all of them, or those among some that exist."""
@@ -107,6 +101,9 @@ class PartitionedTable:
         for folder in set(map(self._folder_of, earlier_files & self._listed(folders, "/*.parquet"))):
             nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
+    def _paths(self, folders: Collection[str] | None) -> list[str]:
+        return [f"{self.path}/{folder}" for folder in sorted(self.folders(folders))]
+
     def _folder_of(self, path: str) -> str:
         return "/".join(path.split("/")[: len(self.partition_by)])
 
@@ -122,37 +119,6 @@ class PartitionedTable:
         return {path for path in files.glob(self.spark, self.path, pattern) if self._folder_of(path) in wanted}
 
 
-class ParquetHourlyTable:
-    """An ``HourlyTable`` with one folder per finished hour, which appears only once it is complete."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        self._table = PartitionedTable(spark, path, with_hour_columns(schema), HOUR_COLUMNS)
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop(*HOUR_COLUMNS)
-
-    def hours(self, among: Collection[Hour] | None = None) -> set[Hour]:
-        folders = None if among is None else [hour.folder for hour in among]
-        return set(map(Hour.of_folder, self._table.folders(folders)))
-
-    def append_hours(self, rows: DataFrame, hours: Collection[Hour]) -> None:
-        self._store(rows, hours, kept=self.hours(hours))
-
-    def replace_hours(self, rows: DataFrame, hours: Collection[Hour]) -> None:
-        self._store(rows, hours, kept=set())
-
-    def _store(self, rows: DataFrame, hours: Collection[Hour], kept: set[Hour]) -> None:
-        written = set(hours) - kept
-        if not written:
-            return
-        filed = rows.withColumn("period", filing_hour(hours))
-        if kept:
-            filed = filed.where(~in_hours("period", kept))
-        self._table.replace(filed.withColumns(hour_columns("period")), {hour.folder for hour in written})
-        for empty in written - self.hours(written):
-            files.make_folder(self._table.spark, f"{self._table.path}/{empty.folder}")
-
-
 @dataclass(frozen=True)
 class Versions:
     """Numbered folders, of which only those count that Spark has marked as completely written."""
@@ -212,6 +178,15 @@ class VersionedTable:
     def replace(self, rows: DataFrame) -> None:
         self._versions.write(rows.select(*self._schema.names), self._versions.unused())
 
+    def erase(self, without: Callable[[DataFrame], DataFrame]) -> None:
+        current = self.read()
+        if (kept := without(current)).count() < current.count():
+            self.replace(kept)
+        for folder in map(self._versions.folder, self._versions.complete()[:-1]):
+            earlier = read_folder(self._spark, folder, self._schema)
+            if without(earlier).count() < earlier.count():
+                no_rows(self._spark, self._schema).write.mode("overwrite").parquet(folder)
+
     def _current(self) -> int:
         complete = self._versions.complete()
         if not complete:
@@ -269,30 +244,22 @@ class KeyedTable:
         if batch_id == 0:
             return no_rows(self._spark, self._schema)
         folded = (batch_id - 1) // self._fold_every * self._fold_every
-        extra = [StructField("withdrawn", BooleanType()), StructField("version", LongType())]
         changes = (
-            self._spark.read.schema(StructType([*self._schema.fields, *extra]))
+            self._spark.read.schema(StructType([*self._schema.fields, StructField("version", LongType())]))
             .option("basePath", self._versions.path)
             .parquet(*(self._versions.folder(version) for version in range(folded, batch_id)))
         )
         return changes.select(*self._schema.names) if folded == batch_id - 1 else self._newest(changes)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows by key. Where an optional column ``withdrawn`` is true, the key is removed."""
-        if "withdrawn" not in changes.columns:
-            changes = changes.withColumn("withdrawn", F.lit(False))
-        if batch_id % self._fold_every == 0:
-            changes = self._applied(changes, batch_id).withColumn("withdrawn", F.lit(False))
-        self._versions.write_batch(changes.select(*self._schema.names, "withdrawn"), batch_id)
-
-    def _applied(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        if batch_id == 0:
-            return changes.where(~F.col("withdrawn"))
-        stored = self.before(batch_id).withColumns({"withdrawn": F.lit(False), "version": F.lit(0)})
-        return self._newest(stored.unionByName(changes.withColumn("version", F.lit(1))))
+        """Store a batch's rows by key."""
+        if batch_id and batch_id % self._fold_every == 0:
+            stored = self.before(batch_id).withColumn("version", F.lit(0))
+            changes = self._newest(stored.unionByName(changes.withColumn("version", F.lit(1))))
+        self._versions.write_batch(changes.select(*self._schema.names), batch_id)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         # The key stays outside the struct, so that a reader's filter on it reaches the files.
-        rest = F.struct(*(name for name in self._schema.names if name not in self._key), "withdrawn")
+        rest = F.struct(*(name for name in self._schema.names if name not in self._key))
         newest = changes.groupBy(*self._key).agg(F.max_by(rest, "version").alias("rest")).select("*", "rest.*")
-        return newest.where(~F.col("withdrawn")).select(*self._schema.names)
+        return newest.select(*self._schema.names)

@@ -1,7 +1,7 @@
 """What the jobs need from their tables. Parquet folders and SQL tables can both fill each role."""
 
-from collections.abc import Collection, Hashable
-from typing import Protocol
+from collections.abc import Callable, Collection, Hashable, Mapping
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -31,20 +31,31 @@ class UserTable(Dimension, Protocol):
     def replace(self, rows: DataFrame) -> None:
         """Exchange all rows at once. The new ones may derive from the old; a failure keeps the old."""
 
+    def erase(self, without: Callable[[DataFrame], DataFrame]) -> None:
+        """Keep only the rows that ``without`` lets through, and leave no earlier copy of the others."""
+
+
+class Basis(NamedTuple):
+    """What an hour's report was computed from. When the lake shows other numbers, the hour is due again.
+
+    ``events`` lay in the hour's folder. ``misfiled`` events were counted by their time instead of their folder,
+    which took them into or out of the hour.
+    """
+
+    events: int
+    misfiled: int = 0
+
 
 class HourlyTable(Protocol):
     """Report rows with a ``timestamp``, stored a whole hour at a time."""
 
     def read(self) -> DataFrame:
-        """The rows of all finished hours."""
-
-    def hours(self, among: Collection[Hour] | None = None) -> set[Hour]:
-        """The finished hours, or those among some. An hour that turned out to have no rows is finished too."""
+        """The rows of all stored hours."""
 
-    def append_hours(self, rows: DataFrame, hours: Collection[Hour]) -> None:
-        """Store the report of these hours, except for those that are finished already."""
+    def bases(self, among: Collection[Hour]) -> dict[Hour, Basis]:
+        """The basis of each of these hours that is stored, even if it turned out to have no rows."""
 
-    def replace_hours(self, rows: DataFrame, hours: Collection[Hour]) -> None:
+    def replace_hours(self, rows: DataFrame, bases: Mapping[Hour, Basis]) -> None:
         """Store the report of these hours in place of what they held. Other hours are not touched."""
 
 
@@ -56,3 +67,6 @@ class WindowTable(Protocol):
 
     def writer(self, windows: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A stream writer that appends each window once, also if its batch is replayed."""
+
+    def replace_windows(self, rows: DataFrame, hours: Collection[Hour]) -> None:
+        """Store these rows in place of all windows that start in the hours."""

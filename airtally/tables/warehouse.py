@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType, TimestampType
 
 from airtally import schemas
 from airtally.tables.jdbc import Database, JdbcTable
-from airtally.tables.parquet import ParquetHourlyTable, ParquetWindowTable, VersionedTable
+from airtally.tables.parquet import VersionedTable
+from airtally.tables.periods import ParquetHourlyTable, ParquetWindowTable
 from airtally.tables.roles import HourlyTable, UserTable, WindowTable
 
 # The usual names of the stored tables.
@@ -17,6 +18,10 @@ HOURLY_TABLE = "bytes_hourly"
 OVER_QUOTA_TABLE = "user_quota_limit"
 
 
+def _window_start(schema: StructType) -> str:
+    return next(column.name for column in schema if isinstance(column.dataType, TimestampType))
+
+
 @dataclass(frozen=True)
 class FolderWarehouse:
     """Each table is a Parquet folder below ``root``."""
@@ -31,7 +36,7 @@ class FolderWarehouse:
         return ParquetHourlyTable(self.spark, f"{self.root}/{name}", schema)
 
     def windows(self, name: str, schema: StructType) -> WindowTable:
-        return ParquetWindowTable(self.spark, f"{self.root}/{name}", schema)
+        return ParquetWindowTable(self.spark, f"{self.root}/{name}", schema, _window_start(schema))
 
 
 @dataclass(frozen=True)
@@ -47,8 +52,7 @@ class SqlWarehouse:
         return JdbcTable(self.database, name, schema)
 
     def windows(self, name: str, schema: StructType) -> WindowTable:
-        window_start = next(column.name for column in schema if isinstance(column.dataType, TimestampType))
-        return JdbcTable(self.database, name, schema, window_start)
+        return JdbcTable(self.database, name, schema, _window_start(schema))
 
 
 Warehouse = FolderWarehouse | SqlWarehouse

@@ -1,11 +1,13 @@
 """Comparison of results as unordered rows, with times as plain UTC."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from airtally.statements import statement
 
@@ -49,3 +51,19 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: Path | str) -> in
         if got != wanted:
             assert got == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
     return actual.num_rows
+
+
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the list holds the rows that each of its stages read from files or caches."""
+    context, counts = spark.sparkContext, []
+
+    def by_stage() -> dict[int, int]:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        no_quantiles = context._gateway.new_array(context._jvm.double, 0)
+        stages = context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, None).toVector()
+        return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+
+    last_before = max(by_stage(), default=-1)
+    yield counts
+    counts.extend(rows for stage, rows in by_stage().items() if stage > last_before)

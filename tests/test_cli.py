@@ -5,7 +5,8 @@ import pytest
 from airtally import schemas
 from airtally.cli import main
 from airtally.cli.options import PASSWORD_VARIABLE
-from airtally.plans.hourly.job import ReportTables, history
+from airtally.plans.hourly.job import history
+from airtally.plans.hourly.reports import ReportTables
 from airtally.sources.dataset import Dataset
 from airtally.sources.lake import EventLake
 from airtally.tables.jdbc import Database
@@ -31,6 +32,7 @@ def test_both_layers_end_to_end(spark, inbox, storage, warehouse, tmp_path, capl
     loads, tables = ["--loads", f"{tmp_path}/user_loads.parquet"], table_arguments(warehouse)
     live = ["--messages", inbox.source.path, "--storage", storage, "--once", "--state-partitions", "1"]
     batch, reports = ["--storage", storage, *tables, *REPORT_TABLES], ReportTables.named(warehouse)
+    served = str(tmp_path / "served")
 
     main(["provision", *loads, *tables])
     inbox.send(payload("10:00", used=150), payload("11:00", used=7))
@@ -43,12 +45,21 @@ def test_both_layers_end_to_end(spark, inbox, storage, warehouse, tmp_path, capl
     main(["backfill", *batch])
     assert rows_of(reports.read(), "value") == [(7,)] * 3 + [(150,)] * 4
 
-    inbox.send(payload("10:30", used=50))
+    inbox.send(payload("10:03", used=50))
     main(["archive", *live])
     main(["compact", "--storage", storage])
     main(["upsert-users", *loads, *tables, "--storage", storage])
     main(["recompute", "--arrived-since", "2024-01-01T00:00:00Z", *batch])
     assert rows_of(reports.read(), "value") == [(7,)] * 3 + [(200,)] * 3
+
+    span = ["--hours", "2024-03-05T10:00Z", "2024-03-05T11:00Z"]
+    main(["upkeep", "--storage", storage, "--retire-before", span[2], *span])
+    main(["repair-live", "--storage", storage, *span, *tables, "--metric-table", "bytes"])
+    main(["serve", *tables, "--metric-table", "bytes", *REPORT_TABLES[:2], "--boundary", span[1], "--output", served])
+    assert rows_of(spark.read.parquet(served), "value", "layer") == [(200, "live")] * 3
+
+    main(["erase-users", *batch, "--requests", loads[1]])
+    assert (reports.read().count(), EventLake(spark, storage).read().count()) == (0, 0)
     assert "running" in caplog.text
     assert PASSWORD not in caplog.text
 
@@ -78,7 +89,7 @@ def test_live_commands(spark, odd_data, storage, command, output, query):
         windows=f"--tables {storage} --metric-table out",
     )
     main([*arguments.split(), "--storage", storage, "--once", "--state-partitions", "1"])
-    stored = spark.read.parquet(f"{storage}/{output}").drop("version", "withdrawn", *schemas.HOUR_COLUMNS)
+    stored = spark.read.parquet(f"{storage}/{output}").drop("version", "first_seen_micros", *schemas.HOUR_COLUMNS)
     assert assert_matches_sql(stored, query, odd_data) if query else stored.count()
 
 

@@ -8,8 +8,10 @@ from airtally import schemas
 from airtally.functions.hours import Hour
 from airtally.plans.hourly.backfill import backfill, recompute
 from airtally.plans.hourly.export import export_enriched
-from airtally.plans.hourly.job import ReportTables, history, run_hour
+from airtally.plans.hourly.job import history, run_hour
+from airtally.plans.hourly.reports import ReportTables
 from airtally.plans.hourly.rollups import store_rollups
+from airtally.plans.hourly.serving import refresh_served
 from airtally.plans.hourly.validated import Verdicts, run_validated
 from airtally.plans.quota.billing import store_statements
 from airtally.sources.lake import EventLake, TimedEvents
@@ -90,7 +92,7 @@ def test_an_interrupted_backfill_resumes_and_leaves_finished_hours_alone(storage
 
     with pytest.raises(InterruptedError):
         backfill(BreaksAtNoon(events), users, tables, events_per_step=2)
-    assert tables.finished_hours() == {TEN, ELEVEN}
+    assert tables.bases([TEN, ELEVEN, NOON]).keys() == {TEN, ELEVEN}
     written = stored_files(storage, TEN)
     for _ in range(2):
         backfill(TimedEvents(events), users, tables)
@@ -109,6 +111,67 @@ def test_recomputing_corrects_totals_and_withdraws_a_breach(spark, lake, users,
         assert rows_of(tables.over_quota.read()) == []
 
 
+def misfiled(time, used, folder):
+    return (*event(time, used=used)[:5], *folder)
+
+
+@pytest.mark.parametrize("by_backfill", [False, True])
+def test_an_hour_that_is_run_too_early_is_replaced_later(spark, storage, users, warehouse, by_backfill):
+    lake, tables = EventLake(spark, storage), ReportTables.named(warehouse)
+    for arrivals, total in (([], None), ([5], 5), ([1000, 500], 1505), ([], 1505)):
+        lake.append(frame(spark, schemas.LAKE_EVENT, *(event("10:30", used=used) for used in arrivals)))
+        backfill(lake, users, tables) if by_backfill else run_hour(TEN, storage, users, tables)
+        assert email_totals(tables) == ([(at("10:00"), total)] if total else [])
+    assert rows_of(tables.over_quota.read(), "usage") == [(1505,)]
+
+
+@pytest.mark.parametrize("events_per_step", [1, 100])
+def test_a_backfill_counts_misfiled_events_by_their_time(spark, storage, users, tables, events_per_step):
+    lake, strays = EventLake(spark, storage), [misfiled("11:30", 700, NOON.fields), misfiled("10:30", 9, [None] * 4)]
+    lake.append(frame(spark, schemas.LAKE_EVENT, event("10:00"), event("11:00", used=5), *strays))
+    backfill(lake, users, tables, events_per_step)
+    assert email_totals(tables) == [(at("10:00"), 10), (at("11:00"), 705)]
+
+
+def test_no_order_of_commands_loses_or_doubles_a_misfiled_event(spark, storage, users, warehouse):
+    lake, tables = EventLake(spark, storage), ReportTables.named(warehouse)
+    lake.append(frame(spark, schemas.LAKE_EVENT, event("11:00", used=5), misfiled("11:30", 700, TEN.fields)))
+    for hour in (TEN, ELEVEN):
+        run_hour(hour, storage, users, tables)
+    assert email_totals(tables) == [(at("11:00"), 5), (at("11:00"), 700)]
+    for _ in range(2):
+        recompute([TEN], lake, users, tables)
+        assert email_totals(tables) == [(at("11:00"), 705)]
+    lake.append(frame(spark, schemas.LAKE_EVENT, event("10:00"), event("11:00")))
+    run_hour(TEN, storage, users, tables)
+    assert email_totals(tables) == [(at("10:00"), 1), (at("11:00"), 706)]
+
+
+def test_a_misfiled_event_closes_no_other_validated_hour(spark, storage, users, tables):
+    lake = EventLake(spark, storage)
+    lake.append(frame(spark, schemas.LAKE_EVENT, event("11:00", used=1000), misfiled("11:30", 1, TEN.fields)))
+    for hour in (TEN, ELEVEN, TEN):
+        run_validated(lake.read([hour]), users, tables, storage, hour)
+    assert email_totals(tables) == [(at("11:00"), 1), (at("11:00"), 1000)]
+    assert rows_of(tables.over_quota.read(), "usage") == [(1000,)]
+
+
+def test_served_hours_move_from_the_live_to_the_batch_layer(spark, storage):
+    users = frame(spark, schemas.USER, user("u1", email="a"), user("u1", email="b"), user("u2", email="a"))
+    hours = [(at("2024-03-04"), "a", 7), (at("10:00"), "a", 1), (at("11:00"), "a", 50)]
+    windows = [(at("10:55"), "u2", 999), (at("11:00"), "u1", 20), (at("11:05"), "u2", 3), (at("11:10"), "u2", None)]
+    hourly = frame(spark, schemas.METRIC, *((*row, "email_total_bytes") for row in hours))
+    live = frame(spark, schemas.METRIC, *((*row, "user_bytes_total") for row in windows))
+
+    def served(boundary, since=None):
+        table = refresh_served(hourly, live, users, boundary, storage, since)
+        return rows_of(table, "id", "value", "layer", "day_value")
+
+    earlier = [("a", 1, "batch", 1), ("a", 7, "batch", 7)]
+    assert served(ELEVEN) == served(ELEVEN) == [*earlier, ("a", 13, "live", 14), ("b", 10, "live", 10)]
+    assert served(NOON, since=ELEVEN) == [*earlier, ("a", 50, "batch", 51)]
+
+
 def test_validation_accounts_for_every_row(spark, storage, users, tables):
     good = [event("10:00", "u2", 60)] * 3 + [event("10:01", "u2", 30)]
     bad = [event(None), event("10:00", None), event("10:00", antenna=None), event("10:00", used=None)]

@@ -1,22 +1,30 @@
-"""The event lake and its compaction."""
+"""The event lake: archiving, upkeep and erasure."""
 
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import UTC, datetime
+from itertools import count
 from os import utime
 from pathlib import Path
+from secrets import token_hex
 
 import pytest
 
 from airtally import schemas
 from airtally.functions.hours import Hour
-from airtally.plans.hourly import compaction
-from airtally.plans.hourly.compaction import compact, compact_and_report
+from airtally.plans.hourly.backfill import backfill
+from airtally.plans.hourly.compaction import compact, compact_and_report, retire, run_upkeep
+from airtally.plans.hourly.reports import ReportTables
+from airtally.plans.users.erasure import Erasure, erase_users
 from airtally.sources.lake import EventLake
 from airtally.streaming.runner import Pace
 from airtally.streaming.usage import run_archive
-from airtally.tables.parquet import Versions
+from airtally.tables import files
+from airtally.tables.growing import GrowingTable
+from airtally.tables.parquet import VersionedTable
+from airtally.tables.warehouse import FolderWarehouse
 from tests.compare import ordered, rows_of
-from tests.samples import at, event, frame, payload
+from tests.samples import at, event, frame, payload, user
 
 TEN, ELEVEN = Hour.of(2024, 3, 5, 10), Hour.of(2024, 3, 5, 11)
 ROWS = [event("10:00"), event("10:30", used=None), event(None, used=7)]
@@ -26,8 +34,23 @@ def data_files(folder):
     return sorted(Path(folder).glob("**/hour=*/*.parquet"))
 
 
-def file_count(lake):
-    return lake.read_with_files().select("file").distinct().count()
+def plain_rows(spark, folder):
+    return rows_of(spark.read.parquet(folder))
+
+
+@contextmanager
+def interrupted_at(owner, name, call=1):
+    """Let the given call of a function fail, as if the job had died there."""
+    original, calls = getattr(owner, name), count(1)
+
+    def failing(*arguments):
+        if next(calls) == call:
+            raise InterruptedError("made-up crash")
+        return original(*arguments)
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(Exception, match="made-up crash"):
+        patched.setattr(owner, name, failing)
+        yield
 
 
 @pytest.fixture
@@ -56,93 +79,127 @@ def test_the_files_of_a_batch_can_be_limited(spark, inbox, storage):
     assert (len(data_files(storage)), EventLake(spark, storage).read().count()) == (2, 8)
 
 
-def test_files_of_failed_archive_tasks_are_not_read(spark, inbox, storage):
-    inbox.send(payload("10:00"))
+def test_an_archive_that_dies_while_moving_a_batch_in_completes_it(spark, inbox, storage):
+    inbox.send(payload("10:00"), payload("11:00"))
     run_archive(inbox.source, storage, Pace())
-    (committed,) = data_files(storage)
-    committed.with_name("part-orphan.parquet").write_bytes(committed.read_bytes())
-    assert rows_of(EventLake(spark, storage).read([TEN])) == [event("10:00")]
+    inbox.send(payload("10:01"), payload("11:01"))
+    with interrupted_at(files, "rename", call=2):
+        run_archive(inbox.source, storage, Pace())
+    run_archive(inbox.source, storage, Pace())
+    assert plain_rows(spark, f"{storage}/data") == list(map(event, ["10:00", "10:01", "11:00", "11:01"]))
 
 
-def test_streams_and_plain_appends_do_not_mix(spark, inbox, storage, cluttered):
-    inbox.send(payload("10:00"))
-    with pytest.raises(ValueError, match="did not write"):
-        run_archive(inbox.source, cluttered.data.removesuffix("/data"), Pace())
-    run_archive(inbox.source, storage, Pace())
-    with pytest.raises(ValueError, match="written by a stream"):
-        EventLake(spark, storage).append(cluttered.read())
+def test_streams_and_plain_appends_mix(spark, inbox, cluttered):
+    inbox.send(payload("11:00"))
+    run_archive(inbox.source, cluttered.data.path.removesuffix("/data"), Pace())
+    assert rows_of(cluttered.read([ELEVEN])) == [event("11:00", used=None), event("11:00")]
 
 
-def test_reading_an_hour_opens_no_other_hour(cluttered):
-    for path in data_files(cluttered.data):
+def test_reading_an_hour_of_a_stream_written_lake_lists_and_opens_no_other(spark, inbox, storage):
+    inbox.send(*(payload(f"{hour}:00") for hour in range(10, 20)))
+    run_archive(inbox.source, storage, Pace())
+    for path in data_files(storage):
         if path.parent.name != "hour=11":
             path.write_text("made-up damage")
-    assert rows_of(cluttered.read([ELEVEN, Hour(0)])) == [event("11:00", used=None)]
-    assert rows_of(cluttered.read([Hour(0)])) == []
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    listed_before, lake = listed.getCount(), EventLake(spark, storage)
+    assert rows_of(lake.read([ELEVEN, Hour(0)])) == [event("11:00")]
+    assert listed.getCount() == listed_before + 1
+    assert rows_of(lake.read([Hour(0)])) == []
 
 
-def test_compaction_merges_files_and_changes_no_row(cluttered):
+def test_compaction_leaves_one_file_per_hour_and_changes_no_row(spark, cluttered, tmp_path):
     before = rows_of(cluttered.read())
     assert rows_of(compact_and_report(cluttered)) == [
         (None, None, None, None, 3, 21, None, None, 3, 1),
         (2024, 3, 5, 10, 6, 3, at("10:00"), at("10:30"), 3, 1),
         (2024, 3, 5, 11, 1, None, at("11:00"), at("11:00"), 1, 1),
     ]
-    assert rows_of(cluttered.read()) == before
-    assert rows_of(cluttered.read([TEN])) == ordered(ROWS[:2] * 3)
+    assert plain_rows(spark, cluttered.data.path) == before
+    merged = data_files(tmp_path)
     compact(cluttered)
-    assert cluttered.replaced.complete() == [1]
+    assert len(merged) == 3 and data_files(tmp_path) == merged
 
 
 def test_a_large_hour_is_merged_into_several_files(spark, storage):
     lake = EventLake(spark, storage)
-    rows = frame(spark, schemas.LAKE_EVENT, *(event("10:00", used=n) for n in range(40)))
-    rows.write.option("maxRecordsPerFile", 1).partitionBy(*schemas.HOUR_COLUMNS).parquet(lake.data)
-    compact(lake, target_file_bytes=10 * data_files(storage)[0].stat().st_size)
-    assert 1 < file_count(lake) <= 5
+    rows = frame(spark, schemas.LAKE_EVENT, *(event("10:00", app=token_hex(2000)) for _ in range(200)))
+    rows.write.option("maxRecordsPerFile", 5).partitionBy(*schemas.HOUR_COLUMNS).parquet(lake.data.path)
+    compact(lake, target_file_bytes=300_000)
+    assert 1 < len(data_files(storage)) <= 5
     assert rows_of(lake.read()) == rows_of(rows)
 
 
-def test_an_interrupted_compaction_loses_and_repeats_nothing(cluttered, monkeypatch):
-    def interrupted(*_):
-        raise InterruptedError
-
+@pytest.mark.parametrize("crash", [(files, "rename", 1), (GrowingTable, "replace", 1), (files, "rename", 2)])
+def test_an_interrupted_compaction_loses_and_repeats_nothing(spark, cluttered, tmp_path, crash):
     before = rows_of(cluttered.read())
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Versions, "write", interrupted)
+    with interrupted_at(*crash):
         compact(cluttered)
-    assert rows_of(cluttered.read()) == before
+    assert plain_rows(spark, cluttered.data.path) == before
+    if "replace" in crash:
+        data_files(cluttered.data.path)[0].write_text("made-up damage from a half-done overwrite")
+    cluttered.append(frame(spark, schemas.LAKE_EVENT, event("10:59")))
     compact(cluttered)
-    assert rows_of(cluttered.read()) == before
-    assert rows_of(cluttered.read([TEN])) == ordered(ROWS[:2] * 3)
-    assert file_count(cluttered) == 3
+    assert plain_rows(spark, cluttered.data.path) == ordered([*before, event("10:59")])
+    assert len(data_files(tmp_path)) == 3
 
 
-def test_old_files_are_kept_if_the_counts_differ(cluttered, monkeypatch):
-    lookup = compaction.lookup
-    monkeypatch.setattr(compaction, "lookup", lambda *given: lookup(*given).where("bytes IS NOT NULL"))
+def test_old_files_are_kept_if_the_counts_differ_or_files_arrive(spark, cluttered):
+    def with_late_arrival(rows):
+        cluttered.append(frame(spark, schemas.LAKE_EVENT, event("10:59")))
+        return rows
+
     with pytest.raises(RuntimeError, match="row count"):
-        compact(cluttered)
-    assert (cluttered.read().count(), file_count(cluttered)) == (10, 7)
+        cluttered.data.rewrite([TEN.folder], lambda rows: rows.where("bytes IS NOT NULL"))
+    with pytest.raises(RuntimeError, match="files arrived"):
+        cluttered.data.rewrite([TEN.folder], with_late_arrival)
+    assert (cluttered.read().count(), len(data_files(cluttered.data.path))) == (11, 8)
 
 
-def test_the_stream_goes_on_after_compaction_and_replaced_files_are_not_needed(spark, inbox, storage):
-    lake = EventLake(spark, storage)
-    for minutes in (("00", "01"), ("02",)):
-        for minute in minutes:
-            inbox.send(payload(f"10:{minute}"))
-        run_archive(inbox.source, storage, Pace())
-        compact(lake)
-    for replaced in data_files(lake.data):
-        replaced.unlink()
-    inbox.send(payload("10:03"), payload("11:00"))
+def test_the_archive_goes_on_after_an_interrupted_and_repeated_upkeep(spark, inbox, storage):
+    times = ["1999-01-01 00:00", "09:00", "10:00", "11:00"]
+    for _ in range(2):
+        inbox.send(*map(payload, times), None)
+    run_archive(inbox.source, storage, Pace())
+    untouched = data_files(storage)[4:6]
+    with interrupted_at(files, "rename", call=2):
+        run_upkeep(spark, storage, TEN, [TEN])
+    for _ in range(2):
+        run_upkeep(spark, storage, TEN, [TEN])
+    assert data_files(f"{storage}/data")[1:3] == untouched and untouched[0].parent.name == "hour=11"
+
+    inbox.send(*map(payload, times))
     run_archive(inbox.source, storage, Pace())
-    assert rows_of(lake.read([TEN])) == [event(f"10:0{minute}") for minute in range(4)]
-    assert file_count(lake) == 3
+    assert plain_rows(spark, f"{storage}/cold") == ordered(2 * list(map(event, times[:2])))
+    assert plain_rows(spark, f"{storage}/data") == ordered([*map(event, times + 2 * times[2:]), *2 * [(None,) * 9]])
+    assert EventLake(spark, storage).read([Hour.of(2024, 3, 5, 9)]).count() == 3
+
+
+@pytest.mark.parametrize("crash", [(VersionedTable, "erase"), (GrowingTable, "rewrite"), (GrowingTable, "replace")])
+def test_an_interrupted_erasure_ends_with_no_trace_and_spares_the_others(spark, storage, crash):
+    lake, warehouse = EventLake(spark, storage), FolderWarehouse(spark, storage)
+    users, tables = warehouse.users(), ReportTables.named(warehouse)
+    kept = [event("10:00", None), event("10:00", "u2", 500), event("11:00", "u2", 7), event("11:00", "ü1")]
+    erased = [event("09:00", "u1", 500), event("10:00", " U1"), event("10:30", "u1", 200), event(None, "u1")]
+    lake.append(frame(spark, schemas.LAKE_EVENT, *kept, *erased))
+    users.replace(frame(spark, schemas.USER, user("u1", email="shared"), user("u2", email="shared")))
+    backfill(lake, users.read(), tables)
+    retire(lake, TEN)
+    untouched = [path for path in data_files(storage) if path.parent.name == "hour=11"]
+
+    requests = spark.createDataFrame([("U1 ",), ("u1",), ("Ü1",), (None,)], "id string")
+    with interrupted_at(*crash):
+        erase_users(requests, lake, users, tables)
+    assert erase_users(requests, lake, users, tables) == Erasure(erased=1 if "replace" in crash else 4, kept=4)
+    assert erase_users(requests, lake, users, tables) == Erasure(erased=0, kept=4)
+    assert rows_of(lake.read()) == kept
+    assert rows_of(spark.read.parquet(f"{storage}/user_metadata"), "id") == [("u2",)]
+    assert rows_of(tables.read(), "value") == [(7,)] * 3 + [(500,)] * 4
+    assert [path for path in data_files(storage) if path.parent.name == "hour=11"] == untouched
 
 
 def test_hours_with_new_files_are_found(spark, cluttered):
-    for path in data_files(cluttered.data):
+    for path in data_files(cluttered.data.path):
         utime(path, (0, 0))
     this_hour = Hour.parse(datetime.now(UTC).isoformat())
     cluttered.append(frame(spark, schemas.LAKE_EVENT, event("11:59")))

@@ -10,6 +10,7 @@ from airtally.operators.totals import hourly_sums
 from airtally.session import session_settings
 from airtally.sources.dataset import Dataset
 from airtally.sources.lake import FiledEvents, TimedEvents
+from tests.compare import rows_read
 
 EVENING = Hour.of(2024, 2, 29, 19)
 
@@ -51,7 +52,24 @@ def test_all_hourly_sums_share_one_scan_and_shuffle_only_partial_sums(data, plan
 def test_events_are_summed_and_salted_before_they_meet_a_large_user_table(data, plan_of):
     plan = plan_of(hourly_sums(data.usage_events.read(), data.user_metadata.read()))
     assert "Broadcast" not in plan
-    assert re.search(r"Join \[id#\d+, salt#.*partial_sum\(bytes#\d+L\)", plan, re.DOTALL)
+    assert re.search(r"Join \[id#\d+, salt#.*airtally/facts-", plan, re.DOTALL)
+
+
+@pytest.mark.usefixtures("large_input_plans")
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [
+        ("hourly_backfill", "usage_events", 2),
+        ("validated_hourly_job", "usage_events", 1),
+        ("lateness_loss_sweep", "device_messages", 1),
+        ("speed_batch_reconciliation", "device_messages", 1),
+    ],
+)
+def test_a_large_user_table_costs_no_further_scan(spark, odd_data, data, name, table, scans):
+    size = getattr(data, table).read().count()
+    with rows_read(spark) as counts:
+        QUERIES[name](spark, odd_data).collect()
+    assert counts.count(size) == scans
 
 
 def test_each_task_passes_on_only_its_own_top_users(spark, odd_data, plan_of):

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from airtally.catalog import QUERIES
 from airtally.operators.lookup import fits_broadcast, lookup
-from airtally.operators.skew import HOT_KEY_ROWS, hot_key_condition, split_by_heat
+from airtally.operators.skew import HOT_KEY_ROWS, hot_key_condition, hot_keys_of, split_by_heat
 from airtally.plans.quota.sizing import right_sizes
 from airtally.session import session_settings
 from airtally.sources.dataset import Dataset
+from airtally.streaming.runner import Pace, running
 from airtally.tables.scratch import materialize
 from tests.compare import assert_matches_sql, rows_of
 
@@ -71,18 +72,27 @@ def test_lookup_spreads_a_hot_key(spark, other_column):
     assert max(sizes.values()) < 3200
 
 
-def test_only_dimensions_of_a_known_small_size_are_broadcast(spark):
-    stored = materialize(spark.range(10_000), "dimension")
-    assert fits_broadcast(stored)
-    assert not fits_broadcast(spark.createDataFrame([(1,)], "id long"))
+def test_only_dimensions_of_a_checked_small_size_are_broadcast(spark):
+    stored, unsized = materialize(spark.range(10_000), "dimension"), spark.createDataFrame([(1,)] * 50, "id long")
+    assert fits_broadcast(stored) and fits_broadcast(unsized)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
-        assert not fits_broadcast(stored)
+        assert not fits_broadcast(stored) and not fits_broadcast(unsized)
 
 
 @pytest.mark.usefixtures("large_input_plans")
-def test_a_stream_is_not_shuffled_without_knowing_its_hot_keys(spark, inbox):
-    with pytest.raises(ValueError, match="skewed_like"):
-        lookup(inbox.source.read_stream(), spark.range(3).toDF("offset_no"), "offset_no")
+def test_a_stream_spreads_the_hot_key_of_its_first_backlog_and_then_knows_it(spark, storage):
+    spark.range(6400).selectExpr("if(id < 6000, 'hot', string(id)) AS key", "id").write.parquet(f"{storage}/in")
+    stream = spark.readStream.schema("key string, id long").parquet(f"{storage}/in")
+    dimension, hot_keys = spark.createDataFrame([("hot",), ("6001",)], "key string"), None
+    for plan in ("blind", "informed"):
+        placed = lookup(stream, dimension, "key", hot_keys=hot_keys).select(F.spark_partition_id().alias("task"))
+        writer = placed.writeStream.options(path=f"{storage}/{plan}", checkpointLocation=f"{storage}/{plan}_progress")
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}), running(spark, Pace(), writer) as runs:
+            runs[0].awaitTermination()
+            hot_keys = hot_keys_of(spark, runs)
+        sizes = Counter(rows_of(spark.read.parquet(f"{storage}/{plan}")))
+        assert sum(sizes.values()) == 6001 and max(sizes.values()) < 3000
+        assert len(hot_keys) == 1
 
 
 @pytest.mark.parametrize("name", ["antenna_handovers", "app_daily_trend", "usage_sessions", "user_quota_history"])

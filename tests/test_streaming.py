@@ -1,6 +1,5 @@
 """The live jobs over many batches, stops and crashes."""
 
-import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -12,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from airtally import schemas
+from airtally.functions.hours import Hour
 from airtally.operators.parse import parse_events
 from airtally.operators.totals import ANTENNA_BYTES, USER_BYTES
 from airtally.session import DEFAULT_SETTINGS, session_settings
@@ -20,12 +20,13 @@ from airtally.sources.lake import EventLake
 from airtally.sources.topic import KafkaTopic, as_messages
 from airtally.streaming.antennas import bytes_per_device, run_windows, sliding_antenna_load
 from airtally.streaming.console import run_console, run_preview
-from airtally.streaming.intake import run_dedup, run_quarantine
+from airtally.streaming.intake import replay_quarantine, run_dedup, run_quarantine
 from airtally.streaming.runner import Pace, run, run_with_dimension, running
-from airtally.streaming.usage import live_totals, run_usage_stream
+from airtally.streaming.usage import live_totals, repair_live_totals, run_usage_stream, streamed_totals
 from airtally.streaming.users import run_quota_alerts, run_user_state
-from airtally.tables.warehouse import FolderWarehouse
-from tests.compare import assert_matches_sql, rows_of
+from airtally.tables.growing import GrowingTable
+from airtally.tables.warehouse import FolderWarehouse, SqlWarehouse
+from tests.compare import assert_matches_sql, rows_of, rows_read
 from tests.samples import at, event, frame, payload, user, write_dataset
 
 ONCE = Pace(state_partitions=2)
@@ -125,13 +126,54 @@ def test_a_running_job_sees_new_users(spark, inbox, storage, warehouse):
     assert set(rows_of(table.read().groupBy("timestamp", "id").sum("value"), "sum(value)")) == {(1,)}
 
 
-def test_a_long_running_job_is_planned_again(spark, inbox, storage, users):
-    plans = [[inbox.source.read_stream().writeStream.format("noop").option("checkpointLocation", storage)]]
-    with pytest.raises(IndexError):
-        run_with_dimension(spark, Pace(timedelta(seconds=1)), users, plans.pop, replan_after=timedelta(seconds=1))
+@pytest.mark.usefixtures("large_input_plans")
+def test_a_running_job_is_planned_again_for_each_new_hot_key(spark, inbox, storage, users):
+    plans = []
+
+    def writers(hot_keys):
+        plans.append(hot_keys)
+        if len(plans) == 3:
+            raise InterruptedError
+        inbox.send(*[payload("10:00", f"u{len(plans)}")] * 100)
+        totals = streamed_totals(inbox.source, users, hot_keys=hot_keys)
+        return [totals.writeStream.format("noop").option("checkpointLocation", storage)]
+
+    with pytest.raises(InterruptedError):
+        run_with_dimension(spark, Pace(timedelta(seconds=1), 2), users, writers)
+    assert [keys and len(keys) for keys in plans] == [None, 1, 2]
     assert spark.streams.active == []
 
 
+def test_a_small_database_table_is_measured_and_broadcast(spark, inbox, storage, database, capsys):
+    users = SqlWarehouse(database).users()
+    users.replace(frame(spark, schemas.USER, user("u1")))
+    inbox.send(payload("10:00"))
+    writer = streamed_totals(inbox.source, users).writeStream.format("noop").option("checkpointLocation", storage)
+    with running(spark, ONCE, writer) as (query,):
+        query.awaitTermination()
+        query.explain(extended=True)
+    plan = capsys.readouterr().out
+    assert "strategy=broadcast" in plan and "salt" not in plan
+
+    revision = users.revision()
+    users.append(frame(spark, schemas.USER, user("u2")))
+    assert users.revision() != revision
+
+
+def test_a_repair_adds_late_events_and_leaves_open_windows_to_the_stream(spark, inbox, storage, users, warehouse):
+    table, hours = warehouse.windows("bytes", schemas.METRIC), [Hour.of(2024, 3, 5, 10)]
+    inbox.send(payload("09:00"), payload("10:00", used=2), payload("10:20", used=3), payload("10:30", used=4))
+    run_usage_stream(inbox.source, users, table, storage, ONCE, [USER_BYTES])
+    inbox.send(payload("09:01", used=500), payload("10:01", used=10), payload("10:10", used=20))
+    run_usage_stream(inbox.source, users, table, storage, ONCE, [USER_BYTES])
+    for _ in range(2):
+        repair_live_totals(hours, EventLake(spark, storage), users.read(), table)
+    inbox.send(payload("11:00"))
+    run_usage_stream(inbox.source, users, table, storage, ONCE, [USER_BYTES])
+    stored = rows_of(table.read().where("id = 'u1'"), "timestamp", "value")
+    assert stored == [(at("09:00"), 1), (at("10:00"), 12), (at("10:10"), 20), (at("10:20"), 3), (at("10:30"), 4)]
+
+
 def test_one_failing_query_stops_the_others(spark, inbox, storage):
     inbox.send(payload("10:00"))
     events = parse_events(inbox.source.read_stream())
@@ -186,30 +228,63 @@ def test_every_message_is_accepted_or_quarantined_once(spark, inbox, storage):
     assert rows_of(EventLake(spark, f"{storage}/accepted").read()) == [event("10:00", "")]
 
 
-def test_copies_are_recognised_across_batches_and_restarts_however_late(inbox, storage):
+def test_a_resumed_and_repeated_replay_releases_each_repairable_message_once(spark, inbox, storage, monkeypatch):
+    # Made-up faults: the first three can be repaired.
+    times = ['"1709632800"', "1709632800250", '"01709632800500"', "253402300800000", '"-5"', '"1.5"']
+    sent = [f'{{"timestamp":{time},"id":"u1"}}'.encode() for time in times]
+    sent[2] = b" [" + sent[2] + b"]"
+    held = [*sent[3:], b"[" + sent[0] + b"," + sent[0] + b"]", b"[" + sent[2] + b"]", None]
+    inbox.send(payload("09:00"), *sent[:3], *held)
+    run_quarantine(inbox.source, storage, ONCE)
+    with monkeypatch.context() as patched, pytest.raises(TypeError):
+        patched.setattr(GrowingTable, "rewrite", None)
+        replay_quarantine(spark, storage)
+    inbox.send(sent[0])
+    run_quarantine(inbox.source, storage, ONCE)
+    assert [replay_quarantine(spark, storage).where("released").count() for _ in range(2)] == [1, 0]
+
+    accepted = rows_of(EventLake(spark, f"{storage}/accepted").read(), "timestamp")
+    assert accepted == [(at(time),) for time in ("09:00", "10:00", "10:00", "10:00:00.25", "10:00:00.5")]
+    assert [row[1] for row in rows_of(spark.read.parquet(f"{storage}/quarantine"), "offset_no", "value")] == held
+
+
+@pytest.mark.parametrize("remembered_for", [timedelta(0), timedelta(hours=1)])
+def test_copies_are_recognised_across_batches_and_restarts_however_late(inbox, storage, remembered_for):
     respelt = b'{"app":"CHAT","antenna_id":"A","id":"u1","timestamp":"2024-03-05T11:00:00+01:00","fw":4}'
     inbox.send(payload("10:00", used=None), payload("10:00", used=None))
-    inbox.send(payload("2024-06-01 00:00"), respelt)
-    run_dedup(inbox.source, storage, ONCE)
+    run_dedup(inbox.source, storage, ONCE, remembered_for)
+    time.sleep(2)
+    inbox.send(payload("9000-06-01 00:00"), respelt)
+    run_dedup(inbox.source, storage, ONCE, remembered_for)
     crash_before_last_commit(f"{storage}/distinct/checkpoint")
     inbox.send(respelt, payload("10:00", used=2))
-    stored = run_dedup(inbox.source, storage, ONCE)
-    assert rows_of(stored, "timestamp", "bytes") == [(at("10:00"), None), (at("10:00"), 2), (at("2024-06-01"), 1)]
+    stored = run_dedup(inbox.source, storage, ONCE, remembered_for)
+    assert rows_of(stored, "timestamp", "bytes") == [(at("10:00"), None), (at("10:00"), 2), (at("9000-06-01"), 1)]
 
 
-def test_a_bounded_memory_drops_copies_and_no_event_whatever_its_own_time(inbox, storage):
-    times = ["9000-01-01", "2024-03-05", "2000-01-01"]
-    for sent in (times[:2], times):
-        inbox.send(*(payload(moment, used=None) for moment in sent * 2))
-        stored = run_dedup(inbox.source, storage, ONCE, resent_within=timedelta(hours=1))
-    assert rows_of(stored, "timestamp") == [(at(moment),) for moment in reversed(times)]
+def test_deduplication_reads_no_recent_events_back(spark, inbox, storage):
+    inbox.send(*(payload("10:00", used=used) for used in range(2000)))
+    run_dedup(inbox.source, storage, ONCE)
+    inbox.send(payload("10:00", used=5), payload("10:00", used=-5))
+    with rows_read(spark) as counts:
+        stored = run_dedup(inbox.source, storage, ONCE)
+    assert 0 < sum(counts) < 50 and stored.count() == 2001
+
+
+def test_alerts_read_only_the_hours_that_a_batch_touches(spark, inbox, storage, users):
+    inbox.send(*(payload(f"0{n % 9}:00", f"u{n}", 101) for n in range(2000)), payload("10:00", used=100))
+    run_quota_alerts(inbox.source, users, storage, ONCE)
+    inbox.send(payload("10:30"))
+    with rows_read(spark) as counts:
+        alerts = run_quota_alerts(inbox.source, users, storage, ONCE)
+    assert 0 < sum(counts) < 50
+    assert rows_of(alerts, "hour_start", "usage") == [(at(hour), 101) for hour in ("01:00", "02:00", "10:00")]
 
 
-@pytest.mark.parametrize("forget_after", [None, timedelta(hours=3)])
-def test_alerts_are_raised_updated_and_withdrawn(inbox, storage, users, forget_after):
+def test_alerts_are_raised_updated_and_withdrawn(inbox, storage, users):
     for used, expected in [(100, []), (1, [(101,)]), (9, [(110,)]), (-10, []), (5, [(105,)])]:
-        inbox.send(payload("10:30", "u1", used), payload("10:30", "stranger", 1000))
-        assert rows_of(run_quota_alerts(inbox.source, users, storage, ONCE, forget_after), "usage") == expected
+        inbox.send(payload("10:30", "u1", used), payload("2030-01-01", "stranger", 1000))
+        assert rows_of(run_quota_alerts(inbox.source, users, storage, ONCE), "usage") == expected
         if used == 1:
             crash_before_last_commit(f"{storage}/quota_alerts_checkpoint")
 
@@ -254,11 +329,3 @@ def test_topic_records_take_the_columns_of_messages(spark):
     messages = as_messages(frame(spark, StructType.fromDDL(kafka_columns), (None, b"{}", "devices", 3, 7, at("10:00"))))
     assert messages.schema == schemas.MESSAGE
     assert rows_of(messages) == [(7, 3, at("10:00"), b"{}")]
-
-
-def test_recent_traffic_is_that_of_the_newest_files(inbox):
-    assert rows_of(inbox.source.read_recent()) == []
-    for _ in range(3):
-        inbox.send(payload("10:00"))
-    os.utime(f"{inbox.source.path}/0.parquet", (0, 0))
-    assert rows_of(inbox.source.read_recent(), "offset_no") == [(1,), (2,)]

@@ -12,6 +12,7 @@ from airtally.functions.hours import Hour
 from airtally.session import session_settings
 from airtally.tables.jdbc import Database, JdbcTable
 from airtally.tables.parquet import BatchTable, KeyedTable, PartitionedTable, write_together
+from airtally.tables.roles import Basis
 from airtally.tables.scratch import materialize, removing_intermediates
 from tests.compare import ordered, rows_of
 from tests.samples import at, event, frame, user
@@ -27,41 +28,45 @@ def failing(rows):
     return rows.withColumn("id", F.raise_error(F.lit("the job was interrupted")).cast("string"))
 
 
-def test_an_hour_is_appended_once_with_its_equal_and_null_rows(spark, warehouse):
+def bases(*hours, events=1):
+    return dict.fromkeys(hours, Basis(events))
+
+
+def test_an_hour_is_stored_once_with_its_equal_and_null_rows(spark, warehouse):
     table = warehouse.hourly("totals", schemas.METRIC)
-    rows = [metric("10:00", None, None), metric("10:00", "a", 1), metric("10:00", "a", 1)]
-    table.append_hours(frame(spark, schemas.METRIC, *rows), [TEN])
-    later = [metric("10:00", "a", 2), metric("11:00", "b", 3)]
-    table.append_hours(frame(spark, schemas.METRIC, *rows, *later), [TEN, ELEVEN, NOON])
-    assert rows_of(table.read()) == [*rows, later[1]]
-    assert table.hours() == {TEN, ELEVEN, NOON}
-    assert table.hours(among=[NOON, Hour.of(2024, 3, 6, 10)]) == {NOON}
+    rows = [metric("10:00", None, None), metric("10:00", "a", 1), metric("10:00", "a", 1), metric("11:00", "b", 3)]
+    table.replace_hours(frame(spark, schemas.METRIC, *rows[:3]), bases(TEN))
+    table.replace_hours(frame(spark, schemas.METRIC, *rows), bases(TEN, ELEVEN, NOON))
+    assert rows_of(table.read()) == rows
+    assert table.bases([NOON, Hour.of(2024, 3, 6, 10), Hour(0)]) == bases(NOON)
 
 
 def test_replacing_hours_keeps_the_others_and_can_empty_one(spark, warehouse):
     table = warehouse.hourly("totals", schemas.METRIC)
     rows = [metric("10:00", "a", 1), metric("11:00", "a", 2), metric("12:00", "a", 3)]
-    table.append_hours(frame(spark, schemas.METRIC, *rows), [TEN, ELEVEN, NOON])
-    table.replace_hours(frame(spark, schemas.METRIC, metric("11:00", "b", 9)), [ELEVEN, NOON])
+    table.replace_hours(frame(spark, schemas.METRIC, *rows), bases(TEN, ELEVEN, NOON))
+    table.replace_hours(frame(spark, schemas.METRIC, metric("11:00", "b", 9)), bases(ELEVEN, NOON, events=2**40))
     assert rows_of(table.read()) == [rows[0], metric("11:00", "b", 9)]
-    assert table.hours() == {TEN, ELEVEN, NOON}
+    assert table.bases([TEN, ELEVEN, NOON]) == bases(TEN) | bases(ELEVEN, NOON, events=2**40)
 
 
-def test_a_stray_row_does_not_finish_its_own_hour(spark, warehouse):
+def test_a_stray_row_is_replaced_with_the_hour_that_stored_it(spark, warehouse):
     table = warehouse.hourly("totals", schemas.METRIC)
     stray, proper = metric("11:00", "a", 1), metric("11:00", "a", 50)
-    table.append_hours(frame(spark, schemas.METRIC, stray), [TEN])
-    table.append_hours(frame(spark, schemas.METRIC, proper), [ELEVEN])
+    for _ in range(2):
+        table.replace_hours(frame(spark, schemas.METRIC, stray), bases(TEN))
+    assert table.bases([ELEVEN]) == {}
+    table.replace_hours(frame(spark, schemas.METRIC, proper), bases(ELEVEN))
     assert rows_of(table.read()) == [stray, proper]
 
 
-def test_a_failed_write_leaves_the_hours_as_they_were(spark, warehouse):
+def test_a_failed_write_leaves_the_rows_as_they_were_and_the_hours_due(spark, warehouse):
     table, rows = warehouse.hourly("totals", schemas.METRIC), frame(spark, schemas.METRIC, metric("10:00", "a", 1))
-    table.append_hours(rows, [TEN])
+    table.replace_hours(rows, bases(TEN))
     with pytest.raises(Exception, match="interrupted"):
-        table.replace_hours(failing(rows), [TEN, ELEVEN])
+        table.replace_hours(failing(rows), bases(TEN, ELEVEN, events=2))
     assert rows_of(table.read()) == rows_of(rows)
-    assert table.hours() == {TEN}
+    assert Basis(2) not in table.bases([TEN, ELEVEN]).values()
 
 
 def test_a_user_table_is_replaced_wholly_or_not_at_all(spark, warehouse):
@@ -96,12 +101,12 @@ def test_rows_that_a_repeated_task_uploads_twice_are_stored_once(spark, database
     assert rows_of(database.read("sys.systables").where("tabletype = 'T'"), "tablename") == [("USERS",)]
 
 
-def test_hours_that_a_database_table_already_holds_count_as_finished(spark, database):
+def test_hours_that_a_database_table_already_holds_are_not_doubled(spark, database):
     rows = frame(spark, schemas.METRIC, metric("10:00", "a", 1))
     database.write(rows, "totals", "append")
     table = JdbcTable(database, "totals", schemas.METRIC)
-    table.append_hours(rows, [TEN])
-    assert rows_of(table.read()) == rows_of(rows)
+    table.replace_hours(rows, bases(TEN))
+    assert rows_of(database.read("totals")) == rows_of(rows)
 
 
 @pytest.mark.parametrize("connections", [1, 2, 7])
@@ -122,15 +127,14 @@ def test_replacing_a_partitioned_table_leaves_no_old_rows_and_spares_other_files
     assert Path(storage, "_notes.txt").exists()
 
 
-def test_keyed_table_follows_upserts_withdrawals_and_replays(spark, storage):
+def test_keyed_table_follows_upserts_and_replays(spark, storage):
     table = KeyedTable(spark, storage, StructType.fromDDL("key string, value long"), ["key"], fold_every=3)
     batches = [{"a": 1, "b": 1}, {"a": 2, "c": 1}, {"b": None}, {"c": None, "d": 1}, {}, {"b": 7}, {"a": 3}]
     expected = {}
     for number, batch in enumerate(batches):
-        rows = [(key, value, value is None) for key, value in batch.items()]
         for _attempt in range(2 if number in (2, 3) else 1):
-            table.upsert(spark.createDataFrame(rows, "key string, value long, withdrawn boolean"), number)
-        expected = {key: value for key, value in (expected | batch).items() if value is not None}
+            table.upsert(spark.createDataFrame(list(batch.items()), "key string, value long"), number)
+        expected |= batch
         assert rows_of(table.read()) == sorted(expected.items())
 
 
