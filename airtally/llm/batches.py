@@ -19,6 +19,9 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 
 # Work arrays are some ten times the size of their text, and should stay in the processor's cache.
 SLICE_BYTES = 512 * 1024
+# An executor buffers each Arrow batch several times outside its heap, so Spark's default of 64 MB is too much.
+BATCH_BYTES = 6 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_slices(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -31,7 +34,12 @@ def text_slices(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Iterator[pa
 
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for a task that yields plain columns, which are cast to the schema."""
+    """``mapInArrow`` for a task that yields plain columns, which are cast to the schema.
+
+    Unless the session limits the bytes of Arrow batches already, this sets that limit to ``BATCH_BYTES``.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 

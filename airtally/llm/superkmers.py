@@ -37,7 +37,7 @@ BUCKET_BYTES = 32 * 2**20
 # The runs of a text are about this many times its size.
 _RUN_GROWTH = 3.3
 # The runs of this much text are folded and compressed together.
-_PARCEL_TEXT_BYTES = 6 * 2**20
+_PARCEL_TEXT_BYTES = 8 * 2**20
 _HASHED_AT_ONCE = 2**15
 # A bucket is sorted in this many slots, each with whole minimisers, so that work arrays stay small.
 _SLOTS = 64
