@@ -11,11 +11,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from airtally.llm.arrays import expand, offsets_of, piece_sums
+from airtally.llm.arrays import expand, piece_sums
 from airtally.llm.texts import Texts
 
 _REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 500
+_WORDS_PER_CALL = 200
+_MARK = " \x01 "
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,8 @@ class Encoder:
         self._vocabulary, self._tokenizer = vocabulary, Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        mark = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
+        self._mark_id = mark[0] if len(mark) == 1 else -1
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -79,16 +82,24 @@ class Encoder:
         new = distinct.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new))
 
-        ids, sizes = [self._ids], [np.diff(self._offsets)]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            words = new[first : first + _WORDS_PER_CALL].cast(pa.large_string()).to_numpy(False).tolist()
-            encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(sizes))
+        words = new.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        encoded = map(self._encode_words, (words[n : n + _WORDS_PER_CALL] for n in range(0, len(new), _WORDS_PER_CALL)))
+        sizes, ids = zip((self._offsets[:0], self._ids), *encoded)
+        self._offsets = np.append(self._offsets, len(self._ids) + np.cumsum(np.concatenate(sizes)))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), np.concatenate(ids)
         return entries
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each word, and all ids. One text with a mark after each word is the fastest way."""
+        (marked,) = self._tokenizer.encode_batch_fast([_MARK.join([*words, ""])], add_special_tokens=False)
+        ids = np.array(marked.ids, np.uint32)
+        marks = np.flatnonzero(ids == self._mark_id)
+        if len(marks) == len(words):
+            return np.diff(marks, prepend=-1) - 1, np.delete(ids, marks)
+        # A word holds the mark itself, or the tokenizer has no single id for it.
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)), np.array(encoded.ids, np.uint32)
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
