@@ -38,6 +38,16 @@ def events_per_hour(events: DataFrame) -> dict[Hour, int]:
     return {Hour(number): count for number, count in counts.collect()}
 
 
+def filed(events: DataFrame, files_per_hour: int | None = None) -> DataFrame:
+    """The events with the hour columns of their timestamp, ready to be written to a lake.
+
+    Every task writes a file for each hour that it meets. On a large cluster that is too many, and ``files_per_hour``
+    limits them at the price of a shuffle.
+    """
+    rows = events.select(*schemas.EVENT.names).withColumns(hour_columns("timestamp"))
+    return rows if files_per_hour is None else rows.repartition(files_per_hour)
+
+
 @dataclass(frozen=True)
 class FiledEvents:
     """An export of the lake, in which the year, month, day and hour columns say where a row belongs."""
@@ -69,15 +79,8 @@ class EventLake:
         self.cold = GrowingTable(spark, f"{storage}/cold", schemas.LAKE_EVENT, HOUR_COLUMNS)
 
     def writer(self, events: DataFrame, files_per_hour: int | None = None) -> DataStreamWriter:
-        """A stream writer that files every event once, under the UTC hour of its timestamp.
-
-        In each batch, every task writes a file for each hour that it meets. On a large cluster that is too many,
-        and ``files_per_hour`` limits them at the price of a shuffle.
-        """
-        filed = events.select(*schemas.EVENT.names).withColumns(hour_columns("timestamp"))
-        if files_per_hour is not None:
-            filed = filed.repartition(files_per_hour)
-        return self.data.writer(filed, self.checkpoint)
+        """A stream writer that files every event once; ``files_per_hour`` is as for ``filed``."""
+        return self.data.writer(filed(events, files_per_hour), self.checkpoint)
 
     def append(self, filed_events: DataFrame) -> None:
         """Add events that carry their hour columns."""

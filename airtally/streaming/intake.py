@@ -13,7 +13,7 @@ from airtally.functions.hours import Hour
 from airtally.functions.nulls import present
 from airtally.operators.parse import with_event_fields
 from airtally.sources.dataset import Dataset
-from airtally.sources.lake import EventLake
+from airtally.sources.lake import EventLake, filed
 from airtally.sources.topic import StreamSource
 from airtally.streaming.runner import Pace, run
 from airtally.tables.growing import GrowingTable
@@ -49,13 +49,16 @@ def quarantine_table(spark: SparkSession, storage: str) -> GrowingTable:
 def run_quarantine(source: StreamSource, storage: str, pace: Pace) -> DataFrame:
     """Sort each message into the lake ``<storage>/accepted`` or into ``<storage>/quarantine``, which is returned."""
     messages = with_event_fields(source.read_stream()).withColumn("reason", rejection_reason())
-    spark, quarantine = messages.sparkSession, quarantine_table(messages.sparkSession, storage)
-    run(
-        spark,
-        pace,
-        EventLake(spark, f"{storage}/accepted").writer(messages.where("reason IS NULL"), pace.files_per_hour),
-        quarantine.writer(messages.where(present("reason")), f"{storage}/quarantine_checkpoint"),
-    )
+    accepted, quarantine = EventLake(source.spark, f"{storage}/accepted"), quarantine_table(source.spark, storage)
+
+    def store(batch: DataFrame, number: int) -> None:
+        with cached(batch) as parsed:
+            accepted.data.append_batch(filed(parsed.where("reason IS NULL"), pace.files_per_hour), number)
+            quarantine.append_batch(parsed.where(present("reason")), number)
+
+    # Only the rejected payloads are needed again.
+    writer = messages.withColumn("value", F.when(present("reason"), F.col("value"))).writeStream.foreachBatch(store)
+    run(source.spark, pace, writer.option("checkpointLocation", f"{storage}/quarantine_checkpoint"))
     return quarantine.read()
 
 
@@ -64,7 +67,7 @@ def _carry_out(replays: Versions, number: int, storage: str) -> DataFrame:
     spark, quarantine = replays.spark, quarantine_table(replays.spark, storage)
     verdicts = read_folder(spark, replays.folder(number), _VERDICT)
     released, accepted = verdicts.where("released"), EventLake(spark, f"{storage}/accepted").data
-    accepted.append_once(released.withColumns(hour_columns("timestamp")), "quarantine-replay", number)
+    accepted.append_once(filed(released), "quarantine-replay", number)
     quarantine.finish_rewrite()
     leaving = quarantine.read().join(released, _POSITION, "left_semi").groupBy(quarantine.folder_column()).count()
     leaving = dict(leaving.collect())

@@ -21,22 +21,22 @@ from airtally.sources.topic import StreamSource
 from airtally.streaming.replay import Replay
 from airtally.streaming.runner import Pace, run, running
 from airtally.tables.growing import GrowingTable
-from airtally.tables.parquet import BatchTable, KeyedTable, PartitionedTable
+from airtally.tables.parquet import KeyedTable, PartitionedTable
 from airtally.tables.roles import Dimension
 from airtally.tables.scratch import cached, work_folder
 from airtally.tables.warehouse import FolderWarehouse
 
 _POSITION = ("partition_no", "offset_no")
+_ENRICHED = StructType([*(schemas.MESSAGE[name] for name in _POSITION), *schemas.EVENT, *schemas.USER[1:]])
 _ALERT_KEY = ("id", "hour_start")
 _USAGE = StructType().add("id", "string").add("hour_start", "timestamp").add("usage", "long")
 _USAGE_SUM = StructType([*_USAGE]).add("batch", "long")
 _ALERT = StructType([*_USAGE, schemas.USER["quota"]])
 
 
-def enriched_table(spark: SparkSession, storage: str) -> BatchTable:
-    """The table of enriched messages in a storage folder."""
-    fields = [*(schemas.MESSAGE[name] for name in _POSITION), *schemas.EVENT, *schemas.USER[1:]]
-    return BatchTable(spark, f"{storage}/enriched", StructType(fields))
+def enriched_table(spark: SparkSession, storage: str) -> GrowingTable:
+    """The table of enriched messages in a storage folder, in hour folders like the lake."""
+    return GrowingTable(spark, f"{storage}/enriched", schemas.with_hour_columns(_ENRICHED), HOUR_COLUMNS)
 
 
 def enrichment_writer(source: StreamSource, users: Dimension, storage: str) -> DataStreamWriter:
@@ -46,7 +46,7 @@ def enrichment_writer(source: StreamSource, users: Dimension, storage: str) -> D
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as parsed:
-            table.append(enrich(parsed, users.read()), batch_id)
+            table.append_batch(enrich(parsed, users.read()).withColumns(hour_columns("timestamp")), batch_id)
 
     return events.writeStream.foreachBatch(store).option("checkpointLocation", f"{storage}/enriched_checkpoint")
 
@@ -122,7 +122,7 @@ def stream_user_refresh(
             query.processAllAvailable()
             if delivery == 1:
                 provision(data.user_loads.read(), users)
-    return enriched_table(spark, storage).read()
+    return enriched_table(spark, storage).read().drop(*HOUR_COLUMNS)
 
 
 def stream_quota_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -201,24 +201,6 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-class BatchTable:
-    """A table to which a stream appends one version per batch, so that a replayed batch adds nothing."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        self._spark = spark
-        self._schema = schema
-        self._versions = Versions(spark, path)
-
-    def read(self) -> DataFrame:
-        """The rows of all completely stored batches."""
-        folders = [self._versions.folder(version) for version in self._versions.complete()]
-        return self._spark.read.schema(self._schema).parquet(*folders)
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of a batch."""
-        self._versions.write_batch(rows.select(*self._schema.names), batch_id)
-
-
 class KeyedTable:
     """A table that a stream keeps up to date by key.
 

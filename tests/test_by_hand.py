@@ -38,7 +38,8 @@ def test_clock_faults_have_a_tolerance_and_a_limit(result_of):
 
 
 def test_rebuilt_totals_count_an_event_once_per_user_row(result_of):
-    events = [event("10:04:59", "u1", 3), event("10:00", "u2", 10, "B"), event("10:05", "u2", None), event("10:00", "x")]
+    events = [event("10:04:59", "u1", 3), event("10:00", "u2", 10, "B"), event("10:05", "u2", None)]
+    events.append(event("10:00", "stranger"))
     assert result_of("live_totals_rebuild", usage_events=events, user_metadata=map(user, ["u1", "u1", "u2"])) == [
         (at("10:00"), "A", 6, "antenna_bytes_total"),
         (at("10:00"), "B", 10, "antenna_bytes_total"),

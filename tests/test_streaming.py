@@ -221,7 +221,6 @@ def test_every_message_is_accepted_or_quarantined_once(spark, inbox, storage):
     inbox.send(payload("10:00", ""), *broken)
     run_quarantine(inbox.source, storage, ONCE)
     crash_before_last_commit(f"{storage}/quarantine_checkpoint")
-    crash_before_last_commit(f"{storage}/accepted/checkpoint")
     quarantine = run_quarantine(inbox.source, storage, ONCE)
     reasons = ["empty", "not_object", "no_timestamp", "no_id"]
     assert rows_of(quarantine, "offset_no", "value", "reason") == list(zip(range(1, 5), broken, reasons, strict=True))

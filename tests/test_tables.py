@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 from airtally import schemas
 from airtally.functions.hours import Hour
 from airtally.session import session_settings
+from airtally.tables.growing import GrowingTable
 from airtally.tables.jdbc import Database, JdbcTable
-from airtally.tables.parquet import BatchTable, KeyedTable, PartitionedTable, write_together
+from airtally.tables.parquet import KeyedTable, PartitionedTable, write_together
 from airtally.tables.roles import Basis
 from airtally.tables.scratch import materialize, removing_intermediates
 from tests.compare import ordered, rows_of
@@ -138,15 +139,22 @@ def test_keyed_table_follows_upserts_and_replays(spark, storage):
         assert rows_of(table.read()) == sorted(expected.items())
 
 
-def test_batch_table_takes_a_replay_but_not_another_stream(spark, storage):
-    table, rows = BatchTable(spark, storage, schemas.USER), frame(spark, schemas.USER, user("u1"))
+def test_keyed_table_takes_a_replay_but_not_another_stream(spark, storage):
+    table = KeyedTable(spark, storage, schemas.USER, ["id"])
     for number in (0, 1, 1):
-        table.append(rows, number)
+        table.upsert(frame(spark, schemas.USER, user(f"u{number}")), number)
     with pytest.raises(ValueError, match="ahead of its stream"):
-        table.append(rows, 0)
+        table.upsert(frame(spark, schemas.USER, user("other")), 0)
     assert table.read().count() == 2
 
 
+def test_a_numbered_write_is_added_once_per_writer(spark, storage):
+    table = GrowingTable(spark, storage, schemas.LAKE_EVENT, schemas.HOUR_COLUMNS)
+    for writer, number in (("one", 0), ("one", 1), ("other", 1), ("one", 1)):
+        table.append_once(frame(spark, schemas.LAKE_EVENT, event("10:00")), writer, number)
+    assert table.read().count() == 3
+
+
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
