@@ -75,14 +75,14 @@ class FMIndex:
 
     def _search(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Backward search: the first row, and the row after the last, of the suffixes that begin with each phrase."""
-        ranges = np.tile([[0], [self._size]], len(starts))
-        alive = np.arange(len(starts))
+        unknown_before = offsets_of(symbols == 0)
+        alive = np.flatnonzero(unknown_before[starts + lengths] == unknown_before[starts])
+        ranges = np.zeros((2, len(starts)), np.int64)
+        ranges[1, alive] = self._size
         for matched in range(int(lengths.max(initial=0))):
             alive = alive[(lengths[alive] > matched) & (ranges[0, alive] < ranges[1, alive])]
             wanted = symbols[starts[alive] + lengths[alive] - 1 - matched]
-            known = wanted > 0
-            ranges[:, alive[~known]] = 0
-            ranges[:, alive[known]] = self._transform.descend(ranges[:, alive[known]], wanted[known])
+            ranges[:, alive] = self._transform.descend(ranges[:, alive], wanted)
         return ranges
 
     def _locate(self, rows: np.ndarray) -> np.ndarray:

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from airtally.llm.arrays import offsets_of
 from airtally.llm.decontamination import benchmark_contamination, find_contamination
 from airtally.llm.fm_index import FMIndex, suffix_array
+from tests.compare import assert_matches_sql
 from tests.llm.corpora import Document, bag, frame, odd_corpus, prose, runs_of, with_clashing_columns
 
 COLUMNS = ("doc_id", "n_words", "n_hit", "word_spans", "item_ids", "contaminated")
@@ -97,3 +98,4 @@ def test_the_query_digests_what_brute_force_finds(spark, corpus_dir, corpus_rows
     result = benchmark_contamination(spark, corpus_dir)
     assert bag(result, "doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated") == expected
     assert any(row[-1] for row in expected)
+    assert_matches_sql(result, "benchmark_contamination", corpus_dir)
