@@ -17,7 +17,8 @@ Two measures keep buckets even:
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import chain, groupby, islice, pairwise
+from operator import itemgetter
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -39,6 +40,9 @@ _RUN_GROWTH = 3.3
 # The runs of this much text are folded and compressed together.
 _PARCEL_TEXT_BYTES = 8 * 2**20
 _HASHED_AT_ONCE = 2**15
+_PARCELS_AT_ONCE = 16
+# With more buckets than this, a task takes several in turn, and Spark's sort keeps the waiting ones on disk.
+MAX_TASKS = 100_000
 # A bucket is sorted in this many slots, each with whole minimisers, so that work arrays stay small.
 _SLOTS = 64
 # Crowded minimisers are looked for in one document out of so many. They change the plan, never the result.
@@ -187,11 +191,6 @@ def _send(batches: Batches, rule: WindowRule, crowded: np.ndarray, buckets: int)
             yield [list(column) for column in zip(*parcels)]
 
 
-def _whole_spans(places: np.ndarray, width: int) -> Columns:
-    starts = places["start"].astype(np.int64)
-    return [places["rank"].copy(), places["tag"].copy(), starts, starts + places["windows"] + width - 1]
-
-
 def _repeats_within(runs: _Runs, rule: WindowRule) -> np.ndarray:
     """The places of the stretches of repeated windows in distinct runs."""
     repeats = rule.find_repeats(runs.packed, runs.places["windows"], rule.width)
@@ -204,38 +203,42 @@ def _repeats_within(runs: _Runs, rule: WindowRule) -> np.ndarray:
     return stretches
 
 
-def _receive(batches: Batches, rule: WindowRule, bucket_bytes: int) -> Iterator[Columns]:
-    """The repeated spans of one bucket. Memory follows its distinct runs, since copies are folded as they pile up."""
+def _settle_bucket(parcels: Iterator[dict], rule: WindowRule, bucket_bytes: int) -> Iterator[np.ndarray]:
+    """The repeated places of one bucket. Memory follows its distinct runs, since copies are folded as they pile up."""
     expand_bytes = zstandard.ZstdDecompressor().decompress
     held, held_bytes, fold_at = [], 0, 2 * bucket_bytes
-    for batch in batches:
-        settled = []
-        for places, sizes, data in zip(batch["places"], batch["sizes"], batch["packed"]):
-            places = np.frombuffer(expand_bytes(places.as_py()), _PLACE)
-            if not sizes.as_py():
-                settled.append(places)
-                continue
-            offsets = offsets_of(np.frombuffer(expand_bytes(sizes.as_py()), np.int32))
-            held.append(_Runs(places, binary_array(expand_bytes(data.as_py()), offsets)))
-            held_bytes += offsets[-1]
-            if held_bytes > fold_at:
-                runs = _Runs.joining(held)
-                open_runs, copies = _fold(runs, rule)
-                settled.append(copies)
-                held = [runs.take(open_runs)]
-                held_bytes = held[0].packed.nbytes
-                fold_at = max(fold_at, 2 * held_bytes)
-        if settled:
-            yield _whole_spans(np.concatenate(settled), rule.width)
-    if not held:
-        return
+    while some := list(islice(parcels, _PARCELS_AT_ONCE)):
+        yield np.frombuffer(b"".join(expand_bytes(parcel["places"]) for parcel in some if not parcel["sizes"]), _PLACE)
+        places, sizes, data = (
+            b"".join(expand_bytes(parcel[part]) for parcel in some if parcel["sizes"])
+            for part in ("places", "sizes", "packed")
+        )
+        packed = binary_array(data, offsets_of(np.frombuffer(sizes, np.int32)))
+        held.append(_Runs(np.frombuffer(places, _PLACE), packed))
+        held_bytes += len(data)
+        if held_bytes > fold_at:
+            runs = _Runs.joining(held)
+            open_runs, copies = _fold(runs, rule)
+            yield copies
+            held = [runs.take(open_runs)]
+            held_bytes = held[0].packed.nbytes
+            fold_at = max(fold_at, 2 * held_bytes)
     runs = _Runs.joining(held)
     held.clear()
-    slots_in_use = min(_SLOTS, 1 + _SLOTS * int(held_bytes) // BUCKET_BYTES)
+    slots_in_use = min(_SLOTS, 1 + _SLOTS * held_bytes // BUCKET_BYTES)
     for _, chosen in _by_value(runs.places["slot"] % slots_in_use):
         slot = runs.take(chosen)
         open_runs, copies = _fold(slot, rule)
-        yield _whole_spans(np.concatenate([copies, _repeats_within(slot.take(open_runs), rule)]), rule.width)
+        yield np.concatenate([copies, _repeats_within(slot.take(open_runs), rule)])
+
+
+def _receive(batches: Batches, rule: WindowRule, bucket_bytes: int) -> Iterator[Columns]:
+    """The repeated spans of a task's buckets, which arrive one after the other."""
+    parcels = chain.from_iterable(batch.to_pylist() for batch in batches)
+    for _, bucket in groupby(parcels, itemgetter("bucket")):
+        for places in filter(len, _settle_bucket(bucket, rule, bucket_bytes)):
+            starts = places["start"].astype(np.int64)
+            yield [places["rank"].copy(), places["tag"].copy(), starts, starts + places["windows"] + rule.width - 1]
 
 
 def crowded_minimisers(rows: DataFrame, rule: WindowRule, most_bytes: int) -> np.ndarray:
@@ -277,7 +280,9 @@ def with_repeated_spans(documents: DataFrame, rule: WindowRule, bucket_bytes: in
         rows.drop("doc_id"),
         lambda batches: _send(batches, rule, crowded.value, buckets),
         "bucket int, places binary, sizes binary, packed binary",
-    ).repartitionById(buckets, "bucket")
+    ).repartitionById(min(buckets, MAX_TASKS), "bucket")
+    if buckets > MAX_TASKS:
+        parcels = parcels.sortWithinPartitions("bucket")
     spans = map_batches(parcels, partial(_receive, rule=rule, bucket_bytes=bucket_bytes), _SPAN_ROWS)
     by_document = spans.groupBy("rank", "tag").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return rows.join(materialize(by_document, "repeats"), ["rank", "tag"], "left").select("doc_id", "text", "spans")

@@ -85,7 +85,8 @@ def test_one_of_two_texts_under_the_same_id_keeps_their_passage(spark):
     assert bag(remove_repeated_passages(frame(spark, rows)), "n_removed") == {(0,): 1, (30,): 1}
 
 
-def test_small_buckets_and_crowded_minimisers_change_no_result(spark):
+def test_small_buckets_and_crowded_minimisers_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(superkmers, "MAX_TASKS", 5)
     rows = boilerplate_corpus()
     documents = frame(spark, rows)
     passages = remove_repeated_passages(documents, bucket_bytes=200_000)
