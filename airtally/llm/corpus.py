@@ -17,6 +17,13 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """At most ``size`` rows: those whose distinct keys have the smallest hashes. This counts the rows."""
+    draw, share = F.xxhash64(*keys), (2 * size + 100) / max(rows.count(), 1)
+    # Otherwise every partition would send its own first rows to the one task that picks the sample.
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *keys).limit(size)
+
+
 def with_valid_text(documents: DataFrame) -> DataFrame:
     """Put U+FFFD in place of bytes that are not UTF-8, for operators that work on characters."""
     return documents.withColumn("text", F.make_valid_utf8("text"))

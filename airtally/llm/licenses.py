@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.llm import license_notices as notices
-from airtally.llm.corpus import identified, read_table
+from airtally.llm.corpus import bounded_sample, identified, read_table
 from airtally.tables.scratch import materialize
 
 FAMILIES = (notices.UNKNOWN, *sorted({*notices.NAMES, *notices.SENTENCES}))
@@ -147,7 +147,7 @@ def _classified_paragraphs(rows: DataFrame, max_background: int) -> DataFrame:
     split = F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph_no", "paragraph")
     paragraphs = materialize(_featured(rows.select("rank", "tag", split), vocabulary, *keys), "paragraphs")
 
-    sample = paragraphs.withColumn("number", F.xxhash64(*keys)).orderBy("number").limit(max_background)
+    sample = bounded_sample(paragraphs, max_background, *keys).withColumn("number", F.xxhash64(*keys))
     background = sample.where(_best_match(F.flatten(templates)) < _MIN_TEMPLATE_MATCH)
     examples = _training_set(_featured(labelled, vocabulary, "number", "label"), background, len(vocabulary))
     examples = materialize(examples, "licence-examples")

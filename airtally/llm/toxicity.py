@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from airtally.llm.arrays import find, mix, owners, rolling_hashes, run_starts
 from airtally.llm.batches import Batches, Columns, annotate, map_batches
 from airtally.llm.block_max import BlockMaxIndex, Vectors
-from airtally.llm.corpus import in_fold, read_table, with_valid_text
+from airtally.llm.corpus import bounded_sample, in_fold, read_table, with_valid_text
 from airtally.llm.forest import shingles
 from airtally.llm.texts import LETTER_OR_DIGIT, Texts, Words, list_lengths, lists
 from airtally.tables.scratch import materialize
@@ -103,9 +103,8 @@ def _tf_idf(counted: pa.RecordBatch | dict[str, pa.Array], idf: np.ndarray) -> V
 
 def _examples(rows: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` labelled texts with their ``terms``: one per family of near copies, which would vote twice."""
-    sample = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    labelled = rows.join(F.broadcast(sample), "doc_id")
+    usable = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    labelled = rows.join(F.broadcast(bounded_sample(usable, limit, "doc_id")), "doc_id")
     described = annotate(labelled, _describe_example, "terms array<bigint>, family bigint", ("tag", "toxic"))
     firsts = described.groupBy("family", "toxic").agg(F.expr("min(tag) AS tag"), F.expr("min_by(terms, tag) AS terms"))
     stored = materialize(firsts.drop("family"), "examples")
