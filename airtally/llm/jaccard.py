@@ -29,6 +29,7 @@ BLOCK_TEXTS = 512
 
 _BLOCK_BYTES = 2 * 2**20
 _SHINGLES_PER_PRODUCT = 4096
+_NAME = "struct<rank: bigint, key: bigint>"
 
 
 def _fingerprint() -> Column:
@@ -102,57 +103,64 @@ def _verify(rows: pa.Table, forest: Forest) -> pa.Table:
     return pa.table({"source": tile["name"], "target": tile["name"].take(roots), "links": links}).filter(links > 0)
 
 
-def _tiles(documents: DataFrame, texts: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
-    """Each text that shares a node, once for every tile that it takes part in."""
-    sharing = shared_nodes(texts, forest).join(texts.drop("paths", "probe_depth"), "key")
-    members = materialize(sharing.withColumn("leader", F.explode(F.array_distinct("nodes.leader"))), "candidates")
-    blocks = F.ceil(F.greatest(F.count("*") / block_texts, F.sum(F.least("size", F.lit(_BLOCK_BYTES))) / _BLOCK_BYTES))
-    blocked = lookup(members, members.groupBy("leader").agg(blocks.alias("blocks")), "leader", sized_like=members)
-    contents = documents.select(_fingerprint().alias("fingerprint"), "text").dropDuplicates(["fingerprint"])
-    return (
-        with_valid_text(blocked.join(contents, "fingerprint"))
-        .withColumn("block", F.pmod(F.xxhash64("fingerprint"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "leader",
-            F.least("block", "other").alias("left_block"),
-            F.greatest("block", "other").alias("right_block"),
-            "block",
-            F.struct("rank", "key").alias("name"),
-            "copies",
-            "nodes",
-            "text",
-        )
-    )
-
-
-def _classes(documents: DataFrame, forest: Forest, block_texts: int) -> tuple[DataFrame, DataFrame]:
-    """The ``fingerprint`` of every row, and for each distinct one its ``name``, ``component`` and ``n_links``.
+def _distinct_texts(documents: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
+    """The ``fingerprint`` of every row, and the signed distinct texts with their ``copies``, ``key`` and ``name``.
 
     A text's name begins with its smallest document id, so the smallest name in a component holds the class id.
     """
-    rows = documents.select("doc_id", _fingerprint().alias("fingerprint"), F.octet_length("text").alias("size"), "text")
-    signed = annotate(with_valid_text(rows), forest.sign, SIGNATURE_COLUMNS, ("doc_id", "fingerprint", "size"))
+    rows = documents.select("doc_id", _fingerprint().alias("fingerprint"), "text")
+    signed = annotate(with_valid_text(rows), forest.sign, SIGNATURE_COLUMNS, ("doc_id", "fingerprint"))
     signed = materialize(signed, "signatures")
     texts = signed.groupBy("fingerprint").agg(
         F.min(id_rank()).alias("rank"),
         F.count("*").alias("copies"),
-        *(F.first(name).alias(name) for name in ("size", "paths", "probe_depth")),
+        *(F.first(name).alias(name) for name in ("paths", "probe_depth")),
     )
     # The keys depend on row order, so they are stored before anything reads them.
     texts = materialize(texts.withColumn("key", F.monotonically_increasing_id()), "distinct-texts")
+    return signed.select("doc_id", "fingerprint"), texts.withColumn("name", F.struct("rank", "key"))
+
+
+def _members(documents: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """Each text that shares a node, with its content, once for every ``leader`` of its nodes."""
+    contents = documents.select(_fingerprint().alias("fingerprint"), "text").dropDuplicates(["fingerprint"])
+    sharing = with_valid_text(shared_nodes(texts, forest).join(texts, "key").join(contents, "fingerprint"))
+    sharing = sharing.select("name", "copies", "nodes", "text", F.octet_length("text").alias("size"))
+    return materialize(sharing, "candidates").withColumn("leader", F.explode(F.array_distinct("nodes.leader")))
+
+
+def _in_blocks(members: DataFrame, block_texts: int, settled: Column) -> tuple[DataFrame, DataFrame]:
+    """The members with their ``block``, and the leaders that have more than one.
+
+    A leader's ``open_blocks`` come first. The ``settled`` members fill the rest of its ``blocks``.
+    """
+
+    def blocks_for(chosen: Column) -> Column:
+        share = F.greatest(F.lit(1 / block_texts), F.least(F.col("size") / _BLOCK_BYTES, F.lit(1.0)))
+        return F.ceil(F.sum(F.when(chosen, share).otherwise(0)))
+
+    counts = (blocks_for(~settled).alias("open_blocks"), (blocks_for(~settled) + blocks_for(settled)).alias("blocks"))
+    large = materialize(members.groupBy("leader").agg(*counts).where("open_blocks != 1 OR blocks != 1"), "blocks")
+    placed = lookup(members, large, "leader", "left").fillna(1, ["open_blocks", "blocks"])
+    draw, open_blocks = F.xxhash64("text"), F.col("open_blocks")
+    block = F.when(settled, open_blocks + F.pmod(draw, F.col("blocks") - open_blocks))
+    return placed.withColumn("block", block.otherwise(F.pmod(draw, open_blocks))), large
+
+
+def _links(blocked: DataFrame, partners: Column, forest: Forest) -> DataFrame:
+    """Verify the tiles that each member's block forms with the blocks in ``partners``, and store what they return."""
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify(tile, forest)
 
-    name = "struct<rank: bigint, key: bigint>"
-    tiles = _tiles(documents, texts, forest, block_texts).groupBy("leader", "left_block", "right_block")
-    edges = materialize(tiles.applyInArrow(verify, f"source {name}, target {name}, links bigint"), "links")
-    links = edges.groupBy(F.col("source").alias("name")).agg(F.sum("links").alias("links"))
-    named = texts.select(F.struct("rank", "key").alias("name"), "fingerprint", "copies").join(links, "name", "left")
-    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    classes = with_component(named, "name", edges).select("fingerprint", "name", "component", n_links.alias("n_links"))
-    return signed.select("doc_id", "fingerprint"), classes
+    sides = {"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")}
+    tiles = blocked.withColumn("partner", F.explode(partners)).withColumns(sides)
+    tiles = tiles.select("leader", *sides, "block", "name", "copies", "nodes", "text").groupBy("leader", *sides)
+    return materialize(tiles.applyInArrow(verify, f"source {_NAME}, target {_NAME}, links bigint"), "links")
+
+
+def _blocks_below(count: Column) -> Column:
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1))
 
 
 def similarity_classes(documents: DataFrame, forest: Forest = Forest(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
@@ -169,17 +177,42 @@ def similarity_classes(documents: DataFrame, forest: Forest = Forest(), block_te
     identical ones. Repeated rows are linked like any copies. Ids only name classes, so they may repeat; a class
     whose ids are all null has a null ``class_id``. Other columns are ignored, and an empty table gives no rows.
     """
-    rows, classes = _classes(documents, forest, block_texts)
+    rows, texts = _distinct_texts(documents, forest)
+    blocked, _ = _in_blocks(_members(documents, texts, forest), block_texts, settled=F.lit(False))
+    edges = _links(blocked, _blocks_below(F.col("blocks")), forest)
+    links = edges.groupBy(F.col("source").alias("name")).agg(F.sum("links").alias("links"))
+    classes = with_component(texts.select("name", "fingerprint", "copies").join(links, "name", "left"), "name", edges)
+    n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     class_id = F.nullif(F.col("component.rank"), F.lit(NULL_RANK)).alias("class_id")
-    return lookup(rows, classes.select("fingerprint", class_id, "n_links"), "fingerprint").drop("fingerprint")
+    return lookup(rows, classes.select("fingerprint", class_id, n_links), "fingerprint").drop("fingerprint")
 
 
 def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """Exactly one row of each class of ``similarity_classes``, with all its columns: one with the smallest id.
 
-    Among rows that tie in id the choice is arbitrary.
+    Classes need no count of links, so a huge group of near copies is not compared pair by pair. Its blocks are first
+    compared along a chain and a binary tree, in linear time. Only the texts that this leaves outside the group's
+    largest component are then compared with all others. Among rows that tie in id the choice is arbitrary.
     """
-    _, classes = _classes(documents, forest, block_texts)
+    _, texts = _distinct_texts(documents, forest)
+    members = _members(documents, texts, forest)
+    blocked, large = _in_blocks(members, block_texts, settled=F.lit(False))
+    near = "array_distinct(array(block - 1, block, block + 1, (block - 1) div 2, 2 * block + 1, 2 * block + 2))"
+    edges = _links(blocked, F.expr(f"filter({near}, partner -> partner >= 0 AND partner < blocks)"), forest)
+    # Up to three blocks have all met by now.
+    unfinished = large.where("blocks > 3").select("leader")
+    if not unfinished.isEmpty():
+        members = with_component(lookup(members, unfinished, "leader"), "name", edges)
+        members = materialize(members, "large-groups")
+        sizes = members.groupBy("leader", "component").count()
+        largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+        members = lookup(members, materialize(largest, "largest-components"), "leader")
+        settled = F.col("component") == F.col("largest")
+        blocked, _ = _in_blocks(members, block_texts, settled)
+        partners = _blocks_below(F.when(settled, F.col("open_blocks")).otherwise(F.col("blocks")))
+        edges = edges.union(_links(blocked, partners, forest))
+
+    classes = with_component(texts.select("name", "fingerprint"), "name", edges)
     firsts = classes.where(F.col("name") == F.col("component")).select("fingerprint")
     # The first copy of each text is chosen before the shuffle, so a text with very many copies sends few.
     originals = documents.groupBy(_fingerprint().alias("fingerprint")).agg(

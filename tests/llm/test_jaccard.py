@@ -6,7 +6,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from airtally.llm import jaccard
 from airtally.llm.forest import Forest
 from airtally.llm.jaccard import drop_near_duplicates, jaccard_join, similarity_classes
 from tests.llm.corpora import Document, bag, edited, frame, odd_corpus, prose, with_clashing_columns, words_of
@@ -54,6 +56,21 @@ def test_a_hot_group_a_chain_and_pairs_at_the_threshold(spark, large_input_plans
     texts += [prose(seed, length) for seed in range(10, 110) for length in (54, 43 + seed % 2)]
     rows = [(number * 37 % 1009, text) for number, text in enumerate(texts)]
     assert bag(similarity_classes(frame(spark, rows), block_texts=16), *COLUMNS) == by_brute_force(rows)
+    firsts = Counter((doc_id,) for doc_id, class_id, _ in by_brute_force(rows) if doc_id == class_id)
+    assert bag(drop_near_duplicates(frame(spark, rows), block_texts=4), "doc_id") == firsts
+
+
+def test_dropping_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
+    tile_rows, links = [], jaccard._links
+
+    def counted(blocked, partners, forest):
+        tile_rows.append(blocked.select(F.explode(partners)).count())
+        return links(blocked, partners, forest)
+
+    monkeypatch.setattr(jaccard, "_links", counted)
+    rows = [(number, f"{prose(1, 300)} {number}") for number in range(400)]
+    assert bag(drop_near_duplicates(frame(spark, rows), block_texts=4), "doc_id") == {(0,): 1}
+    assert sum(tile_rows) < 10 * len(rows)
 
 
 def test_exactly_one_row_of_each_class_stays_with_its_columns(spark):
