@@ -56,9 +56,9 @@ def with_component(nodes: DataFrame, name: str, edges: DataFrame) -> DataFrame:
     Beyond" (2014), until every component is a star. A chain takes about as many passes as the logarithm of
     its length, and the number of edges never grows.
     """
-    stars = materialize(_downward(edges), "components")
+    stars = materialize(_downward(edges), "components", sized_like=edges)
     while not _only_stars(stars):
-        stars = materialize(_small_star(_large_star(stars), stars), "components")
+        stars = materialize(_small_star(_large_star(stars), stars), "components", sized_like=stars)
     centres = stars.select(F.col("source").alias(name), F.col("target").alias("component"))
     return nodes.join(centres, name, "left").withColumn("component", F.coalesce("component", name))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.skew import HotKeys, among_hot_keys, hot_key_condition, watch_keys
-from airtally.tables.scratch import materialize
+from airtally.tables.scratch import estimated_bytes, materialize
 
 # A key that holds a third of all rows ends up in pieces of about 1/10,000 of them.
 _SALTS = 4096
@@ -26,7 +26,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     The size derives from their files. Rows without files, such as those of a database table, are measured, and
     no further than the limit.
     """
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = estimated_bytes(rows)
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if size < _NO_ESTIMATE or limit < 0:
         return size <= limit

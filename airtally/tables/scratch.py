@@ -13,6 +13,7 @@ from airtally.tables import files
 
 # Without this, a small cached result keeps all of the session's shuffle partitions for every reader.
 _COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_FAIR_FILE_BYTES = 32 * 2**20
 
 # For each open ``removing_intermediates`` block, the folders that ``materialize`` has made in it.
 _made_in_block: list[list[str]] = []
@@ -34,11 +35,24 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/airtally/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str, schema: StructType | None = None) -> DataFrame:
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, which derives from their files. Without files it is vast."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def materialize(
+    rows: DataFrame, purpose: str, schema: StructType | None = None, sized_like: DataFrame | None = None
+) -> DataFrame:
     """Write the rows to a work folder and read them from there, with their own schema or a compatible one.
 
     This computes them once for any number of readers, cuts their lineage, and gives joins their true size.
+    ``sized_like`` names stored rows that are about as large or larger. If those are too small to give every shuffle
+    partition a fair file, the result is gathered into fewer.
     """
+    if sized_like is not None:
+        file_count = 1 + estimated_bytes(sized_like) // _FAIR_FILE_BYTES
+        if file_count < int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            rows = rows.repartition(file_count)
     path = work_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     if _made_in_block:

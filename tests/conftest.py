@@ -19,7 +19,9 @@ pytest.register_assert_rewrite("tests.compare")
 # These only shorten the run: one JVM has to plan and compile thousands of small jobs.
 MANY_SMALL_JOBS = {
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
+    ),
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
 }
