@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from airtally.llm.arrays import expand, piece_sums
-from airtally.llm.texts import Texts
+from airtally.llm.texts import Texts, Words
 
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 200
@@ -23,8 +23,9 @@ _MARK = " \x01 "
 class Vocabulary:
     """A tokenizer's JSON definition, which travels to the executors, and the id that ends each document.
 
-    Set ``wordwise`` only for a tokenizer that drops white space and never merges across it. A text's ids are then
-    those of its words, so each distinct word is encoded once, which is several times faster.
+    Set ``wordwise`` only for a tokenizer that drops white space, and merges neither across it nor a letter with a
+    comma or full stop. A text's ids are then those of its words, so each distinct word is encoded once, which is
+    several times faster.
     """
 
     definition: str
@@ -41,6 +42,16 @@ class Vocabulary:
         return max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values()).bit_length()
 
 
+def _words_and_stops(texts: Texts) -> Words:
+    """The words, with a closing comma or full stop after an ASCII letter set apart, so that fewer are distinct."""
+    words = texts.words()
+    last, before = texts.byte_values[words.ends - 1], texts.byte_values[words.ends - 2] | 0x20
+    closed = np.flatnonzero(((last == ord(",")) | (last == ord("."))) & (before >= ord("a")) & (before <= ord("z")))
+    cuts = words.ends[closed] - 1
+    starts, ends = np.insert(words.starts, closed + 1, cuts), np.insert(words.ends, closed, cuts)
+    return Words(words.data, starts, ends, words.offsets + np.searchsorted(closed, words.offsets))
+
+
 class Encoder:
     """One task's tokenizer, with the ids of the words that it has met."""
 
@@ -67,7 +78,7 @@ class Encoder:
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._words) > _REMEMBERED_WORDS:
             self._forget()
-        words = Texts.of(texts).words()
+        words = _words_and_stops(Texts.of(texts))
         numbers, distinct = words.numbered()
         entries = self._entries(distinct)
         starts, sizes = self._offsets[entries], self._offsets[entries + 1] - self._offsets[entries]

@@ -22,7 +22,7 @@ from airtally.tables import files
 from airtally.tables.scratch import work_folder
 
 _SHARDS = "shard int, file string, n_documents bigint, n_tokens bigint"
-_ENCODED_AT_ONCE = 2 * 2**20
+_ENCODED_AT_ONCE = 3 * 2**20
 _IDS_PER_BATCH = 2**21
 
 

@@ -66,7 +66,7 @@ def test_damage_and_oversized_ids_are_refused():
 
 
 def test_encoding_by_word_equals_encoding_whole_texts(word_bpe):
-    pieces = [*" \t\n\v\f\r\x1c\x85\xa0 ́ͅ\0'.7Σςİaé한가🙂", "'s", "'ll", "<|endoftext|>", "The"]
+    pieces = [*" \t\n\v\f\r\x1c\x85\xa0 ́ͅ\0\1'.,7Σςİaé한가🙂", "'s", "'ll", "<|endoftext|>", "The"]
     chance = random.Random(1)
     by_word, by_text = Encoder(word_bpe), Encoder(replace(word_bpe, wordwise=False))
     for _ in range(3):
