@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 # The session setting for the number of rows up to which a key is never hot.
 HOT_KEY_ROWS = "spark.airtally.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
-# A hot key also holds more than one part in this many of all rows, so there are fewer than this many.
-_MAX_HOT_KEYS = 10_000
+# A hot key also holds more than one part in this many of all rows, or more than any task should sort.
+_FAIR_PARTS, _ALWAYS_HOT_ROWS = 10_000, 10_000_000
 # A stream reports so many of each batch's busiest keys, under this name.
 _WATCHED_KEYS, _WATCH = 100, "busiest_keys"
 
@@ -44,7 +44,7 @@ def hot_key_condition(rows: DataFrame, *keys: str) -> Column | None:
     This runs a job, which reads only the key columns and shuffles only partial counts of their hashes.
     """
     counts = rows.groupBy(F.expr(f"{_fingerprint(keys)} AS fingerprint")).count()
-    fair_share = counts.selectExpr(f"sum(count) div {_MAX_HOT_KEYS}").scalar()
+    fair_share = counts.selectExpr(f"least(sum(count) div {_FAIR_PARTS}, {_ALWAYS_HOT_ROWS})").scalar()
     hot = counts.where(F.col("count") > F.greatest(fair_share, F.lit(_few_rows(rows.sparkSession)))).collect()
     return among_hot_keys([row.fingerprint for row in hot], *keys)
 

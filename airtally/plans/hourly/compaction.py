@@ -1,7 +1,7 @@
 """Upkeep of the lake: merging the small files that every batch of the archive leaves, and retiring old hours.
 
-Both work in place and can be repeated after any failure. Run them between runs of the archive, or on hours for
-which it gets no more events.
+Both work in place and can be repeated after any failure. Retire hours between runs of the archive. Compaction may
+also run beside it; if a late event then comes for one of the hours, one of the two jobs stops and loses nothing.
 """
 
 from collections.abc import Collection

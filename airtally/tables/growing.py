@@ -23,7 +23,12 @@ Change = Callable[[DataFrame], DataFrame]
 
 
 class GrowingTable(PartitionedTable):
-    """A table with appends and rewrites that are safe to repeat. Do not rewrite a partition while it gets rows."""
+    """A table with appends and rewrites that are safe to repeat.
+
+    A running stream and one rewrite may share it. Each announces its partitions and then looks for the other, so if
+    they overlap, at least one of them fails before it has changed anything. A job that starts completes the rewrite
+    that it finds, so start none during one.
+    """
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -35,12 +40,13 @@ class GrowingTable(PartitionedTable):
 
         Repeating the writer's latest number only completes that write.
         """
-        self.finish_rewrite()
-        staging = self._staging(writer)
+        staging = self._staging(f"append-{writer}")
         is_new = not files.exists(self.spark, f"{staging.path}/_staged-{number}")
         if is_new:
             staging._fill(rows)
             files.make_folder(self.spark, f"{staging.path}/_staged-{number}")
+        if (pending := self._pending()) and staging.folders(pending):
+            raise RuntimeError(f"{self.path} is being rewritten; start this job again once that has ended")
         files.move_contents(self.spark, staging.path, self.path)
         return is_new
 
@@ -48,12 +54,13 @@ class GrowingTable(PartitionedTable):
         """Add a batch of the calling stream exactly once."""
         # Batch numbers start again with a new checkpoint, and so does this id.
         stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if not self.append_once(rows, f"stream-{stream}", number):
+        if not self.append_once(rows, stream, number):
             # A stream's state moves on only when its batch is read.
             rows.write.format("noop").mode("overwrite").save()
 
     def writer(self, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A stream writer that appends every row exactly once."""
+        self.finish_rewrite()
         writer = rows.select(*self.schema.names).writeStream.foreachBatch(self.append_batch)
         return writer.option("checkpointLocation", checkpoint)
 
@@ -78,23 +85,35 @@ class GrowingTable(PartitionedTable):
             staged._fill(change(old).hint("rebalance", *self.partition_by))
         if row_change is not None and staged.read(folders).count() != old.count() + row_change:
             raise RuntimeError(f"the row count is not as expected, so {self.path} stays as it was")
-        if set(self.read(folders).inputFiles()) != set(old.inputFiles()):
-            raise RuntimeError(f"files arrived during the rewrite, so {self.path} stays as it was")
         files.write_text(self.spark, f"{staged.path}/_folders", "\n".join(folders))
-        files.rename(self.spark, f"{staged.path}/_folders", f"{staged.path}/_pending")
+        files.rename(self.spark, f"{staged.path}/_folders", f"{staged.path}/_announced")
+        if self._arriving(folders) or set(self.read(folders).inputFiles()) != set(old.inputFiles()):
+            self.finish_rewrite()
+            raise RuntimeError(f"files arrived during the rewrite, so {self.path} stays as it was")
+        files.make_folder(self.spark, f"{staged.path}/_checked")
         self.finish_rewrite(target_file_bytes)
 
     def finish_rewrite(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Complete a rewrite that has passed its checks, if there is one, and empty its staging folder."""
+        """Complete an announced rewrite if it has passed its checks, or else abandon it. Its staged rows go."""
         staged = self._staging("rewrite")
-        if not files.exists(self.spark, f"{staged.path}/_pending"):
+        if not (folders := self._pending()):
             return
-        folders = files.read_text(self.spark, f"{staged.path}/_pending").split("\n")
-        with session_settings(self.spark, {_BYTES_PER_TASK: str(target_file_bytes)}):
-            self.replace(staged.read(folders), folders)
-        files.rename(self.spark, f"{staged.path}/_pending", f"{staged.path}/_done")
+        rows = staged.read(folders)
+        if files.exists(self.spark, f"{staged.path}/_checked"):
+            with session_settings(self.spark, {_BYTES_PER_TASK: str(target_file_bytes)}):
+                self.replace(rows, folders)
+            files.rename(self.spark, f"{staged.path}/_checked", f"{staged.path}/_done")
         staged._fill(no_rows(self.spark, self.schema))
 
+    def _pending(self) -> list[str]:
+        """The folders that a rewrite has announced."""
+        announcement = f"{self._staging('rewrite').path}/_announced"
+        return files.read_text(self.spark, announcement).splitlines() if files.exists(self.spark, announcement) else []
+
+    def _arriving(self, folders: Collection[str]) -> bool:
+        """Whether a writer has staged files for one of the folders."""
+        return bool(self._staging("append-*")._listed(folders, "/*.parquet"))
+
     def _staging(self, name: str) -> Self:
         return replace(self, path=f"{self.path}_staging/{name}")
 

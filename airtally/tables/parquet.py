@@ -114,8 +114,8 @@ class PartitionedTable:
         if not among:
             return set()
         wanted = set(among)
-        levels = zip(*(folder.split("/") for folder in wanted), strict=True)
-        pattern = "/".join("{" + ",".join(set(names)) + "}" for names in levels) + suffix
+        levels = map(set, zip(*(folder.split("/") for folder in wanted), strict=True))
+        pattern = "/".join("{" + ",".join(names) + "}" if len(names) > 1 else names.pop() for names in levels) + suffix
         return {path for path in files.glob(self.spark, self.path, pattern) if self._folder_of(path) in wanted}
 
 

@@ -156,6 +156,19 @@ def test_old_files_are_kept_if_the_counts_differ_or_files_arrive(spark, cluttere
     assert (cluttered.read().count(), len(data_files(cluttered.data.path))) == (11, 8)
 
 
+def test_a_running_writer_and_a_rewrite_never_touch_the_same_hour(spark, cluttered):
+    table, late, other = cluttered.data, *(frame(spark, schemas.LAKE_EVENT, event(time)) for time in ("10:59", "12:00"))
+    with interrupted_at(GrowingTable, "replace"):
+        compact(cluttered)
+    table.append_once(other, "stream", 1)
+    with pytest.raises(RuntimeError, match="being rewritten"):
+        table.append_once(late, "stream", 2)
+    with pytest.raises(RuntimeError, match="files arrived"):
+        table.rewrite([TEN.folder], lambda rows: rows)
+    table.append_once(late, "stream", 2)
+    assert cluttered.read().count() == 12
+
+
 def test_the_archive_goes_on_after_an_interrupted_and_repeated_upkeep(spark, inbox, storage):
     times = ["1999-01-01 00:00", "09:00", "10:00", "11:00"]
     for _ in range(2):
