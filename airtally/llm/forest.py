@@ -119,7 +119,7 @@ def shared_nodes(texts: DataFrame, forest: Forest) -> DataFrame:
     # Ranges cut a crowded node along its deeper levels, so the tries are sorted in even parts.
     tries = signed.select(F.explode(paths).alias("path"), "key").orderBy("path", "key")
     walked = map_batches(tries, partial(_beside_a_match, depth=depth), "tree int, prefix binary, key bigint")
-    entries = materialize(walked, "trie-entries")
+    entries = materialize(walked, "trie-entries", sized_like=texts)
     nodes = entries.groupBy("prefix").agg(F.min("key").alias("leader"), F.count("*").alias("size"))
     placed = lookup(entries, nodes.where("size > 1").drop("size"), "prefix", sized_like=entries)
     return placed.groupBy("key").agg(F.collect_list(F.struct("tree", "leader")).alias("nodes"))

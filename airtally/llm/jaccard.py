@@ -30,6 +30,9 @@ BLOCK_TEXTS = 512
 _BLOCK_BYTES = 2 * 2**20
 _SHINGLES_PER_PRODUCT = 4096
 _NAME = "struct<rank: bigint, key: bigint>"
+_CHAIN_AND_TREE = """filter(
+    array_distinct(array(block - 1, block, block + 1, (block - 1) div 2, 2 * block + 1, 2 * block + 2)),
+    partner -> partner >= 0 AND partner < blocks)"""
 
 
 def _fingerprint() -> Column:
@@ -117,7 +120,7 @@ def _distinct_texts(documents: DataFrame, forest: Forest) -> tuple[DataFrame, Da
         *(F.first(name).alias(name) for name in ("paths", "probe_depth")),
     )
     # The keys depend on row order, so they are stored before anything reads them.
-    texts = materialize(texts.withColumn("key", F.monotonically_increasing_id()), "distinct-texts")
+    texts = materialize(texts.withColumn("key", F.monotonically_increasing_id()), "distinct-texts", sized_like=signed)
     return signed.select("doc_id", "fingerprint"), texts.withColumn("name", F.struct("rank", "key"))
 
 
@@ -126,7 +129,8 @@ def _members(documents: DataFrame, texts: DataFrame, forest: Forest) -> DataFram
     contents = documents.select(_fingerprint().alias("fingerprint"), "text").dropDuplicates(["fingerprint"])
     sharing = with_valid_text(shared_nodes(texts, forest).join(texts, "key").join(contents, "fingerprint"))
     sharing = sharing.select("name", "copies", "nodes", "text", F.octet_length("text").alias("size"))
-    return materialize(sharing, "candidates").withColumn("leader", F.explode(F.array_distinct("nodes.leader")))
+    sharing = materialize(sharing, "candidates", sized_like=documents)
+    return sharing.withColumn("leader", F.explode(F.array_distinct("nodes.leader")))
 
 
 def _in_blocks(members: DataFrame, block_texts: int, settled: Column) -> tuple[DataFrame, DataFrame]:
@@ -148,7 +152,7 @@ def _in_blocks(members: DataFrame, block_texts: int, settled: Column) -> tuple[D
 
 
 def _links(blocked: DataFrame, partners: Column, forest: Forest) -> DataFrame:
-    """Verify the tiles that each member's block forms with the blocks in ``partners``, and store what they return."""
+    """Verify the tiles that each member's block forms with the blocks in ``partners``."""
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify(tile, forest)
@@ -156,13 +160,26 @@ def _links(blocked: DataFrame, partners: Column, forest: Forest) -> DataFrame:
     sides = {"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")}
     tiles = blocked.withColumn("partner", F.explode(partners)).withColumns(sides)
     tiles = tiles.select("leader", *sides, "block", "name", "copies", "nodes", "text").groupBy("leader", *sides)
-    return materialize(tiles.applyInArrow(verify, f"source {_NAME}, target {_NAME}, links bigint"), "links")
+    return tiles.applyInArrow(verify, f"source {_NAME}, target {_NAME}, links bigint")
 
 
 def _blocks_below(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1))
 
 
+def _links_to_outsiders(
+    members: DataFrame, leaders: DataFrame, edges: DataFrame, forest: Forest, block_texts: int
+) -> DataFrame:
+    """Verify all candidates of these leaders, but for those within the largest component that the edges give each."""
+    connected = with_component(lookup(members, leaders, "leader"), "name", edges)
+    members = materialize(connected, "large-groups", sized_like=members)
+    sizes = members.groupBy("leader", "component").count()
+    largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    settled = F.col("component") == F.col("largest")
+    blocked, _ = _in_blocks(lookup(members, materialize(largest, "components"), "leader"), block_texts, settled)
+    return _links(blocked, _blocks_below(F.when(settled, F.col("open_blocks")).otherwise(F.col("blocks"))), forest)
+
+
 def similarity_classes(documents: DataFrame, forest: Forest = Forest(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """Link the documents whose sets of word shingles have a Jaccard similarity of ``forest.threshold`` or more.
 
@@ -179,7 +196,7 @@ def similarity_classes(documents: DataFrame, forest: Forest = Forest(), block_te
     """
     rows, texts = _distinct_texts(documents, forest)
     blocked, _ = _in_blocks(_members(documents, texts, forest), block_texts, settled=F.lit(False))
-    edges = _links(blocked, _blocks_below(F.col("blocks")), forest)
+    edges = materialize(_links(blocked, _blocks_below(F.col("blocks")), forest), "links", sized_like=texts)
     links = edges.groupBy(F.col("source").alias("name")).agg(F.sum("links").alias("links"))
     classes = with_component(texts.select("name", "fingerprint", "copies").join(links, "name", "left"), "name", edges)
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
@@ -197,20 +214,12 @@ def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest(), block_
     _, texts = _distinct_texts(documents, forest)
     members = _members(documents, texts, forest)
     blocked, large = _in_blocks(members, block_texts, settled=F.lit(False))
-    near = "array_distinct(array(block - 1, block, block + 1, (block - 1) div 2, 2 * block + 1, 2 * block + 2))"
-    edges = _links(blocked, F.expr(f"filter({near}, partner -> partner >= 0 AND partner < blocks)"), forest)
+    edges = materialize(_links(blocked, F.expr(_CHAIN_AND_TREE), forest), "links", sized_like=texts)
     # Up to three blocks have all met by now.
     unfinished = large.where("blocks > 3").select("leader")
     if not unfinished.isEmpty():
-        members = with_component(lookup(members, unfinished, "leader"), "name", edges)
-        members = materialize(members, "large-groups")
-        sizes = members.groupBy("leader", "component").count()
-        largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-        members = lookup(members, materialize(largest, "largest-components"), "leader")
-        settled = F.col("component") == F.col("largest")
-        blocked, _ = _in_blocks(members, block_texts, settled)
-        partners = _blocks_below(F.when(settled, F.col("open_blocks")).otherwise(F.col("blocks")))
-        edges = edges.union(_links(blocked, partners, forest))
+        more = _links_to_outsiders(members, unfinished, edges, forest, block_texts)
+        edges = edges.union(materialize(more, "links", sized_like=edges))
 
     classes = with_component(texts.select("name", "fingerprint"), "name", edges)
     firsts = classes.where(F.col("name") == F.col("component")).select("fingerprint")

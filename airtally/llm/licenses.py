@@ -145,7 +145,7 @@ def _classified_paragraphs(rows: DataFrame, max_background: int) -> DataFrame:
     vocabulary = _vocabulary(labelled)
     templates = _templates(spark, vocabulary)
     split = F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph_no", "paragraph")
-    paragraphs = materialize(_featured(rows.select("rank", "tag", split), vocabulary, *keys), "paragraphs")
+    paragraphs = materialize(_featured(rows.select("rank", "tag", split), vocabulary, *keys), "paragraphs", sized_like=rows)
 
     sample = bounded_sample(paragraphs, max_background, *keys).withColumn("number", F.xxhash64(*keys))
     background = sample.where(_best_match(F.flatten(templates)) < _MIN_TEMPLATE_MATCH)
@@ -198,7 +198,8 @@ def scan_licenses(documents: DataFrame, max_background: int = 4000) -> DataFrame
         F.count_if(confirmed).alias("n_notices"),
         F.count_if(~confirmed).alias("n_unconfirmed"),
     )
-    return rows.drop("text").join(materialize(findings, "licences"), ["rank", "tag"], "left").select(
+    findings = materialize(findings, "licences", sized_like=rows)
+    return rows.drop("text").join(findings, ["rank", "tag"], "left").select(
         "doc_id",
         F.coalesce("best.family", F.lit(notices.UNKNOWN)).alias("license"),
         "best.probability",

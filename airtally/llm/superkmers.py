@@ -285,4 +285,5 @@ def with_repeated_spans(documents: DataFrame, rule: WindowRule, bucket_bytes: in
         parcels = parcels.sortWithinPartitions("bucket")
     spans = map_batches(parcels, partial(_receive, rule=rule, bucket_bytes=bucket_bytes), _SPAN_ROWS)
     by_document = spans.groupBy("rank", "tag").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return rows.join(materialize(by_document, "repeats"), ["rank", "tag"], "left").select("doc_id", "text", "spans")
+    by_document = materialize(by_document, "repeats", sized_like=rows)
+    return rows.join(by_document, ["rank", "tag"], "left").select("doc_id", "text", "spans")

@@ -107,7 +107,7 @@ def _examples(rows: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     labelled = rows.join(F.broadcast(bounded_sample(usable, limit, "doc_id")), "doc_id")
     described = annotate(labelled, _describe_example, "terms array<bigint>, family bigint", ("tag", "toxic"))
     firsts = described.groupBy("family", "toxic").agg(F.expr("min(tag) AS tag"), F.expr("min_by(terms, tag) AS terms"))
-    stored = materialize(firsts.drop("family"), "examples")
+    stored = materialize(firsts.drop("family"), "examples", sized_like=rows)
     # The limit holds even if many texts share one id.
     chosen = stored.join(F.broadcast(stored.select("tag").orderBy("tag").limit(limit)), "tag", "left_semi")
     return chosen.withColumn("calibrates", F.pmod("tag", F.lit(_CALIBRATION_FOLDS)) == 0)
@@ -220,7 +220,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, settings: Neighbourh
     idf = _inverse_frequencies(counted, len(vocabulary))
     final_idf, trial_idf = (idf * (find(chosen, vocabulary) >= 0) for chosen in (terms, trial_terms))
 
-    known = materialize(counted.join(F.broadcast(examples.drop("terms")), "tag").dropDuplicates(["tag"]), "examples")
+    known = counted.join(F.broadcast(examples.drop("terms")), "tag").dropDuplicates(["tag"])
+    known = materialize(known, "examples", sized_like=counted)
     indexed = known.toArrow().sort_by([("doc_id", "ascending"), ("tag", "ascending")])
     others = indexed.filter(pc.invert(indexed["calibrates"]))
     trials = _with_votes(known.where("calibrates"), others, trial_idf, settings.k, "toxic").drop("evidence").toArrow()
