@@ -3,8 +3,13 @@
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder. All but the last
 return the columns of ``documents``; further input columns are dropped, whatever their names. An empty input gives
 an empty output.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_FOLDER TOKEN_FOLDER
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.llm.corpus import DOCUMENT_COLUMNS, read_table
@@ -13,7 +18,10 @@ from airtally.llm.jaccard import drop_near_duplicates
 from airtally.llm.mixing import mix_sources
 from airtally.llm.quality import judge_quality
 from airtally.llm.tokens import export_tokens
-from airtally.tables.scratch import materialize
+from airtally.session import open_session, session_settings
+from airtally.tables.scratch import materialize, removing_intermediates
+
+TOKEN_FOLDER = "spark.airtally.tokenFolder"
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +49,11 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files to the shared work folder, and list what they hold: every row, repeated and empty ones too."""
-    return export_tokens(docs)
+    """Write token files, and list what they hold: every row, repeated and empty ones too.
+
+    They go to the folder that the setting ``TOKEN_FOLDER`` names, or else to a new one in the shared work folder.
+    """
+    return export_tokens(docs, spark.conf.get(TOKEN_FOLDER, None))
 
 
 STAGES = [
@@ -60,3 +71,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and remove its intermediate results."""
+    parser = ArgumentParser(description="Turn a corpus into token files.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("tokens", help="new folder for the token files, which all executors can reach")
+    given = parser.parse_args(argv)
+    spark = open_session("airtally corpus pipeline")
+    with removing_intermediates(spark), session_settings(spark, {TOKEN_FOLDER: given.tokens}):
+        run(spark, given.corpus)
+
+
+if __name__ == "__main__":
+    main()
