@@ -145,7 +145,8 @@ def _classified_paragraphs(rows: DataFrame, max_background: int) -> DataFrame:
     vocabulary = _vocabulary(labelled)
     templates = _templates(spark, vocabulary)
     split = F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph_no", "paragraph")
-    paragraphs = materialize(_featured(rows.select("rank", "tag", split), vocabulary, *keys), "paragraphs", sized_like=rows)
+    paragraphs = _featured(rows.select("rank", "tag", split), vocabulary, *keys)
+    paragraphs = materialize(paragraphs, "paragraphs", sized_like=rows)
 
     sample = bounded_sample(paragraphs, max_background, *keys).withColumn("number", F.xxhash64(*keys))
     background = sample.where(_best_match(F.flatten(templates)) < _MIN_TEMPLATE_MATCH)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 import corpus_pipeline
 from airtally.llm.corpus import DOCUMENT_COLUMNS
+from airtally.llm.tokens import read_token_files
 from airtally.tables.scratch import materialize
 from tests.llm.corpora import bag, edited, frame, prose, with_clashing_columns
 
@@ -55,7 +56,8 @@ def test_an_empty_corpus_passes_all_stages(spark, folder):
     assert ids_after_each_stage(spark.createDataFrame([], SCHEMA), folder) == 5 * [Counter()]
 
 
-def test_the_whole_run_leaves_no_gap_between_documents(spark, corpus_dir):
-    written = sorted(bag(corpus_pipeline.run(spark, corpus_dir), "start", "n_tokens"))
+def test_the_whole_run_leaves_no_gap_between_documents(spark, corpus_dir, storage):
+    corpus_pipeline.main([corpus_dir, f"{storage} with spaces"])
+    written = sorted(bag(read_token_files(spark, f"{storage} with spaces"), "start", "n_tokens"))
     assert len(written) > 100
     assert [start for start, _ in written] == [0, *(start + size for start, size in written[:-1])]
