@@ -40,6 +40,8 @@ class GrowingTable(PartitionedTable):
 
         Repeating the writer's latest number only completes that write.
         """
+        if files.exists(self.spark, f"{self.path}/_spark_metadata"):
+            raise ValueError(f"{self.path} has the log of Spark's file sink, which would hide new files from readers")
         staging = self._staging(f"append-{writer}")
         is_new = not files.exists(self.spark, f"{staging.path}/_staged-{number}")
         if is_new:

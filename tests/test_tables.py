@@ -153,6 +153,9 @@ def test_a_numbered_write_is_added_once_per_writer(spark, storage):
     for writer, number in (("one", 0), ("one", 1), ("other", 1), ("one", 1)):
         table.append_once(frame(spark, schemas.LAKE_EVENT, event("10:00")), writer, number)
     assert table.read().count() == 3
+    Path(storage, "_spark_metadata").mkdir()
+    with pytest.raises(ValueError, match="hide new files"):
+        table.append_once(frame(spark, schemas.LAKE_EVENT), "one", 2)
 
 
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
