@@ -36,8 +36,17 @@ def in_steps(sizes: Mapping[Part, int], size_per_step: int) -> Iterator[list[Par
         yield step
 
 
+def is_due(hour: Hour, now: Basis, stored: Basis | None) -> bool:
+    """Whether an hour is missing or has new events. One that has lost events keeps its bytes until ``recompute``."""
+    if stored and now.events < stored.events:
+        log.warning("%s has %d of the %d events it was reported from, and stays", hour, now.events, stored.events)
+        return False
+    return now != stored
+
+
 def _outdated(census: Census, hours: Collection[Hour], tables: ReportTables) -> set[Hour]:
-    return {hour for hour, _ in census.bases(hours).items() - tables.bases(hours).items()}
+    stored = tables.bases(hours)
+    return {hour for hour, basis in census.bases(hours).items() if is_due(hour, basis, stored.get(hour))}
 
 
 def _report(
@@ -55,7 +64,7 @@ def backfill(
     events_per_step: int = EVENTS_PER_STEP,
     before: Hour | None = None,
 ) -> None:
-    """Store the reports of every hour, or of those ``before`` one, that is missing or has got other events since.
+    """Store the reports of every hour, or of those ``before`` one, that is missing or has got more events since.
 
     An event counts in the hour of its time, wherever it is filed. Hours are computed together, in steps of about
     ``events_per_step`` events. That keeps a cluster busy, and an interruption costs one step at most.

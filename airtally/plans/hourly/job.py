@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airtally import schemas
 from airtally.functions.hours import Hour
 from airtally.operators.users import user_copies
-from airtally.plans.hourly.backfill import recompute
+from airtally.plans.hourly.backfill import is_due, recompute
 from airtally.plans.hourly.reports import ReportTables
 from airtally.sources.dataset import Dataset
 from airtally.sources.lake import EventLake, EventSource, FiledEvents
@@ -48,7 +48,7 @@ def run_hour(
     keep_history: bool = False,
     lake: EventSource | None = None,
 ) -> None:
-    """Store the reports of one hour, unless they were computed from the events that it holds now.
+    """Store the reports of one hour, unless they are stored and it has got no events since.
 
     So an hour may be run while it is empty or still filling: the next run replaces its rows. The hour is read from
     the lake in ``storage``, or from ``lake``, once for all four reports. With ``keep_history`` its raw events also
@@ -59,8 +59,8 @@ def run_hour(
     events = lake.read([hour])
     basis, stored = Basis(events.count()), tables.bases([hour]).get(hour)
     writes = [partial(history(spark, storage).replace, events, [hour.folder])] if keep_history else []
-    if stored and stored.events == basis.events:
-        log.info("the reports of %s are up to date", hour)
+    if stored and not is_due(hour, basis, Basis(stored.events)):
+        log.info("%s has no new events", hour)
     elif stored and stored.misfiled:
         # A backfill has counted this hour's events by their times, and the folder alone would undo that.
         writes.append(partial(recompute, [hour], lake, users, tables))

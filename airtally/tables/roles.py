@@ -36,7 +36,7 @@ class UserTable(Dimension, Protocol):
 
 
 class Basis(NamedTuple):
-    """What an hour's report was computed from. When the lake shows other numbers, the hour is due again.
+    """What an hour's report was computed from. When the lake shows more events, the hour is due again.
 
     ``events`` lay in the hour's folder. ``misfiled`` events were counted by their time instead of their folder,
     which took them into or out of the hour.

@@ -125,6 +125,15 @@ def test_an_hour_that_is_run_too_early_is_replaced_later(spark, storage, users,
     assert rows_of(tables.over_quota.read(), "usage") == [(1505,)]
 
 
+def test_an_hour_whose_events_are_gone_keeps_its_bytes(spark, storage, users, tables, caplog):
+    backfill(TimedEvents(frame(spark, schemas.LAKE_EVENT, event("10:00", used=5), event("10:01"))), users, tables)
+    remainder = TimedEvents(frame(spark, schemas.LAKE_EVENT, event("10:01")))
+    backfill(remainder, users, tables)
+    run_hour(TEN, storage, users, tables, lake=remainder)
+    assert email_totals(tables) == [(at("10:00"), 6)]
+    assert caplog.text.count("has 1 of the 2 events") == 2
+
+
 @pytest.mark.parametrize("events_per_step", [1, 100])
 def test_a_backfill_counts_misfiled_events_by_their_time(spark, storage, users, tables, events_per_step):
     lake, strays = EventLake(spark, storage), [misfiled("11:30", 700, NOON.fields), misfiled("10:30", 9, [None] * 4)]
