@@ -173,7 +173,7 @@ def _by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def _send(batches: Batches, rule: WindowRule, crowded: np.ndarray, buckets: int) -> Iterator[Columns]:
     """One compressed parcel of runs per bucket and slice. Settled places go without text, spread by document."""
-    compress = zstandard.ZstdCompressor(level=3).compress
+    compress = zstandard.ZstdCompressor(level=4).compress
     for rows in text_slices(batches, _PARCEL_TEXT_BYTES):
         parts, keys = zip(*(_cut_runs(part, rule, crowded) for part in text_slices([rows])))
         runs, keys = _Runs.joining(parts), np.concatenate(keys)
