@@ -147,6 +147,27 @@ class Versions:
         if files.exists(self.spark, self.folder(batch_id + 1)):
             raise ValueError(f"{self.path} is ahead of its stream; was the checkpoint replaced?")
         self.write(rows, batch_id, "overwrite")
+        bookmark = f"{self.path}/_bookmark/version="
+        if (marked := self._bookmarked()) is None:
+            files.make_folder(self.spark, f"{bookmark}{batch_id}")
+        elif marked != batch_id:
+            files.rename(self.spark, f"{bookmark}{marked}", f"{bookmark}{batch_id}")
+
+    def next_batch(self) -> int:
+        """The number after the last complete batch. A bookmark spares listing a folder for every batch ever run."""
+        number = self._bookmarked()
+        if number is None or not self._is_complete(number):
+            return max(self.complete(), default=-1) + 1
+        # A job may have ended between a batch and its bookmark.
+        while self._is_complete(number + 1):
+            number += 1
+        return number + 1
+
+    def _bookmarked(self) -> int | None:
+        return max(Versions(self.spark, f"{self.path}/_bookmark")._matching("version=*"), default=None)
+
+    def _is_complete(self, version: int) -> bool:
+        return files.exists(self.spark, f"{self.folder(version)}/_SUCCESS")
 
     def _matching(self, pattern: str) -> list[int]:
         names = (match.split("/")[0] for match in files.glob(self.spark, self.path, pattern))
@@ -219,7 +240,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table after the last stored batch."""
-        return self.before(max(self._versions.complete(), default=-1) + 1)
+        return self.before(self._versions.next_batch())
 
     def before(self, batch_id: int) -> DataFrame:
         """The table as the batches before this one left it."""

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtally.session import session_settings
@@ -52,7 +53,9 @@ def materialize(
     if sized_like is not None:
         file_count = 1 + estimated_bytes(sized_like) // _FAIR_FILE_BYTES
         if file_count < int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-            rows = rows.repartition(file_count)
+            # Partitions move whole. Dealing out single rows would lose or repeat some if a lost task came back
+            # with other bytes, as it may with generated ids or collected lists.
+            rows = rows.repartitionById(file_count, F.spark_partition_id())
     path = work_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     if _made_in_block:

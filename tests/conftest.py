@@ -31,7 +31,8 @@ MANY_SMALL_JOBS = {
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        # As on a cluster, a failed task is tried again.
+        SparkSession.builder.master("local[*, 2]")
         .config(map=STARTUP_SETTINGS)
         .config(map=MANY_SMALL_JOBS)
         .config("spark.ui.enabled", "false")

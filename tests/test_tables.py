@@ -12,7 +12,7 @@ from airtally.functions.hours import Hour
 from airtally.session import session_settings
 from airtally.tables.growing import GrowingTable
 from airtally.tables.jdbc import Database, JdbcTable
-from airtally.tables.parquet import KeyedTable, PartitionedTable, write_together
+from airtally.tables.parquet import KeyedTable, PartitionedTable, Versions, write_together
 from airtally.tables.roles import Basis
 from airtally.tables.scratch import materialize, removing_intermediates
 from tests.compare import ordered, rows_of
@@ -148,6 +148,22 @@ def test_keyed_table_takes_a_replay_but_not_another_stream(spark, storage):
     assert table.read().count() == 2
 
 
+def test_keyed_table_finds_its_last_batch_without_listing_all(spark, storage, monkeypatch):
+    table = KeyedTable(spark, storage, schemas.USER, ["id"])
+    for number in range(3):
+        table.upsert(frame(spark, schemas.USER, user(f"u{number}")), number)
+    with monkeypatch.context() as patched:
+        patched.delattr(Versions, "complete")
+        assert table.read().count() == 3
+        # A batch whose job ended before it moved the bookmark.
+        Versions(spark, storage).write(frame(spark, schemas.USER, user("u3")), 3)
+        assert table.read().count() == 4
+    table.upsert(frame(spark, schemas.USER, user("u3")), 3)
+    with pytest.raises(Exception, match="interrupted"):
+        table.upsert(failing(frame(spark, schemas.USER, user("u3"))), 3)
+    assert {"u0", "u1", "u2"} <= {row.id for row in table.read().collect()}
+
+
 def test_a_numbered_write_is_added_once_per_writer(spark, storage):
     table = GrowingTable(spark, storage, schemas.LAKE_EVENT, schemas.HOUR_COLUMNS)
     for writer, number in (("one", 0), ("one", 1), ("other", 1), ("one", 1)):
@@ -164,6 +180,16 @@ def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     assert rows_of(stored) == [(0,), (1,), (2,)]
 
 
+def test_a_row_that_is_computed_again_with_other_bytes_goes_to_the_same_file(spark):
+    def ids_by_file(attempt: int) -> set[frozenset[int]]:
+        rows = spark.range(600, numPartitions=6).select(F.rand(attempt).alias("unstable"), "id")
+        stored = materialize(rows, "attempt", sized_like=spark.range(10**7))
+        return {frozenset(ids) for _, ids in stored.groupBy("_metadata.file_name").agg(F.collect_list("id")).collect()}
+
+    first = ids_by_file(1)
+    assert len(first) == 3 and first == ids_by_file(2)
+
+
 def test_a_run_removes_its_own_intermediates_and_no_others(spark):
     earlier = materialize(spark.range(3), "earlier")
     with removing_intermediates(spark):
