@@ -24,7 +24,7 @@ from airtally.llm.texts import LETTER_OR_DIGIT, Texts, Words, list_lengths, list
 from airtally.tables.scratch import materialize
 
 # A longer word also counts by its first bytes, so that an unseen inflection still finds its kin.
-_STEM_BYTES = (5, 7)
+_STEM_BYTES = (4, 5, 7)
 _FAMILY_SHINGLE = 5
 _TERM_COUNTS = "terms array<int>, counts array<int>, n_words bigint"
 _CALIBRATION_FOLDS = 5
@@ -39,6 +39,9 @@ class Neighbourhood:
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id. A term needs a G statistic of
     ``min_significance`` (the default is a p-value of 0.00001), and must shift the odds by ``min_odds_ratio``. The
     strongest are taken up to ``max_terms`` or ``max_postings``, which bounds the broadcast index at 34 bytes each.
+
+    A handful of toxic examples cannot make any term that significant. The ``leading_terms`` strongest therefore need
+    only ``leading_significance`` (a p-value of 0.001).
     """
 
     k: int = 10
@@ -47,6 +50,8 @@ class Neighbourhood:
     min_odds_ratio: float = 15.0
     max_terms: int = 40_000
     max_postings: int = 2_000_000
+    leading_terms: int = 40
+    leading_significance: float = 10.83
 
 
 def _words(texts: pa.Array) -> Words:
@@ -145,12 +150,18 @@ def _telling_terms(examples: DataFrame, settings: Neighbourhood) -> tuple[np.nda
         .groupBy("term")
         .agg(*counts)
         .select("term", F.inline(both))
-        .where(F.col("g") >= settings.min_significance)
+        .where(F.col("g") >= min(settings.min_significance, settings.leading_significance))
         .orderBy(F.desc("g"), "term", "trial")
         .take(settings.max_terms)
     )
     chosen = strongest[: np.searchsorted(np.cumsum([r.postings for r in strongest]), settings.max_postings, "right")]
-    return tuple(np.array(sorted(r.term for r in chosen if r.trial == trial), np.int64) for trial in (False, True))
+
+    def terms(trial: bool) -> np.ndarray:
+        ranked = [row for row in chosen if row.trial == trial]
+        significant = sum(row.g >= settings.min_significance for row in ranked)
+        return np.array(sorted(row.term for row in ranked[: max(significant, settings.leading_terms)]), np.int64)
+
+    return terms(False), terms(True)
 
 
 def _inverse_frequencies(counted: DataFrame, term_count: int) -> np.ndarray:

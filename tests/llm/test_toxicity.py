@@ -52,7 +52,8 @@ def test_odd_rows_and_labels_with_evidence_by_tf_idf_cosine(spark):
     assert {row.doc_id for row in scored if row.predicted} == {-2, *range(10_000, 10_240, 4)}
 
     evidence = {row.doc_id: row.evidence for row in scored}
-    idf = 1 + np.log((1 + len(rows)) / (1 + np.array([62, 31])))
+    # Each of the two insults lies on two axes, as a word and as its stem.
+    idf = 2**0.5 * (1 + np.log((1 + len(rows)) / (1 + np.array([62, 31]))))
     query, example = np.array([*idf, 2**0.5, 0]), np.array([*idf * [1, 1 + np.log(2)], 0, 33**0.5])
     cosine = pytest.approx(query @ example / np.linalg.norm(query) / np.linalg.norm(example))
     assert evidence[-2] == [(doc_id, 1, cosine) for doc_id in range(10_004, 10_084, 8)]
@@ -66,6 +67,15 @@ def test_the_bound_on_examples_holds(spark):
     assert 0 < scored.select(F.explode("evidence.doc_id")).distinct().count() <= 40
 
 
+def test_three_toxic_examples_are_enough_to_learn_a_term(spark):
+    rows = [(n, f"{prose(n, 30)} {'grunk' * (n < 3)}") for n in range(20)]
+    labels = spark.createDataFrame([(n, int(n < 3)) for n in range(20)], LABELS)
+    unseen = [(100, f"{prose(100, 30)} grunk"), (101, prose(101, 30))]
+    rude, polite = score_toxicity(frame(spark, rows + unseen), labels).where("doc_id >= 100").sort("doc_id").collect()
+    assert {vote.doc_id for vote in rude.evidence} == {0, 1, 2}
+    assert rude.score > polite.score and not polite.predicted
+
+
 def test_empty_tables(spark):
     assert score_toxicity(frame(spark, []), spark.createDataFrame([(1, 1)], LABELS)).collect() == []
     unlabelled = score_toxicity(frame(spark, [(1, "word")]), spark.createDataFrame([], LABELS))
