@@ -1,6 +1,6 @@
 """What the licence classifier learns from: the names and standard sentences of common public licences."""
 
-UNKNOWN = "unknown"
+UNKNOWN, PROPRIETARY = "unknown", "proprietary"
 
 # The usual names of the licences in each family.
 NAMES = {
@@ -46,7 +46,7 @@ SENTENCES = {
         "SPDX-License-Identifier: MIT",
         "Licensed under MIT",
     ),
-    "proprietary": (
+    PROPRIETARY: (
         "All rights reserved",
         "Alle Rechte vorbehalten",
         "Tous droits réservés",
@@ -74,6 +74,7 @@ STATEMENTS = (
     "Copyright the authors. All rights reserved. Licensed under the {}",
     "SPDX-License-Identifier: {}",
     "License: {}",
+    "{} 1.0",
 )
 
 # Stand-ins for licences that belong to no family above.

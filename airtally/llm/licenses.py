@@ -182,8 +182,9 @@ def scan_licenses(documents: DataFrame, max_background: int = 4000) -> DataFrame
 
     Returns ``doc_id`` and
 
-    - ``license``, ``probability`` and ``template_match`` of the likeliest confirmed paragraph, the first among ties,
-      or else ``unknown`` and nulls;
+    - ``license``, ``probability`` and ``template_match`` of the first confirmed paragraph, or else ``unknown`` and
+      nulls. A text states its own licence before those that it cites or bundles. Reserved rights come last, since
+      many open licences begin by reserving them;
     - ``families``: all confirmed ones, sorted;
     - ``n_notices`` and ``n_unconfirmed``: the paragraphs with a confirmed and an unconfirmed prediction.
 
@@ -192,9 +193,10 @@ def scan_licenses(documents: DataFrame, max_background: int = 4000) -> DataFrame
     """
     rows = identified(documents)
     confirmed = F.col("template_match") >= _MIN_TEMPLATE_MATCH
-    notice = F.struct("probability", (-F.col("paragraph_no")).alias("earliness"), "family", "template_match")
+    grants_nothing = (F.col("family") == notices.PROPRIETARY).alias("grants_nothing")
+    notice = F.struct(grants_nothing, "paragraph_no", "family", "probability", "template_match")
     findings = _classified_paragraphs(rows, max_background).groupBy("rank", "tag").agg(
-        F.max(F.when(confirmed, notice)).alias("best"),
+        F.min(F.when(confirmed, notice)).alias("best"),
         F.sort_array(F.collect_set(F.when(confirmed, F.col("family")))).alias("families"),
         F.count_if(confirmed).alias("n_notices"),
         F.count_if(~confirmed).alias("n_unconfirmed"),

@@ -34,6 +34,21 @@ def test_new_wordings_among_odd_rows(spark):
         assert 0 < row.probability <= 1 and row.template_match >= 0.8 if row.families else row.probability is None
 
 
+def test_a_text_with_several_notices_gets_its_own_licence(spark):
+    texts = {
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3\n\nA library may be put under the terms of the GNU Lesser General "
+        "Public License instead.": "gpl",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n\nThis adds to the terms of the GNU General Public License.": "lgpl",
+        "Copyright someone.\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or "
+        "without modification, are permitted provided that the following conditions are met.\n\n"
+        "A bundled tool is licensed under the GNU General Public License.": "bsd",
+        "Copyright someone.\nAll rights reserved.": "proprietary",
+        "Legal Code\n\nCC0 1.0 Universal": "public-domain",
+    }
+    scanned = scan_licenses(frame(spark, enumerate(texts)))
+    assert bag(scanned, "doc_id", "license") == Counter(enumerate(texts.values()))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licenses(frame(spark, [])).collect() == []
 
