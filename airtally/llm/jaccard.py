@@ -158,9 +158,17 @@ def _links(blocked: DataFrame, partners: Column, forest: Forest) -> DataFrame:
         return _verify(tile, forest)
 
     sides = {"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")}
-    tiles = blocked.withColumn("partner", F.explode(partners)).withColumns(sides)
-    tiles = tiles.select("leader", *sides, "block", "name", "copies", "nodes", "text").groupBy("leader", *sides)
-    return tiles.applyInArrow(verify, f"source {_NAME}, target {_NAME}, links bigint")
+    # A leader's tiles go to one task after the other. Hashing would give some tasks several full ones.
+    tasks = int(blocked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.pmod(F.expr("hash(leader) + right_block * (right_block + 1) div 2 + left_block"), F.lit(tasks))
+    return (
+        blocked.withColumn("partner", F.explode(partners))
+        .withColumns(sides)
+        .select(task.cast("int").alias("task"), "leader", *sides, "block", "name", "copies", "nodes", "text")
+        .repartitionById(tasks, "task")
+        .groupBy("task", "leader", *sides)
+        .applyInArrow(verify, f"source {_NAME}, target {_NAME}, links bigint")
+    )
 
 
 def _blocks_below(count: Column) -> Column:
