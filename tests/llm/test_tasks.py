@@ -1,9 +1,10 @@
-"""What all operators have in common: their tasks carry their own code, and no bytes make them fail."""
+"""What all operators have in common: their tasks carry their own code, can be run again, and take any bytes."""
 
 import io
 import pickle
 
 import pytest
+from pyspark import TaskContext
 from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from airtally.llm.substrings import substring_dedup
 from airtally.llm.suffixes import suffix_dedup
 from airtally.llm.tokens import token_planes
 from airtally.llm.toxicity import toxicity_scores
-from tests.llm.corpora import frame, prose
+from tests.llm.corpora import bag, frame, prose
 
 WITH_PYTHON = [
     benchmark_contamination, jaccard_join, language_id, quality_rules, substring_dedup, suffix_dedup, token_planes,
@@ -58,3 +59,20 @@ def test_broken_bytes_pass_through_self_contained_tasks(spark, broken_corpus, mo
     assert bool(tasks) == (query in WITH_PYTHON)
     for task in tasks:
         WithoutPackage(io.BytesIO(task)).load()
+
+
+@pytest.mark.parametrize("query", [jaccard_join, language_id, substring_dedup, token_planes, toxicity_scores])
+def test_results_stay_the_same_if_every_task_dies_once_after_its_work(spark, corpus_dir, monkeypatch, query):
+    undisturbed = query(spark, corpus_dir)
+    expected, map_in_arrow = bag(undisturbed, "*"), type(undisturbed).mapInArrow
+
+    def with_deaths(rows, task, schema):
+        def dying_once(batches):
+            yield from task(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("a made-up failure")
+
+        return map_in_arrow(rows, dying_once, schema)
+
+    monkeypatch.setattr(type(undisturbed), "mapInArrow", with_deaths)
+    assert bag(query(spark, corpus_dir), "*") == expected
