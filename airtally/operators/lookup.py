@@ -1,10 +1,13 @@
 """The join of many rows to a dimension, whatever the dimension's size and however hot one key is."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.nulls import or_zero
 from airtally.operators.skew import HotKeys, among_hot_keys, hot_key_condition, watch_keys
 from airtally.tables.scratch import estimated_bytes, materialize
 
@@ -15,19 +18,24 @@ _BLIND_SALTS = 16
 # Spark takes rows of unknown size for 8 EB, which a projection scales down, but never this far.
 _NO_ESTIMATE = 2**53
 _ROW_OVERHEAD = 16
+# A bitmap is broadcast as rows of a word's number and its 64 bits.
+_WORD_BYTES = 16
 
 # Gives rows whose keys are about as frequent as those of some facts. It is called only if they are needed.
 KeyProfile = Callable[[], DataFrame]
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows' size is within the session's broadcast limit.
 
     The size derives from their files. Rows without files, such as those of a database table, are measured, and
     no further than the limit.
     """
-    size = estimated_bytes(rows)
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size, limit = estimated_bytes(rows), _broadcast_limit(rows)
     if size < _NO_ESTIMATE or limit < 0:
         return size <= limit
     row_size = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD
@@ -35,6 +43,38 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (measured or 0) <= limit
 
 
+def join_exceptions(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    usual: Mapping[str, object],
+    join: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """``join`` of the facts and a dimension with one row per key, most of which hold the same ``usual`` values.
+
+    If the dimension is too large to broadcast, the facts' keys that find other values or none are marked in a bitmap
+    of their hashes, which stays within the broadcast limit. Only the marked rows of both sides are joined; the other
+    facts get the usual values where they are. A usual key that shares a marked bit is joined too, so the result is
+    exact. The price is that the facts are read three times, once for the key alone.
+    """
+    words = _broadcast_limit(facts) // _WORD_BYTES
+    if words < 1 or fits_broadcast(dimension):
+        return join(facts, dimension)
+    word = F.expr(f"pmod(shiftright(xxhash64(`{key}`), 6), {words})")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) & 63))")
+    values = {name: F.lit(value) for name, value in usual.items()}
+    is_usual = reduce(and_, (F.col(name).eqNullSafe(value) for name, value in values.items()))
+    exceptions = facts.select(key).distinct().join(dimension, key, "left").where(~is_usual)
+    bitmap = materialize(exceptions.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("marks")), "exceptions")
+
+    def part(rows: DataFrame, marked: bool) -> DataFrame:
+        probed = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+        return probed.where((or_zero("marks").bitwiseAND(bit) != 0) == marked).select(*rows.columns)
+
+    joined = join(part(facts, marked=True), materialize(part(dimension, marked=True), "marked-dimension"))
+    return joined.unionByName(part(facts, marked=False).withColumns(values))
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,

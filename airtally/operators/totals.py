@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import hour_start
 from airtally.functions.nulls import present
-from airtally.operators.lookup import fits_broadcast, lookup
+from airtally.operators.lookup import fits_broadcast, join_exceptions, lookup
 from airtally.operators.users import user_copies
 
 # The values of the ``type`` column in the metric tables.
@@ -48,14 +48,21 @@ def matched_hourly_sums(matched: DataFrame) -> DataFrame:
     )
 
 
-def hourly_sums(events: DataFrame, users: DataFrame) -> DataFrame:
-    """``matched_hourly_sums`` of the events with a time and a known user, in one scan. All reports start here."""
-    copies, usage = user_copies(users), events.where(present("timestamp", "id"))
+def _with_copies(usage: DataFrame, copies: DataFrame) -> DataFrame:
     if not fits_broadcast(copies):
-        # A user keeps to a few antennas and apps in an hour, so the join shuffles far fewer rows than events.
+        # A user keeps to a few antennas and apps in an hour, so the join shuffles fewer rows than events.
         by_hour = usage.groupBy(hour_start("timestamp").alias("timestamp"), *KEY_COLUMNS.values())
         usage = by_hour.agg(F.sum("bytes").alias("bytes"))
-    return matched_hourly_sums(lookup(usage, copies, "id", costly=True))
+    return lookup(usage, copies, "id", costly=True)
+
+
+def hourly_sums(events: DataFrame, users: DataFrame) -> DataFrame:
+    """``matched_hourly_sums`` of the events with a time and a known user. All reports start here.
+
+    If the user table is too large to broadcast, the events of users who are stored exactly once are not joined to it.
+    """
+    usage = events.where(present("timestamp", "id")).select("timestamp", *KEY_COLUMNS.values(), "bytes")
+    return matched_hourly_sums(join_exceptions(usage, user_copies(users), "id", {"copies": 1}, _with_copies))
 
 
 def hourly_user_sums(events: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
 """The two tables of the hourly reports."""
 
 from collections.abc import Collection, Mapping
-from contextlib import nullcontext
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airtally import schemas
 from airtally.functions.hours import Hour
-from airtally.operators.totals import hourly_sums, hourly_totals, hourly_user_sums, over_quota
+from airtally.operators.lookup import fits_broadcast
+from airtally.operators.totals import USER_BYTES, hourly_sums, hourly_totals, hourly_user_sums, over_quota
 from airtally.tables.parquet import write_together
 from airtally.tables.roles import Basis, HourlyTable
 from airtally.tables.scratch import cached
@@ -48,13 +50,12 @@ class ReportTables:
 
     def store(self, sums: DataFrame, users: DataFrame, bases: Mapping[Hour, Basis]) -> None:
         """Like ``report``, from the events' hourly sums, which are computed once for both tables."""
-        writes = [
-            partial(table.replace_hours, report(sums, users), bases)
-            for table, report in zip(self._tables, (hourly_totals, over_quota), strict=True)
-            if table
-        ]
-        with cached(sums) if len(writes) > 1 else nullcontext():
-            write_together(sums.sparkSession, *writes)
+        if self.totals and self.over_quota:
+            self._store_both(sums, users, bases)
+        elif self.totals:
+            self.totals.replace_hours(hourly_totals(sums, users), bases)
+        elif self.over_quota:
+            self.over_quota.replace_hours(over_quota(sums, users), bases)
 
     def read(self) -> DataFrame:
         """Both tables as metric rows with a ``quota``; over-quota rows have their table's name as type."""
@@ -63,6 +64,21 @@ class ReportTables:
         )
         return self.totals.read().unionByName(breaches, allowMissingColumns=True)
 
+    def _store_both(self, sums: DataFrame, users: DataFrame, bases: Mapping[Hour, Basis]) -> None:
+        """Only the users' sums meet the user table. If that takes a shuffle, both reports share it."""
+        spark, is_user = sums.sparkSession, F.col("type") == USER_BYTES
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        with cached(sums), ExitStack() as held:
+            user_sums = sums.where(is_user)
+            if not fits_broadcast(users):
+                user_sums = held.enter_context(cached(user_sums.repartition(partitions, "id")))
+            totals = hourly_totals(user_sums, users).unionByName(sums.where(~is_user))
+            write_together(
+                spark,
+                partial(self.totals.replace_hours, totals, bases),
+                partial(self.over_quota.replace_hours, over_quota(user_sums, users), bases),
+            )
+
     @property
     def _tables(self) -> tuple[HourlyTable | None, HourlyTable | None]:
         return self.totals, self.over_quota

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.functions.clock import HOUR, slot
 from airtally.functions.hours import Hour
 from airtally.functions.text import trimmed_lower
-from airtally.operators.lookup import lookup
+from airtally.operators.lookup import fits_broadcast, lookup
 from airtally.plans.hourly.backfill import backfill, recompute
 from airtally.plans.hourly.reports import ReportTables
 from airtally.sources.dataset import Dataset
 from airtally.sources.lake import EventLake
+from airtally.tables.growing import TARGET_FILE_BYTES
 from airtally.tables.parquet import write_together
 from airtally.tables.roles import UserTable
 from airtally.tables.scratch import materialize, work_folder
@@ -65,9 +66,11 @@ def erase_users(requests: DataFrame, lake: EventLake, users: UserTable, tables:
     without_them = partial(_matched, requested=requested, how="left_anti")
     recompute(hours, _LakeAfterwards(lake, requested), without_them(users.read()), tables)
     users.erase(without_them)
+    # Only a join that shuffles the events makes it necessary to gather them into files again.
+    file_bytes = None if fits_broadcast(requested) else TARGET_FILE_BYTES
     for tier in lake.tiers():
         cells = findings[tier.path]
-        tier.rewrite({cell.folder for cell in cells}, without_them, -sum(cell["count"] for cell in cells))
+        tier.rewrite({cell.folder for cell in cells}, without_them, -sum(cell["count"] for cell in cells), file_bytes)
 
     outcome = Erasure(erased=sum(cell["count"] for cell in found), kept=lake.read().count())
     log.info("%s", outcome)

@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+PARQUET_CODEC = "spark.sql.parquet.compression.codec"
+
 
 def open_session(name: str, web_page: bool = False) -> SparkSession:
     """The running session or a new one, with defaults for what ``spark-submit`` left unset."""
@@ -37,6 +39,11 @@ def open_session(name: str, web_page: bool = False) -> SparkSession:
     return spark
 
 
+def dense_codec(spark: SparkSession) -> str:
+    """The Parquet codec that the session names, or else one that halves ids, which Spark's default cannot shorten."""
+    return spark.conf.get(PARQUET_CODEC, None) or "zstd"
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block, and put the earlier ones back after it."""

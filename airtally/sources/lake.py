@@ -83,8 +83,8 @@ class EventLake:
         return self.data.writer(filed(events, files_per_hour), self.checkpoint)
 
     def append(self, filed_events: DataFrame) -> None:
-        """Add events that carry their hour columns."""
-        self.data.append(filed_events)
+        """Add events that carry their hour columns. A user's events compress best side by side."""
+        self.data.append(filed_events, "id", "timestamp")
 
     def tiers(self) -> list[GrowingTable]:
         """The folders in use."""

@@ -10,14 +10,27 @@ from dataclasses import replace
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airtally.session import session_settings
 from airtally.tables import files
-from airtally.tables.parquet import PartitionedTable, no_rows, write_partitions
+from airtally.tables.parquet import (
+    FILE_BY_FILE,
+    WITHOUT_SORTING,
+    PartitionedTable,
+    copy_partitions,
+    no_rows,
+    partition_writer,
+    write_partitions,
+)
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 _BYTES_PER_TASK = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+# Rows take over ten times their Parquet size in memory, and a task can sort this much without spilling.
+_SORTABLE_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "512k"}
+# From this mean number of rows on, files are not worth a shuffle that makes them fewer.
+_FAIR_FILE_ROWS = 5_000
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -30,10 +43,20 @@ class GrowingTable(PartitionedTable):
     that it finds, so start none during one.
     """
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
+    def append(self, rows: DataFrame, *order_by: str) -> None:
+        """Add rows. They are shuffled only if a count shows that the tasks would otherwise leave tiny files.
+
+        If not, each task writes its own rows, in an order that should put similar ones side by side.
+        """
         self.finish_rewrite()
-        write_partitions(rows.select(*self.schema.names), self.path, self.partition_by, "append")
+        rows = rows.select(*self.schema.names)
+        with session_settings(rows.sparkSession, _SORTABLE_SPLITS):
+            (file_rows,) = rows.groupBy(F.spark_partition_id(), *self.partition_by).count().agg(F.avg("count")).first()
+            if (file_rows or 0) < _FAIR_FILE_ROWS:
+                write_partitions(rows, self.path, self.partition_by, "append")
+            else:
+                in_order = rows.sortWithinPartitions(*self.partition_by, *order_by)
+                partition_writer(in_order, self.partition_by, "append").parquet(self.path)
 
     def append_once(self, rows: DataFrame, writer: str, number: int) -> bool:
         """Add the rows of a named writer's numbered write, and tell whether they had to be read.
@@ -71,20 +94,26 @@ class GrowingTable(PartitionedTable):
         folders: Collection[str],
         change: Change,
         row_change: int | None = 0,
-        target_file_bytes: int = TARGET_FILE_BYTES,
+        target_file_bytes: int | None = TARGET_FILE_BYTES,
     ) -> None:
         """Put ``change`` of these folders' rows in their place, in files of about the target size.
 
         The new rows are staged first. The old files are given up only if no file has arrived meanwhile, and if the
         count has changed by ``row_change``, where that is known. From then on, ``finish_rewrite`` can complete the work
         after any failure.
+
+        Without a target, each file is rewritten by itself and no row is shuffled. That suits a mere filter.
         """
         self.finish_rewrite()
         if not folders:
             return
         old, staged = self.read(folders), self._staging("rewrite")
-        with session_settings(self.spark, {_BYTES_PER_TASK: str(target_file_bytes)}):
-            staged._fill(change(old).hint("rebalance", *self.partition_by))
+        if target_file_bytes is None:
+            with session_settings(self.spark, FILE_BY_FILE):
+                staged._fill(change(old))
+        else:
+            with session_settings(self.spark, WITHOUT_SORTING | {_BYTES_PER_TASK: str(target_file_bytes)}):
+                staged._fill(change(old).hint("rebalance", *self.partition_by))
         if row_change is not None and staged.read(folders).count() != old.count() + row_change:
             raise RuntimeError(f"the row count is not as expected, so {self.path} stays as it was")
         files.write_text(self.spark, f"{staged.path}/_folders", "\n".join(folders))
@@ -93,17 +122,16 @@ class GrowingTable(PartitionedTable):
             self.finish_rewrite()
             raise RuntimeError(f"files arrived during the rewrite, so {self.path} stays as it was")
         files.make_folder(self.spark, f"{staged.path}/_checked")
-        self.finish_rewrite(target_file_bytes)
+        self.finish_rewrite()
 
-    def finish_rewrite(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+    def finish_rewrite(self) -> None:
         """Complete an announced rewrite if it has passed its checks, or else abandon it. Its staged rows go."""
         staged = self._staging("rewrite")
         if not (folders := self._pending()):
             return
         rows = staged.read(folders)
         if files.exists(self.spark, f"{staged.path}/_checked"):
-            with session_settings(self.spark, {_BYTES_PER_TASK: str(target_file_bytes)}):
-                self.replace(rows, folders)
+            self.replace(rows, folders, copy_partitions)
             files.rename(self.spark, f"{staged.path}/_checked", f"{staged.path}/_done")
         staged._fill(no_rows(self.spark, self.schema))
 
@@ -121,5 +149,5 @@ class GrowingTable(PartitionedTable):
 
     def _fill(self, rows: DataFrame) -> None:
         """Make the rows the only content of this staging folder."""
-        writer = rows.select(*self.schema.names).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        writer = partition_writer(rows.select(*self.schema.names), self.partition_by, "overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(self.path)

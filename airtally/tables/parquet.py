@@ -5,17 +5,21 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from airtally.session import session_settings
+from airtally.session import dense_codec, session_settings
 from airtally.tables import files
 
 # Opening a folder costs more than filling a small one, so many small folders still get all cores.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 # Spark lists more than 32 folders by a job with a task for each, which takes longer than listing a thousand.
 _LIST_HERE = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
+# With a file open for each of its few folders, a task need not sort its rows, and so spills none.
+WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+# Every file counts as a task's full load, so it is read whole and alone.
+FILE_BY_FILE = WITHOUT_SORTING | {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.openCostInBytes": "1g"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -32,14 +36,25 @@ def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def partition_writer(rows: DataFrame, partition_by: Sequence[str], mode: str) -> DataFrameWriter:
+    """A writer for just the partitions that the rows fall in. Every task writes a file for each that it meets."""
+    writer = rows.write.options(partitionOverwriteMode="dynamic", compression=dense_codec(rows.sparkSession))
+    return writer.mode(mode).partitionBy(*partition_by)
+
+
 def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
     """Append to or overwrite just the partitions that the rows fall in.
 
     Rebalancing gives a small partition one file, and splits a large one among many tasks.
     """
     with session_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
-        writer = rows.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
-        writer.mode(mode).partitionBy(*partition_by).parquet(path)
+        partition_writer(rows.hint("rebalance", *partition_by), partition_by, mode).parquet(path)
+
+
+def copy_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
+    """Like ``write_partitions``, for rows read from files that are already laid out well. Nothing is shuffled."""
+    with session_settings(rows.sparkSession, FILE_BY_FILE):
+        partition_writer(rows, partition_by, mode).parquet(path)
 
 
 def write_together(spark: SparkSession, *writes: Callable[[], object]) -> None:
@@ -90,10 +105,12 @@ class PartitionedTable:
         """The partition folders, relative to the table: all of them, or those among some that exist."""
         return self._listed(among, "")
 
-    def replace(self, rows: DataFrame, folders: Collection[str] | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, folders: Collection[str] | None = None, write: Callable[..., None] = write_partitions
+    ) -> None:
         """Make the rows the content of these partition folders, or of the whole table."""
         earlier_files = self._listed(folders, "/*.parquet")
-        write_partitions(rows.select(*self.schema.names), self.path, self.partition_by, "overwrite")
+        write(rows.select(*self.schema.names), self.path, self.partition_by, "overwrite")
         if not earlier_files:
             return
         # Spark passes over a partition that gets no rows, which would leave its old ones standing.

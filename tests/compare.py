@@ -1,7 +1,7 @@
 """Comparison of results as unordered rows, with times as plain UTC."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import duckdb
@@ -54,16 +54,25 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: Path | str) -> in
 
 
 @contextmanager
-def rows_read(spark: SparkSession) -> Iterator[list[int]]:
-    """After the block, the list holds the rows that each of its stages read from files or caches."""
+def _per_stage(spark: SparkSession, metric: str) -> Iterator[list[int]]:
     context, counts = spark.sparkContext, []
 
     def by_stage() -> dict[int, int]:
         context._jsc.sc().listenerBus().waitUntilEmpty()
         no_quantiles = context._gateway.new_array(context._jvm.double, 0)
         stages = context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, None).toVector()
-        return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+        return {stage.stageId(): getattr(stage, metric)() for stage in map(stages.apply, range(stages.size()))}
 
     last_before = max(by_stage(), default=-1)
     yield counts
     counts.extend(rows for stage, rows in by_stage().items() if stage > last_before)
+
+
+def rows_read(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """After the block, the list holds the rows that each of its stages read from files or caches."""
+    return _per_stage(spark, "inputRecords")
+
+
+def rows_shuffled(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """After the block, the list holds the rows that each of its stages wrote to a shuffle."""
+    return _per_stage(spark, "shuffleWriteRecords")
