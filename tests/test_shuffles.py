@@ -56,3 +56,7 @@ def large_shuffles(spark, busy_data):
 
 def test_storing_a_lake_and_erasing_users_from_it_shuffles_no_events(large_shuffles):
     assert large_shuffles("user_erasure_job") == []
+
+
+def test_correcting_late_hours_shuffles_no_events(large_shuffles):
+    assert large_shuffles("late_hours_recompute") == []
