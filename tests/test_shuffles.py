@@ -60,3 +60,15 @@ def test_storing_a_lake_and_erasing_users_from_it_shuffles_no_events(large_shuff
 
 def test_correcting_late_hours_shuffles_no_events(large_shuffles):
     assert large_shuffles("late_hours_recompute") == []
+
+
+def test_a_backfill_shuffles_no_events(large_shuffles):
+    assert large_shuffles("hourly_backfill") == []
+
+
+def test_hourly_sums_are_exact_when_many_ids_share_a_bit(spark, busy_data):
+    data = Dataset(spark, busy_data)
+    events, users = data.usage_events.read(), data.user_metadata.read()
+    expected = rows_of(hourly_sums(events, users))
+    with session_settings(spark, {BROADCAST_LIMIT: "16"}):
+        assert rows_of(hourly_sums(events, users)) == expected
