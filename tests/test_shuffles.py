@@ -72,3 +72,7 @@ def test_hourly_sums_are_exact_when_many_ids_share_a_bit(spark, busy_data):
     expected = rows_of(hourly_sums(events, users))
     with session_settings(spark, {BROADCAST_LIMIT: "16"}):
         assert rows_of(hourly_sums(events, users)) == expected
+
+
+def test_rollups_shuffle_no_events(large_shuffles):
+    assert large_shuffles("metric_rollups") == []
