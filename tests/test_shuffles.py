@@ -76,3 +76,14 @@ def test_hourly_sums_are_exact_when_many_ids_share_a_bit(spark, busy_data):
 
 def test_rollups_shuffle_no_events(large_shuffles):
     assert large_shuffles("metric_rollups") == []
+
+
+def test_appending_and_compacting_shuffles_the_events_once(spark, busy_data, storage):
+    events, lake = Dataset(spark, busy_data).usage_events.read(), EventLake(spark, storage)
+    with rows_shuffled(spark) as counts:
+        lake.append(events)
+        lake.append(events)
+        compact(lake)
+    assert large(counts) == [2 * len(EVENTS)]
+    assert len(lake.read().inputFiles()) == 2
+    assert rows_of(lake.read()) == rows_of(events.union(events))
