@@ -1,6 +1,6 @@
 """Exact summaries of all traffic, of known and unknown users, by date, place and app."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import utc_date
@@ -10,10 +10,39 @@ from airtally.operators.sequence import magnitude_band, with_position_and_next
 from airtally.operators.skew import split_by_heat
 from airtally.operators.usage import metered
 from airtally.sources.dataset import Dataset
-from airtally.tables.scratch import materialize
+from airtally.tables.scratch import materialize, repartition_by_size
 
 UNKNOWN_APP = "UNKNOWN"
 
+# The cube's axes, each with what it adds to ``rolled_up`` when it is left out.
+_AXES = {"usage_date": 4, "location": 2, "app": 1}
+# Every subset of the axes is the start of one of these orders.
+_AXIS_ORDERS = (("usage_date", "location", "app"), ("location", "app"), ("app", "usage_date"))
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _cube(cells: DataFrame, *measures: Column) -> DataFrame:
+    level = F.grouping_id().cast("int").alias("rolled_up")
+    return cells.cube(*_AXES).agg(level, *_sums("events", "total_bytes"), *measures)
+
+
+def _cube_by_first_visits(visits: DataFrame) -> DataFrame:
+    """Mark each user's first row in every group. Marks add up, so the cube needs neither ids nor a row per user."""
+    marks = {}
+    for order in _AXIS_ORDERS:
+        of_user = Window.partitionBy("id").orderBy(*order)
+        for axes in (order[:length] for length in range(len(order) + 1)):
+            level = sum(weight for axis, weight in _AXES.items() if axis not in axes)
+            is_first = F.row_number().over(of_user) == 1
+            for axis in axes:
+                is_first |= ~F.lag(axis).over(of_user).eqNullSafe(F.col(axis))
+            marks.setdefault(f"users_{level}", (F.isnotnull("id") & is_first).cast("int"))
+    cells = visits.withColumns(marks).groupBy(*_AXES).agg(*_sums("events", "total_bytes", *marks))
+    return _cube(cells, *_sums(*marks)).withColumn("users", F.get(F.array(*sorted(marks)), "rolled_up")).drop(*marks)
+
 
 def traffic_cube(events: DataFrame, antennas: DataFrame) -> DataFrame:
     """Events, bytes and distinct users for every combination of date, location and app.
@@ -23,22 +52,19 @@ def traffic_cube(events: DataFrame, antennas: DataFrame) -> DataFrame:
     """
     places = antennas.groupBy(F.col("id").alias("antenna_id")).agg(F.min("location").alias("location"))
     usable = metered(events).select("timestamp", "id", "antenna_id", "app", "bytes")
-    axes = ["usage_date", "location", "app"]
-    return (
-        lookup(usable, places, "antenna_id", "left")
-        .withColumn("usage_date", utc_date("timestamp"))
-        # The cube copies each row eight times, so it gets one row per user and cell instead of the events.
-        .groupBy(*axes, "id")
-        .agg(F.count("*").alias("events"), F.sum("bytes").alias("bytes"))
-        .cube(*axes)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("events").alias("events"),
-            F.sum("bytes").alias("total_bytes"),
-            F.count_distinct("id").alias("users"),
-        )
-        .select("rolled_up", *axes, "events", "total_bytes", "users")
+
+    def visits(rows: DataFrame) -> DataFrame:
+        placed = lookup(rows, places, "antenna_id", "left").withColumn("usage_date", utc_date("timestamp"))
+        return placed.groupBy(*_AXES, "id").agg(F.count("*").alias("events"), F.sum("bytes").alias("total_bytes"))
+
+    # No user is in both parts, so even their distinct counts add up.
+    parts = split_by_heat(
+        usable,
+        "id",
+        lambda rows: _cube_by_first_visits(repartition_by_size(visits(rows), "id", sized_like=events)),
+        lambda rows: _cube(visits(rows), F.count_distinct("id").alias("users")),
     )
+    return parts.groupBy("rolled_up", *_AXES).agg(*_sums("events", "total_bytes", "users"))
 
 
 def _placed_in_one_sort(totals: DataFrame) -> DataFrame:

@@ -15,6 +15,10 @@ from airtally.tables import files
 # Without this, a small cached result keeps all of the session's shuffle partitions for every reader.
 _COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _FAIR_FILE_BYTES = 32 * 2**20
+# Rows take over ten times their Parquet size in memory, and a task can sort or group this much without spilling.
+_BYTES_PER_TASK = 8 * 2**20
+# Beyond this, as with rows of unknown size, the session's number of shuffle partitions applies.
+_MAX_TASKS = 100_000
 
 # For each open ``removing_intermediates`` block, the folders that ``materialize`` has made in it.
 _made_in_block: list[list[str]] = []
@@ -41,6 +45,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def repartition_by_size(rows: DataFrame, *keys: str, sized_like: DataFrame) -> DataFrame:
+    """Bring equal keys together, in so many partitions that these stay the same size as ``sized_like`` grows."""
+    tasks = estimated_bytes(sized_like) // _BYTES_PER_TASK
+    if not 1 < tasks <= _MAX_TASKS:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def materialize(
     rows: DataFrame, purpose: str, schema: StructType | None = None, sized_like: DataFrame | None = None
 ) -> DataFrame:

@@ -87,3 +87,7 @@ def test_appending_and_compacting_shuffles_the_events_once(spark, busy_data, sto
     assert large(counts) == [2 * len(EVENTS)]
     assert len(lake.read().inputFiles()) == 2
     assert rows_of(lake.read()) == rows_of(events.union(events))
+
+
+def test_the_cube_shuffles_no_row_per_user_and_subtotal(large_shuffles):
+    assert sum(large_shuffles("usage_cube")) <= len(EVENTS)
