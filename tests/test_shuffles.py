@@ -91,3 +91,7 @@ def test_appending_and_compacting_shuffles_the_events_once(spark, busy_data, sto
 
 def test_the_cube_shuffles_no_row_per_user_and_subtotal(large_shuffles):
     assert sum(large_shuffles("usage_cube")) <= len(EVENTS)
+
+
+def test_validation_shuffles_the_events_once(large_shuffles):
+    assert large_shuffles("validated_hourly_job") == [len(EVENTS)]
