@@ -49,6 +49,7 @@ def unmatched_users(events: DataFrame, users: DataFrame, loads: DataFrame) -> Da
     That is ``no_id``, ``pending`` (waiting to be loaded), ``misspelt`` (a stored id but for padding or case),
     or else ``unknown``.
     """
+    stored = users.select("id").distinct().withColumn("stored", F.lit(True))
     waiting = loads.select("id").distinct().withColumn("waiting", F.lit(True))
     similar = users.select(trimmed_lower("id").alias("folded")).distinct().withColumn("similar", F.lit(True))
     cause = (
@@ -65,7 +66,9 @@ def unmatched_users(events: DataFrame, users: DataFrame, loads: DataFrame) -> Da
             F.min("timestamp").alias("first_seen"),
             F.max("timestamp").alias("last_seen"),
         )
-        .join(users.select("id").distinct(), "id", "left_anti")
+        # Spark would move an anti join below the grouping, where one task sorts all events of the busiest id.
+        .join(stored, "id", "left")
+        .where(F.isnull("stored"))
         .join(waiting, "id", "left")
         .join(similar, trimmed_lower("id") == F.col("folded"), "left")
         .select("id", cause.alias("cause"), "events", "total_bytes", "first_seen", "last_seen")

@@ -74,3 +74,7 @@ def test_a_large_user_table_costs_no_further_scan(spark, odd_data, data, name, t
 
 def test_each_task_passes_on_only_its_own_top_users(spark, odd_data, plan_of):
     assert re.search(r"WindowGroupLimit.*5, Partial", plan_of(QUERIES["top_users_per_antenna"](spark, odd_data)))
+
+
+def test_no_join_comes_between_the_events_and_their_unmatched_sums(spark, odd_data, plan_of):
+    assert re.search(r"partial_min\(timestamp.*\n.*FileScan", plan_of(QUERIES["unmatched_traffic"](spark, odd_data)))

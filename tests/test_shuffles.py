@@ -95,3 +95,7 @@ def test_the_cube_shuffles_no_row_per_user_and_subtotal(large_shuffles):
 
 def test_validation_shuffles_the_events_once(large_shuffles):
     assert large_shuffles("validated_hourly_job") == [len(EVENTS)]
+
+
+def test_unmatched_traffic_is_summed_before_it_is_joined(large_shuffles):
+    assert large_shuffles("unmatched_traffic") == []
