@@ -14,6 +14,7 @@ from airtally.functions.clock import hour_start
 from airtally.functions.nulls import present
 from airtally.operators.lookup import fits_broadcast, join_exceptions, lookup
 from airtally.operators.users import user_copies
+from airtally.tables.scratch import shared
 
 # The values of the ``type`` column in the metric tables.
 ANTENNA_BYTES = "antenna_bytes_total"
@@ -75,8 +76,8 @@ def hourly_user_sums(events: DataFrame) -> DataFrame:
     )
 
 
-def hourly_totals(sums: DataFrame, users: DataFrame) -> DataFrame:
-    """The hourly metric table: bytes per antenna, app and email. Users who share an email stay apart."""
+def with_emails(sums: DataFrame, users: DataFrame) -> DataFrame:
+    """The hourly sums with a row for each of a user's emails in place of the user's row."""
     # A key has one sum an hour, however busy it is. Antenna and app rows find no partner and pass unchanged.
     emails = user_copies(users, "email").withColumn("type", F.lit(USER_BYTES))
     return sums.join(emails, ["id", "type"], "left").selectExpr(
@@ -87,6 +88,17 @@ def hourly_totals(sums: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def hourly_totals(sums: DataFrame, users: DataFrame) -> DataFrame:
+    """The hourly metric table: bytes per antenna, app and email. Users who share an email stay apart.
+
+    If the user table is too large to broadcast, only the users' sums are shuffled to meet it.
+    """
+    if fits_broadcast(user_copies(users, "email")):
+        return with_emails(sums, users)
+    sums, is_user = shared(sums), F.col("type") == USER_BYTES
+    return with_emails(sums.where(is_user), users).unionByName(sums.where(~is_user))
+
+
 def over_quota(sums: DataFrame, users: DataFrame) -> DataFrame:
     """The over-quota table: user hours whose bytes are strictly above the user's quota."""
     return (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airtally import schemas
 from airtally.functions.hours import Hour
 from airtally.operators.lookup import fits_broadcast
-from airtally.operators.totals import USER_BYTES, hourly_sums, hourly_totals, hourly_user_sums, over_quota
+from airtally.operators.totals import USER_BYTES, hourly_sums, hourly_totals, hourly_user_sums, over_quota, with_emails
 from airtally.tables.parquet import write_together
 from airtally.tables.roles import Basis, HourlyTable
 from airtally.tables.scratch import cached
@@ -72,7 +72,7 @@ class ReportTables:
             user_sums = sums.where(is_user)
             if not fits_broadcast(users):
                 user_sums = held.enter_context(cached(user_sums.repartition(partitions, "id")))
-            totals = hourly_totals(user_sums, users).unionByName(sums.where(~is_user))
+            totals = with_emails(user_sums, users).unionByName(sums.where(~is_user))
             write_together(
                 spark,
                 partial(self.totals.replace_hours, totals, bases),

@@ -53,6 +53,14 @@ def repartition_by_size(rows: DataFrame, *keys: str, sized_like: DataFrame) -> D
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
+def shared(rows: DataFrame) -> DataFrame:
+    """The same rows, for branches of one query that filter them differently and should reuse their last shuffle.
+
+    Spark would move each filter down to the files and compute the rows once per branch. None passes a generator.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def materialize(
     rows: DataFrame, purpose: str, schema: StructType | None = None, sized_like: DataFrame | None = None
 ) -> DataFrame:

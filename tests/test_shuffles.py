@@ -6,12 +6,12 @@ import pytest
 
 from airtally import schemas
 from airtally.catalog import QUERIES
-from airtally.operators.totals import hourly_sums
+from airtally.operators.totals import hourly_sums, hourly_totals
 from airtally.plans.hourly.compaction import compact
 from airtally.session import session_settings
 from airtally.sources.dataset import Dataset
 from airtally.sources.lake import EventLake
-from tests.compare import assert_matches_sql, rows_of, rows_shuffled
+from tests.compare import assert_matches_sql, rows_of, rows_read, rows_shuffled
 from tests.samples import at, event, payload, user, write_dataset
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -62,6 +62,18 @@ def test_correcting_late_hours_shuffles_no_events(large_shuffles):
     assert large_shuffles("late_hours_recompute") == []
 
 
+def test_only_the_sums_of_users_are_shuffled_to_meet_their_emails(spark, busy_data):
+    data = Dataset(spark, busy_data)
+    users = data.user_metadata.read()
+    sums = hourly_sums(data.usage_events.read(), users)
+    expected = rows_of(hourly_totals(sums, users))
+    with session_settings(spark, {BROADCAST_LIMIT: "-1"}), rows_shuffled(spark) as shuffled, rows_read(spark) as read:
+        assert rows_of(hourly_totals(sums, users)) == expected
+    user_hours = 2 * 199
+    assert (shuffled.count(len(expected)), shuffled.count(user_hours)) == (1, 1)
+    assert read.count(len(EVENTS)) == 1
+
+
 def test_a_backfill_shuffles_no_events(large_shuffles):
     assert large_shuffles("hourly_backfill") == []
 
