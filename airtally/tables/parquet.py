@@ -42,13 +42,20 @@ def partition_writer(rows: DataFrame, partition_by: Sequence[str], mode: str) ->
     return writer.mode(mode).partitionBy(*partition_by)
 
 
-def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
-    """Append to or overwrite just the partitions that the rows fall in.
+def write_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, order_by: Sequence[str] = ()
+) -> None:
+    """Append to or overwrite just the partitions that the rows fall in, with each file sorted by ``order_by``.
 
     Rebalancing gives a small partition one file, and splits a large one among many tasks.
     """
     with session_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
-        partition_writer(rows.hint("rebalance", *partition_by), partition_by, mode).parquet(path)
+        write_in_order(rows.hint("rebalance", *partition_by), path, partition_by, mode, order_by)
+
+
+def write_in_order(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, order_by: Sequence[str]) -> None:
+    """Like ``write_partitions``, but each task sorts and writes the rows that it has. Nothing is shuffled."""
+    partition_writer(rows.sortWithinPartitions(*partition_by, *order_by), partition_by, mode).parquet(path)
 
 
 def copy_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:

@@ -3,17 +3,18 @@
 import json
 from collections import defaultdict
 from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from airtally.functions.clock import hour_columns
 from airtally.functions.hours import Hour, filing_hour, in_hours
 from airtally.schemas import HOUR_COLUMNS, with_hour_columns
 from airtally.tables import files
 from airtally.tables.growing import GrowingTable
-from airtally.tables.parquet import PartitionedTable
+from airtally.tables.parquet import PartitionedTable, write_partitions
 from airtally.tables.roles import Basis
 
 
@@ -30,6 +31,9 @@ class ParquetHourlyTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self._spark, self._path = spark, path
         self._table = PartitionedTable(spark, path, with_hour_columns(schema), HOUR_COLUMNS)
+        # Many keys outgrow Parquet's dictionaries, and then compress well only in order.
+        keys = [column.name for column in schema if isinstance(column.dataType, StringType)]
+        self._write = partial(write_partitions, order_by=keys)
 
     def read(self) -> DataFrame:
         return self._table.read().drop(*HOUR_COLUMNS)
@@ -43,7 +47,7 @@ class ParquetHourlyTable:
             return
         self._note(dict.fromkeys(self.bases(bases)))
         filed = rows.withColumn("period", filing_hour(bases)).withColumns(hour_columns("period"))
-        self._table.replace(filed, {hour.folder for hour in bases})
+        self._table.replace(filed, {hour.folder for hour in bases}, self._write)
         self._note(bases)
 
     def _noted(self, month: str) -> dict[str, list[int]]:

@@ -78,6 +78,14 @@ def test_a_backfill_shuffles_no_events(large_shuffles):
     assert large_shuffles("hourly_backfill") == []
 
 
+def test_a_backfill_stores_each_hour_in_the_order_of_its_keys(spark, busy_data):
+    paths = QUERIES["hourly_backfill"](spark, busy_data).inputFiles()
+    assert len(paths) == 2
+    for path in paths:
+        ids = [row.id for row in spark.read.parquet(path).collect()]
+        assert ids == sorted(ids)
+
+
 def test_hourly_sums_are_exact_when_many_ids_share_a_bit(spark, busy_data):
     data = Dataset(spark, busy_data)
     events, users = data.usage_events.read(), data.user_metadata.read()
