@@ -1,14 +1,18 @@
 """Daily and monthly byte totals per antenna, user and app, each rolled up from the next finer ones."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import midnight, utc_date
 from airtally.operators.totals import hourly_sums
 from airtally.sources.dataset import Dataset
-from airtally.tables.parquet import PartitionedTable
+from airtally.tables.parquet import PartitionedTable, write_in_order
 from airtally.tables.scratch import work_folder
 
+_KEY = ("id", "type")
+
 
 def _month() -> Column:
     return F.trunc(utc_date("timestamp"), "month")
@@ -16,7 +20,7 @@ def _month() -> Column:
 
 def _roll_up(finer: DataFrame, first_date: Column) -> DataFrame:
     return (
-        finer.groupBy(midnight(first_date).alias("timestamp"), "id", "type")
+        finer.groupBy(midnight(first_date).alias("timestamp"), *_KEY)
         .agg(
             F.sum("value").alias("value"),
             F.sum("active_hours").alias("active_hours"),
@@ -29,7 +33,8 @@ def _roll_up(finer: DataFrame, first_date: Column) -> DataFrame:
 def _stored_by_month(totals: DataFrame, path: str) -> DataFrame:
     rows = totals.withColumn("month", _month())
     table = PartitionedTable(totals.sparkSession, path, rows.schema, ["month"])
-    table.replace(rows)
+    # Months are few, so the tasks that made the totals can write them. A key's periods compress best side by side.
+    table.replace(rows, write=partial(write_in_order, order_by=[*_KEY, "timestamp"]))
     return table.read().drop("month")
 
 
@@ -39,7 +44,8 @@ def store_rollups(events: DataFrame, users: DataFrame, folder: str) -> DataFrame
     Events of known users count once, however often the user is stored. Beside its sum, a period tells in how
     many hours the key was active and how much its busiest hour carried.
     """
-    hourly = hourly_sums(events, users.select("id").distinct())
+    # A key has one sum an hour, however busy it is, so one task can take all of its days.
+    hourly = hourly_sums(events, users.select("id").distinct()).repartition(*_KEY)
     hours = hourly.withColumns({"active_hours": F.lit(1), "peak_hour_value": F.col("value")})
     days = _stored_by_month(_roll_up(hours, utc_date("timestamp")), f"{folder}/bytes_daily")
     months = _stored_by_month(_roll_up(days, _month()), f"{folder}/bytes_monthly")

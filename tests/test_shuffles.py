@@ -98,6 +98,14 @@ def test_rollups_shuffle_no_events(large_shuffles):
     assert large_shuffles("metric_rollups") == []
 
 
+def test_rollups_are_written_by_the_tasks_that_add_them_up(spark, busy_data):
+    with rows_shuffled(spark) as counts:
+        rollups = QUERIES["metric_rollups"](spark, busy_data)
+    keys = 199 + 5 + 60
+    assert assert_matches_sql(rollups, "metric_rollups", busy_data) == 2 * keys
+    assert counts.count(keys) == 1
+
+
 def test_appending_and_compacting_shuffles_the_events_once(spark, busy_data, storage):
     events, lake = Dataset(spark, busy_data).usage_events.read(), EventLake(spark, storage)
     with rows_shuffled(spark) as counts:
