@@ -6,6 +6,7 @@ also run beside it; if a late event then comes for one of the hours, one of the
 
 from collections.abc import Collection
 from datetime import UTC, datetime
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +34,13 @@ def compact(lake: EventLake, hours: Collection[Hour] | None = None, target_file_
     cluttered = (
         lake.data.inventory(None if hours is None else {hour.folder for hour in hours})
         .groupBy("folder")
-        .agg(F.count_if(is_small).alias("small_files"), F.sum("length").alias("size"))
+        .agg(F.count_if(is_small).alias("small_files"), F.count("*").alias("files"), F.sum("length").alias("size"))
         .where("small_files > 1")
+        .collect()
     )
-    for step in in_steps({row.folder: row.size for row in cluttered.collect()}, _BYTES_PER_STEP):
-        lake.data.rewrite(step, lambda rows: rows, target_file_bytes=target_file_bytes)
+    file_counts = {row.folder: min(ceil(row.size / target_file_bytes), row.files - 1) for row in cluttered}
+    for step in in_steps({row.folder: row.size for row in cluttered}, _BYTES_PER_STEP):
+        lake.data.merge_files({folder: file_counts[folder] for folder in step})
 
 
 def retire(lake: EventLake, boundary: Hour) -> None:

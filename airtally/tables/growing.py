@@ -5,8 +5,9 @@ change. Here a write is first completed in a staging folder and then moved in, s
 committed files. Any Parquet reader can use them, and reading one partition lists one folder.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,10 @@ _BYTES_PER_TASK = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _SORTABLE_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "512k"}
 # From this mean number of rows on, files are not worth a shuffle that makes them fewer.
 _FAIR_FILE_ROWS = 5_000
+# Spark would otherwise give a union of one-task parts to a single task, and compile code for each of the parts.
+_SEPARATE_PARTS = {"spark.sql.unionOutputPartitioning": "false", "spark.sql.codegen.wholeStage": "false"}
+# A merge scans each folder by itself, and every task is sent the plan of all the scans in its job.
+_FOLDERS_PER_JOB = 64
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -114,6 +119,29 @@ class GrowingTable(PartitionedTable):
         else:
             with session_settings(self.spark, WITHOUT_SORTING | {_BYTES_PER_TASK: str(target_file_bytes)}):
                 staged._fill(change(old).hint("rebalance", *self.partition_by))
+        self._swap_in(folders, old, row_change)
+
+    def merge_files(self, file_counts: Mapping[str, int]) -> None:
+        """Rewrite each folder into at most its number of files, with the safeguards of ``rewrite``.
+
+        A task reads files of one folder and writes them as one, so no row is shuffled or sorted.
+        """
+        self.finish_rewrite()
+        if not (folders := sorted(file_counts)):
+            return
+        old, staged = self.read(folders), self._staging("rewrite")
+        staged._fill(no_rows(self.spark, self.schema))
+        with session_settings(self.spark, WITHOUT_SORTING | _SEPARATE_PARTS):
+            for start in range(0, len(folders), _FOLDERS_PER_JOB):
+                job = folders[start : start + _FOLDERS_PER_JOB]
+                rows, folder = self.read(job), self.folder_column()
+                parts = (rows.where(folder == name).coalesce(file_counts[name]) for name in job)
+                partition_writer(reduce(DataFrame.union, parts), self.partition_by, "append").parquet(staged.path)
+        self._swap_in(folders, old, row_change=0)
+
+    def _swap_in(self, folders: Collection[str], old: DataFrame, row_change: int | None) -> None:
+        """Check the staged rows of a rewrite against the ``old`` ones, and put them in their place."""
+        staged = self._staging("rewrite")
         if row_change is not None and staged.read(folders).count() != old.count() + row_change:
             raise RuntimeError(f"the row count is not as expected, so {self.path} stays as it was")
         files.write_text(self.spark, f"{staged.path}/_folders", "\n".join(folders))

@@ -23,7 +23,7 @@ from airtally.tables import files
 from airtally.tables.growing import GrowingTable
 from airtally.tables.parquet import VersionedTable
 from airtally.tables.warehouse import FolderWarehouse
-from tests.compare import ordered, rows_of
+from tests.compare import ordered, rows_of, rows_shuffled
 from tests.samples import at, event, frame, payload, user
 
 TEN, ELEVEN = Hour.of(2024, 3, 5, 10), Hour.of(2024, 3, 5, 11)
@@ -121,6 +121,20 @@ def test_compaction_leaves_one_file_per_hour_and_changes_no_row(spark, cluttered
     assert len(merged) == 3 and data_files(tmp_path) == merged
 
 
+def test_many_hours_are_merged_without_shuffling_their_rows(spark, storage):
+    lake = EventLake(spark, storage)
+    times = [None, *(f"2024-03-0{day} {hour:02}:00" for day in (1, 2, 3) for hour in range(22))]
+    events = [event(time, used=used) for time in times for used in range(10)]
+    rows = frame(spark, schemas.LAKE_EVENT, *events)
+    rows.write.option("maxRecordsPerFile", 5).partitionBy(*schemas.HOUR_COLUMNS).parquet(lake.data.path)
+    files_before = len(data_files(storage))
+    with rows_shuffled(spark) as counts:
+        compact(lake)
+    assert max(counts) <= files_before < len(events)
+    assert len(data_files(storage)) == len(times)
+    assert rows_of(lake.read()) == ordered(events)
+
+
 def test_a_large_hour_is_merged_into_several_files(spark, storage):
     lake = EventLake(spark, storage)
     rows = frame(spark, schemas.LAKE_EVENT, *(event("10:00", app=token_hex(2000)) for _ in range(200)))

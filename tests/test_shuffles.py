@@ -112,7 +112,8 @@ def test_appending_and_compacting_shuffles_the_events_once(spark, busy_data, sto
         lake.append(events)
         lake.append(events)
         compact(lake)
-    assert large(counts) == [2 * len(EVENTS)]
+    # Only an append that would leave tiny files shuffles its rows.
+    assert large(counts) == []
     assert len(lake.read().inputFiles()) == 2
     assert rows_of(lake.read()) == rows_of(events.union(events))
 
