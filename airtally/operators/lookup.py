@@ -50,12 +50,15 @@ def join_exceptions(
     usual: Mapping[str, object],
     join: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """``join`` of the facts and a dimension with one row per key, most of which hold the same ``usual`` values.
+    """A left ``join`` of the facts and a dimension with one row per key, most of which hold the same ``usual`` values.
 
     If the dimension is too large to broadcast, the facts' keys that find other values or none are marked in a bitmap
-    of their hashes, which stays within the broadcast limit. Only the marked rows of both sides are joined; the other
+    of their hashes, which stays within the broadcast limit. Only the dimension's marked rows are joined; unmarked
     facts get the usual values where they are. A usual key that shares a marked bit is joined too, so the result is
-    exact. The price is that the facts are read three times, once for the key alone.
+    exact. The price is a scan of the facts' keys.
+
+    ``join`` must keep all columns of the facts if it can broadcast. If even the marked rows are too large for that,
+    a further scan sets the marked facts apart, so that only those are shuffled.
     """
     words = _broadcast_limit(facts) // _WORD_BYTES
     if words < 1 or fits_broadcast(dimension):
@@ -67,11 +70,18 @@ def join_exceptions(
     exceptions = facts.select(key).distinct().join(dimension, key, "left").where(~is_usual)
     bitmap = materialize(exceptions.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("marks")), "exceptions")
 
-    def part(rows: DataFrame, marked: bool) -> DataFrame:
+    def with_mark(rows: DataFrame) -> DataFrame:
         probed = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
-        return probed.where((or_zero("marks").bitwiseAND(bit) != 0) == marked).select(*rows.columns)
+        return probed.select(*rows.columns, (or_zero("marks").bitwiseAND(bit) != 0).alias("marked"))
+
+    def part(rows: DataFrame, marked: bool) -> DataFrame:
+        return with_mark(rows).where(F.col("marked") == marked).drop("marked")
 
-    joined = join(part(facts, marked=True), materialize(part(dimension, marked=True), "marked-dimension"))
+    marked_dimension = materialize(part(dimension, marked=True), "marked-dimension")
+    if fits_broadcast(marked_dimension):
+        found_or_usual = {name: F.when(F.col("marked"), F.col(name)).otherwise(value) for name, value in values.items()}
+        return join(with_mark(facts), marked_dimension).withColumns(found_or_usual).drop("marked")
+    joined = join(part(facts, marked=True), marked_dimension)
     return joined.unionByName(part(facts, marked=False).withColumns(values))
 
 

@@ -54,7 +54,7 @@ def _with_copies(usage: DataFrame, copies: DataFrame) -> DataFrame:
         # A user keeps to a few antennas and apps in an hour, so the join shuffles fewer rows than events.
         by_hour = usage.groupBy(hour_start("timestamp").alias("timestamp"), *KEY_COLUMNS.values())
         usage = by_hour.agg(F.sum("bytes").alias("bytes"))
-    return lookup(usage, copies, "id", costly=True)
+    return lookup(usage, copies, "id", "left", costly=True)
 
 
 def hourly_sums(events: DataFrame, users: DataFrame) -> DataFrame:
@@ -63,7 +63,8 @@ def hourly_sums(events: DataFrame, users: DataFrame) -> DataFrame:
     If the user table is too large to broadcast, the events of users who are stored exactly once are not joined to it.
     """
     usage = events.where(present("timestamp", "id")).select("timestamp", *KEY_COLUMNS.values(), "bytes")
-    return matched_hourly_sums(join_exceptions(usage, user_copies(users), "id", {"copies": 1}, _with_copies))
+    with_copies = join_exceptions(usage, user_copies(users), "id", {"copies": 1}, _with_copies)
+    return matched_hourly_sums(with_copies.where(present("copies")))
 
 
 def hourly_user_sums(events: DataFrame) -> DataFrame:

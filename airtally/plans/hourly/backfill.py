@@ -70,22 +70,26 @@ def backfill(
     An event counts in the hour of its time, wherever it is filed. Hours are computed together, in steps of about
     ``events_per_step`` events. That keeps a cluster busy, and an interruption costs one step at most.
     """
-    census = Census(lake.read())
+    census = Census.of(lake.read())
     hours = {hour for hour in census.hours() if before is None or hour < before}
     _report(census, _outdated(census, hours, tables), lake, users, tables, events_per_step)
 
 
-def recompute(hours: Collection[Hour], lake: EventSource, users: DataFrame, tables: ReportTables) -> None:
+def recompute(
+    hours: Collection[Hour], lake: EventSource, users: DataFrame, tables: ReportTables, counted: Census | None = None
+) -> None:
     """Replace the stored reports of these hours with what the lake and the user table hold now.
 
     Only these hours' folders are read, unless misfiled events are known to concern them. Then the whole lake is
     counted, and the other hours concerned are brought up to date too, so that no event counts twice.
+
+    A caller that has just ``counted`` the whole lake passes that census, and nothing is counted again.
     """
     if not hours:
         return
-    census = Census(lake.read(hours))
+    census = counted.within(hours) if counted else Census.of(lake.read(hours))
     if census.hours_with_misfiled_events() or any(basis.misfiled for basis in tables.bases(hours).values()):
-        census = Census(lake.read())
+        census = counted or Census.of(lake.read())
     due = {*hours, *_outdated(census, census.hours_with_misfiled_events(), tables)}
     _report(census, due, lake, users, tables, EVENTS_PER_STEP)
 

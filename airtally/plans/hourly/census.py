@@ -2,8 +2,9 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Collection
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from airtally.functions.clock import HOUR, slot
 from airtally.functions.hours import Hour, in_hours
@@ -12,16 +13,22 @@ from airtally.sources.lake import EventSource
 from airtally.tables.roles import Basis
 
 
+def count_cells(events: DataFrame, *also_by: str) -> DataFrame:
+    """The ``count`` of events per hour columns, ``number`` of the hour of their time, and any further keys."""
+    return events.groupBy(*HOUR_COLUMNS, slot("timestamp", HOUR).alias("number"), *also_by).count()
+
+
 class Census:
-    """One pass over the events' times and hour columns. It keeps a few numbers per hour."""
+    """What the cells of ``count_cells`` tell about each hour. It keeps a few numbers per hour."""
 
-    def __init__(self, events: DataFrame) -> None:
+    def __init__(self, cells: Collection[Row]) -> None:
+        self._cells = cells
         self.timed: Counter[Hour] = Counter()
         self._filed: Counter[Hour | None] = Counter()
         self._misfiled: Counter[Hour | None] = Counter()
         self._folders: defaultdict[Hour, set[Hour | None]] = defaultdict(set)
-        for *fields, number, count in events.groupBy(*HOUR_COLUMNS, slot("timestamp", HOUR)).count().collect():
-            folder = Hour.named_by(fields)
+        for cell in cells:
+            folder, number, count = self._folder_of(cell), cell.number, cell["count"]
             self._filed[folder] += count
             if number is not None:
                 self.timed[Hour(number)] += count
@@ -29,6 +36,16 @@ class Census:
                 if folder != Hour(number):
                     self._misfiled.update({folder: count, Hour(number): count})
 
+    @classmethod
+    def of(cls, events: DataFrame) -> Self:
+        """One pass over the events' times and hour columns."""
+        return cls(count_cells(events).collect())
+
+    def within(self, hours: Collection[Hour]) -> Self:
+        """The census of just these hours' folders."""
+        wanted = set(hours)
+        return type(self)([cell for cell in self._cells if self._folder_of(cell) in wanted])
+
     def hours(self) -> set[Hour]:
         """The hours that have events, by time or by folder."""
         return {*self.timed, *self._filed} - {None}
@@ -46,3 +63,7 @@ class Census:
         folders = set().union(*(self._folders[hour] for hour in hours))
         events = lake.read(None if None in folders else folders)
         return events.where(in_hours("timestamp", hours)) if self._misfiled else events
+
+    @staticmethod
+    def _folder_of(cell: Row) -> Hour | None:
+        return Hour.named_by(cell[name] for name in HOUR_COLUMNS)

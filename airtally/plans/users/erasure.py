@@ -1,17 +1,17 @@
 """Erasure of users who ask to be forgotten, from the hourly reports, the user table and the lake."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from airtally.functions.clock import HOUR, slot
 from airtally.functions.hours import Hour
 from airtally.functions.text import trimmed_lower
 from airtally.operators.lookup import fits_broadcast, lookup
 from airtally.plans.hourly.backfill import backfill, recompute
+from airtally.plans.hourly.census import Census, count_cells
 from airtally.plans.hourly.reports import ReportTables
 from airtally.sources.dataset import Dataset
 from airtally.sources.lake import EventLake
@@ -33,7 +33,13 @@ class Erasure:
 
 
 def _matched(rows: DataFrame, requested: DataFrame, how: str) -> DataFrame:
-    return lookup(rows.withColumn("folded_id", trimmed_lower("id")), requested, "folded_id", how).select(*rows.columns)
+    """The rows joined to the requests. A left join adds ``erased``, which is true or null."""
+    folded, flagged = rows.withColumn("folded_id", trimmed_lower("id")), requested.selectExpr("*", "true AS erased")
+    return lookup(folded, flagged, "folded_id", how, sized_like=requested).drop("folded_id")
+
+
+def _events(cells: Iterable[Row]) -> int:
+    return sum(cell["count"] for cell in cells)
 
 
 @dataclass(frozen=True)
@@ -52,27 +58,33 @@ def erase_users(requests: DataFrame, lake: EventLake, users: UserTable, tables:
 
     Only the lake hours that hold such events are rewritten, and only the reports of those hours corrected. The lake
     comes last, because its events show a repeated run what is left to do.
+
+    One count of the lake finds those hours, and gives the reports, the rewrite and the outcome their numbers.
     """
     requested = materialize(requests.select(trimmed_lower("id").alias("folded_id")).dropna().distinct(), "requests")
-    findings = {}
+    cells_by_tier = {}
     for tier in lake.tiers():
         tier.finish_rewrite()
-        placed = tier.read().select("id", tier.folder_column().alias("folder"), slot("timestamp", HOUR).alias("number"))
-        findings[tier.path] = _matched(placed, requested, "left_semi").groupBy("folder", "number").count().collect()
-    found = [cell for cells in findings.values() for cell in cells]
+        placed = _matched(tier.read().select("id", "timestamp", *tier.partition_by), requested, "left")
+        cells_by_tier[tier.path] = count_cells(placed, "erased").withColumn("folder", tier.folder_column()).collect()
+    found = [cell for cells in cells_by_tier.values() for cell in cells if cell.erased]
+    kept = [cell for cells in cells_by_tier.values() for cell in cells if not cell.erased]
 
     timed = {Hour(cell.number) for cell in found if cell.number is not None}
     hours = (timed | {Hour.of_folder(cell.folder) for cell in found}) - {None}
     without_them = partial(_matched, requested=requested, how="left_anti")
-    recompute(hours, _LakeAfterwards(lake, requested), without_them(users.read()), tables)
+    recompute(hours, _LakeAfterwards(lake, requested), without_them(users.read()), tables, Census(kept))
     users.erase(without_them)
     # Only a join that shuffles the events makes it necessary to gather them into files again.
     file_bytes = None if fits_broadcast(requested) else TARGET_FILE_BYTES
     for tier in lake.tiers():
-        cells = findings[tier.path]
-        tier.rewrite({cell.folder for cell in cells}, without_them, -sum(cell["count"] for cell in cells), file_bytes)
+        cells = cells_by_tier[tier.path]
+        folders = {cell.folder for cell in cells if cell.erased}
+        erased = _events(cell for cell in cells if cell.erased)
+        counted = _events(cell for cell in cells if cell.folder in folders)
+        tier.rewrite(folders, without_them, -erased, file_bytes, counted)
 
-    outcome = Erasure(erased=sum(cell["count"] for cell in found), kept=lake.read().count())
+    outcome = Erasure(erased=_events(found), kept=_events(kept))
     log.info("%s", outcome)
     return outcome
 

@@ -100,12 +100,13 @@ class GrowingTable(PartitionedTable):
         change: Change,
         row_change: int | None = 0,
         target_file_bytes: int | None = TARGET_FILE_BYTES,
+        counted: int | None = None,
     ) -> None:
         """Put ``change`` of these folders' rows in their place, in files of about the target size.
 
         The new rows are staged first. The old files are given up only if no file has arrived meanwhile, and if the
         count has changed by ``row_change``, where that is known. From then on, ``finish_rewrite`` can complete the work
-        after any failure.
+        after any failure. A caller that has ``counted`` the folders' rows spares the check a pass over them.
 
         Without a target, each file is rewritten by itself and no row is shuffled. That suits a mere filter.
         """
@@ -119,7 +120,7 @@ class GrowingTable(PartitionedTable):
         else:
             with session_settings(self.spark, WITHOUT_SORTING | {_BYTES_PER_TASK: str(target_file_bytes)}):
                 staged._fill(change(old).hint("rebalance", *self.partition_by))
-        self._swap_in(folders, old, row_change)
+        self._swap_in(folders, old, row_change, counted)
 
     def merge_files(self, file_counts: Mapping[str, int]) -> None:
         """Rewrite each folder into at most its number of files, with the safeguards of ``rewrite``.
@@ -137,13 +138,16 @@ class GrowingTable(PartitionedTable):
                 rows, folder = self.read(job), self.folder_column()
                 parts = (rows.where(folder == name).coalesce(file_counts[name]) for name in job)
                 partition_writer(reduce(DataFrame.union, parts), self.partition_by, "append").parquet(staged.path)
-        self._swap_in(folders, old, row_change=0)
+        self._swap_in(folders, old, row_change=0, counted=None)
 
-    def _swap_in(self, folders: Collection[str], old: DataFrame, row_change: int | None) -> None:
+    def _swap_in(self, folders: Collection[str], old: DataFrame, row_change: int | None, counted: int | None) -> None:
         """Check the staged rows of a rewrite against the ``old`` ones, and put them in their place."""
         staged = self._staging("rewrite")
-        if row_change is not None and staged.read(folders).count() != old.count() + row_change:
-            raise RuntimeError(f"the row count is not as expected, so {self.path} stays as it was")
+        if row_change is not None:
+            accounted_for = staged.read(folders).count() - row_change
+            # An earlier count may be outdated, so only a new one can refuse the rewrite.
+            if accounted_for != counted and accounted_for != old.count():
+                raise RuntimeError(f"the row count is not as expected, so {self.path} stays as it was")
         files.write_text(self.spark, f"{staged.path}/_folders", "\n".join(folders))
         files.rename(self.spark, f"{staged.path}/_folders", f"{staged.path}/_announced")
         if self._arriving(folders) or set(self.read(folders).inputFiles()) != set(old.inputFiles()):

@@ -224,12 +224,13 @@ class VersionedTable:
         self._versions.write(rows.select(*self._schema.names), self._versions.unused())
 
     def erase(self, without: Callable[[DataFrame], DataFrame]) -> None:
-        current = self.read()
+        current, checked = self.read(), self._versions.folder(self._current())
         if (kept := without(current)).count() < current.count():
             self.replace(kept)
         for folder in map(self._versions.folder, self._versions.complete()[:-1]):
             earlier = read_folder(self._spark, folder, self._schema)
-            if without(earlier).count() < earlier.count():
+            # The version checked above is among the earlier ones only if it held rows to erase.
+            if folder == checked or without(earlier).count() < earlier.count():
                 no_rows(self._spark, self._schema).write.mode("overwrite").parquet(folder)
 
     def _current(self) -> int:

@@ -16,12 +16,14 @@ from airtally.plans.hourly.backfill import backfill
 from airtally.plans.hourly.compaction import compact, compact_and_report, retire, run_upkeep
 from airtally.plans.hourly.reports import ReportTables
 from airtally.plans.users.erasure import Erasure, erase_users
+from airtally.session import session_settings
 from airtally.sources.lake import EventLake
 from airtally.streaming.runner import Pace
 from airtally.streaming.usage import run_archive
 from airtally.tables import files
 from airtally.tables.growing import GrowingTable
 from airtally.tables.parquet import VersionedTable
+from airtally.tables.roles import Basis
 from airtally.tables.warehouse import FolderWarehouse
 from tests.compare import ordered, rows_of, rows_shuffled
 from tests.samples import at, event, frame, payload, user
@@ -170,6 +172,14 @@ def test_old_files_are_kept_if_the_counts_differ_or_files_arrive(spark, cluttere
     assert (cluttered.read().count(), len(data_files(cluttered.data.path))) == (11, 8)
 
 
+def test_an_earlier_count_neither_hides_a_loss_nor_refuses_a_sound_rewrite(cluttered):
+    before = rows_of(cluttered.read())
+    with pytest.raises(RuntimeError, match="row count"):
+        cluttered.data.rewrite([TEN.folder], lambda rows: rows.where("bytes IS NOT NULL"), counted=6)
+    cluttered.data.rewrite([TEN.folder], lambda rows: rows, counted=4)
+    assert rows_of(cluttered.read()) == before
+
+
 def test_a_running_writer_and_a_rewrite_never_touch_the_same_hour(spark, cluttered):
     table, late, other = cluttered.data, *(frame(spark, schemas.LAKE_EVENT, event(time)) for time in ("10:59", "12:00"))
     with interrupted_at(GrowingTable, "replace"):
@@ -225,6 +235,23 @@ def test_an_interrupted_erasure_ends_with_no_trace_and_spares_the_others(spark,
     assert [path for path in data_files(storage) if path.parent.name == "hour=11"] == untouched
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_an_erasure_accounts_for_null_repeated_and_misfiled_events(spark, storage, broadcast_limit):
+    lake, warehouse = EventLake(spark, storage), FolderWarehouse(spark, storage)
+    users, tables = warehouse.users(), ReportTables.named(warehouse, over_quota=None)
+    misfiled = (*event("11:30", "u2", 70)[:5], *TEN.fields)
+    kept = [(None,) * 9, event("10:00", None), event("10:00", ""), *2 * [event("10:00", "u2", 3)], misfiled]
+    kept.append(event("11:00", "u2", 5))
+    lake.append(frame(spark, schemas.LAKE_EVENT, *kept, *2 * [event("10:00", "u1", 500)], event(None, "U1 ")))
+    users.replace(frame(spark, schemas.USER, user("u1"), user("u2"), user("u2"), user(None)))
+    requests = spark.createDataFrame([("u1",), ("u1",), (None,)], "id string")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert erase_users(requests, lake, users, tables) == Erasure(erased=3, kept=7)
+    assert rows_of(lake.read()) == ordered(kept)
+    assert rows_of(tables.totals.read(), "timestamp", "value") == [(at("10:00"), 12)] * 3 + [(at("11:00"), 150)] * 3
+    assert tables.bases([TEN, ELEVEN]) == {TEN: Basis(5, misfiled=1), ELEVEN: Basis(1, misfiled=1)}
+
+
 def test_hours_with_new_files_are_found(spark, cluttered):
     for path in data_files(cluttered.data.path):
         utime(path, (0, 0))

@@ -11,6 +11,7 @@ from airtally.plans.hourly.compaction import compact
 from airtally.session import session_settings
 from airtally.sources.dataset import Dataset
 from airtally.sources.lake import EventLake
+from airtally.tables.scratch import materialize
 from tests.compare import assert_matches_sql, rows_of, rows_read, rows_shuffled
 from tests.samples import at, event, payload, user, write_dataset
 
@@ -58,6 +59,30 @@ def test_storing_a_lake_and_erasing_users_from_it_shuffles_no_events(large_shuff
     assert large_shuffles("user_erasure_job") == []
 
 
+def passes(counts):
+    return round(sum(large(counts)) / len(EVENTS))
+
+
+def test_an_erasure_counts_the_lake_once(spark, busy_data):
+    with session_settings(spark, {BROADCAST_LIMIT: "8k"}), rows_read(spark) as counts:
+        QUERIES["user_erasure_job"](spark, busy_data)
+    storing, backfilling, counting, correcting, rewriting = 2, 3, 1, 2, 3
+    assert passes(counts) == storing + backfilling + counting + correcting + rewriting
+
+
+@pytest.mark.parametrize(("limit", "scans"), [("1m", 1), ("8k", 2), ("16", 3)])
+def test_odd_events_get_the_same_sums_in_the_fewest_scans(spark, tmp_path, limit, scans):
+    odd = [event("10:00", name, None, None, None) for name in (UNKNOWN, REPEATED, FORGOTTEN, "", None)]
+    odd += [event("12:00", UNKNOWN), event("13:00", REPEATED, -5), event(None, REPEATED)]
+    users = map(user, [*IDS[1:], REPEATED, None, None])
+    folder = write_dataset(tmp_path, usage_events=[*EVENTS, *odd, *odd], user_metadata=users)
+    events, users = Dataset(spark, folder).usage_events.read(), Dataset(spark, folder).user_metadata.read()
+    with session_settings(spark, {BROADCAST_LIMIT: limit}), rows_read(spark) as counts:
+        totals = materialize(hourly_totals(hourly_sums(events, users), users), "totals")
+    assert assert_matches_sql(totals, "hourly_backfill", folder) > 0
+    assert counts.count(events.count()) == scans
+
+
 def test_correcting_late_hours_shuffles_no_events(large_shuffles):
     assert large_shuffles("late_hours_recompute") == []
 
