Count validated events in the scan that lists their ids

Symptom: validated_hourly_job read its events five times over.
Evidence: On 5M events, one pass judged every event again only to count it (13.6 CPU s), right after another had read the same rows for their ids (3.8 s).
Fix: One scan now gives the ids and the counts per hour (4.0 s), and the rejected share is counted in the stored quarantine. With a user table that fits a broadcast there is no id scan to share, so the count stays but reads two columns and joins nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1086 -> 1100 s, shuffle 4.14 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 8.48 -> 5.21 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5123 -> 4419 s, shuffle 24.79 -> 25.13 GB, spill 0.00 -> 0.00 GB, read 52.71 -> 33.19 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1186 -> 1069 s, shuffle 4.42 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 8.69 -> 5.26 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -43,31 +43,38 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (measured or 0) <= limit
 
 
+def needs_fact_keys(dimension: DataFrame) -> bool:
+    """Whether ``join_exceptions`` uses a bitmap for this dimension, and so has to know the facts' keys."""
+    return _broadcast_limit(dimension) >= _WORD_BYTES and not fits_broadcast(dimension)
+
+
 def join_exceptions(
     facts: DataFrame,
     dimension: DataFrame,
     key: str,
     usual: Mapping[str, object],
     join: Callable[[DataFrame, DataFrame], DataFrame],
+    fact_keys: DataFrame | None = None,
 ) -> DataFrame:
     """A left ``join`` of the facts and a dimension with one row per key, most of which hold the same ``usual`` values.
 
     If the dimension is too large to broadcast, the facts' keys that find other values or none are marked in a bitmap
     of their hashes, which stays within the broadcast limit. Only the dimension's marked rows are joined; unmarked
     facts get the usual values where they are. A usual key that shares a marked bit is joined too, so the result is
-    exact. The price is a scan of the facts' keys.
+    exact. The price is a scan of the facts' keys, unless the caller has every one of them in ``fact_keys``.
 
     ``join`` must keep all columns of the facts if it can broadcast. If even the marked rows are too large for that,
     a further scan sets the marked facts apart, so that only those are shuffled.
     """
-    words = _broadcast_limit(facts) // _WORD_BYTES
-    if words < 1 or fits_broadcast(dimension):
+    if not needs_fact_keys(dimension):
         return join(facts, dimension)
+    words = _broadcast_limit(facts) // _WORD_BYTES
     word = F.expr(f"pmod(shiftright(xxhash64(`{key}`), 6), {words})")
     bit = F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) & 63))")
     values = {name: F.lit(value) for name, value in usual.items()}
     is_usual = reduce(and_, (F.col(name).eqNullSafe(value) for name, value in values.items()))
-    exceptions = facts.select(key).distinct().join(dimension, key, "left").where(~is_usual)
+    keys = (facts if fact_keys is None else fact_keys).select(key).distinct()
+    exceptions = keys.join(dimension, key, "left").where(~is_usual)
     bitmap = materialize(exceptions.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("marks")), "exceptions")
 
     def with_mark(rows: DataFrame) -> DataFrame:

@@ -6,12 +6,17 @@ import pytest
 
 from airtally import schemas
 from airtally.catalog import QUERIES
+from airtally.functions.hours import Hour
 from airtally.operators.totals import hourly_sums, hourly_totals
 from airtally.plans.hourly.compaction import compact
+from airtally.plans.hourly.reports import ReportTables
+from airtally.plans.hourly.validated import Verdicts, run_validated
 from airtally.session import session_settings
 from airtally.sources.dataset import Dataset
 from airtally.sources.lake import EventLake
+from airtally.tables.roles import Basis
 from airtally.tables.scratch import materialize
+from airtally.tables.warehouse import FolderWarehouse
 from tests.compare import assert_matches_sql, rows_of, rows_read, rows_shuffled
 from tests.samples import at, event, payload, user, write_dataset
 
@@ -151,5 +156,27 @@ def test_validation_shuffles_the_events_once(large_shuffles):
     assert large_shuffles("validated_hourly_job") == [len(EVENTS)]
 
 
+def test_validation_counts_the_events_while_it_lists_their_ids(spark, busy_data):
+    with session_settings(spark, {BROADCAST_LIMIT: "8k"}), rows_read(spark) as counts:
+        QUERIES["validated_hourly_job"](spark, busy_data)
+    assert passes(counts) == 4
+
+
+@pytest.mark.parametrize("limit", ["1m", "8k", "16"])
+def test_validation_accounts_for_odd_rows_whatever_the_size_of_the_user_table(spark, tmp_path, storage, limit):
+    good = [*3 * [event("10:00", REPEATED, 60)], event("10:01", IDS[5], 30)]
+    bad = 2 * [(None,) * 9, event(None, IDS[5]), event("10:00", None), event("10:00", ""), event("11:00", UNKNOWN)]
+    users = map(user, [*IDS[1:], REPEATED, None])
+    folder = write_dataset(tmp_path, usage_events=[*good, *bad], user_metadata=users)
+    events, users = Dataset(spark, folder).usage_events.read(), Dataset(spark, folder).user_metadata.read()
+    tables = ReportTables.named(FolderWarehouse(spark, storage))
+    with session_settings(spark, {BROADCAST_LIMIT: limit}):
+        assert run_validated(events.limit(0), users, tables, storage) == Verdicts(0, 0, 0)
+        assert run_validated(events, users, tables, storage) == Verdicts(accepted=2, repeated=2, rejected=10)
+    assert assert_matches_sql(tables.read(), "validated_hourly_job", folder) == 4
+    bases = {Hour.of(2024, 3, 5, 10): Basis(8), Hour.of(2024, 3, 5, 11): Basis(2)}
+    assert tables.bases(bases) == bases
+
+
 def test_unmatched_traffic_is_summed_before_it_is_joined(large_shuffles):
     assert large_shuffles("unmatched_traffic") == []
