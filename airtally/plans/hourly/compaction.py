@@ -27,17 +27,36 @@ from airtally.tables.scratch import materialize, work_folder
 _BYTES_PER_STEP = 2**40
 
 
-def compact(lake: EventLake, hours: Collection[Hour] | None = None, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite each of these hours, or of all folders, that has several files under a quarter of the target size."""
+def _list_folders(lake: EventLake, hours: Collection[Hour] | None, target_file_bytes: int) -> DataFrame:
+    """Complete an interrupted rewrite, and then give each folder's ``files``, ``small_files`` and ``size``."""
     lake.data.finish_rewrite()
     is_small = F.col("length") < target_file_bytes // 4
-    cluttered = (
+    return (
         lake.data.inventory(None if hours is None else {hour.folder for hour in hours})
         .groupBy("folder")
         .agg(F.count_if(is_small).alias("small_files"), F.count("*").alias("files"), F.sum("length").alias("size"))
-        .where("small_files > 1")
-        .collect()
     )
+
+
+def _hour_fields(folder: str) -> Column:
+    """The hour columns that a column of folder names stands for, as a struct."""
+    levels = F.str_to_map(folder, F.lit("/"), F.lit("="))
+    return F.struct(*(levels[name].try_cast("int").alias(name) for name in HOUR_COLUMNS))
+
+
+def compact(
+    lake: EventLake,
+    hours: Collection[Hour] | None = None,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    listed: DataFrame | None = None,
+) -> None:
+    """Rewrite each of these hours, or of all folders, that has several files under a quarter of the target size.
+
+    Folders that have just been ``listed`` for the same hours and target are not listed again.
+    """
+    if listed is None:
+        listed = _list_folders(lake, hours, target_file_bytes)
+    cluttered = listed.where("small_files > 1").collect()
     file_counts = {row.folder: min(ceil(row.size / target_file_bytes), row.files - 1) for row in cluttered}
     for step in in_steps({row.folder: row.size for row in cluttered}, _BYTES_PER_STEP):
         lake.data.merge_files({folder: file_counts[folder] for folder in step})
@@ -62,14 +81,11 @@ def run_upkeep(spark: SparkSession, storage: str, boundary: Hour, hours: Collect
 
 def compact_and_report(lake: EventLake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact the lake, and describe each hour folder: its rows afterwards, and its files before and after."""
-
-    def by_folder(*measures: Column) -> DataFrame:
-        rows = lake.data.read().withColumn("file", F.input_file_name())
-        return rows.groupBy(F.struct(*HOUR_COLUMNS).alias("folder")).agg(*measures)
-
-    before = materialize(by_folder(F.count_distinct("file").alias("files_before")), "lake-files")
-    compact(lake, target_file_bytes=target_file_bytes)
-    after = by_folder(
+    listed = materialize(_list_folders(lake, None, target_file_bytes), "lake-files")
+    before = listed.groupBy(_hour_fields("folder").alias("folder")).agg(F.sum("files").alias("files_before"))
+    compact(lake, target_file_bytes=target_file_bytes, listed=listed)
+    rows = lake.data.read().withColumn("file", F.input_file_name())
+    after = rows.groupBy(F.struct(*HOUR_COLUMNS).alias("folder")).agg(
         F.count("*").alias("events"),
         F.sum("bytes").alias("total_bytes"),
         F.min("timestamp").alias("first_time"),

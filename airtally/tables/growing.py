@@ -130,7 +130,7 @@ class GrowingTable(PartitionedTable):
         self.finish_rewrite()
         if not (folders := sorted(file_counts)):
             return
-        old, staged = self.read(folders), self._staging("rewrite")
+        old, counted, staged = self.read(folders), self.count(folders), self._staging("rewrite")
         staged._fill(no_rows(self.spark, self.schema))
         with session_settings(self.spark, WITHOUT_SORTING | _SEPARATE_PARTS):
             for start in range(0, len(folders), _FOLDERS_PER_JOB):
@@ -138,13 +138,13 @@ class GrowingTable(PartitionedTable):
                 rows, folder = self.read(job), self.folder_column()
                 parts = (rows.where(folder == name).coalesce(file_counts[name]) for name in job)
                 partition_writer(reduce(DataFrame.union, parts), self.partition_by, "append").parquet(staged.path)
-        self._swap_in(folders, old, row_change=0, counted=None)
+        self._swap_in(folders, old, row_change=0, counted=counted)
 
     def _swap_in(self, folders: Collection[str], old: DataFrame, row_change: int | None, counted: int | None) -> None:
         """Check the staged rows of a rewrite against the ``old`` ones, and put them in their place."""
         staged = self._staging("rewrite")
         if row_change is not None:
-            accounted_for = staged.read(folders).count() - row_change
+            accounted_for = staged.count(folders) - row_change
             # An earlier count may be outdated, so only a new one can refuse the rewrite.
             if accounted_for != counted and accounted_for != old.count():
                 raise RuntimeError(f"the row count is not as expected, so {self.path} stays as it was")

@@ -20,6 +20,8 @@ _LIST_HERE = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
 WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 # Every file counts as a task's full load, so it is read whole and alone.
 FILE_BY_FILE = WITHOUT_SORTING | {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.openCostInBytes": "1g"}
+# Only Spark's newer Parquet source can take a count from the files' footers instead of going through their rows.
+_COUNT_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -94,6 +96,11 @@ class PartitionedTable:
             rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
         return rows.select(*self.schema.names)
 
+    def count(self, folders: Collection[str]) -> int:
+        """The number of rows in some partition folders, from the footers of their files."""
+        with session_settings(self.spark, _COUNT_FROM_FOOTERS):
+            return self.read(folders).count()
+
     def folder_column(self) -> Column:
         """The partition folder of a row, relative to the table."""
         values = (F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in self.partition_by)

@@ -25,7 +25,7 @@ from airtally.tables.growing import GrowingTable
 from airtally.tables.parquet import VersionedTable
 from airtally.tables.roles import Basis
 from airtally.tables.warehouse import FolderWarehouse
-from tests.compare import ordered, rows_of, rows_shuffled
+from tests.compare import ordered, rows_of, rows_read, rows_shuffled
 from tests.samples import at, event, frame, payload, user
 
 TEN, ELEVEN = Hour.of(2024, 3, 5, 10), Hour.of(2024, 3, 5, 11)
@@ -123,6 +123,39 @@ def test_compaction_leaves_one_file_per_hour_and_changes_no_row(spark, cluttered
     assert len(merged) == 3 and data_files(tmp_path) == merged
 
 
+def test_compaction_reads_the_events_only_to_merge_publish_and_describe_them(spark, storage):
+    lake, events = EventLake(spark, storage), [event("10:00", used=used) for used in range(100)]
+    for _ in range(2):
+        lake.append(frame(spark, schemas.LAKE_EVENT, *events))
+    with rows_read(spark) as counts:
+        compact_and_report(lake).collect()
+    assert [rows for rows in counts if rows >= len(events)] == 3 * [2 * len(events)]
+
+
+def test_compaction_reports_an_empty_lake_and_odd_folders(spark, storage):
+    lake = EventLake(spark, storage)
+    assert rows_of(compact_and_report(lake)) == []
+    folders = [(None,) * 4, (-1, 0, 99, 24), (2024, None, 5, 10), (2024, 3, 5, None)]
+    for _ in range(2):
+        lake.append(frame(spark, schemas.LAKE_EVENT, *((None,) * 5 + folder for folder in 2 * folders)))
+    padded = f"{lake.data.path}/year=2024/month=03/day=05/hour=09"
+    frame(spark, schemas.EVENT, event("09:00", "")[:5]).coalesce(1).write.parquet(padded)
+    assert rows_of(compact_and_report(lake)) == [
+        *((*folder, 4, None, None, None, 2, 1) for folder in folders),
+        (2024, 3, 5, 9, 1, 1, at("09:00"), at("09:00"), 1, 1),
+    ]
+
+
+def test_footers_give_the_row_count_and_reveal_a_damaged_file(spark, cluttered):
+    table = cluttered.data
+    table.rewrite([ELEVEN.folder], lambda rows: rows.limit(0), -1)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert [table.count([hour.folder]) for hour in (TEN, ELEVEN, Hour(0))] == [6, 0, 0]
+    Path(table.path, TEN.folder, "part-0.parquet").write_text("made-up damage")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        table.count([TEN.folder])
+
+
 def test_many_hours_are_merged_without_shuffling_their_rows(spark, storage):
     lake = EventLake(spark, storage)
     times = [None, *(f"2024-03-0{day} {hour:02}:00" for day in (1, 2, 3) for hour in range(22))]

@@ -71,7 +71,7 @@ def passes(counts):
 def test_an_erasure_counts_the_lake_once(spark, busy_data):
     with session_settings(spark, {BROADCAST_LIMIT: "8k"}), rows_read(spark) as counts:
         QUERIES["user_erasure_job"](spark, busy_data)
-    storing, backfilling, counting, correcting, rewriting = 2, 3, 1, 2, 3
+    storing, backfilling, counting, correcting, rewriting = 2, 3, 1, 2, 2
     assert passes(counts) == storing + backfilling + counting + correcting + rewriting
 
 
@@ -85,7 +85,8 @@ def test_odd_events_get_the_same_sums_in_the_fewest_scans(spark, tmp_path, limit
     with session_settings(spark, {BROADCAST_LIMIT: limit}), rows_read(spark) as counts:
         totals = materialize(hourly_totals(hourly_sums(events, users), users), "totals")
     assert assert_matches_sql(totals, "hourly_backfill", folder) > 0
-    assert counts.count(events.count()) == scans
+    size = events.count()
+    assert sum(rows // size for rows in counts) == scans
 
 
 def test_correcting_late_hours_shuffles_no_events(large_shuffles):
